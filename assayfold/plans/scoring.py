@@ -11,6 +11,7 @@ from assayfold.functions.cells import group_name
 from assayfold.jobs.screening import Screen
 from assayfold.models.loading import load_model
 from assayfold.operators import encoding, scoring
+from assayfold.operators.ordering import number_rows
 from assayfold.operators.scoring import DEFAULT_BATCH_SIZE, Ensemble, ModelLoader
 from assayfold.runtime import fresh_folder, spread
 from assayfold.sources.manifests import TableRegistry
@@ -45,6 +46,12 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "candidates")
 
 
+def candidate_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the candidates the default IDs 0 to n - 1, in input order."""
+    rows = _candidates(spark, data_dir).select("cand_id", "smiles")
+    return number_rows(rows, "cand_id", "row_no").select("cand_id", "row_no", "smiles")
+
+
 def fold_model_scores(
     spark: SparkSession,
     data_dir: str,
