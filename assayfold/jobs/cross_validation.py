@@ -101,7 +101,7 @@ class CrossValidation:
             {
                 "fold": fold,
                 "n_train": self.data.n_train(fold),
-                "n_val": self.data.sizes[fold],
+                "n_val": self.data.folds[fold].size,
                 "baseline_rmse": self.data.baseline_rmse(fold),
                 "best_epoch": state.best_epoch,
                 "epoch_scores": [metrics["score"] for metrics in state.history],
@@ -113,9 +113,8 @@ class CrossValidation:
 
     def _signature(self) -> dict:
         names = [field.name for field in fields(TrainSettings) if field.name not in _FREE_SETTINGS]
-        data = self.data
         return {
             "learner": self.learner.name,
             "settings": {name: getattr(self.settings, name) for name in names},
-            "folds": [(fold, data.sizes[fold], f"{data.means[fold]:.7f}") for fold in data.folds],
+            "folds": [(fold, own.size, f"{own.mean:.7f}") for fold, own in self.data.folds.items()],
         }

@@ -1,0 +1,67 @@
+"""Pretraining a transformer encoder on structures alone, before it sees any potency."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from assayfold.functions.smiles import structure_of
+from assayfold.models.inputs import Tokenizer
+from assayfold.models.transformer import Transformer
+from assayfold.operators.encoding import learn_vocabulary
+from assayfold.operators.structures import keep_valid
+from assayfold.runtime import materialize
+from assayfold.sources.configs import TrainConfig, TrainSettings
+from assayfold.sources.csv_files import SMILES_HEADER, read_csv
+from assayfold.sources.files import SharedPath
+from assayfold.sources.tables import require_columns
+from assayfold.training.checkpoints import CheckpointFolder
+from assayfold.training.epochs import FoldState
+from assayfold.training.minibatch import MinibatchTrainer
+from assayfold.training.subwords import learn_subwords
+
+# What the encoder learns to count in a structure, as the characters that mark each.
+DESCRIPTORS = {
+    "aromatic atoms": "cnos",
+    "nitrogen atoms": "Nn",
+    "oxygen atoms": "Oo",
+    "sulfur atoms": "Ss",
+    "halogen atoms": "FIlr",
+    "branches": "(",
+    "multiple bonds": "=#",
+    "ring labels": "0123456789",
+}
+
+
+def run_pretraining(spark: SparkSession, config: TrainConfig) -> str:
+    """Pretrain on the distinct valid structures of the config's CSV, which needs no labels."""
+    cells = read_csv(spark, config.dataset_path, config.multiline_csv)
+    require_columns(cells, SMILES_HEADER)
+    distinct = cells.select(structure_of(SMILES_HEADER).alias("structure")).distinct()
+    return pretrain(materialize(keep_valid(distinct), "structures"), config)
+
+
+def pretrain(structures: DataFrame, settings: TrainSettings) -> str:
+    """Train a tokenizer and an encoder on the valid texts in ``structure``, and save them.
+
+    The encoder regresses descriptors that are computed from the structures themselves, so no label
+    can leak through it into a fold. Give the returned path as ``model_name`` to fine-tune it.
+    """
+    atomwise = Tokenizer(tuple(learn_vocabulary(structures)), settings.max_len)
+    encoder = Transformer.fresh(learn_subwords(structures, atomwise), settings.seed)
+    descriptors = [
+        F.log1p(F.length(F.regexp_replace("structure", f"[^{marks}]+", "")))
+        for marks in DESCRIPTORS.values()
+    ]
+    examples = structures.withColumns(
+        {"fold": F.lit(1), "input": F.col("structure"), "label": F.array(*descriptors)}
+    )
+    trainer = MinibatchTrainer(examples, structures.count(), settings)
+    state = FoldState(fold=0, model=encoder.with_fresh_head(len(descriptors)))
+    for _ in range(settings.num_epochs):
+        (state,) = trainer.train_epoch([state])
+    folder = SharedPath(structures.sparkSession, settings.output_root) / "pretrained"
+    ready = replace(state, model=state.model.with_fresh_head(1), optimizer={})
+    return CheckpointFolder(folder, settings.max_len).save(ready)

@@ -51,10 +51,14 @@ def run_scoring(
     ensemble = Ensemble.load(registry, config.manifest_path, loader, config.eval_batch_size)
     name = config.submission_name or ensemble.manifest.submission_name or DEFAULT_SUBMISSION_NAME
     path = registry.beside(config.manifest_path, name)
-    if SharedPath(spark, path).exists():
-        raise FileExistsError(f"{path} exists; choose another submission_name")
-    scored = with_compound_scores(spread(_read_candidates(spark, config)), ensemble)
-    return write_submission(scored, "position", path)
+    return score_candidates(_read_candidates(spark, config), "position", ensemble, path)
+
+
+def score_candidates(candidates: DataFrame, order: str, ensemble: Ensemble, path: str) -> Submission:
+    """Score ``smiles`` in its canonical spelling, and write a submission under ``ext_id``."""
+    if SharedPath(candidates.sparkSession, path).exists():
+        raise FileExistsError(f"{path} exists; choose another name for the submission")
+    return write_submission(with_compound_scores(spread(candidates), ensemble), order, path)
 
 
 def write_submission(scored: DataFrame, order: str, path: str) -> Submission:

@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayfold.jobs.cross_validation import CrossValidation, Release
+from assayfold.models.base import Network
 from assayfold.models.inputs import Tokenizer
 from assayfold.models.pooled import PooledNetwork
+from assayfold.models.transformer import Transformer
 from assayfold.operators.curation import compound_medians, with_label
 from assayfold.operators.encoding import learn_vocabulary, read_vocabulary
 from assayfold.operators.folds import scaffold_folds
 from assayfold.runtime import materialize
 from assayfold.sources.configs import TrainConfig, TrainSettings
 from assayfold.sources.csv_files import read_assay_csv
+from assayfold.sources.manifests import FileRegistry
 from assayfold.training.epochs import Learner
 from assayfold.training.examples import TrainingSet
 from assayfold.training.least_squares import ConjugateGradient, training_errors
 from assayfold.training.minibatch import NetworkLearner
 
+_NETWORKS = {kind.architecture: kind for kind in (PooledNetwork, Transformer)}
+
 
 def run_training(spark: SparkSession, config: TrainConfig, vocab: DataFrame | None = None) -> Release:
     """Curate the config's CSV, split it by scaffold, and train and release a model per fold."""
@@ -48,11 +53,18 @@ def train_on_structures(
 
 def _learner(data: TrainingSet, settings: TrainSettings, vocab: DataFrame | None) -> Learner:
     name = settings.model_name or ConjugateGradient.name
-    if name not in (ConjugateGradient.name, PooledNetwork.architecture):
-        raise ValueError(f"unknown model_name {name!r}")
-    structures = data.rows.select(F.col("input").alias("structure"))
-    vocabulary = learn_vocabulary(structures) if vocab is None else read_vocabulary(vocab)
+    if name != ConjugateGradient.name and name not in _NETWORKS:
+        return NetworkLearner(_pretrained(data.rows.sparkSession, name, settings.max_len), data, settings)
+    vocabulary = learn_vocabulary(data.structures) if vocab is None else read_vocabulary(vocab)
     tokenizer = Tokenizer(tuple(vocabulary), settings.max_len)
-    if name == ConjugateGradient.name:
-        return ConjugateGradient(training_errors(data, tokenizer), settings.weight_decay)
-    return NetworkLearner(PooledNetwork.fresh(tokenizer, settings.seed), data, settings)
+    if name in _NETWORKS:
+        return NetworkLearner(_NETWORKS[name].fresh(tokenizer, settings.seed), data, settings)
+    return ConjugateGradient(training_errors(data, tokenizer), settings.weight_decay)
+
+
+def _pretrained(spark: SparkSession, path: str, max_len: int) -> Network:
+    checkpoint = FileRegistry(spark).checkpoints([path]).get(path, {})
+    if checkpoint.get("architecture") not in _NETWORKS:
+        names = ", ".join([ConjugateGradient.name, *_NETWORKS])
+        raise ValueError(f"model_name must be {names} or a network's checkpoint, not {path!r}")
+    return _NETWORKS[checkpoint["architecture"]].from_checkpoint(checkpoint, max_len)

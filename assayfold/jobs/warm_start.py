@@ -24,14 +24,14 @@ def warm_start(data: TrainingSet, released: Ensemble, settings: TrainSettings) -
     per such entry, with the training and validation RMSE of the old and the written checkpoint.
     """
     manifest, spark = released.manifest, data.rows.sparkSession
-    places = [place for place, entry in enumerate(manifest.entries) if entry.fold in data.sizes]
+    places = [place for place, entry in enumerate(manifest.entries) if entry.fold in data.folds]
     if not places:
         raise ValueError("none of the ensemble's folds occurs in the data")
     states = [
         FoldState(manifest.entries[place].fold, load_model(released.checkpoints[place], manifest.max_len))
         for place in places
     ]
-    trainer = MinibatchTrainer(data, settings)
+    trainer = MinibatchTrainer(data.rows, data.n_rows, settings)
     for _ in range(settings.num_epochs):
         states = trainer.train_epoch(states)
 

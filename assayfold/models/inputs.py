@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -48,6 +49,11 @@ class Tokenizer:
         counts[:, [self.tokens.index(CLS), self.tokens.index(SEP)]] += 1
         return counts.astype(float)
 
+    def shares(self, structures: pa.Array) -> np.ndarray:
+        """Return what part of each structure's sequence each token makes up."""
+        counts = self.counts(structures)
+        return counts / counts.sum(axis=1, keepdims=True)
+
     def sequences(self, structures: pa.Array) -> np.ndarray:
         """Return each structure's sequence of ids, filled up with -1 to the longest."""
         ids, rows, places = self._truncated(structures)
@@ -70,8 +76,7 @@ class InputBatch:
 
     def __init__(self, values: pa.Array) -> None:
         self.values = values
-        self._counts: dict[Tokenizer, np.ndarray] = {}
-        self._sequences: dict[Tokenizer, np.ndarray] = {}
+        self._encodings: dict[tuple, np.ndarray] = {}
 
     def __len__(self) -> int:
         return len(self.values)
@@ -81,20 +86,17 @@ class InputBatch:
         """The structures, for a model that brings its own tokenizer."""
         return self.values.to_pylist()
 
-    @cached_property
-    def matrix(self) -> np.ndarray:
-        """The equally long feature vectors, one per row."""
-        return self.values.flatten().to_numpy().astype(float).reshape(len(self), -1)
-
-    def counts(self, tokenizer: Tokenizer) -> np.ndarray:
-        if tokenizer not in self._counts:
-            self._counts[tokenizer] = tokenizer.counts(self.values)
-        return self._counts[tokenizer]
-
-    def sequences(self, tokenizer: Tokenizer) -> np.ndarray:
-        if tokenizer not in self._sequences:
-            self._sequences[tokenizer] = tokenizer.sequences(self.values)
-        return self._sequences[tokenizer]
+    def encoded(self, encode: Callable[..., np.ndarray], tokenizer: Tokenizer | None) -> np.ndarray:
+        """Return ``encode(tokenizer, values)``, computing it only once."""
+        key = encode, tokenizer
+        if key not in self._encodings:
+            self._encodings[key] = encode(tokenizer, self.values)
+        return self._encodings[key]
+
+
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """Return equally long lists of numbers as the rows of a matrix."""
+    return lists.flatten().to_numpy().astype(float).reshape(len(lists), -1)
 
 
 def list_array(matrix: np.ndarray) -> pa.Array:

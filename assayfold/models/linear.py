@@ -7,42 +7,48 @@ from dataclasses import dataclass
 from typing import Any, ClassVar
 
 import numpy as np
+import pyarrow as pa
 
-from assayfold.models.inputs import InputBatch, Tokenizer
+from assayfold.models.inputs import InputBatch, Tokenizer, as_matrix
 
-# A token stops adding to the prediction beyond this count, so a polymer cannot run off the scale.
-SATURATION_COUNT = 24.0
+# A token's effect levels off around this count, so that a polymer doesn't run off the scale.
+SATURATION_COUNT = 12.0
 
 
-def linear_features(batch: InputBatch, tokenizer: Tokenizer | None) -> np.ndarray:
-    """Return the batch's own vectors or, given a tokenizer, its saturating token counts."""
+def linear_features(tokenizer: Tokenizer | None, inputs: pa.Array) -> np.ndarray:
+    """Return the input vectors or, given a tokenizer, the structures' saturating token counts."""
     if tokenizer is None:
-        return batch.matrix
-    return np.minimum(batch.counts(tokenizer), SATURATION_COUNT)
+        return as_matrix(inputs)
+    return SATURATION_COUNT * np.tanh(tokenizer.counts(inputs) / SATURATION_COUNT)
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Predicts ``features . weights + bias``."""
+    """Predicts ``features . weights + bias``, held within ``bounds`` if it has any."""
 
     architecture: ClassVar[str] = "linear"
 
     weights: np.ndarray
     bias: float
     tokenizer: Tokenizer | None = None
+    bounds: tuple[float, float] | None = None
 
     def predict(self, batch: InputBatch) -> np.ndarray:
-        return (linear_features(batch, self.tokenizer) * self.weights).sum(axis=1) + self.bias
+        features = batch.encoded(linear_features, self.tokenizer)
+        predictions = np.einsum("rf,f->r", features, self.weights) + self.bias
+        return predictions.clip(*self.bounds) if self.bounds else predictions
 
     def to_checkpoint(self) -> dict[str, Any]:
         return {
             "architecture": self.architecture,
             "bias": float(self.bias),
             "weights": self.weights.tolist(),
-            "tokens": self.tokenizer and list(self.tokenizer.tokens),
+            "tokens": self.tokenizer and self.tokenizer.tokens,
+            "bounds": self.bounds,
         }
 
     @classmethod
     def from_checkpoint(cls, checkpoint: Mapping[str, Any], max_len: int) -> LinearModel:
         tokenizer = checkpoint["tokens"] and Tokenizer(tuple(checkpoint["tokens"]), max_len)
-        return cls(np.array(checkpoint["weights"]), checkpoint["bias"], tokenizer)
+        bounds = checkpoint["bounds"] and tuple(checkpoint["bounds"])
+        return cls(np.array(checkpoint["weights"]), checkpoint["bias"], tokenizer, bounds)

@@ -8,8 +8,9 @@ from typing import Any
 from assayfold.models.base import Model
 from assayfold.models.linear import LinearModel
 from assayfold.models.pooled import PooledNetwork
+from assayfold.models.transformer import Transformer
 
-ARCHITECTURES = {kind.architecture: kind for kind in (LinearModel, PooledNetwork)}
+ARCHITECTURES = {kind.architecture: kind for kind in (LinearModel, PooledNetwork, Transformer)}
 
 
 def load_model(checkpoint: Mapping[str, Any], max_len: int) -> Model:

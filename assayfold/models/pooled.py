@@ -27,8 +27,7 @@ class PooledNetwork:
         return cls(tokenizer, {"vectors": vectors, "head": rng.normal(0, 1, width), "bias": np.zeros(1)})
 
     def encode(self, batch: InputBatch) -> np.ndarray:
-        counts = batch.counts(self.tokenizer)
-        return counts / counts.sum(axis=1, keepdims=True)
+        return batch.encoded(Tokenizer.shares, self.tokenizer)
 
     def predict(self, batch: InputBatch) -> np.ndarray:
         # Unlike a BLAS product, einsum adds up each row in the same order wherever it stands.

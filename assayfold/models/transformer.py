@@ -1,0 +1,191 @@
+"""A compact transformer encoder with a regression head, small enough to train on CPU executors.
+
+Each step of the forward pass returns its output and a function that carries slopes back through it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Any, ClassVar
+
+import numpy as np
+
+from assayfold.models.inputs import InputBatch, Tokenizer
+
+_Backward = Callable[[np.ndarray], np.ndarray]
+_Step = Callable[[np.ndarray], tuple[np.ndarray, _Backward]]
+
+
+@dataclass(frozen=True)
+class Transformer:
+    """Pre-norm self-attention layers over sub-word vectors, mean pooling, and a linear head."""
+
+    architecture: ClassVar[str] = "transformer"
+
+    tokenizer: Tokenizer
+    n_layers: int
+    n_heads: int
+    weights: dict[str, np.ndarray]
+
+    @classmethod
+    def fresh(
+        cls, tokenizer: Tokenizer, seed: int, width: int = 32, n_layers: int = 1, n_heads: int = 2
+    ) -> Transformer:
+        rng = np.random.default_rng(seed)
+        weights = {"vectors": rng.normal(0, 0.5, (len(tokenizer.tokens), width))}
+        shapes = {"project": (1, 3), "mix": (1, 1), "widen": (1, 2), "narrow": (2, 1)}
+        for layer in range(n_layers):
+            for name, (n_in, n_out) in shapes.items():
+                spread = 0.5 / np.sqrt(n_in * width)
+                weights[f"{name}{layer}"] = rng.normal(0, spread, (n_in * width, n_out * width))
+        return cls(tokenizer, n_layers, n_heads, weights).with_fresh_head(1)
+
+    def with_fresh_head(self, n_targets: int) -> Transformer:
+        """Keep the encoder, and replace the head by an untrained one."""
+        head = np.zeros((self.weights["vectors"].shape[1], n_targets))
+        return replace(self, weights={**self.weights, "head": head, "bias": np.zeros(n_targets)})
+
+    def encode(self, batch: InputBatch) -> np.ndarray:
+        return batch.encoded(Tokenizer.sequences, self.tokenizer)
+
+    def predict(self, batch: InputBatch) -> np.ndarray:
+        ids = self.encode(batch)
+        lengths, predictions = (ids >= 0).sum(axis=1), np.empty(len(ids))
+        for length in np.unique(lengths):
+            outputs, _ = self._forward(ids[lengths == length], self.weights)
+            predictions[lengths == length] = outputs[:, 0]
+        return predictions
+
+    def gradient(
+        self, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple[float, dict[str, np.ndarray]]:
+        single = {name: array.astype(np.float32) for name, array in self.weights.items()}
+        outputs, backward = self._forward(inputs, single)
+        errors = outputs - labels.reshape(outputs.shape).astype(np.float32)
+        return np.mean(errors * errors), backward(errors * (2 / errors.size))
+
+    def to_checkpoint(self) -> dict[str, Any]:
+        return {
+            "architecture": self.architecture,
+            "tokens": self.tokenizer.tokens,
+            "merges": self.tokenizer.merges,
+            "n_layers": self.n_layers,
+            "n_heads": self.n_heads,
+            "weights": {name: array.tolist() for name, array in self.weights.items()},
+        }
+
+    @classmethod
+    def from_checkpoint(cls, checkpoint: Mapping[str, Any], max_len: int) -> Transformer:
+        merges = tuple(map(tuple, checkpoint["merges"]))
+        weights = {name: np.array(values) for name, values in checkpoint["weights"].items()}
+        tokenizer = Tokenizer(tuple(checkpoint["tokens"]), max_len, merges)
+        return cls(tokenizer, checkpoint["n_layers"], checkpoint["n_heads"], weights)
+
+    def _forward(
+        self, ids: np.ndarray, weights: dict[str, np.ndarray]
+    ) -> tuple[np.ndarray, Callable[[np.ndarray], dict[str, np.ndarray]]]:
+        """Run the real tokens of all rows as one matrix; only attention sees the padding."""
+        slopes: dict[str, np.ndarray] = {}
+        present = (ids >= 0)[:, : (ids >= 0).sum(axis=1).max()]
+        tokens, vectors = ids[ids >= 0], weights["vectors"]
+
+        def linear(name: str, x: np.ndarray) -> tuple[np.ndarray, _Backward]:
+            def backward(slope: np.ndarray) -> np.ndarray:
+                slopes[name] = x.T @ slope
+                return slope @ weights[name].T
+
+            return x @ weights[name], backward
+
+        steps: list[_Step] = []
+        for layer in range(self.n_layers):
+            project, mix, widen, narrow = (
+                partial(linear, f"{name}{layer}") for name in ("project", "mix", "widen", "narrow")
+            )
+            attend = partial(_attend, present, self.n_heads)
+            steps.append(partial(_residual, [_normalize, project, attend, mix]))
+            steps.append(partial(_residual, [_normalize, widen, _rectify, narrow]))
+        steps += [partial(_mean_per_row, present.sum(axis=1)), partial(linear, "head")]
+        places = _position_vectors(present.shape[1], vectors)[np.nonzero(present)[1]]
+        outputs, back_to_tokens = _chain(steps, vectors[tokens] + places)
+
+        def backward(slope: np.ndarray) -> dict[str, np.ndarray]:
+            one_hot = (np.arange(len(vectors))[:, None] == tokens).astype(vectors.dtype)
+            by_token = one_hot @ back_to_tokens(slope)
+            return {**slopes, "vectors": by_token, "bias": slope.sum(axis=0)}
+
+        return outputs + weights["bias"], backward
+
+
+def _position_vectors(length: int, vectors: np.ndarray) -> np.ndarray:
+    half = vectors.shape[1] // 2
+    angles = np.arange(length)[:, None] / 1000 ** (np.arange(half) / half)
+    return np.hstack([np.sin(angles), np.cos(angles)]).astype(vectors.dtype)
+
+
+def _chain(steps: list[_Step], x: np.ndarray) -> tuple[np.ndarray, _Backward]:
+    ways_back = []
+    for step in steps:
+        x, way_back = step(x)
+        ways_back.append(way_back)
+
+    def backward(slope: np.ndarray) -> np.ndarray:
+        for way_back in reversed(ways_back):
+            slope = way_back(slope)
+        return slope
+
+    return x, backward
+
+
+def _residual(steps: list[_Step], x: np.ndarray) -> tuple[np.ndarray, _Backward]:
+    change, backward = _chain(steps, x)
+    return x + change, lambda slope: slope + backward(slope)
+
+
+def _normalize(x: np.ndarray) -> tuple[np.ndarray, _Backward]:
+    """Scale each token's vector to a root mean square of 1."""
+
+    def mean_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.einsum("tw,tw->t", a, b)[:, None] / x.shape[1]
+
+    scale = 1 / np.sqrt(mean_product(x, x) + 1e-6)
+    y = x * scale
+    return y, lambda slope: scale * (slope - y * mean_product(slope, y))
+
+
+def _rectify(x: np.ndarray) -> tuple[np.ndarray, _Backward]:
+    return np.maximum(x, 0), lambda slope: slope * (x > 0)
+
+
+def _mean_per_row(lengths: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, _Backward]:
+    divisors = lengths[:, None].astype(x.dtype)
+    sums = np.add.reduceat(x, np.cumsum(lengths) - lengths)
+    return sums / divisors, lambda slope: np.repeat(slope / divisors, lengths, axis=0)
+
+
+def _attend(present: np.ndarray, n_heads: int, x: np.ndarray) -> tuple[np.ndarray, _Backward]:
+    """Let each token, given as its query, key and value, attend to the tokens of its own row."""
+    size = x.shape[1] // (3 * n_heads)
+
+    def by_head(flat: np.ndarray) -> np.ndarray:
+        padded = np.zeros((*present.shape, flat.shape[1]), flat.dtype)
+        padded[present] = flat
+        return padded.reshape(*present.shape, -1, size).swapaxes(1, 2)
+
+    def by_token(heads: np.ndarray) -> np.ndarray:
+        return heads.swapaxes(1, 2)[present].reshape(len(x), -1)
+
+    queries, keys, values = np.split(by_head(x), 3, axis=1)
+    affinity = np.where(present[:, None, None, :], queries @ keys.mT * size**-0.5, -np.inf)
+    attention = np.exp(affinity - affinity.max(axis=-1, keepdims=True))
+    attention /= attention.sum(axis=-1, keepdims=True)
+    attended = attention @ values
+
+    def backward(slope: np.ndarray) -> np.ndarray:
+        slope = by_head(slope)
+        pull = slope @ values.mT - (slope * attended).sum(axis=-1, keepdims=True)
+        pull *= attention * size**-0.5
+        return by_token(np.hstack([pull @ keys, pull.mT @ queries, attention.mT @ slope]))
+
+    return by_token(attended), backward

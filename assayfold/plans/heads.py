@@ -52,7 +52,7 @@ def size_baseline_cv(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "fold": fold,
             "n_train": data.n_train(fold),
-            "n_val": data.sizes[fold],
+            "n_val": data.folds[fold].size,
             "slope": line.weights[0],
             "intercept": line.bias,
             **metrics[fold][0],

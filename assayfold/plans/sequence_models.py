@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayfold.functions.units import to_ic50_nm
 from assayfold.jobs.cross_validation import Release
+from assayfold.jobs.pretrain import pretrain
 from assayfold.jobs.score import write_submission
-from assayfold.jobs.train import train_on_structures
+from assayfold.jobs.train import split_compounds, train_on_structures
 from assayfold.jobs.warm_start import warm_start
 from assayfold.operators.scoring import Ensemble
 from assayfold.operators.structures import with_structure
@@ -19,6 +22,9 @@ from assayfold.sources.manifests import DEFAULT_SUBMISSION_NAME, FileRegistry
 from assayfold.sources.tables import read_table
 from assayfold.training.examples import TrainingSet
 
+PRETRAINING = TrainSettings(num_epochs=2, learning_rate=0.01, lr_scheduler_type="cosine")
+FINE_TUNING = TrainSettings(num_epochs=4, learning_rate=0.01, lr_cycles=2)
+
 
 def _given_folds(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet.of_structures(spread(read_table(spark, data_dir, "molecules")))
@@ -61,3 +67,15 @@ def warm_start_training(spark: SparkSession, data_dir: str, out_dir: str | None
         output_root=out_dir or fresh_folder(spark, "run"), learning_rate=0.01, train_batch_size=128
     )
     return warm_start(_given_folds(spark, data_dir), released, settings)
+
+
+def pretrain_and_fine_tune(data: TrainingSet, out_dir: str) -> Release:
+    """Pretrain a transformer on the set's structures, then fine-tune a copy of it per fold."""
+    pretrained = pretrain(data.structures, replace(PRETRAINING, output_root=out_dir))
+    return train_on_structures(data, replace(FINE_TUNING, model_name=pretrained, output_root=out_dir))
+
+
+def transformer_fine_tune(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fine-tune a transformer per scaffold fold of the curated assays, and report on each fold."""
+    data = split_compounds(read_table(spark, data_dir, "assays"), FINE_TUNING)
+    return pretrain_and_fine_tune(data, out_dir or fresh_folder(spark, "run")).fold_report

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from dataclasses import MISSING, dataclass, fields
+from dataclasses import MISSING, dataclass, field, fields
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,11 @@ _INTEGER = r"[0-9]{1,9}"
 
 @dataclass(frozen=True, kw_only=True)
 class TrainSettings:
-    """How fold models are trained, and where their checkpoints and reports go."""
+    """How fold models are trained, and where their checkpoints and reports go.
+
+    ``model_name`` is an architecture, or the path of a checkpoint to fine-tune. ``lr_cycles`` is
+    the number of cosine waves of a schedule with restarts.
+    """
 
     model_name: str | None = None
     output_root: str = "./outputs"
@@ -41,6 +45,7 @@ class TrainSettings:
     learning_rate: float = 2e-5
     weight_decay: float = 0.01
     warmup_ratio: float = 0.1
+    lr_cycles: int = field(default=1, metadata={"tabulated": False})
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -71,11 +76,11 @@ def parse_config(text: str, kind: type[Config]) -> Config:
     lines = re.sub(_COMMENT_OR_RETURN, "", text)
     written = {key: value for key, _, value in re.findall(_SETTING, lines)}
     values = {}
-    for field in fields(kind):
-        if written.get(field.name):
-            values[field.name] = _convert(field.name, written[field.name], field.default)
-        elif field.default is MISSING:
-            raise ValueError(f"the config must set {field.name}")
+    for setting in fields(kind):
+        if written.get(setting.name):
+            values[setting.name] = _convert(setting.name, written[setting.name], setting.default)
+        elif setting.default is MISSING:
+            raise ValueError(f"the config must set {setting.name}")
     return kind(**values)
 
 
@@ -99,7 +104,11 @@ def config_values(run_configs: DataFrame, job: str, keys: list[str]) -> DataFram
 
 def resolve_train_configs(run_configs: DataFrame) -> DataFrame:
     """Return each training config's ``status`` and, if that is 'ok', its typed settings."""
-    defaults = {"dataset_path": None} | {field.name: field.default for field in fields(TrainSettings)}
+    defaults = {"dataset_path": None} | {
+        setting.name: setting.default
+        for setting in fields(TrainSettings)
+        if setting.metadata.get("tabulated", True)
+    }
     typed = config_values(run_configs, "train", list(defaults)).select(
         "run_id", _as_columns(*(_typed(F.col(key), value).alias(key) for key, value in defaults.items()))
     )

@@ -46,7 +46,8 @@ class SharedPath:
             raise FileNotFoundError(self._text)
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return text.removeprefix("\ufeff")
         except Py4JJavaError as error:
             if error.java_exception.getClass().getSimpleName() == "ChecksumException":
                 raise ValueError(f"{self} doesn't match its checksum") from error

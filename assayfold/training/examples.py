@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +28,31 @@ def is_complete(embedding: Column | str, width: int = EMBEDDING_WIDTH) -> Column
     return (F.array_size(embedding) == width) & F.forall(embedding, is_finite)
 
 
+class FoldLabels(NamedTuple):
+    """The statistics of one fold's labels."""
+
+    size: int
+    mean: float
+    variance: float
+    least: float
+    greatest: float
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Rows with a ``fold``, a model ``input`` and a ``label``, and each fold's label statistics."""
 
     rows: DataFrame
-    sizes: dict[int, int]
-    means: dict[int, float]
-    variances: dict[int, float]
+    folds: dict[int, FoldLabels]
 
     @classmethod
     def of(cls, rows: DataFrame) -> TrainingSet:
         """Measure the folds of ``rows``, failing if there are fewer than two."""
-        per_fold = rows.groupBy("fold").agg(F.count("*"), F.avg("label"), F.var_pop("label"))
-        found = sorted(collect_bounded(per_fold, MAX_FOLDS, "folds"))
+        statistics = [aggregate("label") for aggregate in (F.count, F.avg, F.var_pop, F.min, F.max)]
+        found = sorted(collect_bounded(rows.groupBy("fold").agg(*statistics), MAX_FOLDS, "folds"))
         if len(found) < 2:
             raise ValueError(f"cross-validation needs at least two folds, not {len(found)}")
-        folds, *statistics = zip(*found)
-        return cls(rows, *(dict(zip(folds, values)) for values in statistics))
+        return cls(rows, {fold: FoldLabels(*values) for fold, *values in found})
 
     @classmethod
     def of_structures(cls, molecules: DataFrame) -> TrainingSet:
@@ -58,20 +66,30 @@ class TrainingSet:
         return cls.of(_examples(assigned(molecules).where(is_complete("embedding", width)), "embedding"))
 
     @property
-    def folds(self) -> list[int]:
-        return list(self.sizes)
+    def n_rows(self) -> int:
+        return sum(labels.size for labels in self.folds.values())
+
+    @property
+    def structures(self) -> DataFrame:
+        """The rows of a set of structures, with their input as ``structure``."""
+        return self.rows.withColumnRenamed("input", "structure")
 
     def n_train(self, fold: int) -> int:
-        return sum(self.sizes.values()) - self.sizes[fold]
+        return self.n_rows - self.folds[fold].size
 
     def train_mean(self, fold: int) -> float:
         """Return the mean label of the other folds."""
-        sums = (self.sizes[other] * self.means[other] for other in self.folds if other != fold)
-        return sum(sums) / self.n_train(fold)
+        return sum(other.size * other.mean for other in self._others(fold)) / self.n_train(fold)
+
+    def train_range(self, fold: int) -> tuple[float, float]:
+        """Return the least and the greatest label of the other folds."""
+        others = self._others(fold)
+        return min(other.least for other in others), max(other.greatest for other in others)
 
     def baseline_rmse(self, fold: int) -> float:
         """Return the fold's RMSE when every prediction is the mean label of the other folds."""
-        return math.sqrt(self.variances[fold] + (self.means[fold] - self.train_mean(fold)) ** 2)
+        own = self.folds[fold]
+        return math.sqrt(own.variance + (own.mean - self.train_mean(fold)) ** 2)
 
     def out_of_fold(self, models: Mapping[int, Model]) -> DataFrame:
         """Return the rows with their label as ``pic50_true`` and their fold model's ``pic50_oof``."""
@@ -88,6 +106,9 @@ class TrainingSet:
             results[fold].append(dict(zip(METRICS, values)))
         return results
 
+    def _others(self, fold: int) -> list[FoldLabels]:
+        return [labels for other, labels in self.folds.items() if other != fold]
+
 
 def _examples(molecules: DataFrame, input_column: str) -> DataFrame:
     return molecules.select(

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from assayfold.models.inputs import InputBatch, Tokenizer
+from assayfold.models.inputs import Tokenizer
 from assayfold.models.linear import LinearModel, linear_features
 from assayfold.training.epochs import FoldState
 from assayfold.training.examples import TrainingSet
@@ -34,10 +34,12 @@ class SquaredError:
     label_covariance: np.ndarray
     label_variance: float
     tokenizer: Tokenizer | None
+    bounds: tuple[float, float] | None
 
     def centred(self, weights: np.ndarray) -> LinearModel:
         """Return the model with these weights and the bias that makes its mean error 0."""
-        return LinearModel(weights, self.label_mean - self.feature_mean @ weights, self.tokenizer)
+        bias = self.label_mean - self.feature_mean @ weights
+        return LinearModel(weights, bias, self.tokenizer, self.bounds)
 
     def mean_error(self, model: LinearModel) -> float:
         return self.feature_mean @ model.weights + model.bias - self.label_mean
@@ -60,12 +62,16 @@ class SquaredError:
 
 
 def training_errors(data: TrainingSet, tokenizer: Tokenizer | None = None) -> dict[int, SquaredError]:
-    """Return for each fold the error on the other folds. A fold's own rows never enter it."""
+    """Return for each fold the error on the other folds. A fold's own rows never enter it.
+
+    With a tokenizer the inputs are structures. Their token counts can lie far outside the training
+    data, so such a model's predictions are held within the range of its training labels.
+    """
 
     def scatter_by_fold(batches: Iterator[pa.RecordBatch]) -> dict[int, _Scatter]:
         found: dict[int, _Scatter] = {}
         for batch in batches:
-            features = linear_features(InputBatch(batch["input"]), tokenizer)
+            features = linear_features(tokenizer, batch["input"])
             vectors = np.column_stack([features, batch["label"].to_numpy()])
             folds = batch["fold"].to_numpy()
             own = {int(fold): _scatter(vectors[folds == fold]) for fold in np.unique(folds)}
@@ -78,8 +84,9 @@ def training_errors(data: TrainingSet, tokenizer: Tokenizer | None = None) -> di
         others = (by_fold[other] for other in data.folds if other != fold)
         count, mean, products = functools.reduce(_pool, others)
         spread = products / count
+        bounds = data.train_range(fold) if tokenizer else None
         errors[fold] = SquaredError(
-            mean[:-1], mean[-1], spread[:-1, :-1], spread[:-1, -1], spread[-1, -1], tokenizer
+            mean[:-1], mean[-1], spread[:-1, :-1], spread[:-1, -1], spread[-1, -1], tokenizer, bounds
         )
     return errors
 
@@ -114,10 +121,11 @@ class GradientDescent(_FullBatchLearner):
         model = state.model
         mean_error = error.mean_error(model)
         gradient = 2 * (error.error_covariance(model) + mean_error * error.feature_mean)
-        moved = LinearModel(
-            model.weights - self.learning_rate * (gradient + self.weight_decay * model.weights),
-            model.bias - self.learning_rate * 2 * mean_error,
-            model.tokenizer,
+        gradient += self.weight_decay * model.weights
+        moved = replace(
+            model,
+            weights=model.weights - self.learning_rate * gradient,
+            bias=model.bias - self.learning_rate * 2 * mean_error,
         )
         return state.after_epoch(moved, error.of(moved))
 

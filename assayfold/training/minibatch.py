@@ -13,10 +13,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayfold.models.base import Network
-from assayfold.models.inputs import InputBatch
+from assayfold.models.inputs import InputBatch, as_matrix
 from assayfold.runtime import materialize, parallelism
 from assayfold.sources.configs import TrainSettings
 from assayfold.training.epochs import FoldState
@@ -32,20 +33,19 @@ _BETA1, _BETA2, _EPSILON, _MAX_GRADIENT_NORM = 0.9, 0.999, 1e-8, 1.0
 
 
 class MinibatchTrainer:
-    """Advances any networks by an epoch, with the optimiser ``settings``."""
+    """Advances networks by an epoch over ``rows``, which have a ``fold``, ``input`` and ``label``."""
 
-    def __init__(self, data: TrainingSet, settings: TrainSettings, cycles: int = 1) -> None:
+    def __init__(self, rows: DataFrame, n_rows: int, settings: TrainSettings) -> None:
         if settings.train_batch_size < 1:
             raise ValueError("train_batch_size must be at least 1")
-        n_rows = sum(data.sizes.values())
         affordable = n_rows // (_MIN_STEPS_PER_SHARD * settings.train_batch_size)
-        n_shards = max(1, min(parallelism(data.rows.sparkSession), affordable))
+        n_shards = max(1, min(parallelism(rows.sparkSession), affordable))
         schedule = Schedule(
-            settings.lr_scheduler_type, settings.learning_rate, settings.warmup_ratio, cycles
+            settings.lr_scheduler_type, settings.learning_rate, settings.warmup_ratio, settings.lr_cycles
         )
         self._task = _ShardEpoch(settings, schedule, n_rows / n_shards)
-        draw = F.xxhash64(F.lit(settings.seed), *data.rows.columns)
-        shuffled = data.rows.repartition(n_shards, draw).sortWithinPartitions(draw)
+        draw = F.xxhash64(F.lit(settings.seed), *rows.columns)
+        shuffled = rows.repartition(n_shards, draw).sortWithinPartitions(draw)
         self._shards = materialize(shuffled.select("fold", "input", "label"), "shards")
 
     def train_epoch(self, states: Sequence[FoldState]) -> list[FoldState]:
@@ -65,10 +65,8 @@ class NetworkLearner(MinibatchTrainer):
 
     epochs_per_validation = 1
 
-    def __init__(
-        self, network: Network, data: TrainingSet, settings: TrainSettings, cycles: int = 1
-    ) -> None:
-        super().__init__(data, settings, cycles)
+    def __init__(self, network: Network, data: TrainingSet, settings: TrainSettings) -> None:
+        super().__init__(data.rows, data.n_rows, settings)
         self.name = settings.model_name or network.architecture
         self._network, self._data = network, data
 
@@ -91,7 +89,8 @@ class _ShardEpoch:
         optimizers = [_AdamW(state, settings.weight_decay) for state in states]
         for batch in batches:
             shared = InputBatch(batch["input"])
-            folds, labels = batch["fold"].to_numpy(), batch["label"].to_numpy()
+            folds, labels = batch["fold"].to_numpy(), batch["label"]
+            labels = as_matrix(labels) if pa.types.is_nested(labels.type) else labels.to_numpy()
             for state, optimizer in zip(states, optimizers):
                 inputs = state.model.encode(shared)
                 rng = np.random.default_rng([settings.seed, state.epoch, done])

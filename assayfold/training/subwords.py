@@ -1,0 +1,48 @@
+"""Learning a sub-word tokenizer: frequent pairs of adjacent tokens become tokens themselves."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from assayfold.models.inputs import UNK, Tokenizer
+
+# The most frequent pairs that one pass chooses its merges from.
+_PAIRS_PER_PASS = 48
+
+
+def learn_subwords(structures: DataFrame, tokenizer: Tokenizer, n_passes: int = 5) -> Tokenizer:
+    """Extend a tokenizer by sub-words of the valid texts in ``structure``.
+
+    Pairs that cannot overlap don't change each other's counts, so a pass merges many at once.
+    """
+    for _ in range(n_passes):
+        chosen: list[tuple[str, str]] = []
+        for left, right in frequent_pairs(structures, tokenizer, _PAIRS_PER_PASS):
+            if not any(left == second or right == first for first, second in chosen):
+                chosen.append((left, right))
+        tokens = dict.fromkeys([*tokenizer.tokens, *(left + right for left, right in chosen)])
+        tokenizer = Tokenizer(tuple(tokens), tokenizer.max_len, (*tokenizer.merges, *chosen))
+    return tokenizer
+
+
+def frequent_pairs(structures: DataFrame, tokenizer: Tokenizer, top: int) -> list[tuple[str, str]]:
+    """Return the most frequent pairs of adjacent known tokens in the whole structures."""
+    size, unknown = len(tokenizer.tokens), tokenizer.tokens.index(UNK)
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size * size, np.int64)
+        for batch in batches:
+            ids, rows = tokenizer.split(batch["structure"])
+            adjacent = (rows[:-1] == rows[1:]) & (ids[:-1] != unknown) & (ids[1:] != unknown)
+            counts += np.bincount((ids[:-1] * size + ids[1:])[adjacent], minlength=len(counts))
+        yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    counted = structures.select("structure").mapInArrow(count_pairs, "pair bigint, n bigint")
+    ranked = counted.groupBy("pair").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "pair")
+    pairs = (divmod(row.pair, size) for row in ranked.limit(top).collect())
+    return [(tokenizer.tokens[left], tokenizer.tokens[right]) for left, right in pairs]

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -52,6 +53,24 @@ def assert_same(actual: DataFrame | Iterable[Record], expected: Iterable[Record]
     assert len(found) == len(wanted)
 
 
+def assert_balanced(members: Sequence[tuple[Any, int, int]]) -> None:
+    """Assert that (group, bin, fold) rows form five folds of whole groups, as even as they can."""
+    placed = {(group, fold) for group, _, fold in members}
+    sizes = sorted(Counter(group for group, _, _ in members).values(), reverse=True)
+    assert len(placed) == len(sizes)
+    groups_in = Counter(fold for _, fold in placed)
+    assert set(groups_in) == {1, 2, 3, 4, 5}
+    if len(members) < 1000:
+        return
+    for fold, size in Counter(fold for _, _, fold in members).items():
+        assert groups_in[fold] == 1 or size <= 0.22 * len(members) + sizes[5]
+    for label_bin in {label_bin for _, label_bin, _ in members}:
+        in_bin = [member for member in members if member[1] == label_bin]
+        slack = 0.03 * len(in_bin) + max(Counter(group for group, _, _ in in_bin).values())
+        counts = Counter(fold for _, _, fold in in_bin)
+        assert all(abs(counts[fold] - len(in_bin) / 5) <= slack for fold in groups_in)
+
+
 def rmse(rows: Iterable[Record], predicted: str, true: str = "pic50_true") -> float:
     errors = [(row[predicted] - row[true]) ** 2 for row in rows]
     return math.sqrt(sum(errors) / len(errors))
