@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,13 @@ class Tokenizer:
         if not set(SPECIAL_TOKENS) <= set(self.tokens):
             raise ValueError(f"the vocabulary must hold {', '.join(SPECIAL_TOKENS)}")
 
+    def to_checkpoint(self) -> dict[str, Any]:
+        return {"tokens": self.tokens, "merges": self.merges}
+
+    @classmethod
+    def from_checkpoint(cls, saved: Mapping[str, Any], max_len: int) -> Tokenizer:
+        return cls(tuple(saved["tokens"]), max_len, tuple(map(tuple, saved.get("merges", ()))))
+
     def split(self, structures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all tokens of the whole structures, and the row of each."""
         tokens, rows = _split_tokens(structures)

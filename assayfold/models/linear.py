@@ -43,12 +43,13 @@ class LinearModel:
             "architecture": self.architecture,
             "bias": float(self.bias),
             "weights": self.weights.tolist(),
-            "tokens": self.tokenizer and self.tokenizer.tokens,
+            "tokenizer": self.tokenizer and self.tokenizer.to_checkpoint(),
             "bounds": self.bounds,
         }
 
     @classmethod
     def from_checkpoint(cls, checkpoint: Mapping[str, Any], max_len: int) -> LinearModel:
-        tokenizer = checkpoint["tokens"] and Tokenizer(tuple(checkpoint["tokens"]), max_len)
+        saved = checkpoint["tokenizer"]
+        tokenizer = saved and Tokenizer.from_checkpoint(saved, max_len)
         bounds = checkpoint["bounds"] and tuple(checkpoint["bounds"])
         return cls(np.array(checkpoint["weights"]), checkpoint["bias"], tokenizer, bounds)

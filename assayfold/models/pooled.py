@@ -52,6 +52,7 @@ class PooledNetwork:
             "bias": self.weights["bias"].item(),
             "head": self.weights["head"].tolist(),
             "token_vectors": [{"token": token, "vec": vector} for token, vector in vectors],
+            "merges": self.tokenizer.merges,
         }
 
     @classmethod
@@ -62,4 +63,5 @@ class PooledNetwork:
             "head": np.array(checkpoint["head"]),
             "bias": np.array([checkpoint["bias"]]),
         }
-        return cls(Tokenizer(tuple(item["token"] for item in listed), max_len), weights)
+        tokens = [item["token"] for item in listed]
+        return cls(Tokenizer.from_checkpoint({**checkpoint, "tokens": tokens}, max_len), weights)

@@ -69,8 +69,7 @@ class Transformer:
     def to_checkpoint(self) -> dict[str, Any]:
         return {
             "architecture": self.architecture,
-            "tokens": self.tokenizer.tokens,
-            "merges": self.tokenizer.merges,
+            "tokenizer": self.tokenizer.to_checkpoint(),
             "n_layers": self.n_layers,
             "n_heads": self.n_heads,
             "weights": {name: array.tolist() for name, array in self.weights.items()},
@@ -78,9 +77,8 @@ class Transformer:
 
     @classmethod
     def from_checkpoint(cls, checkpoint: Mapping[str, Any], max_len: int) -> Transformer:
-        merges = tuple(map(tuple, checkpoint["merges"]))
         weights = {name: np.array(values) for name, values in checkpoint["weights"].items()}
-        tokenizer = Tokenizer(tuple(checkpoint["tokens"]), max_len, merges)
+        tokenizer = Tokenizer.from_checkpoint(checkpoint["tokenizer"], max_len)
         return cls(tokenizer, checkpoint["n_layers"], checkpoint["n_heads"], weights)
 
     def _forward(

@@ -9,6 +9,7 @@ from assayfold.functions.cells import comparable, group_name, is_finite, is_miss
 from assayfold.functions.smiles import is_valid, structure_of
 from assayfold.functions.units import to_ic50_nm, to_pic50
 from assayfold.operators.curation import MAX_PIC50, MIN_PIC50, accepted, in_range, with_label
+from assayfold.runtime import small_frame
 
 # The two activity columns of a row conflict if they are further apart than this, in pIC50.
 CONFLICT_GAP = 0.1
@@ -56,29 +57,41 @@ def column_conflicts(assays: DataFrame) -> DataFrame:
 
 
 def cleaning_funnel(assays: DataFrame) -> DataFrame:
-    """Count per lab, and over all labs, the rows that survive each cleaning step."""
+    """Count per lab, and over all labs, the rows that survive each cleaning step.
+
+    Rows are tallied per structure and lab, and each structure is validated in its first lab only.
+    """
     label = F.col("label")
     tallies = (
         with_label(assays)
-        .groupBy(group_name("lab"), structure_of("smiles").alias("structure"))
+        .groupBy(structure_of("smiles").alias("structure"), group_name("lab"))
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(~is_missing(F.col("smiles")) & label.isNotNull()).alias("n_complete"),
             F.count_if(label.between(MIN_PIC50, MAX_PIC50)).alias("n_in_range"),
         )
-        .withColumn("valid", is_valid(F.col("structure")))
     )
-    valid, is_total = F.col("valid"), F.grouping("lab") == 1
-    survivor = F.when(valid & (F.col("n_in_range") > 0), F.col("structure"))
-    funnel = tallies.rollup("lab").agg(
-        is_total.alias("is_total"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_complete").alias("n_complete"),
-        F.sum(F.when(valid, F.col("n_complete")).otherwise(0)).alias("n_valid"),
-        F.sum(F.when(valid, F.col("n_in_range")).otherwise(0)).alias("n_in_range"),
-        F.count_distinct(survivor).alias("n_structures"),
+    labs = Window.partitionBy("structure").orderBy(F.desc("n_in_range"))
+    leads, valid = F.col("leads"), F.col("valid")
+    judged = (
+        tallies.withColumn("leads", F.row_number().over(labs) == 1)
+        .withColumn("valid", F.first(leads & is_valid(F.col("structure"))).over(labs))
+        .withColumn("is_total", F.explode(F.array(F.lit(False), F.lit(True))))
+    )
+    is_total = F.col("is_total")
+    counts = {
+        "n_rows": F.col("n_rows"),
+        "n_complete": F.col("n_complete"),
+        "n_valid": F.when(valid, F.col("n_complete")),
+        "n_in_range": F.when(valid, F.col("n_in_range")),
+        "n_structures": F.when(valid & (F.col("n_in_range") > 0) & (leads | ~is_total), 1),
+    }
+    empty_total = small_frame(assays.sparkSession, [{"is_total": True}], "is_total boolean")
+    return (
+        judged.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy(F.when(is_total, "ALL").otherwise(F.col("lab")).alias("lab"), "is_total")
+        .agg(*(F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()))
     )
-    return funnel.withColumn("lab", F.coalesce("lab", F.lit("ALL")))
 
 
 def approximate_deciles(assays: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,19 +73,20 @@ class Ensemble:
     def _udf(self, result_type: str, finish: Callable[[np.ndarray], pa.Array]) -> Callable[..., Column]:
         checkpoints, loader, size = self.checkpoints, self.loader, self.batch_size
         max_len = self.manifest.max_len
+        models: list[Model] = []
 
         @F.arrow_udf(result_type)
-        def ensemble_predictions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            models = [loader(checkpoint, max_len) for checkpoint in checkpoints]
-            for structures in batches:
-                present = structures.drop_null()
-                matrix = np.empty((len(present), len(models)))
-                for start in range(0, len(present), size):
-                    batch = InputBatch(present[start : start + size])
-                    for column, model in enumerate(models):
-                        matrix[start : start + size, column] = np.ravel(model.predict(batch))
-                absent = structures.is_null().to_numpy(zero_copy_only=False)
-                yield finish(matrix).take(pa.array(np.cumsum(~absent) - 1, mask=absent))
+        def ensemble_predictions(structures: pa.Array) -> pa.Array:
+            if not models:
+                models.extend(loader(checkpoint, max_len) for checkpoint in checkpoints)
+            present = structures.drop_null()
+            matrix = np.empty((len(present), len(models)))
+            for start in range(0, len(present), size):
+                batch = InputBatch(present[start : start + size])
+                for column, model in enumerate(models):
+                    matrix[start : start + size, column] = np.ravel(model.predict(batch))
+            absent = structures.is_null().to_numpy(zero_copy_only=False)
+            return finish(matrix).take(pa.array(np.cumsum(~absent) - 1, mask=absent))
 
         return ensemble_predictions
 

@@ -113,7 +113,7 @@ def _records() -> Column:
 
 
 def _cells(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
