@@ -1,221 +1,244 @@
-"""Keys that identify the graph of a valid structure, however it is spelled.
+"""Keys that identify the graphs of a batch of valid structures, however they are spelled.
 
-A molecule is a tree whose nodes are chain atoms and ring systems. Folding the leaves into their
-neighbours, layer by layer, gives a text that no longer depends on the order of the atoms. Only
-the wiring inside a ring system needs a search, and few different wirings occur.
+A molecule is a tree whose nodes are chain atoms and ring systems. Folding the hashes of the leaves
+into their neighbours, layer by layer, gives a 128-bit key that doesn't depend on the order of the
+atoms. The whole batch is one graph, and each step is an array operation on all of it.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
-from collections.abc import Iterator
-
-from assayfold.functions.smiles import TOKEN
-
-# For each atom, the kind of bond to each of its neighbours.
-Bonds = dict[int, dict[int, str]]
-# The bonds of one ring system, as (atom, atom, kind).
-Wiring = tuple[tuple[int, int, str], ...]
-
-_find_tokens = re.compile(TOKEN).findall
-# Single, aromatic and unwritten bonds are one kind.
-_BOND_KINDS = {"-": "-", ":": "-", "=": "=", "#": "#", "/": "/", "\\": "\\"}
-
-
-class GraphKeys:
-    """Computes keys, remembering the ring systems that it has already put in order."""
-
-    def __init__(self) -> None:
-        self._wirings: dict[tuple[tuple[int, ...], Wiring], str] = {}
-
-    def compound(self, structure: str) -> str:
-        """Return a key that two structures share exactly if their graphs match."""
-        return self._key(*_read_graph(structure))
-
-    def scaffold(self, structure: str) -> tuple[str, int]:
-        """Return the key and atom count of the rings, their linkers and atoms held by ``=``."""
-        atoms, bonds = _read_graph(structure)
-        double_bonded = []
-        ends = [atom for atom, around in bonds.items() if len(around) < 2]
-        for end in ends:
-            for inner, kind in bonds.pop(end).items():
-                del bonds[inner][end]
-                if len(bonds[inner]) == 1:
-                    ends.append(inner)
-                if kind == "=":
-                    double_bonded.append((end, inner))
-        for end, inner in [pair for pair in double_bonded if pair[1] in bonds]:
-            bonds[end] = {inner: "="}
-            bonds[inner][end] = "="
-        return self._key(atoms, bonds), len(bonds)
-
-    def _key(self, atoms: list[str], bonds: Bonds) -> str:
-        node_of, members, links = _tree_of_ring_systems(bonds)
-        branches: dict[int, list[str]] = {}
-
-        def label(atom: int) -> str:
-            return atoms[atom] + "".join(sorted(branches[atom])) if atom in branches else atoms[atom]
-
-        pieces = []
-        leaves = [node for node, outward in links.items() if len(outward) < 2]
-        while leaves:
-            layer = {}
-            for node in leaves:
-                if len(members[node]) == 1:
-                    layer[node] = label(node)
-                    continue
-                for stem in links[node].values():
-                    branches.setdefault(stem, []).append("*")
-                layer[node] = self._ring_text(members[node], list(map(label, members[node])), bonds)
-            leaves = []
-            for node, text in layer.items():
-                if not links[node]:
-                    pieces.append(text)
-                    continue
-                ((anchor, stem),) = links[node].items()
-                inner, kind = node_of[anchor], bonds[stem][anchor]
-                if inner not in layer:
-                    branches.setdefault(anchor, []).append(f"({kind}{text})")
-                    del links[inner][stem]
-                    if len(links[inner]) == 1:
-                        leaves.append(inner)
-                elif node < inner:
-                    pieces.append(kind.join(sorted((text, layer[inner]))))
-        return hashlib.blake2b(".".join(sorted(pieces)).encode(), digest_size=16).hexdigest()
-
-    def _ring_text(self, ring: list[int], labels: list[str], bonds: Bonds) -> str:
-        ordered = sorted(labels)
-        place = {atom: index for index, atom in enumerate(ring)}
-        wiring = [
-            (index, place[other], kind)
-            for atom, index in place.items()
-            for other, kind in bonds[atom].items()
-            if other > atom and other in place
-        ]
-        shape = tuple(map(ordered.index, labels)), tuple(wiring)
-        text = self._wirings.get(shape)
-        if text is None:
-            least = min(form for form, _ in _numberings(*shape))
-            text = self._wirings[shape] = ",".join(f"{a}{kind}{b}" for a, b, kind in least)
-        return f"<{','.join(ordered)}|{text}>"
-
-
-def _read_graph(structure: str) -> tuple[list[str], Bonds]:
-    atoms: list[str] = []
-    bonds: Bonds = {}
-    branch_points, open_rings = [], {}
-    last = written = None
-    for token in _find_tokens(structure):
-        if token in _BOND_KINDS:
-            written = _BOND_KINDS[token]
-            continue
-        if token >= "A":
-            atom = len(atoms)
-            atoms.append(token)
-            bonds[atom] = {}
-            if last is not None:
-                bonds[atom][last] = bonds[last][atom] = written or "-"
-            last = atom
-        elif token == "(":
-            branch_points.append(last)
-        elif token == ")":
-            last = branch_points.pop()
-        elif token == ".":
-            last = None
-        elif token not in open_rings:
-            open_rings[token] = last, written
-        else:
-            first, opening = open_rings.pop(token)
-            kinds = bonds[last].get(first, "") + (opening or written or "-")
-            bonds[last][first] = bonds[first][last] = "".join(sorted(kinds))
-        written = None
-    for atom, around in bonds.items():
-        if atom in around:
-            atoms[atom] += f"{{{around.pop(atom)}}}"
-    return atoms, bonds
-
-
-def _tree_of_ring_systems(
-    bonds: Bonds,
-) -> tuple[dict[int, int], dict[int, list[int]], dict[int, dict[int, int]]]:
-    """Return each atom's node, each node's atoms, and its links as {outer atom: own atom}.
-
-    Every bond outside a spanning tree flips its own bit at both ends. A tree bond lies in a ring
-    exactly if the bits below it don't cancel.
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from assayfold.functions.symmetry import Ranks, break_ties
+from assayfold.functions.token_arrays import is_any_of, split_tokens
+
+
+@dataclass(frozen=True)
+class Graphs:
+    """Each atom's row and hash, and each bond's two atoms and kind."""
+
+    n_rows: int
+    rows: np.ndarray
+    hashes: np.ndarray
+    bonds: np.ndarray
+    kinds: np.ndarray
+
+    @classmethod
+    def read(cls, structures: pa.Array) -> Graphs:
+        """Connect each atom to the one before it, and pair up the ring labels."""
+        tokens, rows, initials = split_tokens(structures)
+        encoded = tokens.dictionary_encode()
+        codes = encoded.indices.to_numpy()
+        is_bond, closes = is_any_of(initials, "-=#:/\\"), initials == ord(")")
+        is_atom = (initials >= ord("A")) & ~is_bond
+        written = np.roll(initials * is_bond, 1)
+
+        # After a branch closes, the chain goes on from the last atom at that depth.
+        depth = np.cumsum(initials == ord("(")) - np.cumsum(closes)
+        by_depth = _ordered_by(depth, np.flatnonzero(is_atom | closes))
+        current = np.full(len(codes), -1)
+        current[by_depth] = (np.cumsum(is_atom) - 1)[by_depth[_latest(is_atom[by_depth])]]
+        current = current[_latest(is_atom | closes | (initials == ord(".")))]
+
+        chained = np.flatnonzero(is_atom[1:] & (current[:-1] >= 0) & (rows[1:] == rows[:-1])) + 1
+        labels = _ordered_by(codes, np.flatnonzero(is_any_of(initials, "%0123456789")))
+        opening, closing = written[labels[::2]], written[labels[1::2]]
+        bonds = current[np.vstack([np.column_stack([chained - 1, chained]), labels.reshape(-1, 2)])]
+        kinds = np.append(written[chained], np.where(opening, opening, closing))
+        kinds[is_any_of(kinds, "-:")] = 0
+        hashes = _digests(encoded.dictionary.to_pylist()).take(codes[is_atom], axis=1)
+        return cls(len(structures), rows[is_atom], hashes, bonds, kinds)
+
+    def sizes(self) -> np.ndarray:
+        return np.bincount(self.rows, minlength=self.n_rows)
+
+    def scaffolds(self) -> Graphs:
+        """Keep the rings, the chains between them, and the atoms joined to those by ``=``."""
+        n_atoms, (first, second) = len(self.rows), self.bonds.T
+        pairs = np.sort((np.minimum(first, second) * n_atoms + np.maximum(first, second))[first != second])
+        neighbours = np.column_stack(np.divmod(pairs[_changes(pairs)], n_atoms))
+        remains = np.ones(len(neighbours), bool)
+        for ends in _peel(n_atoms, neighbours):
+            remains[ends >> 1] = False
+        kept = np.zeros(n_atoms, bool)
+        kept[neighbours[remains]] = True
+        kept[self.bonds[(self.kinds == ord("=")) & (kept[first] | kept[second])]] = True
+        inner = kept[first] & kept[second]
+        bonds = (np.cumsum(kept) - 1)[self.bonds[inner]]
+        return Graphs(self.n_rows, self.rows[kept], self.hashes[:, kept], bonds, self.kinds[inner])
+
+    def keys(self) -> pa.Array:
+        """Return each row's key: the sum of the hashes that end up in the centres of its pieces."""
+        tree = _RingTree(self)
+        stems, kinds = self.bonds[~tree.in_ring].ravel(), self.kinds[~tree.in_ring]
+        is_centre = tree.node_of == np.arange(len(self.rows))
+        for ends in _peel(len(self.rows), tree.node_of[stems]):
+            stem, anchor = stems[ends], stems[ends ^ 1]
+            # Marking the atom that a leaf hangs by tells a 2-pyridyl from a 3-pyridyl.
+            tree.hashes[:, stem] += 1
+            _add_at(tree.hashes, anchor, _mix(tree.hash_nodes(tree.node_of[stem]) + kinds[ends >> 1]))
+            is_centre[tree.node_of[stem]] = False
+            is_centre[tree.node_of[anchor]] = True
+        centres, totals = np.flatnonzero(is_centre), np.zeros((2, self.n_rows), "<u8")
+        _add_at(totals, self.rows[centres], tree.hash_nodes(centres))
+        return pa.array(np.frombuffer(totals.T.tobytes().hex().encode(), "S32"), pa.string())
+
+
+class _RingTree:
+    """Groups the atoms into nodes, each named by its first atom, and hashes whole nodes."""
+
+    def __init__(self, graphs: Graphs) -> None:
+        self.hashes = graphs.hashes.copy()
+        self.in_ring = _ring_bonds(len(graphs.rows), graphs.bonds)
+        self._bonds, self._kinds = graphs.bonds[self.in_ring], graphs.kinds[self.in_ring]
+        self.node_of, _ = _connect(len(graphs.rows), self._bonds)
+        self._bond_nodes = self.node_of[self._bonds[:, 0]]
+        self._is_ring = np.bincount(self._bond_nodes, minlength=len(graphs.rows)) > 0
+
+    def hash_nodes(self, nodes: np.ndarray) -> np.ndarray:
+        """Return the hashes of nodes that are given in ascending order."""
+        hashes, is_ring = self.hashes.take(nodes, axis=1), self._is_ring[nodes]
+        if is_ring.any():
+            hashes[:, is_ring] = self._hash_rings(nodes[is_ring])
+        return _mix(hashes)
+
+    def _hash_rings(self, nodes: np.ndarray) -> np.ndarray:
+        """Hash ring systems as their sets of bonds between canonically numbered atoms."""
+        chosen, index = np.zeros(len(self.node_of), bool), np.empty_like(self.node_of)
+        chosen[nodes], index[nodes] = True, np.arange(len(nodes))
+        atoms, own = np.flatnonzero(chosen[self.node_of]), np.flatnonzero(chosen[self._bond_nodes])
+        systems = index[self.node_of[atoms]]
+        index[atoms] = np.arange(len(atoms))
+        bonds, kinds = index[self._bonds.take(own, axis=0)], self._kinds[own]
+        hashes = self.hashes.take(atoms, axis=1)
+        numbers = _number_atoms(systems, hashes[0], bonds, kinds)
+        numbered = _mix(_mix(hashes) + numbers.astype(np.uint64))
+        first, second = (numbered.take(ends, axis=1) for ends in bonds.T)
+        totals = np.zeros((2, len(nodes)), np.uint64)
+        _add_at(totals, systems[bonds[:, 0]], _mix(first + second + kinds))
+        return totals
+
+
+def _number_atoms(
+    systems: np.ndarray, colours: np.ndarray, bonds: np.ndarray, kinds: np.ndarray
+) -> np.ndarray:
+    """Number the atoms of each ring system from 0, by their colours and those around them.
+
+    Where atoms stay tied, a search decides, once for all ring systems of the same shape.
     """
-    parents: dict[int, int | None] = {}
-    bits, next_bit = dict.fromkeys(bonds, 0), 1
-    for root in bonds:
-        if root in parents:
-            continue
-        parents[root] = None
-        reached = [root]
-        for atom in reached:
-            for other in bonds[atom]:
-                if other not in parents:
-                    parents[other] = atom
-                    reached.append(other)
-                elif other > atom and other != parents[atom]:
-                    bits[atom] ^= next_bit
-                    bits[other] ^= next_bit
-                    next_bit <<= 1
-    for atom, parent in reversed(parents.items()):
-        if bits[atom]:
-            bits[parent] ^= bits[atom]
-
-    node_of, members, links = {}, {}, {}
-    for atom, parent in parents.items():
-        if bits[atom]:
-            node_of[atom] = node_of[parent]
-            members[node_of[parent]].append(atom)
-            continue
-        node_of[atom], members[atom], links[atom] = atom, [atom], {}
-        if parent is not None:
-            links[atom][parent] = atom
-            links[node_of[parent]][atom] = parent
-    return node_of, members, links
-
-
-def _numberings(ranks: tuple[int, ...], wiring: Wiring) -> Iterator[tuple[Wiring, tuple[int, ...]]]:
-    """Yield the wiring under every way to break the ties in ``ranks``, except symmetric repeats."""
-    ranks = _refine(ranks, wiring)
-    unused = set(range(len(ranks))).difference(ranks)
-    if not unused:
-        yield tuple(sorted((*sorted((ranks[a], ranks[b])), kind) for a, b, kind in wiring)), ranks
-        return
-    tied = min(unused) - 1
-    seen, symmetries, covered = {}, [], set()
-    for chosen in (atom for atom, rank in enumerate(ranks) if rank == tied):
-        if chosen in covered:
-            continue
-        split = tuple(rank + (rank == tied and atom != chosen) for atom, rank in enumerate(ranks))
-        found = {}
-        for form, numbers in _numberings(split, wiring):
-            if form in seen:
-                atom_at = {number: atom for atom, number in enumerate(numbers)}
-                symmetries.append([atom_at[number] for number in seen[form]])
-                break
-            found[form] = numbers
-            yield form, numbers
-        seen.update(found)
-        covered.add(chosen)
-        while images := {image[atom] for image in symmetries for atom in covered} - covered:
-            covered |= images
-
-
-def _refine(ranks: tuple[int, ...], wiring: Wiring) -> tuple[int, ...]:
-    """Split ties by the ranks of the neighbours, until no more can be split."""
-    while True:
-        around: list[list[tuple[int, str]]] = [[] for _ in ranks]
-        for a, b, kind in wiring:
-            around[a].append((ranks[b], kind))
-            around[b].append((ranks[a], kind))
-        traits = [(rank, *sorted(near)) for rank, near in zip(ranks, around)]
-        first_place: dict[tuple, int] = {}
-        for place, trait in enumerate(sorted(traits)):
-            first_place.setdefault(trait, place)
-        refined = tuple(first_place[trait] for trait in traits)
-        if refined == ranks:
-            return ranks
-        ranks = refined
+    for _ in range(2):
+        around = _mix(~colours)
+        for near, far in (bonds.T, bonds.T[::-1]):
+            np.add.at(around, near, _mix(_mix(colours[far]) + kinds))
+        colours = around
+    order = _ordered_by(systems, np.argsort(colours))
+    opens = _changes(systems[order])
+    starts, numbers = np.append(np.flatnonzero(opens), len(order)), np.empty_like(order)
+    numbers[order] = np.arange(len(order)) - starts[systems[order]]
+    ranks = _latest(opens | _changes(colours[order])) - starts[systems[order]]
+    tied = np.unique(systems[order[ranks != numbers[order]]])
+
+    by_system = _ordered_by(systems[bonds[:, 0]], np.arange(len(bonds)))
+    bond_starts = np.append(np.flatnonzero(_changes(systems[bonds[by_system, 0]])), len(bonds))
+    first, second = numbers[bonds.take(by_system, axis=0)].T
+    wiring = np.column_stack([np.minimum(first, second), np.maximum(first, second), kinds[by_system]])
+    shapes = np.add.reduceat(_mix((wiring @ [1 << 36, 1 << 8, 1]).astype(np.uint64)), bond_starts[:-1])
+    shapes += np.add.reduceat(_mix(~ranks.astype(np.uint64)), starts[:-1])
+    known_shapes: dict[int, Ranks] = {}
+    settled: list[int] = []
+    for system, shape in zip(tied.tolist(), shapes[tied].tolist()):
+        if shape not in known_shapes:
+            known_shapes[shape] = break_ties(
+                tuple(ranks[starts[system] : starts[system + 1]].tolist()),
+                wiring[bond_starts[system] : bond_starts[system + 1]].tolist(),
+            )
+        settled += known_shapes[shape]
+    numbers[order[np.isin(systems[order], tied)]] = settled
+    return numbers
+
+
+def _peel(n_nodes: int, links: np.ndarray) -> Iterator[np.ndarray]:
+    """Remove the leaves layer by layer, yielding their places in ``links.ravel()`` in node order."""
+    nodes = links.ravel()
+    degree, place_sum = np.bincount(nodes, minlength=n_nodes), np.zeros(n_nodes, np.int64)
+    np.add.at(place_sum, nodes, np.arange(len(nodes)))
+    leaves = np.flatnonzero(degree == 1)
+    while len(leaves):
+        ends = place_sum[leaves]
+        yield ends
+        inner = nodes[ends ^ 1]
+        np.subtract.at(degree, inner, 1)
+        np.subtract.at(place_sum, inner, ends ^ 1)
+        leaves = np.sort(inner[degree[inner] == 1])
+        leaves = leaves[_changes(leaves)]
+
+
+def _connect(n_atoms: int, bonds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the first atom that each atom is connected to, and which bonds span the pieces."""
+    piece, spans = np.arange(n_atoms), np.zeros(len(bonds), bool)
+    first, second = bonds.T
+    while len(apart := np.flatnonzero(piece[first] != piece[second])):
+        one, other = piece[first[apart]], piece[second[apart]]
+        hook = np.full(n_atoms, -1)
+        hook[np.maximum(one, other)] = np.arange(len(apart))
+        piece[hook >= 0] = np.minimum(one, other)[hook[hook >= 0]]
+        spans[apart[hook[hook >= 0]]] = True
+        while not np.array_equal(piece, further := piece[piece]):
+            piece = further
+    return piece, spans
+
+
+def _ring_bonds(n_atoms: int, bonds: np.ndarray) -> np.ndarray:
+    """Send a random flow around the cycle of each spare bond; only bonds in rings carry any."""
+    _, spans = _connect(n_atoms, bonds)
+    in_ring, tree_bonds, tree_atoms = ~spans, np.flatnonzero(spans), bonds[spans].ravel()
+    flows = np.random.default_rng(0).integers(2**64, size=in_ring.sum(), dtype=np.uint64)
+    excess = np.zeros(n_atoms, np.uint64)
+    np.add.at(excess, bonds[in_ring, 0], flows)
+    np.subtract.at(excess, bonds[in_ring, 1], flows)
+    for ends in _peel(n_atoms, tree_atoms):
+        carried = excess[tree_atoms[ends]]
+        in_ring[tree_bonds[ends >> 1]] = carried != 0
+        np.add.at(excess, tree_atoms[ends ^ 1], carried)
+    return in_ring
+
+
+def _digests(texts: Iterable[str]) -> np.ndarray:
+    """Hash texts. Like all hashes here, each is a column of two independent 64-bit halves."""
+    joined = b"".join(hashlib.blake2b(text.encode(), digest_size=16).digest() for text in texts)
+    return np.frombuffer(joined, "<u8").reshape(-1, 2).T
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values with the SplitMix64 finaliser."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
+
+
+def _add_at(hashes: np.ndarray, places: np.ndarray, terms: np.ndarray) -> None:
+    for half, added in zip(hashes, terms):
+        np.add.at(half, places, added)
+
+
+def _ordered_by(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Sort places stably by their keys; in a narrow type that takes linear time."""
+    own = keys[places]
+    return places[np.argsort(own.astype(np.min_scalar_type(own.max(initial=0))), kind="stable")]
+
+
+def _latest(marks: np.ndarray) -> np.ndarray:
+    """Return for each place the last marked place up to it."""
+    return np.maximum.accumulate(np.arange(len(marks)) * marks)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Mark the values that differ from the one before."""
+    marks = np.ones(len(values), bool)
+    marks[1:] = values[1:] != values[:-1]
+    return marks

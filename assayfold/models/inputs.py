@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from assayfold.functions.token_arrays import split_tokens
+
 # The special tokens that every vocabulary holds.
 PAD, UNK, CLS, SEP = SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 
@@ -42,7 +44,7 @@ class Tokenizer:
 
     def split(self, structures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all tokens of the whole structures, and the row of each."""
-        tokens, rows = _split_tokens(structures)
+        tokens, rows, _ = split_tokens(structures)
         known = pc.index_in(tokens, pa.array(self.tokens, pa.large_string()))
         ids = known.fill_null(self.tokens.index(UNK)).to_numpy().astype(np.int64)
         for left, right in self.merges:
@@ -113,21 +115,6 @@ def list_array(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _split_tokens(structures: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the bytes of valid structures into tokens without copying them."""
-    _, offsets, data = (structures := structures.cast(pa.large_string())).buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(structures) + 1, 8 * structures.offset)
-    chars = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    in_brackets = np.logical_xor.accumulate((chars == ord("[")) | (chars == ord("]")))
-    long_label = chars == ord("%")
-    continues = (chars == ord("l")) | (chars == ord("r"))
-    continues[1:] |= in_brackets[:-1] | long_label[:-1]
-    continues[2:] |= long_label[:-2]
-    cuts = np.append(np.flatnonzero(~continues) + bounds[0], bounds[-1])
-    tokens = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-    return tokens, np.repeat(np.arange(len(structures)), np.diff(np.searchsorted(cuts, bounds)))
-
-
 def _merge(
     ids: np.ndarray, rows: np.ndarray, left: int, right: int, joined: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -149,8 +149,11 @@ def python_key_rule(function: Callable[[str], str | None]) -> KeyRule:
             return None
         return None if key is None else str(key)
 
+    def keys_of(cells: pa.Array) -> pa.Array:
+        return pa.array([key_or_none(cell) for cell in cells.to_pylist()], pa.string())
+
     @F.arrow_udf("string")
     def custom_keys(cells: pa.Array) -> pa.Array:
-        return map_distinct(cells, key_or_none, pa.string())
+        return map_distinct(cells, keys_of)
 
     return custom_keys

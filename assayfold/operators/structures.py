@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from assayfold.functions.cells import NO_GROUP
-from assayfold.functions.graphs import GraphKeys
+from assayfold.functions.graphs import Graphs
 from assayfold.functions.smiles import is_valid, structure_of
 from assayfold.operators.joins import attach
 from assayfold.runtime import late_filter, materialize, parallelism
 
-_SCAFFOLD = pa.struct([("key", pa.string()), ("n_atoms", pa.int32())])
-
 
 def with_structure(rows: DataFrame) -> DataFrame:
     """Add ``structure``: the first word of ``smiles`` if it is valid, else null."""
@@ -37,11 +33,10 @@ def valid_structures(rows: DataFrame) -> DataFrame:
     return keep_valid(rows.withColumn("structure", structure_of("smiles")))
 
 
-def map_distinct(cells: pa.Array, function: Callable[[str], Any], result: pa.DataType) -> pa.Array:
-    """Apply ``function`` once per distinct text of a batch; nulls stay null."""
+def map_distinct(cells: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Apply an array function to the distinct texts of a batch only; nulls stay null."""
     encoded = cells.dictionary_encode()
-    values = [function(text) for text in encoded.dictionary.to_pylist()]
-    return pa.array(values, result).take(encoded.indices)
+    return function(encoded.dictionary).take(encoded.indices)
 
 
 def compound_key(structure: Column | str) -> Column:
@@ -49,7 +44,7 @@ def compound_key(structure: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def compound_keys(structures: pa.Array) -> pa.Array:
-        return map_distinct(structures, GraphKeys().compound, pa.string())
+        return map_distinct(structures, lambda distinct: Graphs.read(distinct).keys())
 
     return compound_keys(structure)
 
@@ -57,9 +52,14 @@ def compound_key(structure: Column | str) -> Column:
 def scaffold_of(structure: Column | str) -> Column:
     """Return the ``key`` and ``n_atoms`` of a valid structure's ring scaffold."""
 
-    @F.arrow_udf(from_arrow_type(_SCAFFOLD))
+    def describe(structures: pa.Array) -> pa.Array:
+        found = Graphs.read(structures).scaffolds()
+        columns = {"key": found.keys(), "n_atoms": pa.array(found.sizes(), pa.int32())}
+        return pa.StructArray.from_arrays(columns.values(), columns)
+
+    @F.arrow_udf("struct<key: string, n_atoms: int>")
     def scaffolds(structures: pa.Array) -> pa.Array:
-        return map_distinct(structures, GraphKeys().scaffold, _SCAFFOLD)
+        return map_distinct(structures, describe)
 
     return scaffolds(structure)
 

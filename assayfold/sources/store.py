@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assayfold.runtime import small_frame
+from assayfold.runtime import max_group_rows, small_frame
 from assayfold.sources.files import SharedPath
 
 _PREFIX = "batch="
@@ -106,15 +106,25 @@ class SummaryTable(ABC):
     def add(self, facts: DataFrame) -> None:
         """Record ``facts`` and update their keys, and those of any batch that a stop cut short."""
         self.ledger.append(len(self.ledger.batches()), facts)
-        keys = self.summaries.keys
         for pending in sorted(set(self.ledger.batches()) - set(self.summaries.changes.batches())):
-            touched = self.ledger.read(pending).select(keys).distinct()
-            history = self.ledger.read().join(touched, keys, "left_semi")
-            self.summaries.upsert(pending, self.summarize(history))
+            self.summaries.upsert(pending, self._summaries_of(self.ledger.read(pending)))
 
     def read(self) -> DataFrame:
         return self.summaries.read()
 
+    def _summaries_of(self, batch: DataFrame) -> DataFrame:
+        """Summarise the keys of a batch, without shuffling the ledger's rows by a dominant key.
+
+        A small batch filters the ledger as it is scanned. A large one touches much of it anyway,
+        and filters the summaries instead.
+        """
+        keys, facts = self.summaries.keys, self.ledger.read()
+        if batch.count() > max_group_rows(self.ledger.spark):
+            return self.summarize(facts).join(batch.select(keys).distinct(), keys, "left_semi")
+        digest = F.xxhash64(*keys).alias("_digest")
+        touched = F.broadcast(batch.select(digest))
+        return self.summarize(facts.select("*", digest).join(touched, "_digest", "left_semi"))
+
 
 def _last_snapshot(batches: list[str]) -> int:
     versions = (name.removeprefix(_SNAPSHOT) for name in batches if name.startswith(_SNAPSHOT))

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from assayfold.functions.graphs import GraphKeys
+from assayfold.functions.graphs import Graphs
 from assayfold.functions.smiles import atom_count, token_count, tokens_of
 from assayfold.models.inputs import SPECIAL_TOKENS, Tokenizer
 from assayfold.operators.structures import with_structure
@@ -26,6 +26,15 @@ from tests.support import assert_same, records, table_records
 PIECES = [*"CCCCcnB(())112.=-\\lr%[] ", "Cl", "Br", "%10", "%01", "[nH]", "[13C-]", "[Cl]"]
 
 
+def compound(structure: str) -> str:
+    return Graphs.read(pa.array([structure])).keys()[0].as_py()
+
+
+def scaffold(structure: str) -> tuple[str, int]:
+    found = Graphs.read(pa.array([structure])).scaffolds()
+    return found.keys()[0].as_py(), found.sizes()[0]
+
+
 def random_cells(count: int) -> list[str]:
     random = Random(1)
     return ["C" + "".join(random.choices(PIECES, k=random.randint(0, 8))) for _ in range(count)]
@@ -80,7 +89,7 @@ def test_array_tokenizer_matches_the_pattern():
     ],
 )
 def test_spellings_share_a_key(spellings):
-    assert len(set(map(GraphKeys().compound, spellings))) == 1
+    assert len(set(map(compound, spellings))) == 1
 
 
 def test_different_compounds_have_different_keys():
@@ -88,20 +97,28 @@ def test_different_compounds_have_different_keys():
         "CC", "C.C", "C=C", "cc", "C[13C]", "C[C]", "C/C", "C\\C", "C1C1", "C11C", "CC.C", "CC.CC",
         "C[C@H](N)O", "C[C@@H](N)O", "C1CCC2CCCCC2C1", "C1CCCC1C1CCCC1", "C1CCCCC1", "C1CC1.C1CC1",
     ]
-    assert len(set(map(GraphKeys().compound, structures))) == len(structures)
+    assert len(set(map(compound, structures))) == len(structures)
 
 
 @settings(max_examples=400, deadline=None, database=None)
 @given(graphs(), graphs(), st.integers())
 def test_keys_are_equal_exactly_for_matching_graphs(left, right, seed):
-    keys, random = GraphKeys(), Random(seed)
+    random = Random(seed)
     first, again, other = (brute_force.respell(graph, random) for graph in (left, left, right))
-    assert keys.compound(first) == keys.compound(again)
-    assert (keys.compound(first) == keys.compound(other)) == brute_force.isomorphic(left, right)
-    assert keys.scaffold(first) == keys.scaffold(again)
-    assert keys.scaffold(first)[1] == len(brute_force.scaffold(first)[0])
+    assert compound(first) == compound(again)
+    assert (compound(first) == compound(other)) == brute_force.isomorphic(left, right)
+    assert scaffold(first) == scaffold(again)
+    assert scaffold(first)[1] == len(brute_force.scaffold(first)[0])
     same_scaffold = brute_force.isomorphic(brute_force.scaffold(first), brute_force.scaffold(other))
-    assert (keys.scaffold(first) == keys.scaffold(other)) == same_scaffold
+    assert (scaffold(first) == scaffold(other)) == same_scaffold
+
+
+def test_a_key_does_not_depend_on_the_rest_of_its_batch():
+    structures = list(filter(None, map(brute_force.valid_structure, SMILES_CELLS + random_cells(3000))))
+    together = Graphs.read(pa.array(structures))
+    assert together.keys().to_pylist() == list(map(compound, structures))
+    assert together.scaffolds().keys().to_pylist() == [scaffold(structure)[0] for structure in structures]
+    assert len(Graphs.read(pa.array([], pa.string())).scaffolds().keys()) == 0
 
 
 def test_cages_that_look_alike_from_every_atom_are_told_apart():
@@ -111,7 +128,7 @@ def test_cages_that_look_alike_from_every_atom_are_told_apart():
     rook = plain_graph((a, b) for a, b in pairs if a[0] == b[0] or a[1] == b[1])
     torus = plain_graph((a, b) for a, b in pairs if ((a[0] - b[0]) % 4, (a[1] - b[1]) % 4) in steps)
     random = Random(0)
-    found = [{GraphKeys().compound(brute_force.respell(g, random)) for _ in range(5)} for g in (rook, torus)]
+    found = [{compound(brute_force.respell(g, random)) for _ in range(5)} for g in (rook, torus)]
     assert len(found[0]) == len(found[1]) == 1 and found[0] != found[1]
 
 
@@ -120,7 +137,7 @@ def test_cages_that_look_alike_from_every_atom_are_told_apart():
 )
 def test_highly_symmetric_structures_stay_tractable(structure):
     respelled = brute_force.respell(brute_force.graph(structure), Random(0))
-    assert GraphKeys().compound(structure) == GraphKeys().compound(respelled)
+    assert compound(structure) == compound(respelled)
 
 
 def test_canonical_compounds(spark, data_dir):
