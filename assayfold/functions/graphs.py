@@ -60,7 +60,9 @@ class Graphs:
     def scaffolds(self) -> Graphs:
         """Keep the rings, the chains between them, and the atoms joined to those by ``=``."""
         n_atoms, (first, second) = len(self.rows), self.bonds.T
-        pairs = np.sort((np.minimum(first, second) * n_atoms + np.maximum(first, second))[first != second])
+        pairs = np.sort(
+            (np.minimum(first, second) * n_atoms + np.maximum(first, second))[first != second]
+        )
         neighbours = np.column_stack(np.divmod(pairs[_changes(pairs)], n_atoms))
         remains = np.ones(len(neighbours), bool)
         for ends in _peel(n_atoms, neighbours):
@@ -81,7 +83,9 @@ class Graphs:
             stem, anchor = stems[ends], stems[ends ^ 1]
             # Marking the atom that a leaf hangs by tells a 2-pyridyl from a 3-pyridyl.
             tree.hashes[:, stem] += 1
-            _add_at(tree.hashes, anchor, _mix(tree.hash_nodes(tree.node_of[stem]) + kinds[ends >> 1]))
+            _add_at(
+                tree.hashes, anchor, _mix(tree.hash_nodes(tree.node_of[stem]) + kinds[ends >> 1])
+            )
             is_centre[tree.node_of[stem]] = False
             is_centre[tree.node_of[anchor]] = True
         centres, totals = np.flatnonzero(is_centre), np.zeros((2, self.n_rows), "<u8")
@@ -146,8 +150,12 @@ def _number_atoms(
     by_system = _ordered_by(systems[bonds[:, 0]], np.arange(len(bonds)))
     bond_starts = np.append(np.flatnonzero(_changes(systems[bonds[by_system, 0]])), len(bonds))
     first, second = numbers[bonds.take(by_system, axis=0)].T
-    wiring = np.column_stack([np.minimum(first, second), np.maximum(first, second), kinds[by_system]])
-    shapes = np.add.reduceat(_mix((wiring @ [1 << 36, 1 << 8, 1]).astype(np.uint64)), bond_starts[:-1])
+    wiring = np.column_stack(
+        [np.minimum(first, second), np.maximum(first, second), kinds[by_system]]
+    )
+    shapes = np.add.reduceat(
+        _mix((wiring @ [1 << 36, 1 << 8, 1]).astype(np.uint64)), bond_starts[:-1]
+    )
     shapes += np.add.reduceat(_mix(~ranks.astype(np.uint64)), starts[:-1])
     known_shapes: dict[int, Ranks] = {}
     settled: list[int] = []

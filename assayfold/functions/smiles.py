@@ -8,6 +8,9 @@ structures cause neither backtracking nor deep recursion.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +56,15 @@ def tokens_of(structure: Column | str) -> Column:
     return F.regexp_extract_all(structure, F.lit(TOKEN), 0)
 
 
+def tokens_except(structure: Column | str, known: Iterable[str]) -> Column:
+    """List the tokens of a valid structure that are not ``known``, without building the others."""
+    tokens = [token for token in known if re.fullmatch(TOKEN, token)]
+    short = re.escape("".join(token for token in tokens if len(token) == 1))
+    skipped = [re.escape(token) for token in tokens if len(token) > 1]
+    pattern = "|".join([f"[ {short}](?![lr])", *skipped])
+    return F.regexp_extract_all(structure, F.lit(rf"\G(?:{pattern})*+({TOKEN})"), 1)
+
+
 def token_count(structure: Column | str) -> Column:
     """Count the tokens of a valid structure, by shortening each to one character."""
     return F.length(F.regexp_replace(structure, r"\[[^\]]*+|[lr]|%[0-9]", ""))

@@ -54,7 +54,9 @@ def run_scoring(
     return score_candidates(_read_candidates(spark, config), "position", ensemble, path)
 
 
-def score_candidates(candidates: DataFrame, order: str, ensemble: Ensemble, path: str) -> Submission:
+def score_candidates(
+    candidates: DataFrame, order: str, ensemble: Ensemble, path: str
+) -> Submission:
     """Score ``smiles`` in its canonical spelling, and write a submission under ``ext_id``."""
     if SharedPath(candidates.sparkSession, path).exists():
         raise FileExistsError(f"{path} exists; choose another name for the submission")
@@ -86,4 +88,6 @@ def _read_candidates(spark: SparkSession, config: ScoreConfig) -> DataFrame:
         return cells.select(*columns, F.col(ID_HEADER).alias("ext_id"))
     numbered = number_rows(cells.select(columns), "position", "row_no")
     row_no = F.col("row_no")
-    return numbered.select(row_no.alias("position"), "smiles", row_no.cast("string").alias("ext_id"))
+    return numbered.select(
+        row_no.alias("position"), "smiles", row_no.cast("string").alias("ext_id")
+    )

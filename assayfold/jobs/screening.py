@@ -21,7 +21,9 @@ class Screen:
     whatever their own ``n_batches``, so each candidate ends up in the folder exactly once.
     """
 
-    def __init__(self, candidates: DataFrame, ensemble: Ensemble, path: str, n_batches: int) -> None:
+    def __init__(
+        self, candidates: DataFrame, ensemble: Ensemble, path: str, n_batches: int
+    ) -> None:
         self.ensemble = ensemble
         self.scores = BatchFolder(candidates.sparkSession, path, _SCORES)
         checkpoints = [entry.checkpoint for entry in ensemble.manifest.entries]

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayfold.functions.cells import group_name
-from assayfold.operators.curation import accepted, with_label
+from assayfold.operators.curation import in_range, with_label
 from assayfold.operators.ensembles import average_folds
 from assayfold.operators.folds import place_additions
 from assayfold.operators.quantiles import with_quantiles
+from assayfold.operators.structures import keep_valid
 from assayfold.runtime import materialize
 from assayfold.sources.store import BatchFolder, KeyedTable, SummaryTable
 
@@ -39,11 +40,11 @@ class MedianTable(SummaryTable):
             # Ids mostly grow with time, so their range lets Parquet skip most of the ledger.
             least, greatest = assays.agg(F.min("assay_id"), F.max("assay_id")).first()
             known = known.where(F.col("assay_id").between(least, greatest))
-        measurements = accepted(with_label(assays)).select(self.ledger.columns).distinct()
+        measurements = in_range(with_label(assays)).select(self.ledger.columns).distinct()
         self.add(measurements.join(known, "assay_id", "left_anti"))
 
     def summarize(self, facts: DataFrame) -> DataFrame:
-        return with_quantiles(
+        medians = with_quantiles(
             facts,
             ["structure"],
             "label",
@@ -54,6 +55,7 @@ class MedianTable(SummaryTable):
             F.max("measured_at").alias("last_measured_at"),
             superset=self.ledger.read(),
         )
+        return keep_valid(medians)
 
 
 class ScoreTable(SummaryTable):

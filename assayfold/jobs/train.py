@@ -13,7 +13,7 @@ from assayfold.models.transformer import Transformer
 from assayfold.operators.curation import compound_medians, with_label
 from assayfold.operators.encoding import learn_vocabulary, read_vocabulary
 from assayfold.operators.folds import scaffold_folds
-from assayfold.runtime import materialize
+from assayfold.runtime import materialize, parallelism
 from assayfold.sources.configs import TrainConfig, TrainSettings
 from assayfold.sources.csv_files import read_assay_csv
 from assayfold.sources.manifests import FileRegistry
@@ -25,7 +25,9 @@ from assayfold.training.minibatch import NetworkLearner
 _NETWORKS = {kind.architecture: kind for kind in (PooledNetwork, Transformer)}
 
 
-def run_training(spark: SparkSession, config: TrainConfig, vocab: DataFrame | None = None) -> Release:
+def run_training(
+    spark: SparkSession, config: TrainConfig, vocab: DataFrame | None = None
+) -> Release:
     """Curate the config's CSV, split it by scaffold, and train and release a model per fold."""
     raw = read_assay_csv(spark, config.dataset_path, config.multiline_csv)
     return train_on_structures(split_compounds(raw, config), config, vocab)
@@ -33,7 +35,9 @@ def run_training(spark: SparkSession, config: TrainConfig, vocab: DataFrame | No
 
 def split_compounds(raw: DataFrame, settings: TrainSettings) -> TrainingSet:
     """Consolidate raw measurements per compound and deal whole scaffolds into folds."""
-    compounds = materialize(compound_medians(with_label(raw)).select("smiles", "pic50"), "compounds")
+    compounds = compound_medians(with_label(raw)).repartition(
+        parallelism(raw.sparkSession), "smiles"
+    )
     folded = scaffold_folds(compounds, "smiles", settings.n_folds, settings.seed)
     examples = folded.select(
         "smiles", "fold", F.col("smiles").alias("input"), F.col("pic50").alias("label")
@@ -54,7 +58,9 @@ def train_on_structures(
 def _learner(data: TrainingSet, settings: TrainSettings, vocab: DataFrame | None) -> Learner:
     name = settings.model_name or ConjugateGradient.name
     if name != ConjugateGradient.name and name not in _NETWORKS:
-        return NetworkLearner(_pretrained(data.rows.sparkSession, name, settings.max_len), data, settings)
+        return NetworkLearner(
+            _pretrained(data.rows.sparkSession, name, settings.max_len), data, settings
+        )
     vocabulary = learn_vocabulary(data.structures) if vocab is None else read_vocabulary(vocab)
     tokenizer = Tokenizer(tuple(vocabulary), settings.max_len)
     if name in _NETWORKS:

@@ -28,7 +28,9 @@ def warm_start(data: TrainingSet, released: Ensemble, settings: TrainSettings) -
     if not places:
         raise ValueError("none of the ensemble's folds occurs in the data")
     states = [
-        FoldState(manifest.entries[place].fold, load_model(released.checkpoints[place], manifest.max_len))
+        FoldState(
+            manifest.entries[place].fold, load_model(released.checkpoints[place], manifest.max_len)
+        )
         for place in places
     ]
     trainer = MinibatchTrainer(data.rows, data.n_rows, settings)
@@ -44,7 +46,9 @@ def warm_start(data: TrainingSet, released: Ensemble, settings: TrainSettings) -
         entries.append(Entry(state.fold, state.epoch, metrics[state.fold].pop(0)["score"], path))
     Manifest(manifest.model_name, manifest.max_len, tuple(entries)).publish(root / MANIFEST_NAME)
 
-    written = Ensemble.load(FileRegistry(spark), str(root / MANIFEST_NAME), batch_size=released.batch_size)
+    written = Ensemble.load(
+        FileRegistry(spark), str(root / MANIFEST_NAME), batch_size=released.batch_size
+    )
     return _compare(data, released, written, places)
 
 

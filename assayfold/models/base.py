@@ -29,5 +29,7 @@ class Network(Model, Protocol):
     def encode(self, batch: InputBatch) -> np.ndarray:
         """Return the inputs of :meth:`gradient`, one row per example."""
 
-    def gradient(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
+    def gradient(
+        self, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple[float, dict[str, np.ndarray]]:
         """Return the mean squared error and its gradient for each of the ``weights``."""

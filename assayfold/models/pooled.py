@@ -24,7 +24,9 @@ class PooledNetwork:
     def fresh(cls, tokenizer: Tokenizer, seed: int, width: int = 8) -> PooledNetwork:
         rng = np.random.default_rng(seed)
         vectors = rng.normal(0, 0.1, (len(tokenizer.tokens), width))
-        return cls(tokenizer, {"vectors": vectors, "head": rng.normal(0, 1, width), "bias": np.zeros(1)})
+        return cls(
+            tokenizer, {"vectors": vectors, "head": rng.normal(0, 1, width), "bias": np.zeros(1)}
+        )
 
     def encode(self, batch: InputBatch) -> np.ndarray:
         return batch.encoded(Tokenizer.shares, self.tokenizer)
@@ -34,7 +36,9 @@ class PooledNetwork:
         hidden = np.tanh(np.einsum("rt,tw->rw", self.encode(batch), self.weights["vectors"]))
         return (hidden * self.weights["head"]).sum(axis=1) + self.weights["bias"]
 
-    def gradient(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
+    def gradient(
+        self, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple[float, dict[str, np.ndarray]]:
         head = self.weights["head"]
         hidden = np.tanh(inputs @ self.weights["vectors"])
         errors = hidden @ head + self.weights["bias"] - labels

@@ -95,7 +95,9 @@ def structure_quantiles(
     labelled: DataFrame, quantiles: dict[str, float], *others: Column
 ) -> DataFrame:
     """Aggregate the plausible labels of each valid structure as written; validate it only once."""
-    return keep_valid(with_quantiles(in_range(labelled), ["structure"], "label", quantiles, *others))
+    return keep_valid(
+        with_quantiles(in_range(labelled), ["structure"], "label", quantiles, *others)
+    )
 
 
 def approximate_medians(labelled: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayfold.functions.cells import group_name
-from assayfold.functions.smiles import structure_of, token_count, tokens_of
-from assayfold.models.inputs import CLS, PAD, SEP, SPECIAL_TOKENS, UNK
-from assayfold.operators.structures import keep_valid, valid_structures
-from assayfold.runtime import collect_bounded, constant
+from assayfold.functions.smiles import is_valid, structure_of, token_count, tokens_except, tokens_of
+from assayfold.models.inputs import PAD, SPECIAL_TOKENS, Tokenizer
+from assayfold.operators.structures import valid_structures
+from assayfold.runtime import collect_bounded, constant, late_filter
 
 # A vocabulary is part of every model and travels to every task, so its size is checked.
 MAX_VOCABULARY = 2048
@@ -32,15 +34,22 @@ def learn_vocabulary(structures: DataFrame, size: int = 256) -> dict[str, int]:
 
 
 def with_token_ids(rows: DataFrame, vocabulary: dict[str, int], max_len: int) -> DataFrame:
-    """Add ``input_ids`` and ``attention_mask`` of a valid ``structure``, both ``max_len`` long."""
-    pad, unknown, first, last = (F.lit(vocabulary[token]).cast("bigint") for token in (PAD, UNK, CLS, SEP))
-    id_of = constant(vocabulary, "map<string, bigint>")
-    ids = F.transform(
-        F.slice(tokens_of("structure"), 1, max_len - 2),
-        lambda token: F.coalesce(F.try_element_at(id_of, token), unknown),
-    )
+    """Add ``input_ids`` and ``attention_mask`` of a valid ``structure``, both ``max_len`` long.
+
+    The ids come from the models' own tokenizer. Padding is added afterwards, on the JVM side.
+    """
+    tokenizer = Tokenizer(tuple(vocabulary), max_len)
+    token_ids = np.array(list(vocabulary.values()), np.int64)
+
+    @F.arrow_udf("array<bigint>")
+    def sequence_ids(structures: pa.Array) -> pa.Array:
+        places = tokenizer.sequences(structures)
+        offsets = np.append(0, np.cumsum((places >= 0).sum(axis=1)))
+        return pa.ListArray.from_arrays(offsets, token_ids[places[places >= 0]])
+
+    pad = F.lit(vocabulary[PAD]).cast("bigint")
     length = F.size("input_ids")
-    return rows.withColumn("input_ids", F.concat(F.array(first), ids, F.array(last))).withColumns(
+    return rows.withColumn("input_ids", sequence_ids("structure")).withColumns(
         {
             "input_ids": F.concat("input_ids", F.array_repeat(pad, max_len - length)),
             "attention_mask": F.concat(
@@ -68,19 +77,22 @@ def truncation_losses(candidates: DataFrame, max_lens: Sequence[int]) -> DataFra
     )
 
 
-def unknown_tokens(candidates: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Count the tokens of the valid structures that the vocabulary lacks."""
-    structures = candidates.groupBy(structure_of("smiles").alias("structure")).agg(
-        F.count("*").alias("n_candidates"), F.min("cand_id").alias("first_cand_id")
-    )
-    tokenized = keep_valid(structures).withColumn("tokens", tokens_of("structure"))
-    unknown = tokenized.withColumn("token", F.explode(F.array_distinct("tokens"))).join(
-        vocab, "token", "left_anti"
-    )
+def unknown_tokens(candidates: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
+    """Count the tokens of the valid structures that the vocabulary lacks.
+
+    Most structures have none, and are neither validated nor shuffled.
+    """
+    structures = candidates.withColumn("structure", structure_of("smiles"))
+    searched = structures.withColumn("tokens", tokens_except("structure", vocabulary))
+    affected = late_filter(searched, (F.size("tokens") > 0) & is_valid(F.col("structure")))
     occurrences = F.size("tokens") - F.size(F.array_remove("tokens", F.col("token")))
-    return unknown.groupBy("token").agg(
-        F.sum(occurrences * F.col("n_candidates")).alias("n_occurrences"),
-        F.sum("n_candidates").alias("n_candidates"),
-        F.count("*").alias("n_structures"),
-        F.min("first_cand_id").alias("first_cand_id"),
+    return (
+        affected.withColumn("token", F.explode(F.array_distinct("tokens")))
+        .groupBy("token")
+        .agg(
+            F.sum(occurrences).alias("n_occurrences"),
+            F.count("*").alias("n_candidates"),
+            F.count_distinct("structure").alias("n_structures"),
+            F.min("cand_id").alias("first_cand_id"),
+        )
     )

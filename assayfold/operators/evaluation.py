@@ -30,7 +30,9 @@ def outputs(val_predictions: DataFrame) -> DataFrame:
 
 def usable_pairs(val_predictions: DataFrame) -> DataFrame:
     """Return each output that has both a label and a prediction, once."""
-    return outputs(val_predictions).where(F.isnotnull("label") & F.isnotnull("prediction")).distinct()
+    return (
+        outputs(val_predictions).where(F.isnotnull("label") & F.isnotnull("prediction")).distinct()
+    )
 
 
 def evaluate_epochs(val_predictions: DataFrame) -> DataFrame:
@@ -60,7 +62,9 @@ def out_of_fold(val_predictions: DataFrame) -> DataFrame:
     """
     best = best_epochs(evaluate_epochs(val_predictions).select(*EPOCH, "score"))
     rows = attach(outputs(val_predictions), best.select(*FOLD, "best_epoch"), FOLD)
-    counts = (F.col("epoch") == F.col("best_epoch")) & F.isnotnull("label") & F.isnotnull("prediction")
+    counts = (
+        (F.col("epoch") == F.col("best_epoch")) & F.isnotnull("label") & F.isnotnull("prediction")
+    )
     fold = F.when(counts, F.col("fold"))
     return rows.groupBy("run_id", "mol_id").agg(
         F.max(fold).alias("fold"),

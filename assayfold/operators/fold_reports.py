@@ -19,7 +19,9 @@ def assigned(molecules: DataFrame) -> DataFrame:
 def train_val_sets(molecules: DataFrame) -> DataFrame:
     """Repeat each molecule per ``fold``: ``split`` is 'val' in its own and 'train' in the others."""
     used = assigned(molecules)
-    folds = [row.fold for row in collect_bounded(used.select("fold").distinct(), MAX_FOLDS, "folds")]
+    folds = [
+        row.fold for row in collect_bounded(used.select("fold").distinct(), MAX_FOLDS, "folds")
+    ]
     repeated = used.withColumnRenamed("fold", "own_fold").withColumn(
         "fold", F.explode(constant(sorted(folds), "array<int>"))
     )

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayfold.functions.cells import group_name
-from assayfold.operators.bins import LabelBins
+from assayfold.operators.bins import LabelBins, labelled
 from assayfold.operators.joins import attach
 from assayfold.operators.structures import scaffold_key, with_structure
-from assayfold.runtime import constant, materialize, spread
+from assayfold.runtime import constant, materialize
 from assayfold.sources.tables import require_columns
 
 SINGLE_GROUPS = 1024
@@ -47,7 +47,9 @@ def group_folds(groups: DataFrame, key: str, n_folds: int, seeds: Sequence[int])
     bundle_counts = {seed: np.zeros((BUNDLES, single_counts.shape[1])) for seed in seeds}
     if len(singles) == SINGLE_GROUPS:
         sums = [F.sum(F.col("bin_counts")[index]) for index in range(single_counts.shape[1])]
-        bundled = seeded.where(~_is_single(key, singles)).groupBy("seed", bundle).agg(F.array(*sums))
+        bundled = (
+            seeded.where(~_is_single(key, singles)).groupBy("seed", bundle).agg(F.array(*sums))
+        )
         for seed, index, counts in bundled.collect():
             bundle_counts[seed][index] = counts
 
@@ -68,13 +70,13 @@ def scaffold_folds(molecules: DataFrame, id_column: str, n_folds: int, seed: int
     one more group.
     """
     require_columns(molecules, "smiles", "pic50")
-    bins = LabelBins.fit(molecules)
-    keyed = with_structure(bins.assign(spread(molecules)))
-    keyed = keyed.withColumn("scaffold", scaffold_key("structure")).drop("structure")
-    keyed = materialize(keyed, "scaffolds")
-    groups = bins.count_groups(keyed, "scaffold", F.min(id_column).alias("group_id"))
+    keyed = with_structure(labelled(molecules)).withColumn("scaffold", scaffold_key("structure"))
+    keyed = materialize(keyed.drop("structure"), "scaffolds")
+    bins = LabelBins.fit(keyed)
+    binned = bins.assign(keyed)
+    groups = bins.count_groups(binned, "scaffold", F.min(id_column).alias("group_id"))
     folds = group_folds(groups, "scaffold", n_folds, [seed]).select("scaffold", "group_id", "fold")
-    return attach(keyed, folds, ["scaffold"]).drop("scaffold")
+    return attach(binned.drop("fold"), folds, ["scaffold"]).drop("scaffold")
 
 
 def series_folds(molecules: DataFrame, n_folds: int, seeds: Sequence[int]) -> DataFrame:

@@ -15,4 +15,6 @@ def attach(rows: DataFrame, per_group: DataFrame, keys: list[str], how: str = "l
     shuffle of its own, and lets null keys match each other.
     """
     key = F.struct(*keys).alias("_key")
-    return rows.select("*", key).join(per_group.select("*", key).drop(*keys), "_key", how).drop("_key")
+    return (
+        rows.select("*", key).join(per_group.select("*", key).drop(*keys), "_key", how).drop("_key")
+    )

@@ -11,6 +11,7 @@ labels always give an ``r2`` of 0.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,8 +28,10 @@ ERROR_WEIGHT, CORRELATION_WEIGHT = 0.4, 0.6
 MIN_IC50_RANGE = 1e-12
 
 
-def error_moments(prediction: Column, label: Column) -> list[Column]:
-    """Return the aggregates behind :func:`metrics`. Rows to skip must be null in both columns."""
+@functools.cache
+def error_moments() -> list[Column]:
+    """Return the aggregates of ``prediction`` and ``label``; rows to skip must be null in both."""
+    prediction, label = F.col("prediction"), F.col("label")
     error, ic50_error = prediction - label, to_ic50_nm(prediction) - to_ic50_nm(label)
     moments = {
         "n_rows": F.count(label),
@@ -72,6 +75,7 @@ def pool_moments(parts: DataFrame, keys: list[str], *others: Column) -> DataFram
     )
 
 
+@functools.cache
 def metrics() -> dict[str, Column]:
     """Return the seven metrics as expressions over the columns of :func:`error_moments`."""
     broken = ~(is_finite("min_prediction") & is_finite("max_prediction")) & (F.col("n_rows") > 0)
@@ -103,8 +107,7 @@ def metrics() -> dict[str, Column]:
 
 def evaluate(pairs: DataFrame, keys: list[str], *others: Column) -> DataFrame:
     """Aggregate ``prediction`` and ``label`` per key to their moments, metrics and ``others``."""
-    moments = error_moments(F.col("prediction"), F.col("label"))
-    return pairs.groupBy(*keys).agg(*moments, *others).withColumns(metrics())
+    return pairs.groupBy(*keys).agg(*error_moments(), *others).withColumns(metrics())
 
 
 def correlation(x: Column, y: Column) -> Column:

@@ -31,12 +31,16 @@ def check_manifests(manifests: DataFrame, checkpoints: DataFrame) -> DataFrame:
         .when(F.isnull("stored"), "checkpoint_not_found")
     )
     faults = (
-        entries.join(checkpoints.select("ckpt_path", F.lit(True).alias("stored")), "ckpt_path", "left")
+        entries.join(
+            checkpoints.select("ckpt_path", F.lit(True).alias("stored")), "ckpt_path", "left"
+        )
         .where(fault.isNotNull())
         .groupBy("manifest_path")
         .agg(F.min_by(fault, "index").alias("fault"), F.count("*").alias("n_faulty"))
     )
-    readable, n_entries = F.isnotnull("document"), F.coalesce(F.array_size("document.folds"), F.lit(0))
+    readable, n_entries = F.isnotnull("document"), F.coalesce(
+        F.array_size("document.folds"), F.lit(0)
+    )
     status = (
         F.when(~readable, "bad_json")
         .when(F.isnull("document.model_name"), "no_model_name")
@@ -57,7 +61,9 @@ def check_manifests(manifests: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
 def check_submissions(run_configs: DataFrame, checked: DataFrame) -> DataFrame:
     """Match scoring configs with the rows of :func:`check_manifests` and place their outputs."""
-    configs = config_values(run_configs, "submit", ["manifest_path", "test_csv_path", "submission_name"])
+    configs = config_values(
+        run_configs, "submit", ["manifest_path", "test_csv_path", "submission_name"]
+    )
     releases = checked.withColumnsRenamed({"status": "verdict", "submission_name": "released_name"})
     status = (
         F.when(F.isnull("manifest_path"), "no_manifest_path")

@@ -23,7 +23,7 @@ from assayfold.operators.structures import (
     valid_structures,
     with_structure,
 )
-from assayfold.runtime import materialize
+from assayfold.runtime import materialize, spread
 from assayfold.sources.manifests import Checkpoint, Manifest, Registry, load_release
 
 ModelLoader = Callable[[Checkpoint, int], Model]
@@ -70,7 +70,9 @@ class Ensemble:
         """Return the mean of :meth:`fold_predictions`, whatever the order of the entries."""
         return self._udf("double", lambda matrix: pa.array(np.sort(matrix).mean(axis=1)))(structure)
 
-    def _udf(self, result_type: str, finish: Callable[[np.ndarray], pa.Array]) -> Callable[..., Column]:
+    def _udf(
+        self, result_type: str, finish: Callable[[np.ndarray], pa.Array]
+    ) -> Callable[..., Column]:
         checkpoints, loader, size = self.checkpoints, self.loader, self.batch_size
         max_len = self.manifest.max_len
         models: list[Model] = []
@@ -118,7 +120,9 @@ def scores_per_entry(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
     folds = F.array(*(F.lit(entry.fold).cast("int") for entry in ensemble.manifest.entries))
     scored = with_structure(rows).withColumn("pred", ensemble.fold_predictions("structure"))
     entries = scored.select(*rows.columns, F.posexplode(folds).alias("entry_no", "fold"), "pred")
-    return entries.withColumns({"pred": F.get("pred", "entry_no"), "entry_no": F.col("entry_no") + 1})
+    return entries.withColumns(
+        {"pred": F.get("pred", "entry_no"), "entry_no": F.col("entry_no") + 1}
+    )
 
 
 def shortlist(candidates: DataFrame, ensemble: Ensemble, per_deck: int) -> DataFrame:
@@ -126,11 +130,17 @@ def shortlist(candidates: DataFrame, ensemble: Ensemble, per_deck: int) -> DataF
 
     Spark limits a ranking on the map side, so only ``per_deck`` rows per deck and task move.
     """
-    distinct = candidates.groupBy(group_name("deck"), structure_of("smiles").alias("structure")).agg(
+    distinct = candidates.groupBy(
+        group_name("deck"), structure_of("smiles").alias("structure")
+    ).agg(
         F.min("cand_id").alias("cand_id"), F.count("*").alias("n_candidates")
     )
-    scored = keep_valid(distinct).withColumn("pic50", ensemble.pic50("structure"))
-    merit = Window.partitionBy("deck").orderBy(F.round("pic50", _SHORTLIST_DECIMALS).desc(), "structure")
+    scored = keep_valid(spread(distinct, candidates)).withColumn(
+        "pic50", ensemble.pic50("structure")
+    )
+    merit = Window.partitionBy("deck").orderBy(
+        F.round("pic50", _SHORTLIST_DECIMALS).desc(), "structure"
+    )
     ranked = scored.withColumn("place", F.row_number().over(merit))
     return ranked.where(F.col("place") <= per_deck).select(
         "deck",

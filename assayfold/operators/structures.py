@@ -75,7 +75,9 @@ def list_spellings(rows: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows")
     )
     distinct = keep_valid(counted.repartition(parallelism(rows.sparkSession)))
-    keyed = materialize(distinct.withColumn("canonical_key", compound_key("structure")), "spellings")
+    keyed = materialize(
+        distinct.withColumn("canonical_key", compound_key("structure")), "spellings"
+    )
     compounds = keyed.groupBy("canonical_key").agg(
         F.min("structure").alias("least_spelling"), F.count("*").alias("n_spellings")
     )

@@ -45,7 +45,9 @@ def submission_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each run's ensemble against the median measured potency of its candidates."""
     labels = structure_quantiles(with_label(read_table(spark, data_dir, "assays")), {"label": 0.5})
     results = ensembles.average_folds(_predictions(spark, data_dir))
-    return ensembles.evaluate_submissions(results, read_table(spark, data_dir, "candidates"), labels)
+    return ensembles.evaluate_submissions(
+        results, read_table(spark, data_dir, "candidates"), labels
+    )
 
 
 def score_table_upsert(

@@ -42,9 +42,13 @@ def best_epoch_fold_metrics(
 def oof_assemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each run's out-of-fold predictions, taken at its folds' best epochs, as CSV."""
     spellings = read_table(spark, data_dir, "molecules").select("mol_id", "smiles")
-    predictions = evaluation.out_of_fold(_outputs(spark, data_dir)).join(spellings, "mol_id", "left")
+    predictions = (
+        evaluation.out_of_fold(_outputs(spark, data_dir)).join(spellings, "mol_id", "left")
+    )
     table = materialize(
-        predictions.select("run_id", "mol_id", "smiles", "fold", "pic50_true", "pic50_oof", "covered"),
+        predictions.select(
+            "run_id", "mol_id", "smiles", "fold", "pic50_true", "pic50_oof", "covered"
+        ),
         "out-of-fold",
     )
     path = f"{out_dir or fresh_folder(spark, 'reports')}/{OOF_NAME}"

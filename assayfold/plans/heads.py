@@ -36,7 +36,9 @@ def _embeddings(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 
 def _descent(data: TrainingSet) -> GradientDescent:
-    return GradientDescent(training_errors(data), HEAD_SETTINGS.weight_decay, HEAD_SETTINGS.learning_rate)
+    return GradientDescent(
+        training_errors(data), HEAD_SETTINGS.weight_decay, HEAD_SETTINGS.learning_rate
+    )
 
 
 def size_baseline_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,9 @@ def gradient_descent_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _embeddings(spark, data_dir)
     learner = _descent(data)
     fresh = [learner.start(fold) for fold in data.folds]
-    final = {state.fold: state for state in run_epochs(data, learner, fresh, HEAD_SETTINGS.num_epochs)}
+    final = {
+        state.fold: state for state in run_epochs(data, learner, fresh, HEAD_SETTINGS.num_epochs)
+    }
     rows = [
         {
             "fold": fold,
@@ -139,11 +143,14 @@ def train_resume(
 
     The first sitting stops after an epoch; the second knows of it only through the checkpoints.
     """
-    data = _embeddings(spark, data_dir)
-    learner = _descent(data)
     settings = replace(HEAD_SETTINGS, output_root=out_dir or fresh_folder(spark, "run"))
-    CrossValidation(data, learner, settings).train(until_epoch=stop_after)
-    resumed = CrossValidation(data, learner, settings)
+
+    def sitting() -> CrossValidation:
+        data = _embeddings(spark, data_dir)
+        return CrossValidation(data, _descent(data), settings)
+
+    sitting().train(until_epoch=stop_after)
+    resumed = sitting()
     manifest, checkpoints = load_release(FileRegistry(spark), resumed.finish().manifest_path)
     rows = [
         {**asdict(entry), **checkpoint, "epochs_run": len(resumed.states[entry.fold].history)}
@@ -158,9 +165,14 @@ def train_resume(
 
 
 def estimator_cv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, estimator: Estimator | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    estimator: Estimator | None = None,
 ) -> DataFrame:
     """Cross-validate a Spark ML regressor, by default a random forest, and score the unassigned."""
     estimator = estimator or RandomForestRegressor(numTrees=16, maxDepth=6, maxBins=16, seed=42)
     molecules = read_table(spark, data_dir, "molecules")
-    return cross_validate_estimator(molecules, estimator, out_dir or fresh_folder(spark, "estimator"))
+    return cross_validate_estimator(
+        molecules, estimator, out_dir or fresh_folder(spark, "estimator")
+    )

@@ -53,7 +53,9 @@ def manifest_build(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write each finished run's manifest as a line of JSON, and list the entries as read back."""
     out_dir = out_dir or fresh_folder(spark, "manifests")
     releases.build_manifests(*_log_and_configs(spark, data_dir)).write.text(out_dir)
-    documents = spark.read.json(out_dir, f"run_id bigint, {releases.MANIFEST_SCHEMA}", mode="FAILFAST")
+    documents = spark.read.json(
+        out_dir, f"run_id bigint, {releases.MANIFEST_SCHEMA}", mode="FAILFAST"
+    )
     return documents.select("*", F.inline("folds")).select(
         *FOLD,
         "model_name",

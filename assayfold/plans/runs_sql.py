@@ -42,7 +42,10 @@ _TYPED = ", ".join(
         f"::INT AS {key}"
         for key, default in _INTEGERS.items()
     ]
-    + [number(f"coalesce(config['{key}'], '{value}')") + f" AS {key}" for key, value in _NUMBERS.items()]
+    + [
+        number(f"coalesce(config['{key}'], '{value}')") + f" AS {key}"
+        for key, value in _NUMBERS.items()
+    ]
 )
 _WELL_TYPED = " AND ".join(f"isfinite({key})" for key in [*_INTEGERS, *_NUMBERS])
 

@@ -27,7 +27,9 @@ BULK_BATCH_SIZE = 1024
 def table_registry(spark: SparkSession, data_dir: str, out_dir: str = "") -> TableRegistry:
     """Return the registry that the ``manifests`` and ``checkpoints`` tables form."""
     return TableRegistry(
-        read_table(spark, data_dir, "manifests"), read_table(spark, data_dir, "checkpoints"), out_dir
+        read_table(spark, data_dir, "manifests"),
+        read_table(spark, data_dir, "checkpoints"),
+        out_dir,
     )
 
 
@@ -106,4 +108,5 @@ def truncation_report(
 
 def unknown_token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tokens in the candidates that the vocabulary lacks."""
-    return encoding.unknown_tokens(_candidates(spark, data_dir), read_table(spark, data_dir, "vocab"))
+    vocabulary = encoding.read_vocabulary(read_table(spark, data_dir, "vocab"))
+    return encoding.unknown_tokens(_candidates(spark, data_dir), vocabulary)

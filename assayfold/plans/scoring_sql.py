@@ -8,7 +8,9 @@ SELECT * REPLACE (coalesce(deck, 'NONE') AS deck) FROM {with_structure("candidat
 
 
 def entries(release: str) -> str:
-    return f"(SELECT * FROM {MANIFEST_ENTRIES} WHERE manifest_path = 'models/{release}/manifest.json')"
+    return (
+        f"(SELECT * FROM {MANIFEST_ENTRIES} WHERE manifest_path = 'models/{release}/manifest.json')"
+    )
 
 
 def entry_predictions(rows: str, release: str = "current") -> str:

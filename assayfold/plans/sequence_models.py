@@ -60,7 +60,9 @@ def train_then_score(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_submission(scored, "cand_id", path).rows.drop("ext_id")
 
 
-def warm_start_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def warm_start_training(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Train the current ensemble further on the molecules, and release it under a new manifest."""
     released = released_ensemble(spark, data_dir)
     settings = TrainSettings(
@@ -72,10 +74,14 @@ def warm_start_training(spark: SparkSession, data_dir: str, out_dir: str | None
 def pretrain_and_fine_tune(data: TrainingSet, out_dir: str) -> Release:
     """Pretrain a transformer on the set's structures, then fine-tune a copy of it per fold."""
     pretrained = pretrain(data.structures, replace(PRETRAINING, output_root=out_dir))
-    return train_on_structures(data, replace(FINE_TUNING, model_name=pretrained, output_root=out_dir))
+    return train_on_structures(
+        data, replace(FINE_TUNING, model_name=pretrained, output_root=out_dir)
+    )
 
 
-def transformer_fine_tune(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def transformer_fine_tune(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Fine-tune a transformer per scaffold fold of the curated assays, and report on each fold."""
     data = split_compounds(read_table(spark, data_dir, "assays"), FINE_TUNING)
     return pretrain_and_fine_tune(data, out_dir or fresh_folder(spark, "run")).fold_report

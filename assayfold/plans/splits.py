@@ -45,7 +45,8 @@ def scaffold_cv_splits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_folds: int = 5, seed: int = 42
 ) -> DataFrame:
     """Write a fold table that is stratified by label and has no scaffold in two folds."""
-    split = folds.scaffold_folds(_molecules(spark, data_dir).select("mol_id", "smiles", "pic50"), "mol_id", n_folds, seed)
+    molecules = spread(_molecules(spark, data_dir)).drop("series", "embedding")
+    split = folds.scaffold_folds(molecules, "mol_id", n_folds, seed)
     table = split.select("mol_id", "bin", "group_id", "fold")
     return write_table(table, out_dir or fresh_folder(spark, "folds"))
 
@@ -62,7 +63,9 @@ def repeated_series_folds(
     return folds.series_folds(_molecules(spark, data_dir), n_folds, seeds)
 
 
-def fold_train_val_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fold_train_val_sets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write each fold's training and validation set, and describe them as read back."""
     members = _molecules(spark, data_dir).select("mol_id", "smiles", "pic50", "series", "fold")
     sets = fold_reports.train_val_sets(members)

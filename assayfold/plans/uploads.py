@@ -54,9 +54,15 @@ def score_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ensemble = released_ensemble(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "uploads")
     records = uploads.unlabelled_records(_screened_files(spark, data_dir, "test", out_dir))
-    runs = records.repartition(parallelism(spark), "file_id", F.floor(F.col("row_no") / _RECORDS_PER_RUN))
+    runs = records.repartition(
+        parallelism(spark), "file_id", F.floor(F.col("row_no") / _RECORDS_PER_RUN)
+    )
     scores = with_scores(runs, ensemble).select("file_id", "row_no", "ext_id", "ic50_nm")
     scores = materialize(scores, "scores")
-    submissions = scores.orderBy("file_id", "row_no").select("file_id", *submission_columns())
+    submissions = (
+        scores.repartitionByRange(parallelism(spark), "file_id", "row_no")
+        .sortWithinPartitions("file_id", "row_no")
+        .select("file_id", *submission_columns())
+    )
     write_csv(submissions, f"{out_dir}/submissions", "file_id")
     return scores

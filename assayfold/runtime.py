@@ -66,12 +66,14 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan that would leave most cores idle over all of them; larger scans stay as is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows over all cores if their scan is so small that it would leave most of them idle.
+
+    ``rows`` is that scan itself unless it is given. The rows of a larger scan stay where they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows if 2 * splits > cores else rows.repartition(cores)
 
 
 def late_filter(rows: DataFrame, condition: Column) -> DataFrame:

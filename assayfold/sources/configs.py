@@ -110,7 +110,8 @@ def resolve_train_configs(run_configs: DataFrame) -> DataFrame:
         if setting.metadata.get("tabulated", True)
     }
     typed = config_values(run_configs, "train", list(defaults)).select(
-        "run_id", _as_columns(*(_typed(F.col(key), value).alias(key) for key, value in defaults.items()))
+        "run_id",
+        _as_columns(*(_typed(F.col(key), value).alias(key) for key, value in defaults.items())),
     )
     mistyped = [F.isnull(key) for key, default in defaults.items() if default is not None]
     status = (

@@ -32,7 +32,9 @@ class BatchFolder:
 
     def batches(self) -> list[str]:
         """Return the ids of the finished batches."""
-        return [name.removeprefix(_PREFIX) for name in self.root.names() if name.startswith(_PREFIX)]
+        return [
+            name.removeprefix(_PREFIX) for name in self.root.names() if name.startswith(_PREFIX)
+        ]
 
     def __contains__(self, batch_id: object) -> bool:
         return self._folder(batch_id).exists()

@@ -59,7 +59,9 @@ def labelled_records(files: DataFrame) -> DataFrame:
 
     A file's activity column holds for all its records; a gap is never filled from the other.
     """
-    records = _data_records(files, "train", smiles=F.lit(SMILES_HEADER), label=F.col("activity_column"))
+    records = _data_records(
+        files, "train", smiles=F.lit(SMILES_HEADER), label=F.col("activity_column")
+    )
     number = F.col("label")
     label = F.when(F.col("activity_column") == PIC50_HEADER, number).otherwise(to_pic50(number))
     return records.withColumn("label", parse_number(F.col("label"))).select(
@@ -99,7 +101,9 @@ def _data_records(files: DataFrame, kind: str, **headers: Column) -> DataFrame:
     )
     return (
         records.where(F.col("index") > 0)
-        .withColumns({"row_no": F.col("index").cast("bigint") - 1, "cells": _cells(F.col("record"))})
+        .withColumns(
+            {"row_no": F.col("index").cast("bigint") - 1, "cells": _cells(F.col("record"))}
+        )
         .withColumns({name: _unquote(F.get("cells", f"{name}_at")) for name in headers})
     )
 

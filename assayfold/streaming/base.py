@@ -7,7 +7,9 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayfold.runtime import parallelism
@@ -20,6 +22,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -90,6 +93,20 @@ class AggregateStream(StreamJob):
         return self.current.read()
 
 
+def drop_redeliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Pass on one of the identical rows that share ``keys``, however far apart they arrive.
+
+    Spark's stateful filter doesn't pre-aggregate, so a flood of copies would all go to one task.
+    They are first thinned out to one per Arrow batch, where they are read.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first_copy(key: pa.Array) -> pa.Array:
+        return pa.array(~pa.RecordBatch.from_struct_array(key).to_pandas().duplicated())
+
+    return stream.where(is_first_copy.asNondeterministic()(F.struct(*keys))).dropDuplicates(keys)
+
+
 def rebuild_state(batch: DataFrame) -> None:
     """Compute a repeated batch whose outputs are all stored, since that also saves its state."""
     batch.write.format("noop").mode("append").save()

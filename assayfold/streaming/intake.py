@@ -12,7 +12,7 @@ from assayfold.operators.curation import accepted, with_reject_reason
 from assayfold.sources.store import BatchFolder
 from assayfold.sources.tables import SCHEMAS
 from assayfold.sources.uploads import describe_files, labelled_records, rejected_files
-from assayfold.streaming.base import StreamJob, append_all
+from assayfold.streaming.base import StreamJob, append_all, drop_redeliveries
 
 # A row is late if it is loaded more than this long after it was measured.
 LATE_AFTER_HOURS = 72
@@ -45,7 +45,9 @@ class AssayIntake(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
         raw = SCHEMAS[self.table]
-        self.accepted = BatchFolder(spark, f"{out_dir}/accepted", f"{raw}, structure string, label double")
+        self.accepted = BatchFolder(
+            spark, f"{out_dir}/accepted", f"{raw}, structure string, label double"
+        )
         self.quarantine = BatchFolder(spark, f"{out_dir}/quarantine", f"{raw}, reason string")
         self.tallies = BatchFolder(
             spark,
@@ -55,7 +57,7 @@ class AssayIntake(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_reject_reason(stream.dropDuplicates(["assay_id"]))
+        return with_reject_reason(drop_redeliveries(stream, ["assay_id"]))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         passed = F.isnull("reason")
@@ -89,9 +91,13 @@ class UploadInbox(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
         self.records = BatchFolder(
-            spark, f"{out_dir}/records", "file_id bigint, row_no bigint, structure string, label double"
+            spark,
+            f"{out_dir}/records",
+            "file_id bigint, row_no bigint, structure string, label double",
+        )
+        self.quarantine = BatchFolder(
+            spark, f"{out_dir}/quarantine", f"{SCHEMAS[self.table]}, reason string"
         )
-        self.quarantine = BatchFolder(spark, f"{out_dir}/quarantine", f"{SCHEMAS[self.table]}, reason string")
         self.receipts = BatchFolder(
             spark, f"{out_dir}/receipts", "file_id bigint, status string, n_records bigint"
         )

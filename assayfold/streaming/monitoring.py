@@ -9,7 +9,7 @@ from assayfold.functions.cells import is_finite
 from assayfold.operators.evaluation import EPOCH, FOLD, outputs
 from assayfold.operators.metrics import evaluate
 from assayfold.operators.train_logs import winning_entry
-from assayfold.streaming.base import AggregateStream
+from assayfold.streaming.base import AggregateStream, drop_redeliveries
 
 
 class FoldProgress(AggregateStream):
@@ -23,8 +23,10 @@ class FoldProgress(AggregateStream):
     )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        best = winning_entry()
-        return stream.dropDuplicates([*FOLD, "seq"]).groupBy(*FOLD).agg(
+        # Only evaluations are counted, so only they need to be remembered.
+        evaluations = drop_redeliveries(stream.where(F.isnotnull("eval_score")), [*FOLD, "seq"])
+        entries, best = evaluations.union(stream.where(F.isnull("eval_score"))), winning_entry()
+        return entries.groupBy(*FOLD).agg(
             F.count("eval_score").alias("n_evals"),
             best["seq"].alias("best_seq"),
             best["eval_score"].alias("best_score"),
@@ -46,7 +48,7 @@ class EpochMetrics(AggregateStream):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = F.isnotnull("label") & is_finite("prediction")
-        pairs = outputs(stream).dropDuplicates([*EPOCH, "mol_id"]).withColumns(
+        pairs = drop_redeliveries(outputs(stream), [*EPOCH, "mol_id"]).withColumns(
             {name: F.when(usable, F.col(name)) for name in ("prediction", "label")}
         )
         return evaluate(pairs, EPOCH, F.count_if(F.isnull("label")).alias("n_skipped"))

@@ -28,7 +28,9 @@ class CandidateScorer(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         status = F.when(F.isnull("pic50"), "invalid").otherwise("scored")
-        return with_scores(stream, self.ensemble).withColumn("status", status).select(self.scores.columns)
+        return with_scores(stream, self.ensemble).withColumn("status", status).select(
+            self.scores.columns
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.scores.append(batch_id, batch)
@@ -57,4 +59,6 @@ class FoldCombiner(AggregateStream):
             (sum(answer["pred"] for answer in answers) / self.n_folds).alias("pic50"),
             F.array_max(F.array(*(answer["scored_at"] for answer in answers))).alias("scored_at"),
         )
-        return candidates.where(F.isnotnull("pic50")).withColumn("ic50_nm", to_ic50_nm(F.col("pic50")))
+        return candidates.where(F.isnotnull("pic50")).withColumn(
+            "ic50_nm", to_ic50_nm(F.col("pic50"))
+        )

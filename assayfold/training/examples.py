@@ -63,7 +63,9 @@ class TrainingSet:
     @classmethod
     def of_embeddings(cls, molecules: DataFrame, width: int = EMBEDDING_WIDTH) -> TrainingSet:
         """Learn from the complete embeddings of the labelled molecules that have a fold."""
-        return cls.of(_examples(assigned(molecules).where(is_complete("embedding", width)), "embedding"))
+        return cls.of(
+            _examples(assigned(molecules).where(is_complete("embedding", width)), "embedding")
+        )
 
     @property
     def n_rows(self) -> int:
@@ -112,7 +114,11 @@ class TrainingSet:
 
 def _examples(molecules: DataFrame, input_column: str) -> DataFrame:
     return molecules.select(
-        "mol_id", "smiles", "fold", F.col(input_column).alias("input"), F.col("pic50").alias("label")
+        "mol_id",
+        "smiles",
+        "fold",
+        F.col(input_column).alias("input"),
+        F.col("pic50").alias("label"),
     )
 
 

@@ -61,7 +61,9 @@ class SquaredError:
         return self.centred(np.linalg.lstsq(system, self.label_covariance)[0])
 
 
-def training_errors(data: TrainingSet, tokenizer: Tokenizer | None = None) -> dict[int, SquaredError]:
+def training_errors(
+    data: TrainingSet, tokenizer: Tokenizer | None = None
+) -> dict[int, SquaredError]:
     """Return for each fold the error on the other folds. A fold's own rows never enter it.
 
     With a tokenizer the inputs are structures. Their token counts can lie far outside the training
@@ -78,7 +80,9 @@ def training_errors(data: TrainingSet, tokenizer: Tokenizer | None = None) -> di
             found = _merge_folds(found, own)
         return found
 
-    by_fold = reduce_partitions(data.rows.select("fold", "input", "label"), scatter_by_fold, _merge_folds)
+    by_fold = reduce_partitions(
+        data.rows.select("fold", "input", "label"), scatter_by_fold, _merge_folds
+    )
     errors = {}
     for fold in data.folds:
         others = (by_fold[other] for other in data.folds if other != fold)
@@ -86,7 +90,13 @@ def training_errors(data: TrainingSet, tokenizer: Tokenizer | None = None) -> di
         spread = products / count
         bounds = data.train_range(fold) if tokenizer else None
         errors[fold] = SquaredError(
-            mean[:-1], mean[-1], spread[:-1, :-1], spread[:-1, -1], spread[-1, -1], tokenizer, bounds
+            mean[:-1],
+            mean[-1],
+            spread[:-1, :-1],
+            spread[:-1, -1],
+            spread[-1, -1],
+            tokenizer,
+            bounds,
         )
     return errors
 

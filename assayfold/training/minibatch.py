@@ -41,7 +41,10 @@ class MinibatchTrainer:
         affordable = n_rows // (_MIN_STEPS_PER_SHARD * settings.train_batch_size)
         n_shards = max(1, min(parallelism(rows.sparkSession), affordable))
         schedule = Schedule(
-            settings.lr_scheduler_type, settings.learning_rate, settings.warmup_ratio, settings.lr_cycles
+            settings.lr_scheduler_type,
+            settings.learning_rate,
+            settings.warmup_ratio,
+            settings.lr_cycles,
         )
         self._task = _ShardEpoch(settings, schedule, n_rows / n_shards)
         draw = F.xxhash64(F.lit(settings.seed), *rows.columns)
@@ -125,13 +128,20 @@ class _AdamW:
         self.first = _BETA1 * self.first + (1 - _BETA1) * gradient
         self.second = _BETA2 * self.second + (1 - _BETA2) * gradient * gradient
         scale = np.sqrt(self.second / (1 - _BETA2**self.steps)) + _EPSILON
-        self.weights -= rate * (self.first / (1 - _BETA1**self.steps) / scale + self.decay * self.weights)
+        self.weights -= rate * (
+            self.first / (1 - _BETA1**self.steps) / scale + self.decay * self.weights
+        )
         self.n_rows += len(labels)
         self.loss_sum += float(loss) * len(labels)
 
     def totals(self) -> dict:
         """Return the state times the rows that it has seen, so that tasks' totals add up."""
-        state = {"weights": self.weights, "first": self.first, "second": self.second, "steps": self.steps}
+        state = {
+            "weights": self.weights,
+            "first": self.first,
+            "second": self.second,
+            "steps": self.steps,
+        }
         weighted = {name: np.multiply(value, self.n_rows) for name, value in state.items()}
         return {"n_rows": self.n_rows, "loss": self.loss_sum, **weighted}
 
@@ -144,4 +154,6 @@ def _with_weights(network: Network, flat: np.ndarray) -> Network:
     """Return the network with its weights as views of one flat array."""
     ends = np.cumsum([array.size for array in network.weights.values()])
     pieces = zip(network.weights.items(), np.split(flat, ends[:-1]))
-    return replace(network, weights={name: piece.reshape(old.shape) for (name, old), piece in pieces})
+    return replace(
+        network, weights={name: piece.reshape(old.shape) for (name, old), piece in pieces}
+    )

@@ -50,4 +50,6 @@ def reduce_partitions(
 
 
 def _part(index: int, summary: object) -> pa.RecordBatch:
-    return pa.record_batch({"part": pa.array([index], pa.int32()), "summary": [pickle.dumps(summary)]})
+    return pa.record_batch(
+        {"part": pa.array([index], pa.int32()), "summary": [pickle.dumps(summary)]}
+    )

@@ -31,15 +31,41 @@ INVALID_CELLS = [
 SMILES_CELLS = VALID_CELLS * 2 + INVALID_CELLS
 PIC50_CELLS = [
     "6", "10", "7.", "+7.5", " 8.25\t", ".7e1", "1E+1", "6.5", "9", "8", "7.1", "5.999", "10.001",
-    "inf", "-Infinity", "-400", "NaN", "8d", "1_0", "7,5", "0x1p3", ">7", "", " ", "NA", None, "7\n",
+    "inf",
+    "-Infinity",
+    "-400",
+    "NaN",
+    "8d",
+    "1_0",
+    "7,5",
+    "0x1p3",
+    ">7",
+    "",
+    " ",
+    "NA",
+    None,
+    "7\n",
 ]
 IC50_CELLS = ["1000", "0.1", "1", "100", "10", "79.43", "0", "-5", "1e4", "INF", "x", "n/a", None]
 GROUPS = ["a", "A", "a ", "b", "NONE", "ALL", "", None]
-IDS = ["007", "Q1", "Q1", "a,b", 'say "hi"', "two\nlines", "dos\r\nlines", " pad ", "NA", "", None, "é\\"]
+IDS = [
+    "007",
+    "Q1",
+    "Q1",
+    "a,b",
+    'say "hi"',
+    "two\nlines",
+    "dos\r\nlines",
+    " pad ",
+    "NA",
+    "",
+    None,
+    "é\\",
+]
 
 CSV_TEXTS = [
-    "", "\n\r\n", "﻿", "Smiles,pIC50", "Smiles;pIC50\nCCO;7", " Smiles,pIC50\nCCO,7",
-    '﻿\n"Smiles","ID"\r\n\r\n"CCO","01"\r\n""\r\n,\r\n \r\n',
+    "", "\n\r\n", "\ufeff", "Smiles,pIC50", "Smiles;pIC50\nCCO;7", " Smiles,pIC50\nCCO,7",
+    '\ufeff\n"Smiles","ID"\r\n\r\n"CCO","01"\r\n""\r\n,\r\n \r\n',
     "pIC50,Smiles,pIC50,\n7,CCO,9\n8\n9,CC,1,2,3,4\n",
 ]
 CONFIG_LINES = [
@@ -92,13 +118,25 @@ def _time(random: Random) -> datetime:
 def _assays(random: Random) -> list[tuple]:
     cells = (SMILES_CELLS, PIC50_CELLS, IC50_CELLS, GROUPS)
     return [
-        (assay_id, *map(random.choice, cells), random.choice([_time(random), None]), _time(random), None)
+        (
+            assay_id,
+            *map(random.choice, cells),
+            random.choice([_time(random), None]),
+            _time(random),
+            None,
+        )
         for assay_id in range(900)
     ]
 
 
 def _csv_files(random: Random) -> list[tuple]:
-    columns = {"Smiles": SMILES_CELLS, "pIC50": PIC50_CELLS, "ic50_nM": IC50_CELLS, "ID": IDS, "id": IDS}
+    columns = {
+        "Smiles": SMILES_CELLS,
+        "pIC50": PIC50_CELLS,
+        "ic50_nM": IC50_CELLS,
+        "ID": IDS,
+        "id": IDS,
+    }
 
     def quoted(cell: str | None) -> str:
         plain = not set(cell or "") & set('",\r\n') and random.random() < 0.8
@@ -107,9 +145,17 @@ def _csv_files(random: Random) -> list[tuple]:
     texts = list(CSV_TEXTS)
     for _ in range(30):
         header = random.sample(list(columns), random.randint(2, 5))
-        rows = [[random.choice(columns[name]) for name in header] for _ in range(random.randint(0, 25))]
-        texts.append(random.choice(["\n", "\r\n"]).join(",".join(map(quoted, row)) for row in [header, *rows]))
-    uploads = [(kind, "upload.csv", text, _time(random)) for text in texts for kind in ("train", "test")]
+        rows = [
+            [random.choice(columns[name]) for name in header] for _ in range(random.randint(0, 25))
+        ]
+        texts.append(
+            random.choice(["\n", "\r\n"]).join(
+                ",".join(map(quoted, row)) for row in [header, *rows]
+            )
+        )
+    uploads = [
+        (kind, "upload.csv", text, _time(random)) for text in texts for kind in ("train", "test")
+    ]
     return [(file_id, *upload) for file_id, upload in enumerate(uploads)]
 
 
@@ -117,11 +163,28 @@ def _molecules(random: Random) -> list[tuple]:
     rows = []
     for mol_id in range(-5, 300):
         vector = [random.gauss(0, 1) for _ in range(15)] + [0.5]
-        flawed = [None, [], vector[1:], [*vector, 1.0], *([bad, *vector[1:]] for bad in (NAN, INF, None))]
-        label = random.choice([6.0, 6.0, 6.0 + 1e-12, None, NAN, -INF, *[round(7 + vector[0], 2)] * 9])
+        flawed = [
+            None,
+            [],
+            vector[1:],
+            [*vector, 1.0],
+            *([bad, *vector[1:]] for bad in (NAN, INF, None)),
+        ]
+        label = random.choice(
+            [6.0, 6.0, 6.0 + 1e-12, None, NAN, -INF, *[round(7 + vector[0], 2)] * 9]
+        )
         series = random.choice(GROUPS + [f"s{random.randint(0, 60)}"] * 4)
         fold = random.choice([1, 2, 2, 7, 0, None, None])
-        rows.append((mol_id, random.choice(SMILES_CELLS), label, series, fold, random.choice([vector] * 30 + flawed)))
+        rows.append(
+            (
+                mol_id,
+                random.choice(SMILES_CELLS),
+                label,
+                series,
+                fold,
+                random.choice([vector] * 30 + flawed),
+            )
+        )
     return rows
 
 
@@ -135,10 +198,16 @@ def _candidates(random: Random) -> list[tuple]:
 def _run_configs(random: Random, manifest_paths: list[str]) -> list[tuple]:
     texts = [("train", ""), ("submit", "")]
     for _ in range(50):
-        lines = ["dataset_path: x", "n_folds: 2", *random.choices(CONFIG_LINES * 4 + BAD_CONFIG_LINES, k=5)]
+        lines = [
+            "dataset_path: x",
+            "n_folds: 2",
+            *random.choices(CONFIG_LINES * 4 + BAD_CONFIG_LINES, k=5),
+        ]
         texts.append(("train", random.choice(["\n", "\r\n"]).join(lines)))
     for path in [*manifest_paths, "absent.json", ""] * 3:
-        extras = random.choices(["test_csv_path: t.csv", "submission_name: 'my s.csv'", "# no"], k=3)
+        extras = random.choices(
+            ["test_csv_path: t.csv", "submission_name: 'my s.csv'", "# no"], k=3
+        )
         texts.append(("submit", "\n".join([f"manifest_path: {path}", *extras])))
     return [(run_id, job, text, _time(random)) for run_id, (job, text) in enumerate(texts)]
 
@@ -156,7 +225,9 @@ def _train_log(random: Random) -> list[tuple]:
         (run_id, fold, seq, random.randint(0, 99), *map(random.choice, choices), _time(random))
         for run_id in range(-2, 48)
         for fold in random.sample(range(5), 4)
-        for seq in random.sample([*range(-3, 9), *range(65_530, 65_540), 10**6, 2**60, 2**60 + 1], random.randint(1, 12))
+        for seq in random.sample(
+            [*range(-3, 9), *range(65_530, 65_540), 10**6, 2**60, 2**60 + 1], random.randint(1, 12)
+        )
     ]
 
 
@@ -166,7 +237,10 @@ def _val_predictions(random: Random) -> list[tuple]:
     for run_id in range(40):
         for fold in random.sample(range(1, 4), random.randint(1, 3)):
             members = random.sample([*range(8), 999], random.randint(1, 6))
-            labels = {mol_id: random.choice([6.0, 6.0, 7.1, 7.1, 8.3, 9.0, None, NAN]) for mol_id in members}
+            labels = {
+                mol_id: random.choice([6.0, 6.0, 7.1, 7.1, 8.3, 9.0, None, NAN])
+                for mol_id in members
+            }
             for epoch in range(1, random.randint(2, 5)):
                 options = random.choice([[[7.0]], [[6.5], [7.25, 1.0], [8.1]] * 8 + flawed])
                 rows += [
@@ -197,7 +271,9 @@ def _manifests(stored: list[str]) -> list[tuple[str, str]]:
 
     one, two = entry(1, stored[0], -INF), entry(2, stored[1], None)
     texts = {
-        "models/current/manifest.json": document(two, one, two, entry(None, stored[2]), max_len=None),
+        "models/current/manifest.json": document(
+            two, one, two, entry(None, stored[2]), max_len=None
+        ),
         "models/previous/manifest.json": document(one, max_len=8, submission_name="old.csv"),
         "top.json": document(one),
         "a/unnamed.json": document(entry(1, ""), model_name=None),

@@ -106,7 +106,9 @@ def least_alike(structures: Iterable[str | None], view: Callable[[str], Graph] =
             (atoms[a], *sorted(bond + atoms[b] for b, bond in bonds[a].items())) for a in atoms
         )
         similar = classes[tuple(surroundings)]
-        least[structure] = next((name for name, other in similar if isomorphic(own, other)), structure)
+        least[structure] = next(
+            (name for name, other in similar if isomorphic(own, other)), structure
+        )
         if least[structure] == structure:
             similar.append((structure, own))
     return least
@@ -134,7 +136,9 @@ def respell(molecule: Graph, random: Random) -> str:
             for near, bond in bonds[atom].items()
             if near not in children[atom] and atom not in children[near]
         ]
-        arms = [(bonds[atom][n] or random.choice(["", "-", ":"])) + spell(n) for n in children[atom]]
+        arms = [
+            (bonds[atom][n] or random.choice(["", "-", ":"])) + spell(n) for n in children[atom]
+        ]
         return "".join([atoms[atom], *closures, *(f"({arm})" for arm in arms[:-1]), *arms[-1:]])
 
     return ".".join(map(spell, roots))

@@ -77,8 +77,12 @@ def rmse(rows: Iterable[Record], predicted: str, true: str = "pic50_true") -> fl
 
 
 def _order(row: Record) -> tuple[list[str], list[str]]:
-    exact = [repr(str(value)) for value in row.values() if not isinstance(value, float | list | None)]
-    return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row.values()]
+    exact = [
+        repr(str(value)) for value in row.values() if not isinstance(value, float | list | None)
+    ]
+    return exact, [
+        f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row.values()
+    ]
 
 
 def _close(left: Any, right: Any) -> bool:

@@ -14,7 +14,9 @@ from tests.support import csv_records
 
 def test_pretrain_train_and_score(spark, small_dir, tmp_path, capsys):
     assays = pd.read_parquet(f"{small_dir}/assays.parquet", columns=["smiles", "ic50_nm", "note"])
-    assays.set_axis(["Smiles", "ic50_nM", "Note"], axis=1).to_csv(tmp_path / "train.csv", index=False)
+    assays.set_axis(["Smiles", "ic50_nM", "Note"], axis=1).to_csv(
+        tmp_path / "train.csv", index=False
+    )
     (tmp_path / "test.csv").write_text("ID,Smiles\nT1,Cc1ccccc1\nT2,c1ccccc1C\nT3,\n")
 
     def run(command: str, config: str) -> str:
@@ -34,5 +36,17 @@ def test_query_and_stream(spark, small_dir, tmp_path):
     main(["query", "best_checkpoint", "--data", small_dir, "--out", str(tmp_path / "best")])
     (tmp_path / "inbox").mkdir()
     shutil.copyfile(f"{small_dir}/train_log.parquet", tmp_path / "inbox/log.parquet")
-    main(["stream", "progress", "--inbox", str(tmp_path / "inbox"), "--out", str(tmp_path / "live"), "--once"])
-    assert len(pq.read_table(tmp_path / "best")) == len(pq.read_table(tmp_path / "live/current")) > 0
+    main(
+        [
+            "stream",
+            "progress",
+            "--inbox",
+            str(tmp_path / "inbox"),
+            "--out",
+            str(tmp_path / "live"),
+            "--once",
+        ]
+    )
+    assert (
+        len(pq.read_table(tmp_path / "best")) == len(pq.read_table(tmp_path / "live/current")) > 0
+    )

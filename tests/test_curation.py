@@ -72,7 +72,8 @@ def test_the_range_applies_before_the_median_and_pic50_is_never_filled_in(spark)
 
 
 @pytest.mark.parametrize(
-    ("schema", "message"), [("pic50 string", "missing column smiles"), ("smiles string", "no activity")]
+    ("schema", "message"),
+    [("pic50 string", "missing column smiles"), ("smiles string", "no activity")],
 )
 def test_required_columns(spark, schema, message):
     with pytest.raises(ValueError, match=message):
@@ -88,7 +89,9 @@ def test_an_existing_output_is_not_replaced(spark, small_dir, tmp_path):
 
 def test_every_row_is_accepted_or_quarantined(spark, data_dir, tmp_path):
     listed = records(curation.assay_quarantine(spark, data_dir, str(tmp_path / "out")))
-    accepted, rejected = (pq.read_table(tmp_path / f"out/outcome={name}") for name in ("accepted", "quarantine"))
+    accepted, rejected = (
+        pq.read_table(tmp_path / f"out/outcome={name}") for name in ("accepted", "quarantine")
+    )
     assays = table_records(data_dir, "assays")
     assert set(assays[0]) <= set(rejected.column_names)
     assert len(rejected) == sum(row["n_copies"] for row in listed) == len(assays) - len(accepted)

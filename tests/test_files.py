@@ -28,15 +28,19 @@ def test_reading_one_config_agrees_with_resolving_all(spark, data_dir):
 
 
 def test_a_scoring_config_needs_both_paths():
-    config = parse_config("manifest_path: m\ntest_csv_path: 't'\nmultiline_csv: False\nfp16: 1", ScoreConfig)
+    config = parse_config(
+        "manifest_path: m\ntest_csv_path: 't'\nmultiline_csv: False\nfp16: 1", ScoreConfig
+    )
     assert config == ScoreConfig(manifest_path="m", test_csv_path="t", multiline_csv=False)
     with pytest.raises(ValueError, match="test_csv_path"):
         parse_config("manifest_path: m", ScoreConfig)
 
 
 def test_cells_survive_writing_and_reading(spark, tmp_path):
-    cells = [*IDS, *SMILES_CELLS, "\r", "a\rb", '"', '""', "#1", "\\N", "﻿"]
-    rows = spark.createDataFrame([(cell, str(number)) for number, cell in enumerate(cells)], "ID string, n string")
+    cells = [*IDS, *SMILES_CELLS, "\r", "a\rb", '"', '""', "#1", "\\N", "\ufeff"]
+    rows = spark.createDataFrame(
+        [(cell, str(number)) for number, cell in enumerate(cells)], "ID string, n string"
+    )
     write_csv(rows, str(tmp_path / "cells.csv"))
     assert_same(read_csv(spark, str(tmp_path / "cells.csv")), records(rows))
 
@@ -46,7 +50,7 @@ def test_cells_survive_writing_and_reading(spark, tmp_path):
     [
         ("ic50_nM,pIC50,Smiles,pIC50\n1,7,C,9", {"smiles": "C", "pic50": "7"}),
         ("\nsmiles,Smiles,pic50,ic50_nM\nx,C,7,1,surplus", {"smiles": "C", "ic50_nm": "1"}),
-        ('﻿"Smiles","pIC50"\r\nC\r\n', {"smiles": "C", "pic50": None}),
+        ('\ufeff"Smiles","pIC50"\r\nC\r\n', {"smiles": "C", "pic50": None}),
     ],
 )
 def test_the_activity_column_is_chosen_by_its_exact_name(spark, tmp_path, text, expected):
@@ -55,7 +59,9 @@ def test_the_activity_column_is_chosen_by_its_exact_name(spark, tmp_path, text,
     assert records(read_assay_csv(spark, str(tmp_path))) == [expected]
 
 
-@pytest.mark.parametrize(("header", "message"), [("SMILES,pIC50", "Smiles"), ("Smiles,IC50", "no activity")])
+@pytest.mark.parametrize(
+    ("header", "message"), [("SMILES,pIC50", "Smiles"), ("Smiles,IC50", "no activity")]
+)
 def test_a_training_file_needs_its_columns(spark, tmp_path, header, message):
     (tmp_path / "train.csv").write_text(f"{header}\nC,7\n")
     with pytest.raises(ValueError, match=message):
@@ -70,7 +76,10 @@ def test_files_of_one_folder_must_share_their_header(spark, tmp_path):
 
 
 def test_a_quote_inside_an_uploaded_cell_is_plain_text(spark):
-    files = spark.createDataFrame([(1, "test", 'ID,Smiles\n5" plate,C\nb\rc,CC\n"open,CCC')], "file_id long, kind string, csv_text string")
+    files = spark.createDataFrame(
+        [(1, "test", 'ID,Smiles\n5" plate,C\nb\rc,CC\n"open,CCC')],
+        "file_id long, kind string, csv_text string",
+    )
     found = unlabelled_records(files).select("ext_id", "smiles").collect()
     assert list(map(tuple, found)) == [('5" plate', "C"), ("b\rc", "CC"), ("open,CCC", None)]
 
@@ -82,7 +91,9 @@ def test_built_manifests_are_standard_json_with_whole_epochs(spark, data_dir, tm
     assert len(lines) == entries.select("run_id").distinct().count() > 0
     for document in (json.loads(line, parse_constant=pytest.fail) for line in lines):
         assert document["created_at"] == pytest.approx(time.time(), abs=600)
-        assert [entry["fold"] for entry in document["folds"]] == list(range(1, document["n_folds"] + 1))
+        assert [entry["fold"] for entry in document["folds"]] == list(
+            range(1, document["n_folds"] + 1)
+        )
         epochs = [entry["best_epoch"] for entry in document["folds"]]
         assert not any(isinstance(epoch, float) and epoch.is_integer() for epoch in epochs)
 
@@ -90,8 +101,16 @@ def test_built_manifests_are_standard_json_with_whole_epochs(spark, data_dir, tm
 @pytest.mark.parametrize(
     ("query", "name", "header"),
     [
-        (evaluation.oof_assemble, "oof_predictions.csv", ["run", "Smiles", "pIC50_true", "pIC50_oof"]),
-        (evaluation.best_epoch_fold_metrics, "fold_metrics.csv", ["run_id", "fold", "best_epoch", "n_epochs"]),
+        (
+            evaluation.oof_assemble,
+            "oof_predictions.csv",
+            ["run", "Smiles", "pIC50_true", "pIC50_oof"],
+        ),
+        (
+            evaluation.best_epoch_fold_metrics,
+            "fold_metrics.csv",
+            ["run_id", "fold", "best_epoch", "n_epochs"],
+        ),
         (ensembles.soft_ensemble, "submissions.csv", ["run", "ID", "ASK1_IC50_nM"]),
     ],
 )

@@ -65,9 +65,16 @@ def test_bins_agree_with_pandas(spark, seed):
 
 def test_scaffold_folds_are_whole_balanced_and_repeatable(spark, data_dir):
     split = splits.scaffold_cv_splits(spark, data_dir)
-    assert_same(split.select("mol_id", "bin"), records(splits.label_quantile_bins(spark, data_dir).drop("pic50")))
-    scaffolds = splits.scaffold_groups(spark, data_dir).select("mol_id", F.col("group_id").alias("scaffold"))
-    groups = split.join(scaffolds, "mol_id").groupBy("scaffold").agg(F.collect_set("group_id"), F.min("mol_id"))
+    assert_same(
+        split.select("mol_id", "bin"),
+        records(splits.label_quantile_bins(spark, data_dir).drop("pic50")),
+    )
+    scaffolds = splits.scaffold_groups(spark, data_dir).select(
+        "mol_id", F.col("group_id").alias("scaffold")
+    )
+    groups = split.join(scaffolds, "mol_id").groupBy("scaffold").agg(
+        F.collect_set("group_id"), F.min("mol_id")
+    )
     assert all(ids == [least] for _, ids, least in groups.collect())
     assert_balanced(split.select("group_id", "bin", "fold").collect())
     shuffled = read_table(spark, data_dir, "molecules").drop("fold").repartition(11, "pic50")
@@ -89,13 +96,21 @@ def test_seeds_give_different_balanced_splits(spark, medium_dir):
     assert set(by_seed) == {42, 43, 44}
     for members in by_seed.values():
         assert_balanced(members)
-    fold_of = {seed: {series: fold for series, _, fold in members} for seed, members in by_seed.items()}
+    fold_of = {
+        seed: {series: fold for series, _, fold in members} for seed, members in by_seed.items()
+    }
     assert len({(fold, fold_of[43][series]) for series, fold in fold_of[42].items()}) > 20
 
 
 @pytest.mark.parametrize(
     "weights",
-    [[1] * 5, [9, 7, 5, 3, 2, 1, 1], [1] * 6000, [3000] + [1] * 6000, [1 / n for n in range(1, 4000)]],
+    [
+        [1] * 5,
+        [9, 7, 5, 3, 2, 1, 1],
+        [1] * 6000,
+        [3000] + [1] * 6000,
+        [1 / n for n in range(1, 4000)],
+    ],
     ids=["five", "few", "many", "one-dominant", "long-tail"],
 )
 def test_balance_holds_for_any_group_sizes(spark, weights):
@@ -110,11 +125,15 @@ def test_balance_holds_for_any_group_sizes(spark, weights):
 
 def test_leak_audit(spark, data_dir):
     molecules = table_records(data_dir, "molecules")
-    used = [row for row in molecules if brute_force.finite(row["pic50"]) and row["fold"] is not None]
+    used = [
+        row for row in molecules if brute_force.finite(row["pic50"]) and row["fold"] is not None
+    ]
     structures = [brute_force.valid_structure(row["smiles"]) for row in used]
     keys = {
         "compound": list(map(brute_force.least_alike(structures).get, structures)),
-        "scaffold": list(map(brute_force.least_alike(structures, brute_force.scaffold).get, structures)),
+        "scaffold": list(
+            map(brute_force.least_alike(structures, brute_force.scaffold).get, structures)
+        ),
         "series": [row["series"] for row in used],
     }
     expected = []
@@ -122,18 +141,26 @@ def test_leak_audit(spark, data_dir):
         leaks = {}
         for kind, values in keys.items():
             trained = {value for value, row in zip(values, used) if row["fold"] != fold} - {None}
-            leaks[f"n_{kind}_leaks"] = sum(v in trained for v, row in zip(values, used) if row["fold"] == fold)
-        expected.append({"fold": fold, "n_val": n_val, **leaks, "leak_free": not leaks["n_scaffold_leaks"]})
+            leaks[f"n_{kind}_leaks"] = sum(
+                v in trained for v, row in zip(values, used) if row["fold"] == fold
+            )
+        expected.append(
+            {"fold": fold, "n_val": n_val, **leaks, "leak_free": not leaks["n_scaffold_leaks"]}
+        )
     assert_same(splits.fold_leak_audit(spark, data_dir), expected)
 
 
-def test_extending_keeps_inherits_or_places_and_a_second_run_changes_nothing(spark, data_dir, tmp_path):
+def test_extending_keeps_inherits_or_places_and_a_second_run_changes_nothing(
+    spark, data_dir, tmp_path
+):
     molecules, votes = table_records(data_dir, "molecules"), defaultdict(Counter)
     for row in molecules:
         row["series"] = "NONE" if row["series"] is None else row["series"]
         if row["fold"] is not None:
             votes[row["series"]][row["fold"]] += 1
-    found = {row["mol_id"]: row for row in records(splits.fold_extend(spark, data_dir, str(tmp_path)))}
+    found = {
+        row["mol_id"]: row for row in records(splits.fold_extend(spark, data_dir, str(tmp_path)))
+    }
     assert len(found) == len(molecules)
     for row in molecules:
         _, origin, known_fold, fold = found[row["mol_id"]].values()
@@ -141,7 +168,10 @@ def test_extending_keeps_inherits_or_places_and_a_second_run_changes_nothing(spa
         if row["fold"] is not None:
             assert (origin, known_fold, fold) == ("kept", row["fold"], row["fold"])
         elif counts:
-            assert (origin, known_fold, fold) == ("inherited", *[max(sorted(counts), key=counts.get)] * 2)
+            assert (origin, known_fold, fold) == (
+                "inherited",
+                *[max(sorted(counts), key=counts.get)] * 2,
+            )
         else:
             assert (origin, known_fold) == ("new", None) and 1 <= fold <= 5
     files = set(tmp_path.rglob("*"))

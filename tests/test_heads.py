@@ -19,13 +19,19 @@ from tests.support import assert_same, csv_records, records, rmse, table_records
 
 def with_complete_embedding(data_dir: str) -> list[dict]:
     rows = table_records(data_dir, "molecules")
-    return [row for row in rows if sum(map(brute_force.finite, row["embedding"] or [])) == 16 == len(row["embedding"])]
+    return [
+        row
+        for row in rows
+        if sum(map(brute_force.finite, row["embedding"] or [])) == 16 == len(row["embedding"])
+    ]
 
 
 def arrays(data_dir: str) -> list[np.ndarray]:
     rows = with_complete_embedding(data_dir)
     used = [row for row in rows if brute_force.finite(row["pic50"]) and row["fold"] is not None]
-    return [np.array([row[name] for row in used]) for name in ("mol_id", "fold", "embedding", "pic50")]
+    return [
+        np.array([row[name] for row in used]) for name in ("mol_id", "fold", "embedding", "pic50")
+    ]
 
 
 def ridge_out_of_fold(folds, x, y, penalty: float) -> np.ndarray:
@@ -47,7 +53,9 @@ def descend(folds, x, y, fold: int) -> list[dict]:
         bias = float(bias - 0.2 * errors.mean())
         loss = float(np.mean((train_x @ weights + bias - train_y) ** 2))
         metrics = brute_force.metrics(x[folds == fold] @ weights + bias, y[folds == fold])
-        epochs.append({"epoch": epoch, "loss": loss, "bias": bias, "weights": weights.tolist(), **metrics})
+        epochs.append(
+            {"epoch": epoch, "loss": loss, "bias": bias, "weights": weights.tolist(), **metrics}
+        )
     return epochs
 
 
@@ -70,7 +78,9 @@ def test_penalty_search(spark, data_dir):
     expected = []
     for penalty in (0.001, 0.01, 0.1, 1.0, 10.0):
         predictions = ridge_out_of_fold(folds, x, y, penalty)
-        found = [brute_force.metrics(predictions[folds == fold], y[folds == fold]) for fold in set(folds)]
+        found = [
+            brute_force.metrics(predictions[folds == fold], y[folds == fold]) for fold in set(folds)
+        ]
         expected.append(
             {
                 "penalty": penalty,
@@ -113,21 +123,30 @@ def test_resuming_gives_the_unbroken_run(spark, data_dir, stop_after):
             "weights": best["weights"],
             "epochs_run": 10,
         }
-        for fold, best in ((fold, best_of(descend(folds, x, y, fold))) for fold in set(folds.tolist()))
+        for fold, best in (
+            (fold, best_of(descend(folds, x, y, fold))) for fold in set(folds.tolist())
+        )
     ]
     assert_same(heads.train_resume(spark, data_dir, stop_after=stop_after), expected)
 
 
 def test_a_folds_labels_never_reach_its_model(spark, small_dir):
     molecules = read_table(spark, small_dir, "molecules")
-    changed = molecules.withColumn("pic50", F.col("pic50") * F.when(F.col("fold") == 2, 1e9).otherwise(1))
-    models = [training_errors(TrainingSet.of_embeddings(rows))[2].minimiser(0.01) for rows in (molecules, changed)]
+    changed = molecules.withColumn(
+        "pic50", F.col("pic50") * F.when(F.col("fold") == 2, 1e9).otherwise(1)
+    )
+    models = [
+        training_errors(TrainingSet.of_embeddings(rows))[2].minimiser(0.01)
+        for rows in (molecules, changed)
+    ]
     assert json.dumps(models[0].to_checkpoint()) == json.dumps(models[1].to_checkpoint())
 
 
 def test_a_constant_feature_gets_no_slope_and_a_distant_one_keeps_its_precision(spark):
     rows = [(number % 2, [5.0, 1e8 + number], 2.0 * number) for number in range(20)]
-    data = TrainingSet.of(spark.createDataFrame(rows, "fold int, input array<double>, label double"))
+    data = TrainingSet.of(
+        spark.createDataFrame(rows, "fold int, input array<double>, label double")
+    )
     assert training_errors(data)[0].minimiser(0.0).weights == pytest.approx([0, 2], abs=1e-7)
 
 

@@ -42,10 +42,14 @@ def as_rows(spark, groups):
 @pytest.mark.parametrize("limit", [100, 10**6])
 def test_quantiles_are_exact(spark, configure, groups, limit):
     configure({MAX_GROUP_ROWS: limit})
-    found = with_quantiles(as_rows(spark, groups), ["key"], "value", LEVELS, F.sum("value")).collect()
+    found = (
+        with_quantiles(as_rows(spark, groups), ["key"], "value", LEVELS, F.sum("value")).collect()
+    )
     assert len(found) == len(groups)
     for key, *quantiles, total in found:
-        assert quantiles == pytest.approx(np.quantile(groups[key], list(LEVELS.values())), abs=1e-14, rel=0)
+        assert quantiles == pytest.approx(
+            np.quantile(groups[key], list(LEVELS.values())), abs=1e-14, rel=0
+        )
         assert total == pytest.approx(groups[key].sum())
 
 
@@ -68,7 +72,9 @@ def test_array_metrics_are_refused_a_group_over_the_limit(spark, configure, smal
         return {"top": labels.max()}
 
     expected = pairs.groupBy(*EPOCH).agg(F.count("*"), F.max("label"))
-    assert sorted(evaluate_arrays(pairs, EPOCH, metric, ["top"]).collect()) == sorted(expected.collect())
+    assert sorted(evaluate_arrays(pairs, EPOCH, metric, ["top"]).collect()) == sorted(
+        expected.collect()
+    )
     configure({MAX_GROUP_ROWS: 3})
     with pytest.raises(ValueError, match="too large"):
         evaluate_arrays(pairs, EPOCH, metric, ["top"])
@@ -92,7 +98,9 @@ def test_attach_lets_spark_split_a_dominant_key(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 90_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 999))
+    rows = spark.range(0, 90_000, 1, 8).withColumn(
+        "key", F.when(F.col("id") % 3 > 0, F.col("id") % 999)
+    )
     joined = attach(rows, rows.groupBy("key").count(), ["key"])
     assert sum(row["count"] == 30_000 for row in joined.collect()) == 30_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
@@ -110,7 +118,9 @@ def test_partition_summaries_merge_in_order(spark, fan_in):
     def ids(batches):
         return [value for batch in batches for value in batch["id"].to_pylist()]
 
-    assert reduce_partitions(spark.range(0, 30, 1, 7), ids, lambda a, b: a + b, fan_in) == list(range(30))
+    assert reduce_partitions(spark.range(0, 30, 1, 7), ids, lambda a, b: a + b, fan_in) == list(
+        range(30)
+    )
 
 
 def test_collecting_is_bounded(spark):

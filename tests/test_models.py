@@ -26,10 +26,16 @@ TOKENIZER = Tokenizer((*SPECIAL_TOKENS, "C", "O", "c", "CC", "CCO"), 12, (("C",
 
 def shaken(network):
     rng = np.random.default_rng(1)
-    return replace(network, weights={name: a + rng.normal(0, 0.3, a.shape) for name, a in network.weights.items()})
+    return replace(
+        network,
+        weights={name: a + rng.normal(0, 0.3, a.shape) for name, a in network.weights.items()},
+    )
 
 
-NETWORKS = [shaken(PooledNetwork.fresh(TOKENIZER, 0)), shaken(Transformer.fresh(TOKENIZER, 0, width=8, n_layers=2))]
+NETWORKS = [
+    shaken(PooledNetwork.fresh(TOKENIZER, 0)),
+    shaken(Transformer.fresh(TOKENIZER, 0, width=8, n_layers=2)),
+]
 MODELS = [*NETWORKS, LinearModel(np.linspace(-1, 1, 9), 7.0, TOKENIZER, (6.0, 10.0))]
 
 
@@ -74,14 +80,20 @@ def test_merges_apply_from_the_left_within_each_structure():
 def test_subwords_are_frequent_pairs_and_lose_nothing(spark):
     rows = spark.createDataFrame([(structure,) for structure in STRUCTURES], "structure string")
     split = list(map(brute_force.tokens, STRUCTURES))
-    atomwise = Tokenizer((*SPECIAL_TOKENS, *sorted({token for tokens in split for token in tokens})), 4)
+    atomwise = Tokenizer(
+        (*SPECIAL_TOKENS, *sorted({token for tokens in split for token in tokens})), 4
+    )
     counts = Counter(pair for tokens in split for pair in pairwise(tokens))
-    assert [counts[pair] for pair in frequent_pairs(rows, atomwise, 99)] == sorted(counts.values(), reverse=True)
+    assert [counts[pair] for pair in frequent_pairs(rows, atomwise, 99)] == sorted(
+        counts.values(), reverse=True
+    )
 
     learnt = learn_subwords(rows, atomwise, n_passes=2)
     ids, owners = learnt.split(pa.array(STRUCTURES))
     assert len(ids) < 0.7 * sum(map(len, split))
-    assert ["".join(learnt.tokens[index] for index in ids[owners == row]) for row in range(len(split))] == STRUCTURES
+    assert [
+        "".join(learnt.tokens[index] for index in ids[owners == row]) for row in range(len(split))
+    ] == STRUCTURES
 
 
 def test_schedules_warm_up_then_decay_or_restart():
@@ -94,6 +106,8 @@ def test_schedules_warm_up_then_decay_or_restart():
         "constant": [2] * 7,
     }
     for kind, rates in expected.items():
-        assert list(map(Schedule(kind, 2.0, 0.2, cycles=2).rate, points)) == pytest.approx(rates, abs=1e-3)
+        assert list(map(Schedule(kind, 2.0, 0.2, cycles=2).rate, points)) == pytest.approx(
+            rates, abs=1e-3
+        )
     with pytest.raises(ValueError, match="unknown schedule"):
         Schedule("zigzag", 1.0, 0.1)

@@ -25,8 +25,12 @@ from tests.support import csv_records, records
 
 def score_file(spark, data_dir, folder, text: str, **settings):
     (folder / "test.csv").write_bytes(text.encode())
-    config = ScoreConfig(manifest_path=scoring.CURRENT_MANIFEST, test_csv_path=str(folder / "test.csv"))
-    return run_scoring(spark, replace(config, **settings), scoring.table_registry(spark, data_dir, str(folder)))
+    config = ScoreConfig(
+        manifest_path=scoring.CURRENT_MANIFEST, test_csv_path=str(folder / "test.csv")
+    )
+    return run_scoring(
+        spark, replace(config, **settings), scoring.table_registry(spark, data_dir, str(folder))
+    )
 
 
 def test_loading_one_manifest_agrees_with_validating_all(spark, data_dir):
@@ -37,15 +41,28 @@ def test_loading_one_manifest_agrees_with_validating_all(spark, data_dir):
         except ManifestError as error:
             assert error.status == row.status
         else:
-            assert ("ok", manifest.max_len, len(checkpoints)) == (row.status, row.max_len, row.n_entries)
-
-
-def test_a_submission_keeps_order_and_ids_and_scores_the_least_spelling(spark, awkward_dir, tmp_path):
-    text = '﻿ID,Note,Smiles\r\n007,"x\r\ny",OCC\r\n"a,""b""",,bad\r\n\r\n007,, C(C)O ethanol\r\n'
+            assert ("ok", manifest.max_len, len(checkpoints)) == (
+                row.status,
+                row.max_len,
+                row.n_entries,
+            )
+
+
+def test_a_submission_keeps_order_and_ids_and_scores_the_least_spelling(
+    spark, awkward_dir, tmp_path
+):
+    text = (
+        '\ufeffID,Note,Smiles\r\n007,"x\r\ny",OCC\r\n"a,""b""",,bad\r\n\r\n007,, C(C)O ethanol\r\n'
+    )
     submission = score_file(spark, awkward_dir, tmp_path, text)
     entries, max_len = brute_force.current_release(awkward_dir)
-    ic50 = 10 ** (9 - np.mean([brute_force.pooled_prediction(entry, "C(C)O", max_len) for entry in entries]))
-    assert (submission.path, submission.n_unscored) == (f"{tmp_path}/models/current/submission.csv", 1)
+    ic50 = 10 ** (
+        9 - np.mean([brute_force.pooled_prediction(entry, "C(C)O", max_len) for entry in entries])
+    )
+    assert (submission.path, submission.n_unscored) == (
+        f"{tmp_path}/models/current/submission.csv",
+        1,
+    )
     written = [(row["ID"], float(row["ASK1_IC50_nM"] or 0)) for row in csv_records(submission.path)]
     assert written == [("007", pytest.approx(ic50)), ('a,"b"', 0), ("007", pytest.approx(ic50))]
 
@@ -53,14 +70,25 @@ def test_a_submission_keeps_order_and_ids_and_scores_the_least_spelling(spark, a
 def test_ids_count_from_zero_also_where_a_file_is_split(spark, configure, small_dir, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 2000})
     structures = ["C" * (1 + number % 50) if number % 7 else "bad" for number in range(500)]
-    submission = score_file(spark, small_dir, tmp_path, "\n".join(["Smiles", *structures]), multiline_csv=False)
+    submission = score_file(
+        spark, small_dir, tmp_path, "\n".join(["Smiles", *structures]), multiline_csv=False
+    )
     written = [(row["ID"], bool(row["ASK1_IC50_nM"])) for row in csv_records(submission.path)]
     assert written == [(str(number), number % 7 > 0) for number in range(500)]
 
 
-def test_the_submission_is_named_by_config_then_manifest_and_never_replaced(spark, awkward_dir, tmp_path):
+def test_the_submission_is_named_by_config_then_manifest_and_never_replaced(
+    spark, awkward_dir, tmp_path
+):
     def name(**settings) -> str:
-        submission = score_file(spark, awkward_dir, tmp_path, "Smiles\nC", manifest_path=scoring.PREVIOUS_MANIFEST, **settings)
+        submission = score_file(
+            spark,
+            awkward_dir,
+            tmp_path,
+            "Smiles\nC",
+            manifest_path=scoring.PREVIOUS_MANIFEST,
+            **settings,
+        )
         return submission.path.removeprefix(f"{tmp_path}/models/previous/")
 
     assert (name(submission_name="mine.csv"), name()) == ("mine.csv", "old.csv")
@@ -77,7 +105,9 @@ def test_the_submission_is_named_by_config_then_manifest_and_never_replaced(spar
         ("top.json", "", "no header"),
     ],
 )
-def test_bad_input_fails_before_anything_is_written(spark, awkward_dir, tmp_path, manifest, text, message):
+def test_bad_input_fails_before_anything_is_written(
+    spark, awkward_dir, tmp_path, manifest, text, message
+):
     with pytest.raises(ValueError, match=message):
         score_file(spark, awkward_dir, tmp_path, text, manifest_path=manifest)
     assert [path.name for path in tmp_path.iterdir()] == ["test.csv"]
@@ -96,34 +126,63 @@ def test_a_loader_of_the_callers_can_read_any_checkpoint_folder(spark, tmp_path)
         value = np.loadtxt(f"{checkpoint['ckpt_path']}/value.txt")
         return SimpleNamespace(predict=lambda batch: [[value] for _ in batch.texts[:2]])
 
-    config = ScoreConfig(manifest_path=f"{tmp_path}/manifest.json", test_csv_path=f"{tmp_path}/test.csv", eval_batch_size=2)
-    assert [row.ic50_nm for row in run_scoring(spark, config, loader=loader).rows.collect()] == [100] * 3
+    config = ScoreConfig(
+        manifest_path=f"{tmp_path}/manifest.json",
+        test_csv_path=f"{tmp_path}/test.csv",
+        eval_batch_size=2,
+    )
+    assert [row.ic50_nm for row in run_scoring(spark, config, loader=loader).rows.collect()] == [
+        100
+    ] * 3
 
 
 def test_neither_batch_size_nor_entry_order_changes_a_single_bit(spark, small_dir):
-    ensemble, candidates = scoring.released_ensemble(spark, small_dir), read_table(spark, small_dir, "candidates")
-    variants = [ensemble, replace(ensemble, batch_size=1), replace(ensemble, batch_size=7, checkpoints=ensemble.checkpoints[::-1])]
-    first, *others = (with_scores(candidates, variant).select("smiles", "pic50").collect() for variant in variants)
+    ensemble, candidates = scoring.released_ensemble(spark, small_dir), read_table(
+        spark, small_dir, "candidates"
+    )
+    variants = [
+        ensemble,
+        replace(ensemble, batch_size=1),
+        replace(ensemble, batch_size=7, checkpoints=ensemble.checkpoints[::-1]),
+    ]
+    first, *others = (
+        with_scores(candidates, variant).select("smiles", "pic50").collect() for variant in variants
+    )
     assert others == [first, first]
     assert len(set(first)) == len({row.smiles for row in first})
 
 
-def test_each_upload_gets_a_submission_in_record_order_or_is_quarantined(spark, awkward_dir, tmp_path):
+def test_each_upload_gets_a_submission_in_record_order_or_is_quarantined(
+    spark, awkward_dir, tmp_path
+):
     by_file = defaultdict(list)
-    for row in sorted(uploads.score_csv_files(spark, awkward_dir, str(tmp_path)).collect(), key=lambda row: row[:2]):
+    for row in sorted(
+        uploads.score_csv_files(spark, awkward_dir, str(tmp_path)).collect(),
+        key=lambda row: row[:2],
+    ):
         by_file[row.file_id].append((row.ext_id or "", row.ic50_nm or 0))
     for file_id, expected in by_file.items():
         written = csv_records(tmp_path / f"submissions/file_id={file_id}")
         assert [(row["ID"], float(row["ASK1_IC50_nM"] or 0)) for row in written] == expected
-    checked = uploads.csv_header_check(spark, awkward_dir).join(read_table(spark, awkward_dir, "csv_files"), "file_id")
-    unusable = checked.where("kind = 'test' AND status <> 'ok'").select("file_id", "status").collect()
-    assert {row["file_id"]: row["reason"] for row in pq.read_table(tmp_path / "quarantine").to_pylist()} == dict(unusable)
+    checked = uploads.csv_header_check(spark, awkward_dir).join(
+        read_table(spark, awkward_dir, "csv_files"), "file_id"
+    )
+    unusable = (
+        checked.where("kind = 'test' AND status <> 'ok'").select("file_id", "status").collect()
+    )
+    assert {
+        row["file_id"]: row["reason"] for row in pq.read_table(tmp_path / "quarantine").to_pylist()
+    } == dict(unusable)
 
 
 def test_a_screen_survives_a_crash_in_the_middle_of_a_batch(spark, small_dir, tmp_path):
-    ensemble, candidates = scoring.released_ensemble(spark, small_dir), read_table(spark, small_dir, "candidates")
+    ensemble, candidates = scoring.released_ensemble(spark, small_dir), read_table(
+        spark, small_dir, "candidates"
+    )
     ids = sorted(row["cand_id"] for row in records(candidates))
-    crash = F.when(F.col("cand_id") == ids[len(ids) // 2], F.raise_error("lost")).otherwise(F.col("deck"))
+    crash = F.when(F.col("cand_id") == ids[len(ids) // 2], F.raise_error("lost")).otherwise(
+        F.col("deck")
+    )
     with pytest.raises(Exception, match="lost"):
         Screen(candidates.withColumn("deck", crash), ensemble, str(tmp_path), n_batches=3).run()
 
@@ -135,4 +194,9 @@ def test_a_screen_survives_a_crash_in_the_middle_of_a_batch(spark, small_dir, tm
     Screen(candidates, ensemble, str(tmp_path), n_batches=3).run()
     assert set(tmp_path.rglob("*")) == files
     with pytest.raises(ValueError, match="another ensemble"):
-        Screen(candidates, scoring.released_ensemble(spark, small_dir, scoring.PREVIOUS_MANIFEST), str(tmp_path), 3)
+        Screen(
+            candidates,
+            scoring.released_ensemble(spark, small_dir, scoring.PREVIOUS_MANIFEST),
+            str(tmp_path),
+            3,
+        )

@@ -27,7 +27,9 @@ def run_with_a_crash(spark, data_dir: str, folder: Path, make_job):
     job = make_job(spark, out_dir)
     table = pq.read_table(f"{data_dir}/{job.table}.parquet")
     for lot in range(3):
-        pq.write_table(table.take(list(range(len(table) - 1 - lot, -1, -3))), inbox / f"{lot}.parquet")
+        pq.write_table(
+            table.take(list(range(len(table) - 1 - lot, -1, -3))), inbox / f"{lot}.parquet"
+        )
     store = job.store
 
     def store_and_crash(batch, batch_id):
@@ -59,7 +61,9 @@ def test_intake(spark, small_dir, tmp_path):
     assays = read_table(spark, small_dir, "assays").distinct()
     assert_agree(job.accepted.read(), accepted(with_label(assays)))
     assert_agree(job.quarantine.read(), curation.assay_quarantine(spark, small_dir))
-    assert job.read().agg(F.sum(F.col("n_accepted") + F.col("n_rejected"))).first()[0] == assays.count()
+    assert job.read().agg(
+        F.sum(F.col("n_accepted") + F.col("n_rejected"))
+    ).first()[0] == assays.count()
 
 
 def test_uploads(spark, awkward_dir, tmp_path):

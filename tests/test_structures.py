@@ -62,7 +62,9 @@ def graphs(draw) -> brute_force.Graph:
 def test_validity_and_token_counts(spark):
     cells = [*SMILES_CELLS, *random_cells(30_000), "C(O)" * 50_000, "C(" * 3000 + "C" + ")" * 3000]
     rows = with_structure(small_frame(spark, [{"smiles": cell} for cell in cells], "smiles string"))
-    counted = rows.select("*", *(count("structure") for count in (tokens_of, token_count, atom_count)))
+    counted = rows.select(
+        "*", *(count("structure") for count in (tokens_of, token_count, atom_count))
+    )
     for cell, structure, tokens, n_tokens, n_atoms in counted.collect():
         assert structure == brute_force.valid_structure(cell), cell
         if structure:
@@ -71,11 +73,17 @@ def test_validity_and_token_counts(spark):
 
 
 def test_array_tokenizer_matches_the_pattern():
-    structures = list(filter(None, map(brute_force.valid_structure, SMILES_CELLS + random_cells(5000))))
+    structures = list(
+        filter(None, map(brute_force.valid_structure, SMILES_CELLS + random_cells(5000)))
+    )
     tokenizer = Tokenizer((*SPECIAL_TOKENS, "C", "Cl", "%10", "1", "(", "[nH]"), max_len=7)
-    for structure, ids in zip(structures[3:], tokenizer.sequences(pa.array(structures)[3:]), strict=True):
+    for structure, ids in zip(
+        structures[3:], tokenizer.sequences(pa.array(structures)[3:]), strict=True
+    ):
         known = [t if t in tokenizer.tokens else "[UNK]" for t in brute_force.tokens(structure)[:5]]
-        assert [tokenizer.tokens[index] for index in ids if index >= 0] == ["[CLS]", *known, "[SEP]"]
+        assert (
+            [tokenizer.tokens[index] for index in ids if index >= 0] == ["[CLS]", *known, "[SEP]"]
+        )
 
 
 @pytest.mark.parametrize(
@@ -114,10 +122,14 @@ def test_keys_are_equal_exactly_for_matching_graphs(left, right, seed):
 
 
 def test_a_key_does_not_depend_on_the_rest_of_its_batch():
-    structures = list(filter(None, map(brute_force.valid_structure, SMILES_CELLS + random_cells(3000))))
+    structures = list(
+        filter(None, map(brute_force.valid_structure, SMILES_CELLS + random_cells(3000)))
+    )
     together = Graphs.read(pa.array(structures))
     assert together.keys().to_pylist() == list(map(compound, structures))
-    assert together.scaffolds().keys().to_pylist() == [scaffold(structure)[0] for structure in structures]
+    assert together.scaffolds().keys().to_pylist() == [
+        scaffold(structure)[0] for structure in structures
+    ]
     assert len(Graphs.read(pa.array([], pa.string())).scaffolds().keys()) == 0
 
 
@@ -133,7 +145,13 @@ def test_cages_that_look_alike_from_every_atom_are_told_apart():
 
 
 @pytest.mark.parametrize(
-    "structure", ["c1ccc(cc1)" * 40, "C2" + "c1ccc(cc1)" * 16 + "C2", "C1" + "C" * 150 + "C1", "C1CC1." * 30 + "O"]
+    "structure",
+    [
+        "c1ccc(cc1)" * 40,
+        "C2" + "c1ccc(cc1)" * 16 + "C2",
+        "C1" + "C" * 150 + "C1",
+        "C1CC1." * 30 + "O",
+    ],
 )
 def test_highly_symmetric_structures_stay_tractable(structure):
     respelled = brute_force.respell(brute_force.graph(structure), Random(0))
@@ -141,7 +159,9 @@ def test_highly_symmetric_structures_stay_tractable(structure):
 
 
 def test_canonical_compounds(spark, data_dir):
-    counts = Counter(brute_force.valid_structure(row["smiles"]) for row in table_records(data_dir, "assays"))
+    counts = Counter(
+        brute_force.valid_structure(row["smiles"]) for row in table_records(data_dir, "assays")
+    )
     del counts[None]
     least = brute_force.least_alike(counts)
     sizes = Counter(least.values())
@@ -158,13 +178,20 @@ def test_canonical_compounds(spark, data_dir):
 def test_scaffold_groups(spark, data_dir):
     molecules = table_records(data_dir, "molecules")
     structures = {row["mol_id"]: brute_force.valid_structure(row["smiles"]) for row in molecules}
-    alike, groups = brute_force.least_alike(structures.values(), brute_force.scaffold), defaultdict(list)
+    alike, groups = (
+        brute_force.least_alike(structures.values(), brute_force.scaffold), defaultdict(list)
+    )
     for mol_id, structure in structures.items():
         groups[alike[structure]].append(mol_id)
     expected = []
     for structure, members in groups.items():
         size = len(brute_force.scaffold(structure)[0]) if structure else 0
         kind = "ring" if size else "acyclic" if structure else "NONE"
-        group = {"kind": kind, "scaffold_atoms": size, "group_id": min(members), "group_size": len(members)}
+        group = {
+            "kind": kind,
+            "scaffold_atoms": size,
+            "group_id": min(members),
+            "group_size": len(members),
+        }
         expected += [{"mol_id": mol_id, **group} for mol_id in members]
     assert_same(scaffold_groups(spark, data_dir), expected)

@@ -51,9 +51,13 @@ def test_training_on_given_folds(spark, medium_dir, tmp_path):
     assert sorted((row["Smiles"], float(row["pIC50_true"])) for row in written) == sorted(
         (row["smiles"], row["pic50"]) for row in molecules
     )
-    squared_error = sum((float(row["pIC50_oof"]) - float(row["pIC50_true"])) ** 2 for row in written)
+    squared_error = sum(
+        (float(row["pIC50_oof"]) - float(row["pIC50_true"])) ** 2 for row in written
+    )
     assert sum(row["n_val"] * row["rmse"] ** 2 for row in report) == pytest.approx(squared_error)
-    assert [float(row["score"]) for row in csv_records(tmp_path / "fold_metrics.csv")] == [row["score"] for row in report]
+    assert [float(row["score"]) for row in csv_records(tmp_path / "fold_metrics.csv")] == [
+        row["score"] for row in report
+    ]
     assert (manifest["n_folds"], manifest["max_len"]) == (5, 256)
 
     for row, entry in zip(report, manifest["folds"], strict=True):
@@ -64,16 +68,28 @@ def test_training_on_given_folds(spark, medium_dir, tmp_path):
         assert row["rmse"] <= 0.9 * row["baseline_rmse"]
         scores = row["epoch_scores"]
         assert len(scores) == 10 and scores[row["best_epoch"] - 1] == max(scores) == row["score"]
-        assert (entry["fold"], entry["best_epoch"], entry["best_score"]) == (row["fold"], row["best_epoch"], row["score"])
+        assert (entry["fold"], entry["best_epoch"], entry["best_score"]) == (
+            row["fold"],
+            row["best_epoch"],
+            row["score"],
+        )
         assert saved_epochs(Path(entry["checkpoint"]).parent) == [min(row["best_epoch"], 9), 10]
 
 
 def test_trained_models_reach_scoring_through_the_manifest(spark, medium_dir, tmp_path):
     scored = records(sequence_models.train_then_score(spark, medium_dir, str(tmp_path)))
-    structures = {row["cand_id"]: brute_force.valid_structure(row["smiles"]) for row in table_records(medium_dir, "candidates")}
-    measured = {row["structure"]: row["median_pic50"] for row in sql_records(medium_dir, curation_sql.REPLICATE_SUMMARY)}
+    structures = {
+        row["cand_id"]: brute_force.valid_structure(row["smiles"])
+        for row in table_records(medium_dir, "candidates")
+    }
+    measured = {
+        row["structure"]: row["median_pic50"]
+        for row in sql_records(medium_dir, curation_sql.REPLICATE_SUMMARY)
+    }
     assert len(scored) == len(structures) == len(csv_records(tmp_path / "submission.csv"))
-    assert len({(structures[row["cand_id"]], row["pic50"]) for row in scored}) == len(set(structures.values()))
+    assert len({(structures[row["cand_id"]], row["pic50"]) for row in scored}) == len(
+        set(structures.values())
+    )
     pairs = []
     for cand_id, n_models, fold_preds, pic50, ic50_nm in map(dict.values, scored):
         if structures[cand_id] is None:
@@ -88,7 +104,9 @@ def test_trained_models_reach_scoring_through_the_manifest(spark, medium_dir, tm
 
 @pytest.mark.parametrize("kind", ["linear", "network"])
 def test_a_stopped_run_resumes_past_a_half_written_checkpoint(data, tmp_path, kind):
-    settings = TrainSettings(output_root=str(tmp_path / "unbroken"), num_epochs=5, learning_rate=0.02)
+    settings = TrainSettings(
+        output_root=str(tmp_path / "unbroken"), num_epochs=5, learning_rate=0.02
+    )
     tokenizer = Tokenizer(tuple(learn_vocabulary(data.structures)), settings.max_len)
     if kind == "linear":
         learner = ConjugateGradient(training_errors(data, tokenizer), 0.01)
@@ -104,7 +122,13 @@ def test_a_stopped_run_resumes_past_a_half_written_checkpoint(data, tmp_path, ki
     newest.write_text(newest.read_text()[:700])
 
     restarted = CrossValidation(data, learner, settings)
-    assert {fold: state.epoch for fold, state in restarted.states.items()} == {1: 3, 2: 2, 3: 3, 4: 3, 5: 3}
+    assert {fold: state.epoch for fold, state in restarted.states.items()} == {
+        1: 3,
+        2: 2,
+        3: 3,
+        4: 3,
+        5: 3,
+    }
     resumed = restarted.finish()
     assert_same(resumed.fold_report, records(unbroken.fold_report))
     assert_same(resumed.out_of_fold, records(unbroken.out_of_fold))
@@ -127,7 +151,12 @@ def test_a_folder_of_another_run_is_refused(data, tmp_path):
 
 @pytest.mark.parametrize(
     ("scores", "best"),
-    [([0.5, 0.9, 0.9], 2), ([0.9, 0.9 + 1e-12], 1), ([math.nan, 0.1, math.nan], 2), ([math.nan] * 3, 3)],
+    [
+        ([0.5, 0.9, 0.9], 2),
+        ([0.9, 0.9 + 1e-12], 1),
+        ([math.nan, 0.1, math.nan], 2),
+        ([math.nan] * 3, 3),
+    ],
 )
 def test_best_epoch(scores, best):
     history = tuple({"score": score} for score in scores)
@@ -138,16 +167,30 @@ def test_warm_start(spark, data_dir, tmp_path):
     found = records(sequence_models.warm_start_training(spark, data_dir, str(tmp_path)))
     molecules, (stored, max_len) = usable_molecules(data_dir), brute_force.current_release(data_dir)
     folds, labels = (np.array([row[name] for row in molecules]) for name in ("fold", "pic50"))
-    continued = [(number, entry) for number, entry in enumerate(stored, 1) if entry["fold"] in set(folds)]
+    continued = [
+        (number, entry) for number, entry in enumerate(stored, 1) if entry["fold"] in set(folds)
+    ]
     released = json.loads((tmp_path / "manifest.json").read_text())["folds"]
     expected = []
     for (number, before), entry in zip(continued, released, strict=True):
-        after, own = json.loads(Path(entry["checkpoint"]).read_text())["model"], folds == entry["fold"]
-        row = {"entry_no": number, "fold": before["fold"], "n_train": int(sum(~own)), "n_val": int(sum(own))}
+        after, own = (
+            json.loads(Path(entry["checkpoint"]).read_text())["model"], folds == entry["fold"]
+        )
+        row = {
+            "entry_no": number,
+            "fold": before["fold"],
+            "n_train": int(sum(~own)),
+            "n_val": int(sum(own)),
+        }
         for time, checkpoint in (("before", before), ("after", after)):
-            predictions = [brute_force.pooled_prediction(checkpoint, m["structure"], max_len) for m in molecules]
+            predictions = [
+                brute_force.pooled_prediction(checkpoint, m["structure"], max_len)
+                for m in molecules
+            ]
             for name, members in (("train", ~own), ("val", own)):
-                row[f"{name}_rmse_{time}"] = math.sqrt(np.mean((predictions - labels)[members] ** 2))
+                row[f"{name}_rmse_{time}"] = math.sqrt(
+                    np.mean((predictions - labels)[members] ** 2)
+                )
         assert row["train_rmse_after"] < row["train_rmse_before"]
         assert row["val_rmse_after"] <= 1.2 * row["val_rmse_before"]
         expected.append(row)
