@@ -33,6 +33,7 @@ STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments, by default those of the process, name."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("assayfold").setLevel(logging.INFO)

@@ -3,6 +3,9 @@
 A molecule is a tree whose nodes are chain atoms and ring systems. Folding the hashes of the leaves
 into their neighbours, layer by layer, gives a 128-bit key that doesn't depend on the order of the
 atoms. The whole batch is one graph, and each step is an array operation on all of it.
+
+Bonds are an array of atom pairs. An *end* is a place in that array once it is flattened, so
+``end >> 1`` is its bond and ``end ^ 1`` is the other end of the same bond.
 """
 
 from __future__ import annotations
@@ -20,7 +23,11 @@ from assayfold.functions.token_arrays import is_any_of, split_tokens
 
 @dataclass(frozen=True)
 class Graphs:
-    """Each atom's row and hash, and each bond's two atoms and kind."""
+    """The graphs of ``n_rows`` structures, with their atoms numbered through in written order.
+
+    Per atom, ``rows`` is its structure and ``hashes`` the hash of its token. Per bond, ``bonds``
+    has its two atoms and ``kinds`` the byte of its symbol, which is 0 for ``-``, ``:`` and none.
+    """
 
     n_rows: int
     rows: np.ndarray
@@ -45,6 +52,7 @@ class Graphs:
         current[by_depth] = (np.cumsum(is_atom) - 1)[by_depth[_latest(is_atom[by_depth])]]
         current = current[_latest(is_atom | closes | (initials == ord(".")))]
 
+        # Equal ring labels pair up in order, and take the first bond written before either.
         chained = np.flatnonzero(is_atom[1:] & (current[:-1] >= 0) & (rows[1:] == rows[:-1])) + 1
         labels = _ordered_by(codes, np.flatnonzero(is_any_of(initials, "%0123456789")))
         opening, closing = written[labels[::2]], written[labels[1::2]]
@@ -55,14 +63,20 @@ class Graphs:
         return cls(len(structures), rows[is_atom], hashes, bonds, kinds)
 
     def sizes(self) -> np.ndarray:
+        """Return each row's number of atoms."""
         return np.bincount(self.rows, minlength=self.n_rows)
 
+    def valences(self) -> np.ndarray:
+        """Return each atom's sum of bond orders; an aromatic bond counts as a single one."""
+        orders = 1 + (self.kinds == ord("=")) + 2 * (self.kinds == ord("#"))
+        return np.bincount(self.bonds.repeat(orders, axis=0).ravel(), minlength=len(self.rows))
+
     def scaffolds(self) -> Graphs:
         """Keep the rings, the chains between them, and the atoms joined to those by ``=``."""
         n_atoms, (first, second) = len(self.rows), self.bonds.T
-        pairs = np.sort(
-            (np.minimum(first, second) * n_atoms + np.maximum(first, second))[first != second]
-        )
+        # Two atoms are neighbours once, however many bonds join them.
+        pair_codes = np.minimum(first, second) * n_atoms + np.maximum(first, second)
+        pairs = np.sort(pair_codes[first != second])
         neighbours = np.column_stack(np.divmod(pairs[_changes(pairs)], n_atoms))
         remains = np.ones(len(neighbours), bool)
         for ends in _peel(n_atoms, neighbours):
@@ -83,9 +97,8 @@ class Graphs:
             stem, anchor = stems[ends], stems[ends ^ 1]
             # Marking the atom that a leaf hangs by tells a 2-pyridyl from a 3-pyridyl.
             tree.hashes[:, stem] += 1
-            _add_at(
-                tree.hashes, anchor, _mix(tree.hash_nodes(tree.node_of[stem]) + kinds[ends >> 1])
-            )
+            leaf_hashes = tree.hash_nodes(tree.node_of[stem])
+            _add_at(tree.hashes, anchor, _mix(leaf_hashes + kinds[ends >> 1]))
             is_centre[tree.node_of[stem]] = False
             is_centre[tree.node_of[anchor]] = True
         centres, totals = np.flatnonzero(is_centre), np.zeros((2, self.n_rows), "<u8")
@@ -140,6 +153,8 @@ def _number_atoms(
         for near, far in (bonds.T, bonds.T[::-1]):
             np.add.at(around, near, _mix(_mix(colours[far]) + kinds))
         colours = around
+
+    # Sorting by colour gives provisional numbers. Atoms of equal colour share a rank.
     order = _ordered_by(systems, np.argsort(colours))
     opens = _changes(systems[order])
     starts, numbers = np.append(np.flatnonzero(opens), len(order)), np.empty_like(order)
@@ -147,6 +162,7 @@ def _number_atoms(
     ranks = _latest(opens | _changes(colours[order])) - starts[systems[order]]
     tied = np.unique(systems[order[ranks != numbers[order]]])
 
+    # A system's shape is a hash of its ranks and of its bonds between the provisional numbers.
     by_system = _ordered_by(systems[bonds[:, 0]], np.arange(len(bonds)))
     bond_starts = np.append(np.flatnonzero(_changes(systems[bonds[by_system, 0]])), len(bonds))
     first, second = numbers[bonds.take(by_system, axis=0)].T
@@ -157,6 +173,7 @@ def _number_atoms(
         _mix((wiring @ [1 << 36, 1 << 8, 1]).astype(np.uint64)), bond_starts[:-1]
     )
     shapes += np.add.reduceat(_mix(~ranks.astype(np.uint64)), starts[:-1])
+
     known_shapes: dict[int, Ranks] = {}
     settled: list[int] = []
     for system, shape in zip(tied.tolist(), shapes[tied].tolist()):
@@ -171,7 +188,7 @@ def _number_atoms(
 
 
 def _peel(n_nodes: int, links: np.ndarray) -> Iterator[np.ndarray]:
-    """Remove the leaves layer by layer, yielding their places in ``links.ravel()`` in node order."""
+    """Remove the leaves layer by layer, yielding their ends of ``links`` in node order."""
     nodes = links.ravel()
     degree, place_sum = np.bincount(nodes, minlength=n_nodes), np.zeros(n_nodes, np.int64)
     np.add.at(place_sum, nodes, np.arange(len(nodes)))

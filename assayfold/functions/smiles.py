@@ -22,14 +22,14 @@ _DIGITS = "0123456789"
 _BOND = r"[-=#:/\\]"
 _ATOM_NEXT = rf"(?=[{_PLAIN_ATOMS}\[])"
 _LEGAL_STEPS = (
-    rf"[{_PLAIN_ATOMS}{_DIGITS})]++",
-    rf"\({_BOND}?+{_ATOM_NEXT}",
-    rf"{_BOND}(?=[{_PLAIN_ATOMS}\[{_DIGITS}%])",
-    r"\[[A-Za-z0-9@+\-]++\]",
-    r"(?<=C)l",
-    r"(?<=B)r",
-    r"%[0-9]{2}",
-    rf"\.{_ATOM_NEXT}",
+    rf"[{_PLAIN_ATOMS}{_DIGITS})]++",  # tokens that anything may follow
+    rf"\({_BOND}?+{_ATOM_NEXT}",  # the start of a branch
+    rf"{_BOND}(?=[{_PLAIN_ATOMS}\[{_DIGITS}%])",  # a bond, before an atom or a ring label
+    r"\[[A-Za-z0-9@+\-]++\]",  # a bracket atom
+    r"(?<=C)l",  # the rest of Cl
+    r"(?<=B)r",  # the rest of Br
+    r"%[0-9]{2}",  # a two-digit ring label
+    rf"\.{_ATOM_NEXT}",  # the start of another piece
 )
 _LEGAL_ORDER = rf"\A{_ATOM_NEXT}(?:{'|'.join(_LEGAL_STEPS)})*+\z"
 
@@ -56,6 +56,11 @@ def tokens_of(structure: Column | str) -> Column:
     return F.regexp_extract_all(structure, F.lit(TOKEN), 0)
 
 
+def atoms_of(structure: Column | str) -> Column:
+    """List the atom tokens of a valid structure, in the order in which they are written."""
+    return F.regexp_extract_all(structure, F.lit(rf"Cl|Br|\[[^\]]*\]|[{_PLAIN_ATOMS}]"), 0)
+
+
 def tokens_except(structure: Column | str, known: Iterable[str]) -> Column:
     """List the tokens of a valid structure that are not ``known``, without building the others."""
     tokens = [token for token in known if re.fullmatch(TOKEN, token)]
@@ -77,9 +82,8 @@ def atom_count(structure: Column | str) -> Column:
 
 def _rings_close(structure: Column) -> Column:
     """Tell whether the ring labels, once sorted, form pairs. Digits in brackets are no labels."""
-    labels = F.regexp_extract_all(
-        structure, F.lit(rf"\G[^\[%{_DIGITS}]*+(?:\[[^\]]*+|(%..|.))"), 1
-    )
+    next_label = rf"\G[^\[%{_DIGITS}]*+(?:\[[^\]]*+|(%..|.))"
+    labels = F.regexp_extract_all(structure, F.lit(next_label), 1)
     return F.array_join(F.sort_array(labels), "").rlike(r"\A(?:(%..|.)\1)*+\z")
 
 

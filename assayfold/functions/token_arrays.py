@@ -7,7 +7,7 @@ import pyarrow as pa
 
 
 def split_tokens(structures: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Return all tokens in order, without copying their bytes, and each one's row and first byte."""
+    """Return all tokens in order, as views of the texts, and each one's row and first byte."""
     structures = structures.cast(pa.large_string())
     _, offsets, data = structures.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(structures) + 1, 8 * structures.offset)

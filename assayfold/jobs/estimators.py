@@ -49,9 +49,8 @@ def cross_validate_estimator(
         by_model = F.array_append("by_model", F.col("prediction")).alias("by_model")
         predicted = model.transform(predicted).select(*rows.columns, by_model)
     held_out = F.isnotnull("fold")
-    own = F.get(
-        "by_model", F.array_position(F.lit(list(data.folds)), F.col("fold")).cast("int") - 1
-    )
+    own_place = F.array_position(F.lit(list(data.folds)), F.col("fold")).cast("int") - 1
+    own = F.get("by_model", own_place)
     mean = F.aggregate("by_model", F.lit(0.0), lambda total, value: total + value) / len(models)
     predicted = materialize(
         predicted.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,12 @@ from assayfold.sources.configs import TrainConfig, TrainSettings
 from assayfold.sources.csv_files import SMILES_HEADER, read_csv
 from assayfold.sources.files import SharedPath
 from assayfold.sources.tables import require_columns
-from assayfold.training.checkpoints import CheckpointFolder
 from assayfold.training.epochs import FoldState
 from assayfold.training.minibatch import MinibatchTrainer
 from assayfold.training.subwords import learn_subwords
 
+PRETRAINED_NAME = "pretrained.json"
+
 # What the encoder learns to count in a structure, as the characters that mark each.
 DESCRIPTORS = {
     "aromatic atoms": "cnos",
@@ -49,6 +50,12 @@ def pretrain(structures: DataFrame, settings: TrainSettings) -> str:
     The encoder regresses descriptors that are computed from the structures themselves, so no label
     can leak through it into a fold. Give the returned path as ``model_name`` to fine-tune it.
     """
+    file = SharedPath(structures.sparkSession, settings.output_root) / PRETRAINED_NAME
+    if file.exists():
+        raise FileExistsError(f"{file} exists; choose another output_root")
+    n_rows = structures.count()
+    if n_rows == 0:
+        raise ValueError("there is no valid structure to pretrain on")
     atomwise = Tokenizer(tuple(learn_vocabulary(structures)), settings.max_len)
     encoder = Transformer.fresh(learn_subwords(structures, atomwise), settings.seed)
     descriptors = [
@@ -58,10 +65,10 @@ def pretrain(structures: DataFrame, settings: TrainSettings) -> str:
     examples = structures.withColumns(
         {"fold": F.lit(1), "input": F.col("structure"), "label": F.array(*descriptors)}
     )
-    trainer = MinibatchTrainer(examples, structures.count(), settings)
+    trainer = MinibatchTrainer(examples, n_rows, settings)
     state = FoldState(fold=0, model=encoder.with_fresh_head(len(descriptors)))
     for _ in range(settings.num_epochs):
         (state,) = trainer.train_epoch([state])
-    folder = SharedPath(structures.sparkSession, settings.output_root) / "pretrained"
-    ready = replace(state, model=state.model.with_fresh_head(1), optimizer={})
-    return CheckpointFolder(folder, settings.max_len).save(ready)
+    document = {"model": state.model.with_fresh_head(1).to_checkpoint()}
+    file.publish(lambda draft: draft.write_text(json.dumps(document)))
+    return str(file)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayfold.models.loading import load_model
+from assayfold.operators.curation import KeyRule, canonicalizer_rule
 from assayfold.operators.ordering import number_rows
 from assayfold.operators.scoring import Ensemble, ModelLoader, with_compound_scores
 from assayfold.runtime import materialize, spread
@@ -51,16 +52,27 @@ def run_scoring(
     ensemble = Ensemble.load(registry, config.manifest_path, loader, config.eval_batch_size)
     name = config.submission_name or ensemble.manifest.submission_name or DEFAULT_SUBMISSION_NAME
     path = registry.beside(config.manifest_path, name)
-    return score_candidates(_read_candidates(spark, config), "position", ensemble, path)
+    spelling = canonicalizer_rule(config.canonicalizer) if config.canonicalizer else None
+    return score_candidates(_read_candidates(spark, config), "position", ensemble, path, spelling)
 
 
 def score_candidates(
-    candidates: DataFrame, order: str, ensemble: Ensemble, path: str
+    candidates: DataFrame,
+    order: str,
+    ensemble: Ensemble,
+    path: str,
+    spelling: KeyRule | None = None,
 ) -> Submission:
-    """Score ``smiles`` in its canonical spelling, and write a submission under ``ext_id``."""
+    """Score ``smiles`` in its canonical spelling, and write a submission under ``ext_id``.
+
+    That is the least spelling of its compound, after the rule ``spelling``, if any, rewrote it.
+    """
     if SharedPath(candidates.sparkSession, path).exists():
         raise FileExistsError(f"{path} exists; choose another name for the submission")
-    return write_submission(with_compound_scores(spread(candidates), ensemble), order, path)
+    rows = spread(candidates)
+    if spelling is not None:
+        rows = rows.withColumn("smiles", spelling(F.col("smiles")))
+    return write_submission(with_compound_scores(rows, ensemble), order, path)
 
 
 def write_submission(scored: DataFrame, order: str, path: str) -> Submission:

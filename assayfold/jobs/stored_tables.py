@@ -112,4 +112,5 @@ class FoldTable:
         self.folder.append(len(self.folder.batches()), kept.unionByName(placed))
 
     def read(self) -> DataFrame:
+        """Return every molecule that has been merged, with its fold."""
         return self.folder.read()

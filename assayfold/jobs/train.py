@@ -10,9 +10,16 @@ from assayfold.models.base import Network
 from assayfold.models.inputs import Tokenizer
 from assayfold.models.pooled import PooledNetwork
 from assayfold.models.transformer import Transformer
-from assayfold.operators.curation import compound_medians, with_label
+from assayfold.operators.curation import (
+    KeyRule,
+    canonicalizer_rule,
+    compound_medians,
+    medians_by_key,
+    with_label,
+)
 from assayfold.operators.encoding import learn_vocabulary, read_vocabulary
 from assayfold.operators.folds import scaffold_folds
+from assayfold.operators.structures import keep_valid
 from assayfold.runtime import materialize, parallelism
 from assayfold.sources.configs import TrainConfig, TrainSettings
 from assayfold.sources.csv_files import read_assay_csv
@@ -30,14 +37,23 @@ def run_training(
 ) -> Release:
     """Curate the config's CSV, split it by scaffold, and train and release a model per fold."""
     raw = read_assay_csv(spark, config.dataset_path, config.multiline_csv)
-    return train_on_structures(split_compounds(raw, config), config, vocab)
+    spelling = canonicalizer_rule(config.canonicalizer) if config.canonicalizer else None
+    return train_on_structures(split_compounds(raw, config, spelling), config, vocab)
 
 
-def split_compounds(raw: DataFrame, settings: TrainSettings) -> TrainingSet:
-    """Consolidate raw measurements per compound and deal whole scaffolds into folds."""
-    compounds = compound_medians(with_label(raw)).repartition(
-        parallelism(raw.sparkSession), "smiles"
-    )
+def split_compounds(
+    raw: DataFrame, settings: TrainSettings, spelling: KeyRule | None = None
+) -> TrainingSet:
+    """Consolidate raw measurements per compound and deal whole scaffolds into folds.
+
+    Compounds are matched as graphs, unless a rule gives the canonical ``spelling`` of each cell.
+    """
+    if spelling is None:
+        compounds = compound_medians(with_label(raw))
+    else:
+        spelled = medians_by_key(with_label(raw), spelling).withColumnRenamed("parent", "structure")
+        compounds = keep_valid(spelled).withColumnRenamed("structure", "smiles")
+    compounds = compounds.repartition(parallelism(raw.sparkSession), "smiles")
     folded = scaffold_folds(compounds, "smiles", settings.n_folds, settings.seed)
     examples = folded.select(
         "smiles", "fold", F.col("smiles").alias("input"), F.col("pic50").alias("label")
@@ -58,9 +74,8 @@ def train_on_structures(
 def _learner(data: TrainingSet, settings: TrainSettings, vocab: DataFrame | None) -> Learner:
     name = settings.model_name or ConjugateGradient.name
     if name != ConjugateGradient.name and name not in _NETWORKS:
-        return NetworkLearner(
-            _pretrained(data.rows.sparkSession, name, settings.max_len), data, settings
-        )
+        pretrained = _pretrained(data.rows.sparkSession, name, settings.max_len)
+        return NetworkLearner(pretrained, data, settings)
     vocabulary = learn_vocabulary(data.structures) if vocab is None else read_vocabulary(vocab)
     tokenizer = Tokenizer(tuple(vocabulary), settings.max_len)
     if name in _NETWORKS:

@@ -27,12 +27,8 @@ def warm_start(data: TrainingSet, released: Ensemble, settings: TrainSettings) -
     places = [place for place, entry in enumerate(manifest.entries) if entry.fold in data.folds]
     if not places:
         raise ValueError("none of the ensemble's folds occurs in the data")
-    states = [
-        FoldState(
-            manifest.entries[place].fold, load_model(released.checkpoints[place], manifest.max_len)
-        )
-        for place in places
-    ]
+    models = {place: load_model(released.checkpoints[place], manifest.max_len) for place in places}
+    states = [FoldState(manifest.entries[place].fold, model) for place, model in models.items()]
     trainer = MinibatchTrainer(data.rows, data.n_rows, settings)
     for _ in range(settings.num_epochs):
         states = trainer.train_epoch(states)

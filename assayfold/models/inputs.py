@@ -36,10 +36,12 @@ class Tokenizer:
             raise ValueError(f"the vocabulary must hold {', '.join(SPECIAL_TOKENS)}")
 
     def to_checkpoint(self) -> dict[str, Any]:
+        """Return the tokenizer as JSON values. ``max_len`` belongs to the manifest instead."""
         return {"tokens": self.tokens, "merges": self.merges}
 
     @classmethod
     def from_checkpoint(cls, saved: Mapping[str, Any], max_len: int) -> Tokenizer:
+        """Undo :meth:`to_checkpoint`."""
         return cls(tuple(saved["tokens"]), max_len, tuple(map(tuple, saved.get("merges", ()))))
 
     def split(self, structures: pa.Array) -> tuple[np.ndarray, np.ndarray]:

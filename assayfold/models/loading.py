@@ -17,7 +17,6 @@ def load_model(checkpoint: Mapping[str, Any], max_len: int) -> Model:
     """Build the model that a checkpoint holds. One that names no architecture is a pooled one."""
     kind = ARCHITECTURES.get(checkpoint.get("architecture", PooledNetwork.architecture))
     if kind is None or checkpoint.keys() == {"ckpt_path"}:
-        raise ValueError(
-            f"checkpoint {checkpoint.get('ckpt_path')} needs a model loader of its own"
-        )
+        path = checkpoint.get("ckpt_path")
+        raise ValueError(f"checkpoint {path} is too large or foreign; give it a model loader")
     return kind.from_checkpoint(checkpoint, max_len)

@@ -22,11 +22,11 @@ class PooledNetwork:
 
     @classmethod
     def fresh(cls, tokenizer: Tokenizer, seed: int, width: int = 8) -> PooledNetwork:
+        """Return an untrained network whose token vectors have ``width`` values."""
         rng = np.random.default_rng(seed)
         vectors = rng.normal(0, 0.1, (len(tokenizer.tokens), width))
-        return cls(
-            tokenizer, {"vectors": vectors, "head": rng.normal(0, 1, width), "bias": np.zeros(1)}
-        )
+        weights = {"vectors": vectors, "head": rng.normal(0, 1, width), "bias": np.zeros(1)}
+        return cls(tokenizer, weights)
 
     def encode(self, batch: InputBatch) -> np.ndarray:
         return batch.encoded(Tokenizer.shares, self.tokenizer)

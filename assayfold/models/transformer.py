@@ -14,6 +14,10 @@ import numpy as np
 
 from assayfold.models.inputs import InputBatch, Tokenizer
 
+# Attention costs the square of the padded length, so a batch is run in classes of lengths this
+# wide, and one polymer doesn't slow down the small molecules beside it.
+_LENGTH_CLASS = 48
+
 _Backward = Callable[[np.ndarray], np.ndarray]
 _Step = Callable[[np.ndarray], tuple[np.ndarray, _Backward]]
 
@@ -33,6 +37,7 @@ class Transformer:
     def fresh(
         cls, tokenizer: Tokenizer, seed: int, width: int = 32, n_layers: int = 1, n_heads: int = 2
     ) -> Transformer:
+        """Return an untrained network with one output."""
         rng = np.random.default_rng(seed)
         weights = {"vectors": rng.normal(0, 0.5, (len(tokenizer.tokens), width))}
         shapes = {"project": (1, 3), "mix": (1, 1), "widen": (1, 2), "narrow": (2, 1)}
@@ -51,6 +56,7 @@ class Transformer:
         return batch.encoded(Tokenizer.sequences, self.tokenizer)
 
     def predict(self, batch: InputBatch) -> np.ndarray:
+        """Run the rows of each length together, so that no padding touches a prediction."""
         ids = self.encode(batch)
         lengths, predictions = (ids >= 0).sum(axis=1), np.empty(len(ids))
         for length in np.unique(lengths):
@@ -61,10 +67,18 @@ class Transformer:
     def gradient(
         self, inputs: np.ndarray, labels: np.ndarray
     ) -> tuple[float, dict[str, np.ndarray]]:
+        """Return the mean squared error over all targets, and its gradient, in single precision."""
         single = {name: array.astype(np.float32) for name, array in self.weights.items()}
-        outputs, backward = self._forward(inputs, single)
-        errors = outputs - labels.reshape(outputs.shape).astype(np.float32)
-        return np.mean(errors * errors), backward(errors * (2 / errors.size))
+        targets = labels.reshape(len(inputs), -1).astype(np.float32)
+        length_class = (inputs >= 0).sum(axis=1) // _LENGTH_CLASS
+        loss, slopes = 0.0, dict.fromkeys(single, 0.0)
+        for members in (length_class == value for value in np.unique(length_class)):
+            outputs, backward = self._forward(inputs[members], single)
+            errors = outputs - targets[members]
+            loss += np.sum(errors * errors) / targets.size
+            for name, slope in backward(errors * (2 / targets.size)).items():
+                slopes[name] += slope
+        return loss, slopes
 
     def to_checkpoint(self) -> dict[str, Any]:
         return {
@@ -175,15 +189,21 @@ def _attend(present: np.ndarray, n_heads: int, x: np.ndarray) -> tuple[np.ndarra
         return heads.swapaxes(1, 2)[present].reshape(len(x), -1)
 
     queries, keys, values = np.split(by_head(x), 3, axis=1)
-    affinity = np.where(present[:, None, None, :], queries @ keys.mT * size**-0.5, -np.inf)
-    attention = np.exp(affinity - affinity.max(axis=-1, keepdims=True))
-    attention /= attention.sum(axis=-1, keepdims=True)
-    attended = attention @ values
+    queries *= size**-0.5
+    # The axes are row, head, key and query. The softmax over the keys works in place.
+    attention = keys @ queries.mT
+    attention.swapaxes(1, 2)[~present] = -np.inf
+    attention -= attention.max(axis=2, keepdims=True)
+    np.exp(attention, out=attention)
+    attention /= np.einsum("rhkq->rhq", attention)[:, :, None]
+    attended = attention.mT @ values
 
     def backward(slope: np.ndarray) -> np.ndarray:
         slope = by_head(slope)
-        pull = slope @ values.mT - (slope * attended).sum(axis=-1, keepdims=True)
-        pull *= attention * size**-0.5
-        return by_token(np.hstack([pull @ keys, pull.mT @ queries, attention.mT @ slope]))
+        pull = values @ slope.mT
+        pull -= np.einsum("rhqs,rhqs->rhq", slope, attended)[:, :, None]
+        pull *= attention
+        to_queries = by_token(pull.mT @ keys) * size**-0.5
+        return np.hstack([to_queries, by_token(pull @ queries), by_token(attention @ slope)])
 
     return by_token(attended), backward

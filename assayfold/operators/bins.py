@@ -46,6 +46,7 @@ class LabelBins:
 
     @property
     def n_bins(self) -> int:
+        """The number of bins, which is 1 if all labels are equal."""
         return max(len(self.edges) - 1, 1)
 
     def assign(self, molecules: DataFrame) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import pkgutil
 from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayfold.functions.cells import is_missing, parse_number
+from assayfold.functions.cells import is_missing, null_if_missing, parse_number
 from assayfold.functions.smiles import is_valid, structure_of
 from assayfold.functions.units import to_pic50
 from assayfold.operators.quantiles import with_quantiles
 from assayfold.operators.structures import compound_key, keep_valid, map_distinct
-from assayfold.runtime import late_filter, parallelism
+from assayfold.runtime import late_filter, materialize, parallelism
 from assayfold.sources.tables import require_columns
 
 # Labels outside this closed range are dropped before replicates are consolidated.
@@ -66,19 +67,11 @@ def compound_medians(labelled: DataFrame, **count_distinct: str) -> DataFrame:
     """Return one row per compound: its least spelling, median label and number of rows.
 
     Each keyword adds a column of that name, which counts the distinct values of the given column.
-    Replicates are tallied first. Sorting the tallies by structure then lets each structure be
-    canonicalised about once, while the ranges still cut through a dominant structure.
     """
-    plausible = in_range(labelled)
-    grain = ["structure", "label", *count_distinct.values()]
-    tallies = (
-        plausible.groupBy(*grain)
-        .agg(F.count("*").alias("n_rows"))
-        .repartitionByRange(parallelism(labelled.sparkSession), *grain)
-        .sortWithinPartitions("structure")
-    )
+    tallies = _tally(in_range(labelled), "structure", "label", *count_distinct.values())
+    keyed = keep_valid(_equal_together(tallies)).withColumn("compound", compound_key("structure"))
     compounds = with_quantiles(
-        keep_valid(tallies).withColumn("compound", compound_key("structure")),
+        keyed,
         ["compound"],
         "label",
         {"pic50": 0.5},
@@ -86,26 +79,39 @@ def compound_medians(labelled: DataFrame, **count_distinct: str) -> DataFrame:
         F.sum("n_rows").alias("n_rows"),
         *(F.count_distinct(column).alias(name) for name, column in count_distinct.items()),
         weight=F.col("n_rows"),
-        superset=plausible,
+        superset=tallies,
     )
     return compounds.select("smiles", "pic50", "n_rows", *count_distinct)
 
 
-def structure_quantiles(
-    labelled: DataFrame, quantiles: dict[str, float], *others: Column
-) -> DataFrame:
-    """Aggregate the plausible labels of each valid structure as written; validate it only once."""
-    return keep_valid(
-        with_quantiles(in_range(labelled), ["structure"], "label", quantiles, *others)
+def structure_medians(labelled: DataFrame) -> DataFrame:
+    """Return the median ``label`` of each valid structure as written, validating it only once."""
+    labels = in_range(labelled).select("structure", "label")
+    return keep_valid(with_quantiles(labels, ["structure"], "label", {"label": 0.5}))
+
+
+def replicate_spread(labelled: DataFrame) -> DataFrame:
+    """Return the extremes and quartiles of each valid structure's labels, and its labs' number."""
+    summary = with_quantiles(
+        in_range(labelled).select("structure", "label", "lab"),
+        ["structure"],
+        "label",
+        {"q1": 0.25, "median_pic50": 0.5, "q3": 0.75},
+        F.count("*").alias("n_rows"),
+        F.count_distinct("lab").alias("n_labs"),
+        F.min("label").alias("min_pic50"),
+        F.max("label").alias("max_pic50"),
+    )
+    return keep_valid(summary).select(
+        "structure", "n_rows", "n_labs", "min_pic50", "q1", "median_pic50", "q3", "max_pic50"
     )
 
 
 def approximate_medians(labelled: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Estimate each valid structure's median to ``1 / accuracy`` in rank, in fixed memory."""
-    estimates = in_range(labelled).groupBy("structure").agg(
-        F.count("*").alias("n_rows"), F.percentile_approx("label", 0.5, accuracy).alias("pic50")
-    )
-    return keep_valid(estimates)
+    median = F.percentile_approx("label", 0.5, accuracy)
+    structures = in_range(labelled).groupBy("structure")
+    return keep_valid(structures.agg(F.count("*").alias("n_rows"), median.alias("pic50")))
 
 
 def medians_by_key(labelled: DataFrame, key_rule: KeyRule) -> DataFrame:
@@ -113,16 +119,17 @@ def medians_by_key(labelled: DataFrame, key_rule: KeyRule) -> DataFrame:
 
     Wrap a plain Python function with :func:`python_key_rule`.
     """
-    plausible = in_range(labelled)
-    keyed = plausible.withColumn("parent", key_rule(F.col("smiles")))
+    tallies = _tally(in_range(labelled), "smiles", "label")
+    keyed = _equal_together(tallies).withColumn("parent", key_rule(F.col("smiles")))
     return with_quantiles(
-        late_filter(keyed, F.isnotnull("parent")).select("parent", "structure", "label"),
+        late_filter(keyed, F.isnotnull("parent")),
         ["parent"],
         "label",
         {"pic50": 0.5},
-        F.count("*").alias("n_rows"),
-        F.count_distinct("structure").alias("n_structures"),
-        superset=plausible,
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct(structure_of("smiles")).alias("n_structures"),
+        weight=F.col("n_rows"),
+        superset=tallies,
     )
 
 
@@ -159,3 +166,24 @@ def python_key_rule(function: Callable[[str], str | None]) -> KeyRule:
         return map_distinct(cells, keys_of)
 
     return custom_keys
+
+
+def canonicalizer_rule(name: str) -> KeyRule:
+    """Make a key rule of the function ``module:function``, which rewrites a structure as SMILES."""
+    rewrite = python_key_rule(pkgutil.resolve_name(name))
+    return lambda cell: rewrite(structure_of(null_if_missing(cell)))
+
+
+def _tally(rows: DataFrame, *columns: str) -> DataFrame:
+    """Count equal replicates into a stored table, so that the source is read and parsed once."""
+    return materialize(rows.groupBy(*columns).agg(F.count("*").alias("n_rows")), "tallies")
+
+
+def _equal_together(tallies: DataFrame) -> DataFrame:
+    """Bring the tallies of one text next to each other, so that its key is computed about once.
+
+    Ranges over all counted columns still cut through a text that dominates the table.
+    """
+    columns = tallies.drop("n_rows").columns
+    ranges = tallies.repartitionByRange(parallelism(tallies.sparkSession), *columns)
+    return ranges.sortWithinPartitions(columns[0])

@@ -11,11 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from assayfold.operators.joins import attach
-from assayfold.operators.ordering import value_ranks
-from assayfold.runtime import materialize, max_group_rows
-
-# Values on the scale of pIC50 are ranked in slices of this width where a group is large.
-_SLICE_WIDTH = 1 / 1024
+from assayfold.operators.ordering import large_groups, value_ranks
+from assayfold.runtime import materialize
 
 
 class Pairs:
@@ -64,13 +61,13 @@ def evaluate_with(pairs: DataFrame, keys: list[str], metric: Metric) -> DataFram
     if not view.ranked:
         return aggregate(pairs)
     stored = materialize(pairs.select(*keys, "prediction", "label"), "pairs")
-    rows, names, large = stored.withColumns(view.ranked), list(view.ranked), _large(stored, keys)
-    if large.isEmpty():
+    rows, names = stored.withColumns(view.ranked), list(view.ranked)
+    large = large_groups(stored, keys)
+    if large is None:
         return aggregate(_rank_in_one_task(rows, keys, names))
-    large = materialize(large, "large-groups")
-    small_groups = _rank_in_one_task(attach(rows, large, keys, "left_anti"), keys, names)
-    large_groups = _rank_in_slices(attach(rows, large, keys, "inner"), keys, names)
-    return aggregate(small_groups).union(aggregate(large_groups))
+    of_small = _rank_in_one_task(attach(rows, large, keys, "left_anti"), keys, names)
+    of_large = _rank_across_tasks(attach(rows, large, keys, "inner"), keys, names)
+    return aggregate(of_small).union(aggregate(of_large))
 
 
 def evaluate_arrays(
@@ -82,7 +79,7 @@ def evaluate_arrays(
     :func:`evaluate_with` has no such limit.
     """
     stored = materialize(pairs.select(*keys, "prediction", "label"), "pairs")
-    if not _large(stored, keys).isEmpty():
+    if large_groups(stored, keys) is not None:
         raise ValueError("a group is too large for one task; write the metric for evaluate_with")
 
     def evaluate_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -95,11 +92,6 @@ def evaluate_arrays(
     return stored.groupBy(*keys).applyInPandas(evaluate_group, StructType(fields))
 
 
-def _large(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    sizes = pairs.groupBy(*keys).agg(F.count("*").alias("_group_size"))
-    return sizes.where(F.col("_group_size") > max_group_rows(pairs.sparkSession))
-
-
 def _rank_in_one_task(rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
     group = Window.partitionBy(*keys)
     positions = {"_group_size": F.count("*").over(group)}
@@ -109,14 +101,17 @@ def _rank_in_one_task(rows: DataFrame, keys: list[str], names: list[str]) -> Dat
     return rows.withColumns(positions)
 
 
-def _rank_in_slices(rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    ranked = rows
+def _rank_across_tasks(rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Rank the values of all named columns in one sort, and look each row's values up."""
+    widened = rows.withColumns({name: F.col(name).cast("double") for name in names})
+    values = widened.unpivot(keys, names, "_column", "_value")
+    ranks = materialize(value_ranks(values, ["_column", *keys], "_value"), "ranks")
     for name in names:
-        positions = value_ranks(rows, keys, name, _SLICE_WIDTH).select(
+        positions = ranks.where(F.col("_column") == name).select(
             *keys,
-            name,
+            F.col("_value").alias(name),
             F.col("n_below").alias(f"{name}_first"),
             (F.col("n_below") + F.col("n_equal") - 1).alias(f"{name}_last"),
         )
-        ranked = attach(ranked, positions, [*keys, name])
-    return ranked
+        widened = attach(widened, positions, [*keys, name])
+    return widened

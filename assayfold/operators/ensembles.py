@@ -37,11 +37,13 @@ def average_folds(fold_predictions: DataFrame) -> DataFrame:
 
     The folds are averaged in pIC50 before converting, which makes the IC50 a geometric mean.
     """
-    return fold_answers(fold_predictions).groupBy(*CANDIDATE).agg(
+    candidates = fold_answers(fold_predictions).groupBy(*CANDIDATE)
+    return candidates.agg(
         F.count("pred").cast("int").alias("n_folds"),
         F.avg("pred").alias("pic50"),
         to_ic50_nm(F.avg("pred")).alias("ic50_nm"),
         (F.max("pred") - F.min("pred")).alias("spread"),
+        F.var_pop("pred").alias("variance"),
         F.max("scored_at").alias("scored_at"),
     )
 
@@ -71,7 +73,11 @@ def missing_answers(fold_predictions: DataFrame) -> DataFrame:
 
 
 def pairwise_agreement(fold_predictions: DataFrame) -> DataFrame:
-    """Compare each two folds of a run on the candidates that both have answered."""
+    """Compare each two folds of a run on the candidates that both have answered.
+
+    A candidate's answers, at most one per fold, are compared inside its row and summed up in the
+    same task. There is no self-join, and no pair is shuffled.
+    """
     answers = fold_answers(fold_predictions.where(is_finite("pred")))
     candidates = answers.groupBy(*CANDIDATE).agg(
         _few(F.sort_array(F.collect_list(F.struct("fold", "pred")))).alias("answers")
@@ -91,10 +97,14 @@ def pairwise_agreement(fold_predictions: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_submissions(results: DataFrame, candidates: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score the rows of :func:`average_folds` against the ``label`` of their ``structure``."""
+def label_candidates(candidates: DataFrame, labels: DataFrame) -> DataFrame:
+    """Return the ``label`` of each candidate whose ``structure``, as written, has one."""
     structures = candidates.select("cand_id", structure_of("smiles").alias("structure"))
-    measured = attach(structures, labels, ["structure"], "inner").select("cand_id", "label")
+    return attach(structures, labels, ["structure"], "inner").select("cand_id", "label")
+
+
+def evaluate_submissions(results: DataFrame, measured: DataFrame) -> DataFrame:
+    """Score per run the rows of :func:`average_folds` against those of :func:`label_candidates`."""
     pairs = (
         results.where(F.isnotnull("pic50"))
         .join(measured, "cand_id", "left")
@@ -106,6 +116,22 @@ def evaluate_submissions(results: DataFrame, candidates: DataFrame, labels: Data
     )
 
 
+def averaging_gain(results: DataFrame, measured: DataFrame) -> DataFrame:
+    """Compare per run the ensemble's error with that of a single fold model drawn at random.
+
+    The latter's mean squared error is the ensemble's plus the variance between the folds.
+    ``spread_correlation`` tells whether the folds disagree more where the ensemble is more wrong.
+    """
+    pairs = results.where(F.isnotnull("pic50")).join(measured, "cand_id")
+    error = F.abs(F.col("pic50") - F.col("label"))
+    return pairs.groupBy("run_id").agg(
+        F.count("*").alias("n_labelled"),
+        F.sqrt(F.avg(error * error)).alias("ensemble_rmse"),
+        F.sqrt(F.avg(error * error + F.col("variance"))).alias("single_model_rmse"),
+        correlation(F.col("spread"), error).alias("spread_correlation"),
+    )
+
+
 def _few(per_fold: Column) -> Column:
     """Pass on a list with one element per fold, failing if it is longer than any ensemble's."""
     too_many = F.raise_error(f"a run has more than {MAX_FOLDS} folds")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayfold.functions.cells import comparable, finite_or_null, group_name, is_finite
 from assayfold.operators.joins import attach
 from assayfold.operators.metrics import evaluate, metrics, pool_moments
-from assayfold.operators.ordering import value_ranks
+from assayfold.operators.ordering import sum_before
 from assayfold.runtime import materialize
 
 FOLD = ["run_id", "fold"]
@@ -30,9 +30,7 @@ def outputs(val_predictions: DataFrame) -> DataFrame:
 
 def usable_pairs(val_predictions: DataFrame) -> DataFrame:
     """Return each output that has both a label and a prediction, once."""
-    return (
-        outputs(val_predictions).where(F.isnotnull("label") & F.isnotnull("prediction")).distinct()
-    )
+    return outputs(val_predictions).where(_is_usable()).distinct()
 
 
 def evaluate_epochs(val_predictions: DataFrame) -> DataFrame:
@@ -62,10 +60,7 @@ def out_of_fold(val_predictions: DataFrame) -> DataFrame:
     """
     best = best_epochs(evaluate_epochs(val_predictions).select(*EPOCH, "score"))
     rows = attach(outputs(val_predictions), best.select(*FOLD, "best_epoch"), FOLD)
-    counts = (
-        (F.col("epoch") == F.col("best_epoch")) & F.isnotnull("label") & F.isnotnull("prediction")
-    )
-    fold = F.when(counts, F.col("fold"))
+    fold = F.when(_is_usable() & (F.col("epoch") == F.col("best_epoch")), F.col("fold"))
     return rows.groupBy("run_id", "mol_id").agg(
         F.max(fold).alias("fold"),
         F.max("label").alias("pic50_true"),
@@ -155,7 +150,11 @@ def leaderboard(val_predictions: DataFrame) -> DataFrame:
         pooled["rmse"].alias("pooled_rmse"),
     )
     runs = materialize(runs.withColumn("demerit", -comparable("pooled_score")), "run-scores")
-    places = value_ranks(runs, [], "demerit", 1 / _SCORE_SLICES).select(
-        "demerit", (F.col("n_below") + 1).alias("place")
-    )
+    demerit, ties = F.col("demerit"), runs.groupBy("demerit").count()
+    ranked = sum_before(ties, [], demerit, F.rint(demerit * _SCORE_SLICES), F.col("count"), "ahead")
+    places = ranked.select("demerit", (F.col("ahead") + 1).alias("place"))
     return attach(runs, places, ["demerit"]).drop("demerit")
+
+
+def _is_usable() -> Column:
+    return F.isnotnull("label") & F.isnotnull("prediction")

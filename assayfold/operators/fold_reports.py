@@ -17,14 +17,11 @@ def assigned(molecules: DataFrame) -> DataFrame:
 
 
 def train_val_sets(molecules: DataFrame) -> DataFrame:
-    """Repeat each molecule per ``fold``: ``split`` is 'val' in its own and 'train' in the others."""
+    """Repeat each molecule per ``fold``, with the ``split`` 'val' in its own and else 'train'."""
     used = assigned(molecules)
-    folds = [
-        row.fold for row in collect_bounded(used.select("fold").distinct(), MAX_FOLDS, "folds")
-    ]
-    repeated = used.withColumnRenamed("fold", "own_fold").withColumn(
-        "fold", F.explode(constant(sorted(folds), "array<int>"))
-    )
+    distinct = collect_bounded(used.select("fold").distinct(), MAX_FOLDS, "folds")
+    folds = constant(sorted(row.fold for row in distinct), "array<int>")
+    repeated = used.withColumnRenamed("fold", "own_fold").withColumn("fold", F.explode(folds))
     split = F.when(F.col("fold") == F.col("own_fold"), "val").otherwise("train")
     return repeated.withColumn("split", split).drop("own_fold")
 

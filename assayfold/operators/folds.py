@@ -47,10 +47,8 @@ def group_folds(groups: DataFrame, key: str, n_folds: int, seeds: Sequence[int])
     bundle_counts = {seed: np.zeros((BUNDLES, single_counts.shape[1])) for seed in seeds}
     if len(singles) == SINGLE_GROUPS:
         sums = [F.sum(F.col("bin_counts")[index]) for index in range(single_counts.shape[1])]
-        bundled = (
-            seeded.where(~_is_single(key, singles)).groupBy("seed", bundle).agg(F.array(*sums))
-        )
-        for seed, index, counts in bundled.collect():
+        bundled = seeded.where(~_is_single(key, singles)).groupBy("seed", bundle)
+        for seed, index, counts in bundled.agg(F.array(*sums)).collect():
             bundle_counts[seed][index] = counts
 
     fold = F.lit(None)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayfold.operators.joins import attach
-from assayfold.runtime import constant, materialize, parallelism
+from assayfold.runtime import constant, materialize, max_group_rows, parallelism
 
 # Spark keeps the partition in the upper bits of monotonically_increasing_id, the row in these.
 _ROW_BITS = 33
@@ -18,27 +18,23 @@ _ROW_BITS = 33
 def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
     """Add the column ``name``, which counts the rows from 0 by ``order`` without gaps.
 
-    The rows are sorted into ranges and stored, so that the ranges stay fixed. Only the size of
-    each range is collected.
+    A row's number is its place in its range plus the sizes of the earlier ranges. Only those sizes
+    are collected.
     """
-    ranges = parallelism(rows.sparkSession)
-    placed = materialize(
-        rows.repartitionByRange(ranges, order)
-        .sortWithinPartitions(order)
-        .withColumn("_place", F.monotonically_increasing_id()),
-        "numbered",
-    )
-    in_range = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(in_range).count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(ranges)), initial=0))
-    number = F.get(constant(starts, "array<bigint>"), in_range) + F.col("_place") % 2**_ROW_BITS
-    return placed.withColumn(name, number).drop("_place")
+    placed = _sort_into_ranges(rows, order)
+    sizes = dict(placed.groupBy("_range").count().collect())
+    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    starts = constant(list(accumulate(in_order, initial=0)), "array<bigint>")
+    numbered = placed.withColumn(name, F.get(starts, "_range") + F.col("_place"))
+    return numbered.drop("_range", "_place")
 
 
 def even_cuts(rows: DataFrame, order: str, n_parts: int) -> list[Any]:
     """Return the values of ``order`` that divide the rows into parts of about equal size."""
+    if n_parts < 2:
+        return []
     shares = [step / n_parts for step in range(1, n_parts)]
-    return (shares and rows.agg(F.percentile_approx(order, shares)).first()[0]) or []
+    return rows.agg(F.percentile_approx(order, shares)).first()[0] or []
 
 
 def cut_at(rows: DataFrame, order: str, cuts: list[Any]) -> list[DataFrame]:
@@ -48,15 +44,30 @@ def cut_at(rows: DataFrame, order: str, cuts: list[Any]) -> list[DataFrame]:
     return [rows.where(lower & upper) for lower, upper in zip(above, up_to)]
 
 
+def large_groups(
+    rows: DataFrame, keys: list[str], weight: Column | None = None
+) -> DataFrame | None:
+    """Return the groups with too many rows for one task, or None if there are none.
+
+    Each comes with ``_group_size``, its number of rows or their total ``weight``. The result is
+    stored, so Spark knows its size when it decides whether to broadcast it.
+    """
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes = rows.groupBy(*keys).agg(size.alias("_group_size"), F.count("*").alias("_n_rows"))
+    large = sizes.where(F.col("_n_rows") > max_group_rows(rows.sparkSession)).drop("_n_rows")
+    stored = materialize(large, "large-groups")
+    return None if stored.isEmpty() else stored
+
+
 def sum_before(
-    rows: DataFrame, keys: list[str], order: Column, slice_width: float, weight: Column, name: str
+    rows: DataFrame, keys: list[str], order: Column, slices: Column, weight: Column, name: str
 ) -> DataFrame:
     """Add the column ``name``: the total ``weight`` of the group's rows with a lower ``order``.
 
-    ``order`` is numeric and unique within a group. Each group is cut into slices of
-    ``slice_width``, which are summed separately and then offset by the totals of earlier slices.
+    ``order`` is unique within a group, and ``slices`` never falls as it rises. Each slice of a
+    group is summed on its own, and then offset by the totals of the earlier slices.
     """
-    sliced = rows.withColumn("_slice", F.rint(order / slice_width))
+    sliced = rows.withColumn("_slice", slices)
     offsets = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.sum(weight).alias("_weight"))
@@ -70,13 +81,31 @@ def sum_before(
     )
 
 
-def value_ranks(rows: DataFrame, keys: list[str], value: str, slice_width: float) -> DataFrame:
+def value_ranks(
+    rows: DataFrame, keys: list[str], value: str, weight: Column | None = None
+) -> DataFrame:
     """Return ``n_equal`` and ``n_below`` for each distinct ``value`` of each group.
 
-    Equal values are counted before they are ranked, so a heavy tie costs a single row.
+    Equal values are counted before they are ranked, so a heavy tie costs a single row. The ranges
+    follow the data, so tasks get equal shares however closely the values lie together.
     """
-    tallies = rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
-    return sum_before(tallies, keys, F.col(value), slice_width, F.col("n_equal"), "n_below")
+    n_equal = F.count("*") if weight is None else F.sum(weight)
+    tallies = rows.groupBy(*keys, value).agg(n_equal.alias("n_equal"))
+    placed = _sort_into_ranges(tallies, *keys, value).drop("_place")
+    ranked = sum_before(placed, keys, F.col(value), F.col("_range"), F.col("n_equal"), "n_below")
+    return ranked.drop("_range")
+
+
+def _sort_into_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's ``_range`` in the sort order, and its ``_place`` in that range from 0.
+
+    Spark draws the bounds of the ranges from a sample, so the result is stored to keep them fixed.
+    """
+    ranges = rows.repartitionByRange(parallelism(rows.sparkSession), *order)
+    placed = ranges.sortWithinPartitions(*order).withColumns(
+        {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % 2**_ROW_BITS}
+    )
+    return materialize(placed, "ranges")
 
 
 def _earlier(weight: Column, keys: list[str], order: Column) -> Column:

@@ -1,25 +1,20 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` pre-aggregates, but keeps one counter per distinct value of a group in a
+Spark's ``percentile`` pre-aggregates, but ends with one counter per distinct value of a group in a
 single task. Measurements with a few decimals have few distinct values, however often a control
-compound is replicated. Where a group has too many, all values that cannot decide the requested
-quantiles are first moved onto a coarse grid, which changes neither their order nor the result.
+compound is replicated, so that is the usual way. Where there are too many, the values of the large
+groups are ranked across tasks instead, and the quantiles are read off the ranks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayfold.operators.joins import attach
+from assayfold.operators.ordering import large_groups, value_ranks
 from assayfold.runtime import materialize, max_group_rows
 
-_STAND_IN = "_stand_in"
-_CELLS_PER_PASS = 4096.0
-_FINEST_GRID = 2.0**64
-
 
 def with_quantiles(
     rows: DataFrame,
@@ -36,52 +31,41 @@ def with_quantiles(
     distinct values is checked up front, on ``superset`` if a cheaper table holds all of them.
     """
     weight = F.lit(1) if weight is None else weight
-    levels = list(quantiles.values())
-    rows = rows.withColumn(_STAND_IN, F.col(value))
-    probed = rows if superset is None else superset
-    if probed.agg(F.approx_count_distinct(value)).first()[0] > max_group_rows(rows.sparkSession):
-        rows = _thin_out(materialize(rows, "quantile-input"), keys, levels, weight)
-    found = F.percentile(_STAND_IN, levels, weight)
-    named = [found[index].alias(name) for index, name in enumerate(quantiles)]
-    return rows.groupBy(*keys).agg(*named, *others)
 
+    def aggregate(table: DataFrame, groups: list[str], counted: Column) -> DataFrame:
+        found = F.percentile(counted, list(quantiles.values()), weight)
+        named = [found[index].alias(name) for index, name in enumerate(quantiles)]
+        return table.groupBy(*groups).agg(*named, *others)
 
-def _thin_out(
-    rows: DataFrame, keys: list[str], levels: Sequence[float], weight: Column
-) -> DataFrame:
-    """Zoom in on the quantiles of crowded groups, merging the values in all other grid cells."""
-    limit = max_group_rows(rows.sparkSession)
-    rows = rows.withColumn("_group", F.struct(F.lit(0), *keys))
-    scale = _CELLS_PER_PASS
-    while scale <= _FINEST_GRID:
-        variety = rows.groupBy("_group").agg(F.count_distinct(_STAND_IN).alias("n_values"))
-        crowded = materialize(variety.where(F.col("n_values") > limit), "crowded-groups")
-        if crowded.isEmpty():
-            break
-        rows = rows.withColumn("_cell", F.rint(F.col(_STAND_IN) * scale))
-        spare = _spare_cells(rows.join(crowded, "_group", "left_semi"), levels, weight)
-        rows = (
-            attach(rows, materialize(spare, "spare-cells"), ["_group", "_cell"])
-            .withColumn(_STAND_IN, F.coalesce("_least", _STAND_IN))
-            .drop("_least", "_cell")
-        )
-        scale *= _CELLS_PER_PASS
-    return rows
+    probed = rows if superset is None else superset
+    if probed.agg(F.approx_count_distinct(value)).first()[0] <= max_group_rows(rows.sparkSession):
+        return aggregate(rows, keys, F.col(value))
 
+    # The constant key gives the joins below something to match where the table is one group.
+    groups = ["_all", *keys]
+    stored = materialize(rows.withColumn("_all", F.lit(0)), "quantile-input")
+    large = large_groups(stored, groups, weight)
+    if large is None:
+        return aggregate(stored, keys, F.col(value))
 
-def _spare_cells(rows: DataFrame, levels: Sequence[float], weight: Column) -> DataFrame:
-    """Return the least value of each grid cell that holds no rank next to a quantile."""
-    cells = rows.groupBy("_group", "_cell").agg(
-        F.sum(weight).alias("n"), F.min(_STAND_IN).alias("_least")
-    )
-    group = Window.partitionBy("_group")
-    ranked = cells.withColumns(
-        {"end": F.sum("n").over(group.orderBy("_cell")), "total": F.sum("n").over(group)}
+    ranks = value_ranks(
+        attach(stored, large, groups, "inner"), [*groups, "_group_size"], value, weight
     )
-    needed = F.exists(
-        F.array(*(F.lit(float(level)) for level in levels)),
-        lambda level: (level * (F.col("total") - 1)).between(
-            F.col("end") - F.col("n") - 1, F.col("end")
-        ),
+    of_large = ranks.groupBy(*groups).agg(
+        F.array(*(_from_ranks(value, level) for level in quantiles.values())).alias("_ranked")
     )
-    return ranked.where(~needed).select("_group", "_cell", "_least")
+    unless_large = F.when(F.isnull("_group_size"), F.col(value))
+    of_all = aggregate(attach(stored, large, groups), groups, unless_large)
+    either = {
+        name: F.coalesce(name, F.get("_ranked", index)) for index, name in enumerate(quantiles)
+    }
+    combined = attach(of_all, materialize(of_large, "quantiles"), groups)
+    return combined.withColumns(either).drop("_all", "_ranked")
+
+
+def _from_ranks(value: str, level: float) -> Column:
+    """Aggregate a group's ranked values to the quantile at ``level``."""
+    position = level * (F.col("_group_size") - 1)
+    lower = F.max(F.when(F.col("n_below") <= F.floor(position), F.col(value)))
+    upper = F.max(F.when(F.col("n_below") <= F.ceil(position), F.col(value)))
+    return lower + F.max(position - F.floor(position)) * (upper - lower)

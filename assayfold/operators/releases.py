@@ -21,26 +21,22 @@ MANIFEST_SCHEMA = (
 
 
 def check_manifests(manifests: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Return each manifest's fields, with defaults, and a ``status`` that is 'ok' if it can score."""
+    """Return each manifest's fields, with defaults, and its ``status``: 'ok' if it can score."""
     parsed = manifests.select("manifest_path", _document(F.col("json_text")).alias("document"))
     entries = parsed.select(
         "manifest_path", F.posexplode("document.folds.checkpoint").alias("index", "ckpt_path")
     )
-    fault = (
-        F.when(F.coalesce("ckpt_path", F.lit("")) == "", "no_checkpoint")
-        .when(F.isnull("stored"), "checkpoint_not_found")
-    )
+    stored = checkpoints.select("ckpt_path", F.lit(True).alias("stored"))
+    unnamed = F.coalesce("ckpt_path", F.lit("")) == ""
+    fault = F.when(unnamed, "no_checkpoint").when(F.isnull("stored"), "checkpoint_not_found")
     faults = (
-        entries.join(
-            checkpoints.select("ckpt_path", F.lit(True).alias("stored")), "ckpt_path", "left"
-        )
+        entries.join(stored, "ckpt_path", "left")
         .where(fault.isNotNull())
         .groupBy("manifest_path")
         .agg(F.min_by(fault, "index").alias("fault"), F.count("*").alias("n_faulty"))
     )
-    readable, n_entries = F.isnotnull("document"), F.coalesce(
-        F.array_size("document.folds"), F.lit(0)
-    )
+    readable = F.isnotnull("document")
+    n_entries = F.coalesce(F.array_size("document.folds"), F.lit(0))
     status = (
         F.when(~readable, "bad_json")
         .when(F.isnull("document.model_name"), "no_model_name")

@@ -20,10 +20,11 @@ from assayfold.operators.joins import attach
 from assayfold.operators.structures import (
     compound_key,
     keep_valid,
+    map_distinct,
     valid_structures,
     with_structure,
 )
-from assayfold.runtime import materialize, spread
+from assayfold.runtime import BoundedBroadcast, materialize, parallelism
 from assayfold.sources.manifests import Checkpoint, Manifest, Registry, load_release
 
 ModelLoader = Callable[[Checkpoint, int], Model]
@@ -39,7 +40,7 @@ class Ensemble:
     """The fold models of a manifest, as column expressions.
 
     Each task builds the models once, by ``loader(checkpoint, max_len)``, and shows all of them
-    ``batch_size`` structures at a time. Scoring therefore reads its input once and shuffles nothing.
+    ``batch_size`` structures at a time. Scoring thus reads its input once and shuffles nothing.
     """
 
     manifest: Manifest
@@ -73,22 +74,23 @@ class Ensemble:
     def _udf(
         self, result_type: str, finish: Callable[[np.ndarray], pa.Array]
     ) -> Callable[..., Column]:
-        checkpoints, loader, size = self.checkpoints, self.loader, self.batch_size
-        max_len = self.manifest.max_len
+        checkpoints = BoundedBroadcast(self.checkpoints, "the ensemble's checkpoints")
+        loader, size, max_len = self.loader, self.batch_size, self.manifest.max_len
         models: list[Model] = []
 
-        @F.arrow_udf(result_type)
-        def ensemble_predictions(structures: pa.Array) -> pa.Array:
+        def predict(structures: pa.Array) -> pa.Array:
             if not models:
-                models.extend(loader(checkpoint, max_len) for checkpoint in checkpoints)
-            present = structures.drop_null()
-            matrix = np.empty((len(present), len(models)))
-            for start in range(0, len(present), size):
-                batch = InputBatch(present[start : start + size])
+                models.extend(loader(checkpoint, max_len) for checkpoint in checkpoints.value)
+            matrix = np.empty((len(structures), len(models)))
+            for start in range(0, len(structures), size):
+                batch = InputBatch(structures[start : start + size])
                 for column, model in enumerate(models):
                     matrix[start : start + size, column] = np.ravel(model.predict(batch))
-            absent = structures.is_null().to_numpy(zero_copy_only=False)
-            return finish(matrix).take(pa.array(np.cumsum(~absent) - 1, mask=absent))
+            return finish(matrix)
+
+        @F.arrow_udf(result_type)
+        def ensemble_predictions(structures: pa.Array) -> pa.Array:
+            return map_distinct(structures, predict)
 
         return ensemble_predictions
 
@@ -102,21 +104,19 @@ def with_scores(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
 def with_compound_scores(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
     """Like :func:`with_scores`, but replace ``smiles`` by its compound's least spelling first.
 
-    Each compound is scored once, so all its spellings get equal values.
+    Each compound is scored once, so all its spellings get equal values. The scores are stored
+    before the join, or Spark might compute them inside a broadcast and under its time limit.
     """
     keyed = with_structure(rows).drop("smiles").withColumn("compound", compound_key("structure"))
     keyed = materialize(keyed, "compound-keys")
-    compounds = (
-        keyed.groupBy("compound")
-        .agg(F.min("structure").alias("smiles"))
-        .withColumn("pic50", ensemble.pic50("smiles"))
-    )
+    compounds = _for_models(keyed.groupBy("compound").agg(F.min("structure").alias("smiles")))
+    compounds = materialize(compounds.withColumn("pic50", ensemble.pic50("smiles")), "compounds")
     scored = attach(keyed.drop("structure"), compounds, ["compound"]).drop("compound")
     return scored.withColumn("ic50_nm", to_ic50_nm(F.col("pic50")))
 
 
 def scores_per_entry(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
-    """Repeat each row per manifest entry, with its ``entry_no``, ``fold`` and prediction ``pred``."""
+    """Repeat each row per manifest entry, with the entry's ``entry_no``, ``fold`` and ``pred``."""
     folds = F.array(*(F.lit(entry.fold).cast("int") for entry in ensemble.manifest.entries))
     scored = with_structure(rows).withColumn("pred", ensemble.fold_predictions("structure"))
     entries = scored.select(*rows.columns, F.posexplode(folds).alias("entry_no", "fold"), "pred")
@@ -130,17 +130,11 @@ def shortlist(candidates: DataFrame, ensemble: Ensemble, per_deck: int) -> DataF
 
     Spark limits a ranking on the map side, so only ``per_deck`` rows per deck and task move.
     """
-    distinct = candidates.groupBy(
-        group_name("deck"), structure_of("smiles").alias("structure")
-    ).agg(
-        F.min("cand_id").alias("cand_id"), F.count("*").alias("n_candidates")
-    )
-    scored = keep_valid(spread(distinct, candidates)).withColumn(
-        "pic50", ensemble.pic50("structure")
-    )
-    merit = Window.partitionBy("deck").orderBy(
-        F.round("pic50", _SHORTLIST_DECIMALS).desc(), "structure"
-    )
+    alike = candidates.groupBy(group_name("deck"), structure_of("smiles").alias("structure"))
+    distinct = alike.agg(F.min("cand_id").alias("cand_id"), F.count("*").alias("n_candidates"))
+    scored = keep_valid(_for_models(distinct)).withColumn("pic50", ensemble.pic50("structure"))
+    potency = F.round("pic50", _SHORTLIST_DECIMALS)
+    merit = Window.partitionBy("deck").orderBy(potency.desc(), "structure")
     ranked = scored.withColumn("place", F.row_number().over(merit))
     return ranked.where(F.col("place") <= per_deck).select(
         "deck",
@@ -167,3 +161,8 @@ def compare_releases(candidates: DataFrame, previous: Ensemble, current: Ensembl
         F.max(shift).alias("max_abs_shift"),
         F.count_if(shift > 1).alias("n_tenfold"),
     )
+
+
+def _for_models(aggregated: DataFrame) -> DataFrame:
+    """Deal rows over all tasks. Spark sizes tasks by bytes, which ignores what a model costs."""
+    return aggregated.repartition(parallelism(aggregated.sparkSession))

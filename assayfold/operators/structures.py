@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,16 @@ def valid_structures(rows: DataFrame) -> DataFrame:
     return keep_valid(rows.withColumn("structure", structure_of("smiles")))
 
 
+def count_valid_structures(rows: DataFrame, *others: str) -> DataFrame:
+    """Count as ``n_rows`` the rows of each valid ``structure`` and value of the ``others``.
+
+    The result is dealt over all tasks, since what follows costs far more than its bytes suggest.
+    """
+    alike = rows.groupBy(structure_of("smiles").alias("structure"), *others)
+    counted = alike.agg(F.count("*").alias("n_rows"))
+    return keep_valid(counted.repartition(parallelism(rows.sparkSession)))
+
+
 def map_distinct(cells: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Apply an array function to the distinct texts of a batch only; nulls stay null."""
     encoded = cells.dictionary_encode()
@@ -69,15 +80,25 @@ def scaffold_key(structure: Column | str) -> Column:
     return F.coalesce(scaffold_of(structure)["key"], F.lit(NO_GROUP))
 
 
+def valences_of(structure: Column | str) -> Column:
+    """List the sum of bond orders at each atom of a valid structure, in written order."""
+
+    def list_valences(structures: pa.Array) -> pa.Array:
+        graphs = Graphs.read(structures)
+        offsets = np.append(0, graphs.sizes().cumsum())
+        return pa.ListArray.from_arrays(offsets, pa.array(graphs.valences(), pa.int32()))
+
+    @F.arrow_udf("array<int>")
+    def valences(structures: pa.Array) -> pa.Array:
+        return map_distinct(structures, list_valences)
+
+    return valences(structure)
+
+
 def list_spellings(rows: DataFrame) -> DataFrame:
     """Return each distinct valid structure with its compound's key and least spelling."""
-    counted = rows.groupBy(structure_of("smiles").alias("structure")).agg(
-        F.count("*").alias("n_rows")
-    )
-    distinct = keep_valid(counted.repartition(parallelism(rows.sparkSession)))
-    keyed = materialize(
-        distinct.withColumn("canonical_key", compound_key("structure")), "spellings"
-    )
+    keyed = count_valid_structures(rows).withColumn("canonical_key", compound_key("structure"))
+    keyed = materialize(keyed, "spellings")
     compounds = keyed.groupBy("canonical_key").agg(
         F.min("structure").alias("least_spelling"), F.count("*").alias("n_spellings")
     )

@@ -69,13 +69,14 @@ def retention(log: DataFrame, configs: DataFrame, block_size: int = BLOCK_SIZE)
         F.max_by(F.when(F.isnotnull("ckpt_path"), F.col("last_seq")), "entry").alias("best_seq")
     )
     limits = attach(best, configs.select("run_id", "save_total_limit"), ["run_id"])
+    newest_first = F.bitwise_not("last_seq")
     aged = sum_before(
         saved.where(F.isnotnull("ckpt_path")).drop("entry"),
         FOLD,
-        F.bitwise_not("last_seq"),
-        block_size,
-        F.lit(1),
-        "n_newer",
+        order=newest_first,
+        slices=F.floor(newest_first / block_size),
+        weight=F.lit(1),
+        name="n_newer",
     )
     last_seq, best_seq = F.col("last_seq"), F.col("best_seq")
     is_best = last_seq.eqNullSafe(best_seq)

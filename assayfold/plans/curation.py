@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayfold.jobs.stored_tables import MedianTable
-from assayfold.operators import assay_reports, curation, structures
+from assayfold.operators import assay_reports, curation, structure_reports, structures
 from assayfold.operators.ordering import cut_at, even_cuts, number_rows
 from assayfold.runtime import fresh_folder, spread
 from assayfold.sources.tables import read_table, write_table
@@ -64,19 +64,14 @@ def canonical_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return structures.list_spellings(_assays(spark, data_dir))
 
 
+def valence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each kind of atom is bonded in the measured structures, and flag impossible ones."""
+    return structure_reports.bonding_patterns(_assays(spark, data_dir))
+
+
 def replicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each structure's median label and how far the replicates behind it spread."""
-    summary = curation.structure_quantiles(
-        curation.with_label(_assays(spark, data_dir)),
-        {"q1": 0.25, "median_pic50": 0.5, "q3": 0.75},
-        F.count("*").alias("n_rows"),
-        F.count_distinct("lab").alias("n_labs"),
-        F.min("label").alias("min_pic50"),
-        F.max("label").alias("max_pic50"),
-    )
-    return summary.select(
-        "structure", "n_rows", "n_labs", "min_pic50", "q1", "median_pic50", "q3", "max_pic50"
-    )
+    return curation.replicate_spread(curation.with_label(_assays(spark, data_dir)))
 
 
 def activity_column_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +83,7 @@ def custom_key_medians(
     spark: SparkSession, data_dir: str, key_rule: curation.KeyRule = curation.strip_salts
 ) -> DataFrame:
     """Consolidate labels under a key of the caller's; by default, the structure without salts."""
-    return curation.medians_by_key(curation.with_label(spread(_assays(spark, data_dir))), key_rule)
+    return curation.medians_by_key(curation.with_label(_assays(spark, data_dir)), key_rule)
 
 
 def curated_upsert(
@@ -98,7 +93,7 @@ def curated_upsert(
     table = MedianTable(spark, out_dir or fresh_folder(spark, "medians"))
     assays = _assays(spark, data_dir)
     for load in cut_at(assays, "loaded_at", even_cuts(assays, "loaded_at", n_loads)):
-        table.merge(spread(load))
+        table.merge(load)
     return table.read().drop("last_measured_at")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayfold.jobs.stored_tables import ScoreTable
 from assayfold.operators import ensembles
-from assayfold.operators.curation import structure_quantiles, with_label
+from assayfold.operators.curation import structure_medians, with_label
 from assayfold.operators.ordering import cut_at, even_cuts
 from assayfold.runtime import fresh_folder, materialize
 from assayfold.sources.csv_files import submission_columns, write_csv
@@ -18,6 +18,11 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fold_predictions")
 
 
+def _measured_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = structure_medians(with_label(read_table(spark, data_dir, "assays")))
+    return ensembles.label_candidates(read_table(spark, data_dir, "candidates"), labels)
+
+
 def soft_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average each run's folds per candidate, and write the IC50s under the user's IDs as CSV."""
     ids = read_table(spark, data_dir, "candidates").select("cand_id", "ext_id")
@@ -43,11 +48,14 @@ def fold_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each run's ensemble against the median measured potency of its candidates."""
-    labels = structure_quantiles(with_label(read_table(spark, data_dir, "assays")), {"label": 0.5})
     results = ensembles.average_folds(_predictions(spark, data_dir))
-    return ensembles.evaluate_submissions(
-        results, read_table(spark, data_dir, "candidates"), labels
-    )
+    return ensembles.evaluate_submissions(results, _measured_candidates(spark, data_dir))
+
+
+def ensemble_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per run what averaging the folds gains, and whether their spread warns of errors."""
+    results = ensembles.average_folds(_predictions(spark, data_dir))
+    return ensembles.averaging_gain(results, _measured_candidates(spark, data_dir))
 
 
 def score_table_upsert(

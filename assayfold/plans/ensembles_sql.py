@@ -40,6 +40,18 @@ SELECT run_id, n_predicted, n_rows AS n_labelled, {METRIC_NAMES}
 FROM (SELECT run_id, count(*) AS n_predicted FROM predicted GROUP BY run_id)
 JOIN {metrics("labelled", "run_id")} USING (run_id)"""
 
+ENSEMBLE_GAIN = f"""
+WITH errors AS (
+    SELECT run_id, abs(avg(pred) - median_pic50) AS error, max(pred) - min(pred) AS spread,
+        avg((pred - median_pic50) ** 2) AS single_squared_error
+    FROM {ANSWERS} JOIN {with_structure("candidates")} USING (cand_id)
+    JOIN ({REPLICATE_SUMMARY}) USING (structure) GROUP BY run_id, cand_id, median_pic50)
+SELECT run_id, count(*) AS n_labelled, sqrt(avg(error ** 2)) AS ensemble_rmse,
+    sqrt(avg(single_squared_error)) AS single_model_rmse,
+    if(min(spread) = max(spread) OR min(error) = max(error), 0, corr(spread, error))
+        AS spread_correlation
+FROM errors GROUP BY run_id"""
+
 SCORE_TABLE_UPSERT = f"""
 WITH results AS (
     SELECT cand_id, run_id, count(*)::INT AS n_folds, avg(pred) AS pic50,

@@ -42,15 +42,9 @@ def best_epoch_fold_metrics(
 def oof_assemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each run's out-of-fold predictions, taken at its folds' best epochs, as CSV."""
     spellings = read_table(spark, data_dir, "molecules").select("mol_id", "smiles")
-    predictions = (
-        evaluation.out_of_fold(_outputs(spark, data_dir)).join(spellings, "mol_id", "left")
-    )
-    table = materialize(
-        predictions.select(
-            "run_id", "mol_id", "smiles", "fold", "pic50_true", "pic50_oof", "covered"
-        ),
-        "out-of-fold",
-    )
+    spelled = evaluation.out_of_fold(_outputs(spark, data_dir)).join(spellings, "mol_id", "left")
+    columns = ["run_id", "mol_id", "smiles", "fold", "pic50_true", "pic50_oof", "covered"]
+    table = materialize(spelled.select(columns), "out-of-fold")
     path = f"{out_dir or fresh_folder(spark, 'reports')}/{OOF_NAME}"
     write_csv(table.select(F.col("run_id").alias("run"), *out_of_fold_columns()), path)
     log.info("wrote %s; %d rows are not covered", path, table.where(~F.col("covered")).count())
@@ -84,6 +78,6 @@ def rank_metrics(pairs: Pairs) -> dict[str, Column]:
 def custom_metric_callback(
     spark: SparkSession, data_dir: str, metric: Metric = rank_metrics
 ) -> DataFrame:
-    """Evaluate the finite outputs of every fold and epoch with a metric function of the caller's."""
+    """Evaluate the finite outputs of every fold and epoch with the caller's metric function."""
     pairs = evaluation.usable_pairs(_outputs(spark, data_dir)).where(is_finite("prediction"))
     return evaluate_with(pairs, EPOCH, metric)

@@ -11,8 +11,8 @@ _USED = f"(SELECT * FROM {OUTPUTS} WHERE isfinite(y) AND p IS NOT NULL)"
 EPOCH_METRICS = f"SELECT * FROM {metrics(_USED, 'run_id, fold, epoch')}"
 
 BEST_EPOCH_FOLD_METRICS = f"""
-SELECT run_id, fold, epoch AS best_epoch, count(*) OVER (PARTITION BY run_id, fold)::INT AS n_epochs,
-    n_rows, {METRIC_NAMES}
+SELECT run_id, fold, epoch AS best_epoch,
+    count(*) OVER (PARTITION BY run_id, fold)::INT AS n_epochs, n_rows, {METRIC_NAMES}
 FROM ({EPOCH_METRICS})
 QUALIFY row_number() OVER (PARTITION BY run_id, fold
     ORDER BY isnan(score), round(score, 9) DESC, if(isnan(score), -epoch, epoch)) = 1"""

@@ -36,9 +36,8 @@ def _embeddings(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 
 def _descent(data: TrainingSet) -> GradientDescent:
-    return GradientDescent(
-        training_errors(data), HEAD_SETTINGS.weight_decay, HEAD_SETTINGS.learning_rate
-    )
+    errors = training_errors(data)
+    return GradientDescent(errors, HEAD_SETTINGS.weight_decay, HEAD_SETTINGS.learning_rate)
 
 
 def size_baseline_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def size_baseline_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_cv_oof(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, penalty: float = 0.01
 ) -> DataFrame:
-    """Fit and save a ridge head on the embeddings per fold, and write its out-of-fold predictions."""
+    """Fit and save a ridge head on the embeddings per fold, and write out-of-fold predictions."""
     data = _embeddings(spark, data_dir)
     models = {fold: error.minimiser(penalty) for fold, error in training_errors(data).items()}
     root = SharedPath(spark, out_dir or fresh_folder(spark, "ridge"))
@@ -114,9 +113,8 @@ def gradient_descent_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _embeddings(spark, data_dir)
     learner = _descent(data)
     fresh = [learner.start(fold) for fold in data.folds]
-    final = {
-        state.fold: state for state in run_epochs(data, learner, fresh, HEAD_SETTINGS.num_epochs)
-    }
+    trained = run_epochs(data, learner, fresh, HEAD_SETTINGS.num_epochs)
+    final = {state.fold: state for state in trained}
     rows = [
         {
             "fold": fold,
@@ -132,7 +130,8 @@ def gradient_descent_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(
         spark,
         rows,
-        "fold int, epoch int, train_loss double, val_rmse double, val_score double, is_best boolean",
+        "fold int, epoch int, train_loss double, val_rmse double, val_score double, "
+        "is_best boolean",
     )
 
 
@@ -172,7 +171,5 @@ def estimator_cv(
 ) -> DataFrame:
     """Cross-validate a Spark ML regressor, by default a random forest, and score the unassigned."""
     estimator = estimator or RandomForestRegressor(numTrees=16, maxDepth=6, maxBins=16, seed=42)
-    molecules = read_table(spark, data_dir, "molecules")
-    return cross_validate_estimator(
-        molecules, estimator, out_dir or fresh_folder(spark, "estimator")
-    )
+    out_dir = out_dir or fresh_folder(spark, "estimator")
+    return cross_validate_estimator(read_table(spark, data_dir, "molecules"), estimator, out_dir)

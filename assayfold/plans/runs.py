@@ -50,12 +50,14 @@ def scoring_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each finished run's manifest as a line of JSON, and list the entries as read back."""
+    """Write each finished run's manifest as a line of JSON, and list the entries as read back.
+
+    The documents share files, since a tiny file per run would be slow to write and to list.
+    """
     out_dir = out_dir or fresh_folder(spark, "manifests")
     releases.build_manifests(*_log_and_configs(spark, data_dir)).write.text(out_dir)
-    documents = spark.read.json(
-        out_dir, f"run_id bigint, {releases.MANIFEST_SCHEMA}", mode="FAILFAST"
-    )
+    schema = f"run_id bigint, {releases.MANIFEST_SCHEMA}"
+    documents = spark.read.json(out_dir, schema, mode="FAILFAST")
     return documents.select("*", F.inline("folds")).select(
         *FOLD,
         "model_name",

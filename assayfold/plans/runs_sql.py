@@ -81,7 +81,8 @@ FROM (
 MANIFEST_VALIDATE = f"""
 WITH faults AS (
     SELECT manifest_path, count(*) AS n, arg_min(
-        if(coalesce(ckpt_path, '') = '', 'no_checkpoint', 'checkpoint_not_found'), entry_no) AS fault
+        if(coalesce(ckpt_path, '') = '', 'no_checkpoint', 'checkpoint_not_found'),
+            entry_no) AS fault
     FROM {MANIFEST_ENTRIES}
     WHERE coalesce(ckpt_path, '') = '' OR ckpt_path NOT IN (SELECT ckpt_path FROM checkpoints)
     GROUP BY manifest_path)

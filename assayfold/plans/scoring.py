@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from assayfold.functions.cells import group_name
 from assayfold.jobs.screening import Screen
 from assayfold.models.loading import load_model
-from assayfold.operators import encoding, scoring
+from assayfold.operators import encoding, scoring, structure_reports
+from assayfold.operators.curation import in_range, with_label
 from assayfold.operators.ordering import number_rows
 from assayfold.operators.scoring import DEFAULT_BATCH_SIZE, Ensemble, ModelLoader
 from assayfold.runtime import fresh_folder, spread
@@ -91,7 +92,8 @@ def score_restart(
     Screen(candidates, ensemble, out_dir, n_batches).run(max_batches=1)
     restarted = Screen(candidates, ensemble, out_dir, n_batches)
     restarted.run()
-    return restarted.scores.read().groupBy(group_name("deck")).agg(
+    decks = restarted.scores.read().groupBy(group_name("deck"))
+    return decks.agg(
         F.count("*").alias("n_rows"),
         F.count("pic50").alias("n_scored"),
         F.avg("pic50").alias("mean_pic50"),
@@ -99,6 +101,12 @@ def score_restart(
     )
 
 
+def candidate_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per library how many candidates share a compound or scaffold with the training data."""
+    training = in_range(with_label(read_table(spark, data_dir, "assays")))
+    return structure_reports.novelty(_candidates(spark, data_dir), training)
+
+
 def truncation_report(
     spark: SparkSession, data_dir: str, max_lens: Sequence[int] = (64, 128, 256, 512)
 ) -> DataFrame:

@@ -8,9 +8,9 @@ SELECT * REPLACE (coalesce(deck, 'NONE') AS deck) FROM {with_structure("candidat
 
 
 def entries(release: str) -> str:
-    return (
-        f"(SELECT * FROM {MANIFEST_ENTRIES} WHERE manifest_path = 'models/{release}/manifest.json')"
-    )
+    """Return the entries of the 'current' or the 'previous' manifest."""
+    path = f"models/{release}/manifest.json"
+    return f"(SELECT * FROM {MANIFEST_ENTRIES} WHERE manifest_path = '{path}')"
 
 
 def entry_predictions(rows: str, release: str = "current") -> str:
@@ -35,7 +35,9 @@ def entry_predictions(rows: str, release: str = "current") -> str:
 
 
 def ensemble_means(rows: str, release: str = "current") -> str:
-    return f"(SELECT structure, avg(pred) AS pic50 FROM {entry_predictions(rows, release)} GROUP BY ALL)"
+    """Return the mean ``pic50`` over the entries for each distinct valid ``structure``."""
+    predictions = entry_predictions(rows, release)
+    return f"(SELECT structure, avg(pred) AS pic50 FROM {predictions} GROUP BY ALL)"
 
 
 CANDIDATE_ROW_NUMBERS = """

@@ -8,26 +8,31 @@ METRIC_NAMES = "score, a_nrmse, b_r2, rmse_ic50, rmse, mae, r2"
 
 
 def missing(cell: str) -> str:
+    """Tell whether a cell is null or a missing marker."""
     return f"""coalesce({cell}, '') IN (
         '', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null', 'None', '<NA>',
         '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"""
 
 
 def number(cell: str) -> str:
+    """Return the number in a cell, or null."""
     return rf"""CASE WHEN regexp_full_match(lower({cell}),
             '[ \t]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)[ \t]*')
         THEN trim({cell}, ' ' || chr(9))::DOUBLE END"""
 
 
 def to_pic50(ic50_nm: str) -> str:
+    """Convert IC50 in nM to pIC50."""
     return f"CASE WHEN {ic50_nm} IS NOT NULL THEN 9 - log10(greatest({ic50_nm}, 1e-10)) END"
 
 
 def tokens(structure: str) -> str:
+    """List the tokens of a valid structure."""
     return f"regexp_extract_all({structure}, '{_ATOM}|{_RING}|.')"
 
 
 def atoms(structure: str) -> str:
+    """List the atoms of a valid structure."""
     return f"regexp_extract_all({structure}, '{_ATOM}')"
 
 
@@ -53,7 +58,7 @@ def with_structure(table: str) -> str:
 
 
 def metrics(pairs: str, keys: str) -> str:
-    """Return ``n_rows`` and the seven metrics per key, of the predictions ``p`` for labels ``y``."""
+    """Return ``n_rows`` and the seven metrics per key, of predictions ``p`` for labels ``y``."""
     return f"""(
     WITH pairs AS (SELECT {keys}, y, if(isfinite(p), p, NULL) AS p FROM {pairs}),
     sums AS (
@@ -70,7 +75,8 @@ def metrics(pairs: str, keys: str) -> str:
             if(broken OR flat OR flat_predictions, 0, pearson ** 2) AS b_r2,
             if(broken, 'NaN'::DOUBLE, sqrt(residual / n_rows)) AS rmse,
             if(broken, 'NaN'::DOUBLE, absolute) AS mae,
-            CASE WHEN flat THEN 0 WHEN broken THEN 'NaN'::DOUBLE ELSE 1 - residual / total END AS r2,
+            CASE WHEN flat THEN 0 WHEN broken THEN 'NaN'::DOUBLE ELSE 1 - residual / total END
+                AS r2,
             if(broken, 'NaN'::DOUBLE, 0.4 * (1 - least(a_nrmse, 1)) + 0.6 * b_r2) AS score
         FROM sums)
     SELECT {keys}, n_rows, {METRIC_NAMES} FROM parts)"""

@@ -3,30 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assayfold.operators.curation import compound_medians
 from assayfold.operators.scoring import with_scores
 from assayfold.plans.scoring import released_ensemble
-from assayfold.runtime import fresh_folder, materialize, parallelism
+from assayfold.runtime import fresh_folder, materialize, parallelism, spread
 from assayfold.sources import uploads
 from assayfold.sources.csv_files import submission_columns, write_csv
 from assayfold.sources.tables import read_table, write_table
 
-# A long file is scored in runs of this many records, which go to different tasks.
-_RECORDS_PER_RUN = 1024
-
 
 def _screened_files(spark: SparkSession, data_dir: str, kind: str, out_dir: str) -> DataFrame:
     """Return the uploads, after writing the unusable ones of a kind to ``quarantine``."""
     files = read_table(spark, data_dir, "csv_files")
     uploads.rejected_files(files, kind).write.parquet(f"{out_dir}/quarantine")
-    return files
+    return spread(files)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file for its required columns, and name the activity column training would use."""
-    return uploads.describe_files(read_table(spark, data_dir, "csv_files"))
+    return uploads.describe_files(spread(read_table(spark, data_dir, "csv_files")))
 
 
 def csv_read_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,11 +50,8 @@ def score_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ensemble = released_ensemble(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "uploads")
     records = uploads.unlabelled_records(_screened_files(spark, data_dir, "test", out_dir))
-    runs = records.repartition(
-        parallelism(spark), "file_id", F.floor(F.col("row_no") / _RECORDS_PER_RUN)
-    )
-    scores = with_scores(runs, ensemble).select("file_id", "row_no", "ext_id", "ic50_nm")
-    scores = materialize(scores, "scores")
+    scored = with_scores(uploads.spread_records(records), ensemble)
+    scores = materialize(scored.select("file_id", "row_no", "ext_id", "ic50_nm"), "scores")
     submissions = (
         scores.repartitionByRange(parallelism(spark), "file_id", "row_no")
         .sortWithinPartitions("file_id", "row_no")

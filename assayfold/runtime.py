@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import pickle
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
-from typing import Any
+from functools import cached_property
+from typing import Any, Generic, TypeVar
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +25,32 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 # Anything held per fold, in one row or one process, is checked against this.
 MAX_FOLDS = 1000
 
+# The most that the models of one job may weigh together, since every Python worker holds them.
+MAX_BROADCAST_BYTES = 256 * 2**20
+
+Value = TypeVar("Value")
+
+
+class BoundedBroadcast(Generic[Value]):
+    """A value that every task needs, sent once per executor after a check of its size."""
+
+    def __init__(self, value: Value, what: str) -> None:
+        payload = cloudpickle.dumps(value)
+        if len(payload) > MAX_BROADCAST_BYTES:
+            raise ValueError(f"{what} take {len(payload)} bytes, over {MAX_BROADCAST_BYTES}")
+        self._payload = SparkSession.active().sparkContext.broadcast(payload)
+
+    @cached_property
+    def value(self) -> Value:
+        """The value, unpacked once per task."""
+        return pickle.loads(self._payload.value)
+
+    def __enter__(self) -> BoundedBroadcast[Value]:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._payload.destroy()
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -66,14 +95,13 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal rows over all cores if their scan is so small that it would leave most of them idle.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan over all cores if it is so small that it would leave some idle.
 
-    ``rows`` is that scan itself unless it is given. The rows of a larger scan stay where they are.
+    The rows of a larger scan stay where they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows if 2 * splits > cores else rows.repartition(cores)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def late_filter(rows: DataFrame, condition: Column) -> DataFrame:

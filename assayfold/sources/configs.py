@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import MISSING, dataclass, field, fields
-from typing import Any, TypeVar
+from typing import Any, TypeVar, get_args, get_type_hints
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,22 +50,32 @@ class TrainSettings:
 
 @dataclass(frozen=True, kw_only=True)
 class TrainConfig(TrainSettings):
-    """A training job. Turn ``multiline_csv`` off to let Spark split large CSV files."""
+    """A training job.
+
+    ``multiline_csv`` says whether quoted cells hold line breaks; it is found out if unset.
+    ``canonicalizer`` names a chemistry toolkit's function, as ``module:function``, that gives each
+    compound its one spelling in place of the built-in graph matching.
+    """
 
     dataset_path: str
-    multiline_csv: bool = True
+    multiline_csv: bool | None = None
+    canonicalizer: str | None = None
 
 
 @dataclass(frozen=True, kw_only=True)
 class ScoreConfig:
-    """A scoring job. Rows keep their file order unless an integer ``order_column`` is named."""
+    """A scoring job. Rows keep their file order unless an integer ``order_column`` is named.
+
+    ``multiline_csv`` is as for training, and ``canonicalizer`` should be the one used there.
+    """
 
     manifest_path: str
     test_csv_path: str
     submission_name: str | None = None
     eval_batch_size: int = 64
     order_column: str | None = None
-    multiline_csv: bool = True
+    multiline_csv: bool | None = None
+    canonicalizer: str | None = None
 
 
 Config = TypeVar("Config", TrainConfig, ScoreConfig)
@@ -75,12 +85,13 @@ def parse_config(text: str, kind: type[Config]) -> Config:
     """Read one config file. Unknown keys are ignored; a missing or mistyped one is an error."""
     lines = re.sub(_COMMENT_OR_RETURN, "", text)
     written = {key: value for key, _, value in re.findall(_SETTING, lines)}
-    values = {}
+    values, types = {}, get_type_hints(kind)
     for setting in fields(kind):
-        if written.get(setting.name):
-            values[setting.name] = _convert(setting.name, written[setting.name], setting.default)
+        key = setting.name
+        if written.get(key):
+            values[key] = _convert(key, written[key], types[key])
         elif setting.default is MISSING:
-            raise ValueError(f"the config must set {setting.name}")
+            raise ValueError(f"the config must set {key}")
     return kind(**values)
 
 
@@ -129,7 +140,7 @@ def runnable_train_configs(run_configs: DataFrame) -> DataFrame:
 
 
 def _as_columns(*named: Column) -> Column:
-    """Select expressions so that later filters and joins use their results instead of inlining them.
+    """Select expressions so that later filters and joins use their results, not copies of them.
 
     With this many keys, the optimiser would otherwise spend seconds on the copies.
     """
@@ -147,16 +158,15 @@ def _typed(text: Column, default: Any) -> Column:
     return F.when(text.isNull(), F.lit(default)).otherwise(value)
 
 
-def _convert(key: str, text: str, default: Any) -> Any:
-    if isinstance(default, bool):
-        if text.lower() in ("true", "false"):
-            return text.lower() == "true"
-    elif isinstance(default, int):
-        if re.fullmatch(_INTEGER, text):
-            return int(text)
-    elif isinstance(default, float):
-        if re.fullmatch(NUMBER, text) and math.isfinite(float(text)):
-            return float(text)
-    else:
+def _convert(key: str, text: str, hint: Any) -> Any:
+    """Convert a value to the type that its setting is declared with, optional or not."""
+    kind, *_ = get_args(hint) or (hint,)
+    if kind is str:
         return text
-    raise ValueError(f"{key} must be of type {type(default).__name__}, not {text!r}")
+    if kind is bool and text.lower() in ("true", "false"):
+        return text.lower() == "true"
+    if kind is int and re.fullmatch(_INTEGER, text):
+        return int(text)
+    if kind is float and re.fullmatch(NUMBER, text) and math.isfinite(float(text)):
+        return float(text)
+    raise ValueError(f"{key} must be of type {kind.__name__}, not {text!r}")

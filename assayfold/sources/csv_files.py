@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +24,25 @@ OOF_HEADER = "pIC50_oof"
 # Quotes are doubled and blanks belong to the cell, as in RFC 4180.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A quote is special only at the start of a cell.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A\ufeff?+(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+# A file up to this size is one task's share anyway.
+LARGE_FILE_BYTES = 128 * 2**20
+
+log = logging.getLogger(__name__)
+
+
+def read_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Read a file, or a folder of files with one header, with every column declared as text.
 
     An empty cell is null, but a quoted one is the empty text. Of a repeated name the first counts.
     Spark can split a file between tasks only without ``multiline``, which allows line breaks in
-    quoted cells.
+    quoted cells. If it is None and a file is large, an extra pass looks for such cells.
     """
-    first_line = spark.read.text(path).where(F.col("value") != "").first()
+    lines = spark.read.text(path)
+    first_line = lines.where(F.col("value") != "").first()
     if first_line is None:
         raise ValueError(f"{path} has no header")
     header = next(csv.reader([first_line.value]))
@@ -42,14 +53,14 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
         path,
         schema,
         header=True,
-        multiLine=multiline,
+        multiLine=_read_files_whole(lines) if multiline is None else multiline,
         nullValue="\0",
         enforceSchema=not check_headers,
         **_DIALECT,
     )
 
 
-def read_assay_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_assay_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Read raw measurements into the columns ``smiles`` and either ``pic50`` or ``ic50_nm``."""
     cells = read_csv(spark, path, multiline)
     require_columns(cells, SMILES_HEADER)
@@ -60,7 +71,7 @@ def read_assay_csv(spark: SparkSession, path: str, multiline: bool = True) -> Da
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write a new folder of CSV parts, each with the header; sorted rows follow the parts' names."""
+    """Write a new folder of CSV parts with a header each. Sorted rows follow the parts' names."""
     writer = rows.write.partitionBy(*partition_by).options(header=True, **_DIALECT)
     SharedPath(rows.sparkSession, path).publish(lambda draft: writer.csv(str(draft)))
 
@@ -79,6 +90,17 @@ def out_of_fold_columns() -> list[Column]:
     ]
 
 
+def _read_files_whole(lines: DataFrame) -> bool:
+    """Tell whether splitting the files is either needless, or would cut a quoted cell in two."""
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return True
+    line = F.col("value")
+    if lines.where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)).isEmpty():
+        return False
+    log.warning("cells hold line breaks, so each large CSV file is read by a single task")
+    return True
+
+
 def _distinct_names(header: list[str]) -> list[str]:
     """Number the names that Spark, which ignores case, would confuse with another."""
     wanted = {SMILES_HEADER, PIC50_HEADER, IC50_HEADER, ID_HEADER}

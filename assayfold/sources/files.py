@@ -26,12 +26,15 @@ class SharedPath:
         return SharedPath(self.spark, posixpath.join(self._text, name))
 
     def exists(self) -> bool:
+        """Tell whether there is a file or a folder here."""
         return self._system.exists(self._path)
 
     def is_file(self) -> bool:
+        """Tell whether there is a file here."""
         return self._system.isFile(self._path)
 
     def size(self) -> int:
+        """Return the size of this file in bytes."""
         return self._system.getFileStatus(self._path).getLen()
 
     def names(self) -> list[str]:

@@ -20,7 +20,7 @@ from assayfold.sources.files import SharedPath
 MANIFEST_NAME = "manifest.json"
 DEFAULT_SUBMISSION_NAME = "submission.csv"
 
-# A larger checkpoint is not sent to the tasks; the model loader gets only its path.
+# Checkpoints that are larger together are not read here; the model loader gets only their paths.
 MAX_SHIPPED_BYTES = 64 * 2**20
 
 Checkpoint = Mapping[str, Any]
@@ -71,6 +71,7 @@ class Manifest:
         return json.dumps(document, indent=2, allow_nan=False)
 
     def publish(self, path: SharedPath) -> None:
+        """Write the document so that a reader finds all of it or nothing."""
         path.publish(lambda draft: draft.write_text(self.to_json()))
 
 
@@ -98,13 +99,12 @@ class FileRegistry:
         return file.read_text() if file.is_file() else None
 
     def checkpoints(self, paths: Collection[str]) -> dict[str, Checkpoint]:
-        found = {}
-        for path in paths:
-            file = SharedPath(self.spark, path)
-            if path.endswith(".json") and file.is_file() and file.size() <= MAX_SHIPPED_BYTES:
-                found[path] = {"ckpt_path": path, **json.loads(file.read_text())["model"]}
-            elif file.exists():
-                found[path] = {"ckpt_path": path}
+        files = {path: SharedPath(self.spark, path) for path in paths}
+        found = {path: {"ckpt_path": path} for path, file in files.items() if file.exists()}
+        readable = [path for path in found if path.endswith(".json") and files[path].is_file()]
+        if sum(files[path].size() for path in readable) <= MAX_SHIPPED_BYTES:
+            for path in readable:
+                found[path] |= json.loads(files[path].read_text()).get("model", {})
         return found
 
     def beside(self, path: str, name: str) -> str:
@@ -125,8 +125,13 @@ class TableRegistry:
 
     def checkpoints(self, paths: Collection[str]) -> dict[str, Checkpoint]:
         named = self.checkpoint_table.where(F.col("ckpt_path").isin(*paths))
-        rows = collect_bounded(named, len(paths), "checkpoints, one per path")
-        return {row.ckpt_path: row.asDict(recursive=True) for row in rows}
+        content = F.struct(*named.columns)
+        fits = F.octet_length(F.to_json(content)) <= MAX_SHIPPED_BYTES // max(len(paths), 1)
+        sized = named.select("ckpt_path", F.when(fits, content))
+        return {
+            path: row.asDict(recursive=True) if row else {"ckpt_path": path}
+            for path, row in collect_bounded(sized, len(paths), "checkpoints, one per path")
+        }
 
     def beside(self, path: str, name: str) -> str:
         return posixpath.join(self.root, posixpath.dirname(path), name)

@@ -22,7 +22,7 @@ _SNAPSHOT = "snapshot-"
 
 
 class BatchFolder:
-    """An append-only table. Any Parquet reader can read it, with the ids in the column ``batch``."""
+    """An append-only table. Any Parquet reader can read it, with the ids in a column ``batch``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
@@ -32,9 +32,8 @@ class BatchFolder:
 
     def batches(self) -> list[str]:
         """Return the ids of the finished batches."""
-        return [
-            name.removeprefix(_PREFIX) for name in self.root.names() if name.startswith(_PREFIX)
-        ]
+        names = self.root.names()
+        return [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
 
     def __contains__(self, batch_id: object) -> bool:
         return self._folder(batch_id).exists()
@@ -59,10 +58,11 @@ class BatchFolder:
 
 
 class KeyedTable:
-    """A table with one current row per key. An upsert writes only the rows that it changes.
+    """A table with one current row per key, changed by batches whose ids ascend from 0.
 
-    Every ``snapshot_every`` batches the current rows are written out together, and readers start
-    from there. Older batches are left in place for the storage's own retention rules.
+    An upsert writes only the rows that it changes. Every ``snapshot_every`` batches all current
+    rows are written together, and readers open nothing older. Older batches are left in place for
+    the storage's own retention rules.
     """
 
     def __init__(
@@ -72,23 +72,42 @@ class KeyedTable:
         self.snapshot_every = snapshot_every
         self.changes = BatchFolder(spark, path, f"{schema}, version bigint")
 
-    def upsert(self, batch_id: int | str, rows: DataFrame) -> None:
+    def last_batch(self) -> int:
+        """Return the id of the latest batch that has been applied, or -1."""
+        return max(map(_version, self.changes.batches()), default=-1)
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key, unless that batch has been applied."""
-        if batch_id in self.changes:
-            return
-        batches = self.changes.batches()
-        version = len(batches)
-        self.changes.append(batch_id, rows.withColumn("version", F.lit(version).cast("bigint")))
-        if version + 1 - _last_snapshot(batches) >= self.snapshot_every:
-            current = self.read().withColumn("version", F.lit(version + 1).cast("bigint"))
-            self.changes.append(f"{_SNAPSHOT}{version + 1}", current)
+        if batch_id > self.last_batch():
+            self._write(str(batch_id), rows)
+            if len(self._live_batches()) > self.snapshot_every:
+                self._write(f"{_SNAPSHOT}{batch_id}", self.read())
+
+    def replace(self, batch_id: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, unless that batch has been applied."""
+        if batch_id > self.last_batch():
+            self._write(f"{_SNAPSHOT}{batch_id}", rows)
 
     def read(self) -> DataFrame:
-        """Return the current row of each key."""
-        batches = self.changes.batches()
-        recent = self.changes.read(*batches).where(F.col("version") >= _last_snapshot(batches))
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        return recent.withColumn("version", age).where(F.col("version") == 1).drop("version")
+        """Return the current row of each key, which has at most one row per live batch."""
+        live = self._live_batches()
+        rows = self.changes.read(*live)
+        if len(live) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.drop("version", "_age")
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        self.changes.append(name, rows.withColumn("version", F.lit(_version(name)).cast("bigint")))
+
+    def _live_batches(self) -> list[str]:
+        """Return the latest snapshot, if any, and the batches after it."""
+        names = self.changes.batches()
+        snapshots = [name for name in names if name.startswith(_SNAPSHOT)]
+        if not snapshots:
+            return names
+        latest = max(snapshots, key=_version)
+        return [latest, *(name for name in names if _version(name) > _version(latest))]
 
 
 class SummaryTable(ABC):
@@ -106,28 +125,27 @@ class SummaryTable(ABC):
         """Return one row per key, given all facts of those keys."""
 
     def add(self, facts: DataFrame) -> None:
-        """Record ``facts`` and update their keys, and those of any batch that a stop cut short."""
-        self.ledger.append(len(self.ledger.batches()), facts)
-        for pending in sorted(set(self.ledger.batches()) - set(self.summaries.changes.batches())):
-            self.summaries.upsert(pending, self._summaries_of(self.ledger.read(pending)))
+        """Record ``facts`` and update their keys, and those of any batch that a stop cut short.
+
+        The ledger is never shuffled for a join, where a dominant key would fill one task. Few new
+        facts filter it as it is scanned. Many touch much of it anyway, so all keys are recomputed.
+        """
+        batch_id = len(self.ledger.batches())
+        self.ledger.append(batch_id, facts)
+        pending = range(self.summaries.last_batch() + 1, batch_id + 1)
+        ledger, new_facts = self.ledger.read(), self.ledger.read(*pending)
+        if pending.start == 0 or new_facts.count() > max_group_rows(self.ledger.spark):
+            self.summaries.replace(batch_id, self.summarize(ledger))
+            return
+        digest = F.xxhash64(*self.summaries.keys).alias("_digest")
+        touched = F.broadcast(new_facts.select(digest))
+        affected = ledger.select("*", digest).join(touched, "_digest", "left_semi")
+        self.summaries.upsert(batch_id, self.summarize(affected))
 
     def read(self) -> DataFrame:
+        """Return the summaries as of the last finished batch."""
         return self.summaries.read()
 
-    def _summaries_of(self, batch: DataFrame) -> DataFrame:
-        """Summarise the keys of a batch, without shuffling the ledger's rows by a dominant key.
-
-        A small batch filters the ledger as it is scanned. A large one touches much of it anyway,
-        and filters the summaries instead.
-        """
-        keys, facts = self.summaries.keys, self.ledger.read()
-        if batch.count() > max_group_rows(self.ledger.spark):
-            return self.summarize(facts).join(batch.select(keys).distinct(), keys, "left_semi")
-        digest = F.xxhash64(*keys).alias("_digest")
-        touched = F.broadcast(batch.select(digest))
-        return self.summarize(facts.select("*", digest).join(touched, "_digest", "left_semi"))
-
 
-def _last_snapshot(batches: list[str]) -> int:
-    versions = (name.removeprefix(_SNAPSHOT) for name in batches if name.startswith(_SNAPSHOT))
-    return max(map(int, versions), default=0)
+def _version(batch_name: str) -> int:
+    return int(batch_name.removeprefix(_SNAPSHOT))

@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 
 from assayfold.functions.cells import null_if_missing, parse_number
 from assayfold.functions.units import to_pic50
-from assayfold.runtime import late_filter
-from assayfold.sources.csv_files import IC50_HEADER, ID_HEADER, PIC50_HEADER, SMILES_HEADER
-
-# A quote is special only at the start of a cell. A record is a non-empty list of cells.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+from assayfold.runtime import late_filter, parallelism
+from assayfold.sources.csv_files import (
+    IC50_HEADER,
+    ID_HEADER,
+    PIC50_HEADER,
+    QUOTED_TEXT,
+    SMILES_HEADER,
+)
+
+# A record is a non-empty list of cells.
+_CELL = rf'(?:"{QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
 
+_RECORDS_PER_RUN = 1024
+
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``header``, the ``activity_column`` it offers and its ``status``."""
@@ -59,11 +66,9 @@ def labelled_records(files: DataFrame) -> DataFrame:
 
     A file's activity column holds for all its records; a gap is never filled from the other.
     """
-    records = _data_records(
-        files, "train", smiles=F.lit(SMILES_HEADER), label=F.col("activity_column")
-    )
-    number = F.col("label")
-    label = F.when(F.col("activity_column") == PIC50_HEADER, number).otherwise(to_pic50(number))
+    activity, number = F.col("activity_column"), F.col("label")
+    records = _data_records(files, "train", smiles=F.lit(SMILES_HEADER), label=activity)
+    label = F.when(activity == PIC50_HEADER, number).otherwise(to_pic50(number))
     return records.withColumn("label", parse_number(F.col("label"))).select(
         "file_id",
         "row_no",
@@ -76,10 +81,8 @@ def labelled_records(files: DataFrame) -> DataFrame:
 def unlabelled_records(files: DataFrame) -> DataFrame:
     """Return the records of the usable test files; without an ID column, rows are numbered."""
     records = _data_records(files, "test", smiles=F.lit(SMILES_HEADER), ext_id=F.lit(ID_HEADER))
-    generated = F.col("ext_id_at") < 0
-    ext_id = F.when(generated, F.col("row_no").cast("string")).otherwise(
-        null_if_missing(F.col("ext_id"))
-    )
+    generated, written = F.col("ext_id_at") < 0, null_if_missing(F.col("ext_id"))
+    ext_id = F.when(generated, F.col("row_no").cast("string")).otherwise(written)
     return records.select(
         "file_id",
         "row_no",
@@ -89,6 +92,12 @@ def unlabelled_records(files: DataFrame) -> DataFrame:
     )
 
 
+def spread_records(records: DataFrame) -> DataFrame:
+    """Deal runs of consecutive records over all tasks, so that a long file fills none alone."""
+    run = F.floor(F.col("row_no") / _RECORDS_PER_RUN)
+    return records.repartition(parallelism(records.sparkSession), "file_id", run)
+
+
 def _data_records(files: DataFrame, kind: str, **headers: Column) -> DataFrame:
     """Return one row per data record, with the cell under each header and its place, or -1."""
     usable = late_filter(with_header(files.where(F.col("kind") == kind)), F.col("status") == "ok")
@@ -101,9 +110,8 @@ def _data_records(files: DataFrame, kind: str, **headers: Column) -> DataFrame:
     )
     return (
         records.where(F.col("index") > 0)
-        .withColumns(
-            {"row_no": F.col("index").cast("bigint") - 1, "cells": _cells(F.col("record"))}
-        )
+        .withColumn("row_no", F.col("index").cast("bigint") - 1)
+        .withColumn("cells", _cells(F.col("record")))
         .withColumns({name: _unquote(F.get("cells", f"{name}_at")) for name in headers})
     )
 
@@ -122,5 +130,5 @@ def _cells(record: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
+    inner = F.regexp_replace(cell, rf'\A"({QUOTED_TEXT})"?', "$1")
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

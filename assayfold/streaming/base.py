@@ -16,7 +16,7 @@ from assayfold.runtime import parallelism
 from assayfold.sources.store import BatchFolder, KeyedTable
 from assayfold.sources.tables import SCHEMAS
 
-# No row may be dropped for being late, so state has no watermark and must be able to outgrow memory.
+# No row may be dropped for being late, so state has no watermark and may outgrow memory.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,11 +27,10 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """Follows a folder of Parquet files with the schema of ``table``, and keeps its results and its
-    progress under ``out_dir``.
+    """Follows a folder of Parquet files that have the schema of ``table``.
 
-    After a stop, Spark hands the last batch over again. Outputs are stored under the batch's id,
-    so that changes nothing.
+    Results and progress are kept under ``out_dir``. After a stop, Spark hands the last batch over
+    again. Outputs are stored under the batch's id, so that changes nothing.
     """
 
     table: str
@@ -84,7 +83,7 @@ class AggregateStream(StreamJob):
         self.current = KeyedTable(spark, f"{out_dir}/current", self.schema, self.keys)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.current.changes:
+        if batch_id <= self.current.last_batch():
             rebuild_state(batch)
         else:
             self.current.upsert(batch_id, batch)

@@ -9,9 +9,9 @@ from assayfold.functions.cells import group_name
 from assayfold.jobs.stored_tables import MedianTable
 from assayfold.operators.assay_reports import utc_date
 from assayfold.operators.curation import accepted, with_reject_reason
+from assayfold.sources import uploads
 from assayfold.sources.store import BatchFolder
 from assayfold.sources.tables import SCHEMAS
-from assayfold.sources.uploads import describe_files, labelled_records, rejected_files
 from assayfold.streaming.base import StreamJob, append_all, drop_redeliveries
 
 # A row is late if it is loaded more than this long after it was measured.
@@ -77,7 +77,8 @@ class AssayIntake(StreamJob):
         append_all(batch, batch_id, outputs)
 
     def read(self) -> DataFrame:
-        return self.tallies.read().groupBy("assay_day", "lab").agg(
+        days = self.tallies.read().groupBy("assay_day", "lab")
+        return days.agg(
             *(F.sum(name).alias(name) for name in ("n_accepted", "n_rejected", "n_late")),
             F.try_divide(F.sum("label_sum"), F.sum("n_accepted")).alias("mean_pic50"),
         )
@@ -107,17 +108,16 @@ class UploadInbox(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         outputs = {
-            self.records: accepted(labelled_records(batch)),
-            self.quarantine: rejected_files(batch, "train"),
-            self.receipts: describe_files(batch),
+            self.records: accepted(uploads.spread_records(uploads.labelled_records(batch))),
+            self.quarantine: uploads.rejected_files(batch, "train"),
+            self.receipts: uploads.describe_files(batch),
         }
         append_all(batch, batch_id, outputs)
 
     def read(self) -> DataFrame:
         receipts = self.receipts.read()
-        kept = self.records.read().groupBy("file_id").agg(
-            F.count("*").alias("n_kept"), F.avg("label").alias("mean_pic50")
-        )
+        files = self.records.read().groupBy("file_id")
+        kept = files.agg(F.count("*").alias("n_kept"), F.avg("label").alias("mean_pic50"))
         return receipts.join(kept, "file_id", "left").select(
             "file_id",
             (F.col("status") == "ok").alias("accepted"),

@@ -28,9 +28,8 @@ class CandidateScorer(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         status = F.when(F.isnull("pic50"), "invalid").otherwise("scored")
-        return with_scores(stream, self.ensemble).withColumn("status", status).select(
-            self.scores.columns
-        )
+        scored = with_scores(stream, self.ensemble).withColumn("status", status)
+        return scored.select(self.scores.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.scores.append(batch_id, batch)

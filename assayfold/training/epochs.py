@@ -40,9 +40,11 @@ class FoldState:
 
     @property
     def best_metrics(self) -> dict[str, float]:
+        """The loss and the metrics of the best epoch."""
         return self.history[self.best_epoch - 1]
 
     def after_epoch(self, model: Model, train_loss: float, **optimizer: np.ndarray) -> FoldState:
+        """Return the next state; it gets its history once it has been validated."""
         return FoldState(self.fold, model, self.epoch + 1, optimizer, float(train_loss))
 
 

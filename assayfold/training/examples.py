@@ -18,7 +18,7 @@ from assayfold.models.inputs import InputBatch
 from assayfold.operators.fold_reports import assigned
 from assayfold.operators.metrics import METRICS, evaluate
 from assayfold.operators.structures import valid_structures
-from assayfold.runtime import MAX_FOLDS, collect_bounded, materialize
+from assayfold.runtime import MAX_FOLDS, BoundedBroadcast, collect_bounded, materialize
 
 EMBEDDING_WIDTH = 16
 
@@ -40,19 +40,23 @@ class FoldLabels(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with a ``fold``, a model ``input`` and a ``label``, and each fold's label statistics."""
+    """Rows with a ``fold``, a model ``input`` and a ``label``, and each fold's label statistics.
+
+    An input is a structure, or a vector of ``width`` numbers.
+    """
 
     rows: DataFrame
     folds: dict[int, FoldLabels]
+    width: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame) -> TrainingSet:
+    def of(cls, rows: DataFrame, width: int = 1) -> TrainingSet:
         """Measure the folds of ``rows``, failing if there are fewer than two."""
         statistics = [aggregate("label") for aggregate in (F.count, F.avg, F.var_pop, F.min, F.max)]
         found = sorted(collect_bounded(rows.groupBy("fold").agg(*statistics), MAX_FOLDS, "folds"))
         if len(found) < 2:
             raise ValueError(f"cross-validation needs at least two folds, not {len(found)}")
-        return cls(rows, {fold: FoldLabels(*values) for fold, *values in found})
+        return cls(rows, {fold: FoldLabels(*values) for fold, *values in found}, width)
 
     @classmethod
     def of_structures(cls, molecules: DataFrame) -> TrainingSet:
@@ -63,12 +67,12 @@ class TrainingSet:
     @classmethod
     def of_embeddings(cls, molecules: DataFrame, width: int = EMBEDDING_WIDTH) -> TrainingSet:
         """Learn from the complete embeddings of the labelled molecules that have a fold."""
-        return cls.of(
-            _examples(assigned(molecules).where(is_complete("embedding", width)), "embedding")
-        )
+        complete = assigned(molecules).where(is_complete("embedding", width))
+        return cls.of(_examples(complete, "embedding"), width)
 
     @property
     def n_rows(self) -> int:
+        """The number of rows in all folds."""
         return sum(labels.size for labels in self.folds.values())
 
     @property
@@ -77,6 +81,7 @@ class TrainingSet:
         return self.rows.withColumnRenamed("input", "structure")
 
     def n_train(self, fold: int) -> int:
+        """Return the number of rows in the other folds."""
         return self.n_rows - self.folds[fold].size
 
     def train_mean(self, fold: int) -> float:
@@ -94,17 +99,20 @@ class TrainingSet:
         return math.sqrt(own.variance + (own.mean - self.train_mean(fold)) ** 2)
 
     def out_of_fold(self, models: Mapping[int, Model]) -> DataFrame:
-        """Return the rows with their label as ``pic50_true`` and their fold model's ``pic50_oof``."""
-        predictions = _own_fold_predictions({fold: [model] for fold, model in models.items()})
+        """Return the rows with ``pic50_true``, their label, and their model's ``pic50_oof``."""
+        listed = {fold: [model] for fold, model in models.items()}
+        predictions = _own_fold_predictions(BoundedBroadcast(listed, "the fold models"))
         predicted = self.rows.withColumn("pic50_oof", predictions[0])
         return predicted.drop("input").withColumnRenamed("label", "pic50_true")
 
     def validate(self, models: Mapping[int, Sequence[Model]]) -> dict[int, list[dict[str, float]]]:
         """Return the metrics of each model on the fold that it is listed under, in one pass."""
-        predictions = F.posexplode(_own_fold_predictions(models)).alias("place", "prediction")
-        measured = evaluate(self.rows.select("fold", "label", predictions), ["fold", "place"])
+        with BoundedBroadcast(models, "the fold models") as sent:
+            predictions = F.posexplode(_own_fold_predictions(sent)).alias("place", "prediction")
+            measured = evaluate(self.rows.select("fold", "label", predictions), ["fold", "place"])
+            per_model = measured.select("fold", "place", *METRICS).collect()
         results: dict[int, list[dict[str, float]]] = {fold: [] for fold in models}
-        for fold, _, *values in sorted(measured.select("fold", "place", *METRICS).collect()):
+        for fold, _, *values in sorted(per_model):
             results[fold].append(dict(zip(METRICS, values)))
         return results
 
@@ -122,12 +130,12 @@ def _examples(molecules: DataFrame, input_column: str) -> DataFrame:
     )
 
 
-def _own_fold_predictions(models: Mapping[int, Sequence[Model]]) -> Column:
+def _own_fold_predictions(sent: BoundedBroadcast[Mapping[int, Sequence[Model]]]) -> Column:
     """Return each row's predictions by the models that are listed under its fold."""
 
     @F.arrow_udf("array<double>")
     def own_fold_predictions(folds: pa.Array, inputs: pa.Array) -> pa.Array:
-        fold_of = folds.to_numpy()
+        models, fold_of = sent.value, folds.to_numpy()
         members = {fold: np.flatnonzero(fold_of == fold) for fold in models}
         ends = np.zeros(len(folds) + 1, np.int32)
         for fold, rows in members.items():

@@ -8,6 +8,7 @@ full-batch epochs cost arithmetic on small matrices.
 from __future__ import annotations
 
 import functools
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,7 +19,7 @@ from assayfold.models.inputs import Tokenizer
 from assayfold.models.linear import LinearModel, linear_features
 from assayfold.training.epochs import FoldState
 from assayfold.training.examples import TrainingSet
-from assayfold.training.reduce import reduce_partitions
+from assayfold.training.reduce import fan_in_for, reduce_partitions
 
 # The count, the mean and the centred sums of products of some vectors.
 _Scatter = tuple[int, np.ndarray, np.ndarray]
@@ -42,6 +43,7 @@ class SquaredError:
         return LinearModel(weights, bias, self.tokenizer, self.bounds)
 
     def mean_error(self, model: LinearModel) -> float:
+        """Return the signed mean of the model's errors."""
         return self.feature_mean @ model.weights + model.bias - self.label_mean
 
     def error_covariance(self, model: LinearModel) -> np.ndarray:
@@ -49,6 +51,7 @@ class SquaredError:
         return self.feature_covariance @ model.weights - self.label_covariance
 
     def of(self, model: LinearModel) -> float:
+        """Return the model's mean squared error."""
         explained = model.weights @ (self.label_covariance - self.error_covariance(model))
         return max(self.label_variance - explained, 0.0) + self.mean_error(model) ** 2
 
@@ -80,29 +83,34 @@ def training_errors(
             found = _merge_folds(found, own)
         return found
 
+    n_features = len(tokenizer.tokens) if tokenizer else data.width
     by_fold = reduce_partitions(
-        data.rows.select("fold", "input", "label"), scatter_by_fold, _merge_folds
+        data.rows.select("fold", "input", "label"),
+        scatter_by_fold,
+        _merge_folds,
+        fan_in_for(len(data.folds) * (n_features + 1) ** 2),
     )
     errors = {}
     for fold in data.folds:
         others = (by_fold[other] for other in data.folds if other != fold)
         count, mean, products = functools.reduce(_pool, others)
         spread = products / count
-        bounds = data.train_range(fold) if tokenizer else None
         errors[fold] = SquaredError(
-            mean[:-1],
-            mean[-1],
-            spread[:-1, :-1],
-            spread[:-1, -1],
-            spread[-1, -1],
-            tokenizer,
-            bounds,
+            feature_mean=mean[:-1],
+            label_mean=mean[-1],
+            feature_covariance=spread[:-1, :-1],
+            label_covariance=spread[:-1, -1],
+            label_variance=spread[-1, -1],
+            tokenizer=tokenizer,
+            bounds=data.train_range(fold) if tokenizer else None,
         )
     return errors
 
 
 @dataclass(frozen=True)
-class _FullBatchLearner:
+class _FullBatchLearner(ABC):
+    """Starts from zero weights and the mean label, and takes one step per epoch."""
+
     errors: dict[int, SquaredError]
     weight_decay: float
 
@@ -115,8 +123,9 @@ class _FullBatchLearner:
     def train_epoch(self, states: Sequence[FoldState]) -> list[FoldState]:
         return [self._step(state, self.errors[state.fold]) for state in states]
 
+    @abstractmethod
     def _step(self, state: FoldState, error: SquaredError) -> FoldState:
-        raise NotImplementedError
+        """Return the state after one more epoch."""
 
 
 @dataclass(frozen=True)

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from assayfold.models.base import Network
 from assayfold.models.inputs import InputBatch, as_matrix
-from assayfold.runtime import materialize, parallelism
+from assayfold.runtime import BoundedBroadcast, materialize, parallelism
 from assayfold.sources.configs import TrainSettings
 from assayfold.training.epochs import FoldState
 from assayfold.training.examples import TrainingSet
-from assayfold.training.reduce import reduce_partitions
+from assayfold.training.reduce import fan_in_for, reduce_partitions
 from assayfold.training.schedules import Schedule
 
 # A shard gets at least this many steps per epoch, because averaging fewer learns too slowly.
@@ -33,7 +33,7 @@ _BETA1, _BETA2, _EPSILON, _MAX_GRADIENT_NORM = 0.9, 0.999, 1e-8, 1.0
 
 
 class MinibatchTrainer:
-    """Advances networks by an epoch over ``rows``, which have a ``fold``, ``input`` and ``label``."""
+    """Advances networks by epochs over ``rows`` with a ``fold``, an ``input`` and a ``label``."""
 
     def __init__(self, rows: DataFrame, n_rows: int, settings: TrainSettings) -> None:
         if settings.train_batch_size < 1:
@@ -46,14 +46,21 @@ class MinibatchTrainer:
             settings.warmup_ratio,
             settings.lr_cycles,
         )
-        self._task = _ShardEpoch(settings, schedule, n_rows / n_shards)
         draw = F.xxhash64(F.lit(settings.seed), *rows.columns)
         shuffled = rows.repartition(n_shards, draw).sortWithinPartitions(draw)
         self._shards = materialize(shuffled.select("fold", "input", "label"), "shards")
+        self._task = _ShardEpoch(settings, schedule, n_rows / self._shards.rdd.getNumPartitions())
 
     def train_epoch(self, states: Sequence[FoldState]) -> list[FoldState]:
+        """Advance each of the states by one epoch, all in the same pass."""
         task = self._task
-        totals = reduce_partitions(self._shards, lambda batches: task.run(states, batches), _add)
+        with BoundedBroadcast(states, "the networks and their optimisers") as sent:
+            totals = reduce_partitions(
+                self._shards,
+                lambda batches: task.run(sent.value, batches),
+                _add,
+                fan_in_for(sum(3 * _n_weights(state.model) for state in states)),
+            )
         advanced = []
         for state, total in zip(states, totals):
             n_rows = total.pop("n_rows")
@@ -74,6 +81,7 @@ class NetworkLearner(MinibatchTrainer):
         self._network, self._data = network, data
 
     def start(self, fold: int) -> FoldState:
+        """Return the untrained copy for a fold."""
         weights = self._network.weights
         bias = np.full_like(weights["bias"], self._data.train_mean(fold))
         return FoldState(fold, replace(self._network, weights={**weights, "bias": bias}))
@@ -128,9 +136,8 @@ class _AdamW:
         self.first = _BETA1 * self.first + (1 - _BETA1) * gradient
         self.second = _BETA2 * self.second + (1 - _BETA2) * gradient * gradient
         scale = np.sqrt(self.second / (1 - _BETA2**self.steps)) + _EPSILON
-        self.weights -= rate * (
-            self.first / (1 - _BETA1**self.steps) / scale + self.decay * self.weights
-        )
+        direction = self.first / (1 - _BETA1**self.steps) / scale
+        self.weights -= rate * (direction + self.decay * self.weights)
         self.n_rows += len(labels)
         self.loss_sum += float(loss) * len(labels)
 
@@ -150,10 +157,13 @@ def _add(left: list[dict], right: list[dict]) -> list[dict]:
     return [{name: a[name] + b[name] for name in a} for a, b in zip(left, right)]
 
 
+def _n_weights(network: Network) -> int:
+    return sum(array.size for array in network.weights.values())
+
+
 def _with_weights(network: Network, flat: np.ndarray) -> Network:
     """Return the network with its weights as views of one flat array."""
     ends = np.cumsum([array.size for array in network.weights.values()])
     pieces = zip(network.weights.items(), np.split(flat, ends[:-1]))
-    return replace(
-        network, weights={name: piece.reshape(old.shape) for (name, old), piece in pieces}
-    )
+    weights = {name: piece.reshape(old.shape) for (name, old), piece in pieces}
+    return replace(network, weights=weights)

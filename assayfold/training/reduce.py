@@ -15,21 +15,27 @@ from pyspark.sql import functions as F
 
 Summary = TypeVar("Summary")
 
-# No process merges more summaries than this.
-FAN_IN = 64
+# No process merges more summaries at once than this, or than fit into this many bytes.
+MAX_FAN_IN = 64
+MAX_MERGED_BYTES = 256 * 2**20
 
 _PARTS = "part int, summary binary"
 
 
+def fan_in_for(n_numbers: int) -> int:
+    """Return how many summaries of that many doubles each one process may merge."""
+    return max(2, min(MAX_FAN_IN, MAX_MERGED_BYTES // (8 * n_numbers)))
+
+
 def reduce_partitions(
     rows: DataFrame,
     summarize: Callable[[Iterator[pa.RecordBatch]], Summary],
     merge: Callable[[Summary, Summary], Summary],
-    fan_in: int = FAN_IN,
+    fan_in: int,
 ) -> Summary:
     """Summarise each partition in its task, and merge the summaries in a tree, in a fixed order.
 
-    A summary consists of built-in containers and NumPy arrays.
+    A summary consists of built-in containers and NumPy arrays. At most ``fan_in`` are collected.
     """
 
     def merge_in_order(parts: Iterable[tuple[int, bytes]]) -> Summary:

@@ -19,6 +19,7 @@ _DECAYS = {
     "cosine": lambda passed, cycles: _cosine(passed),
     "cosine_with_restarts": lambda passed, cycles: _cosine(passed * cycles % 1) * (passed < 1),
 }
+KINDS = (*_DECAYS, "inverse_sqrt")
 
 
 @dataclass(frozen=True)
@@ -31,12 +32,16 @@ class Schedule:
     cycles: int = 1
 
     def __post_init__(self) -> None:
-        if self.kind not in _DECAYS:
-            raise ValueError(f"unknown schedule {self.kind!r}; choose from {', '.join(_DECAYS)}")
+        if self.kind not in KINDS:
+            raise ValueError(f"unknown schedule {self.kind!r}; choose from {', '.join(KINDS)}")
+        if self.kind == "inverse_sqrt" and self.warmup_ratio <= 0:
+            raise ValueError("inverse_sqrt takes its time scale from the warm-up, so it needs one")
 
     def rate(self, progress: float) -> float:
         """Return the rate when the share ``progress`` of all training is done."""
         if self.kind != "constant" and progress < self.warmup_ratio:
             return self.peak * progress / self.warmup_ratio
+        if self.kind == "inverse_sqrt":
+            return self.peak * math.sqrt(self.warmup_ratio / progress)
         passed = (progress - self.warmup_ratio) / max(1 - self.warmup_ratio, 1e-12)
         return self.peak * _DECAYS[self.kind](min(passed, 1.0), self.cycles)

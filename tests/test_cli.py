@@ -4,49 +4,80 @@ from __future__ import annotations
 
 import json
 import shutil
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
 from assayfold.cli import main
+from assayfold.sources.configs import ScoreConfig, TrainConfig, parse_config
 from tests.support import csv_records
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
 
-def test_pretrain_train_and_score(spark, small_dir, tmp_path, capsys):
-    assays = pd.read_parquet(f"{small_dir}/assays.parquet", columns=["smiles", "ic50_nm", "note"])
-    assays.set_axis(["Smiles", "ic50_nM", "Note"], axis=1).to_csv(
-        tmp_path / "train.csv", index=False
-    )
-    (tmp_path / "test.csv").write_text("ID,Smiles\nT1,Cc1ccccc1\nT2,c1ccccc1C\nT3,\n")
 
-    def run(command: str, config: str) -> str:
-        (tmp_path / f"{command}.yaml").write_text(config)
-        main([command, "--config", str(tmp_path / f"{command}.yaml")])
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Run a command on a config with the given keys, and return the path that it prints."""
+
+    def run_command(command: str, **config: object) -> str:
+        path = tmp_path / f"{command}.yaml"
+        path.write_text("".join(f"{key}: {value}\n" for key, value in config.items()))
+        main([command, "--config", str(path)])
         return capsys.readouterr().out.splitlines()[-1]
 
-    shared = f"dataset_path: {tmp_path}/train.csv\noutput_root: {tmp_path}/run\nnum_epochs: 2\nn_folds: 3\n"
-    manifest = run("train", f"{shared}model_name: {run('pretrain', shared)}\n")
+    return run_command
+
+
+def test_pretrain_train_and_score(run, small_dir, tmp_path):
+    assays = pd.read_parquet(f"{small_dir}/assays.parquet", columns=["smiles", "ic50_nm", "note"])
+    assays.to_csv(tmp_path / "train.csv", header=["Smiles", "ic50_nM", "Note"], index=False)
+    (tmp_path / "test.csv").write_text("ID,Smiles\nT1,Cc1ccccc1\nT2,c1ccccc1C\nT3,\n")
+    config = {
+        "dataset_path": tmp_path / "train.csv",
+        "output_root": tmp_path / "run",
+        "num_epochs": 2,
+        "n_folds": 3,
+    }
+    manifest = run("train", **config, model_name=run("pretrain", **config))
     assert json.loads((tmp_path / "run/manifest.json").read_text())["n_folds"] == 3
-    submission = run("score", f"manifest_path: {manifest}\ntest_csv_path: {tmp_path}/test.csv\n")
+    submission = run("score", manifest_path=manifest, test_csv_path=tmp_path / "test.csv")
     first, second, third = (row["ASK1_IC50_nM"] for row in csv_records(submission))
     assert first == second and float(first) > 0 and third == ""
 
 
-def test_query_and_stream(spark, small_dir, tmp_path):
-    main(["query", "best_checkpoint", "--data", small_dir, "--out", str(tmp_path / "best")])
-    (tmp_path / "inbox").mkdir()
-    shutil.copyfile(f"{small_dir}/train_log.parquet", tmp_path / "inbox/log.parquet")
-    main(
-        [
-            "stream",
-            "progress",
-            "--inbox",
-            str(tmp_path / "inbox"),
-            "--out",
-            str(tmp_path / "live"),
-            "--once",
-        ]
+def test_a_canonicalizer_decides_what_one_compound_is(run, tmp_path):
+    # Upper-casing stands in for a toolkit: it makes an aromatic ring equal to a saturated one.
+    toolkit = {"canonicalizer": "builtins:str.upper"}
+    rows = "c1ccccc1 name,7\nC1CCCCC1,9\nC1CC1,6\nCCO,7\nCCl,8\nNA,8\n"
+    (tmp_path / "rows.csv").write_text(f"Smiles,pIC50\n{rows}")
+    manifest = run(
+        "train", dataset_path=tmp_path / "rows.csv", output_root=tmp_path, n_folds=3, **toolkit
     )
-    assert (
-        len(pq.read_table(tmp_path / "best")) == len(pq.read_table(tmp_path / "live/current")) > 0
+    trained = csv_records(tmp_path / "oof_predictions.csv")
+    labels = {row["Smiles"]: float(row["pIC50_true"]) for row in trained}
+    assert labels == {"C1CCCCC1": 8, "C1CC1": 6, "CCO": 7}
+
+    path = run("score", manifest_path=manifest, test_csv_path=tmp_path / "rows.csv", **toolkit)
+    scores = [row["ASK1_IC50_nM"] for row in csv_records(path)]
+    assert scores[0] == scores[1] != scores[2] and scores[4:] == ["", ""]
+
+
+def test_query_and_stream(spark, small_dir, tmp_path):
+    best, inbox, live = (tmp_path / name for name in ("best", "inbox", "live"))
+    main(["query", "best_checkpoint", "--data", small_dir, "--out", str(best)])
+    inbox.mkdir()
+    shutil.copyfile(f"{small_dir}/train_log.parquet", inbox / "log.parquet")
+    main(["stream", "progress", "--inbox", str(inbox), "--out", str(live), "--once"])
+    assert len(pq.read_table(best)) == len(pq.read_table(live / "current")) > 0
+
+
+def test_the_example_configs_fit_together():
+    pretrain, train, fine_tune = (
+        parse_config((EXAMPLES / f"{name}.yaml").read_text(), TrainConfig)
+        for name in ("pretrain", "train", "fine_tune")
     )
+    score = parse_config((EXAMPLES / "score.yaml").read_text(), ScoreConfig)
+    assert fine_tune.model_name == f"{pretrain.output_root}/pretrained.json"
+    assert score.manifest_path == f"{train.output_root}/manifest.json"

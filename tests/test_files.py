@@ -9,6 +9,7 @@ from dataclasses import asdict
 import pytest
 
 from assayfold.plans import ensembles, evaluation, runs, runs_sql
+from assayfold.sources import csv_files
 from assayfold.sources.configs import ScoreConfig, TrainConfig, parse_config
 from assayfold.sources.csv_files import read_assay_csv, read_csv, write_csv
 from assayfold.sources.uploads import unlabelled_records
@@ -75,6 +76,27 @@ def test_files_of_one_folder_must_share_their_header(spark, tmp_path):
         read_assay_csv(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize(
+    ("cell", "written", "splits"),
+    [
+        ('a,"b"', '"a,""b"""', True),
+        ('5" plate', '5" plate', True),
+        ("two\nlines", '"two\nlines"', False),
+        ('quote"\n,', '"quote""\n,"', False),
+    ],
+)
+def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(
+    spark, configure, monkeypatch, tmp_path, cell, written, splits
+):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    lines = ["n,ID", *(f'"{number}",plain' for number in range(300)), f'"300",{written}']
+    (tmp_path / "large.csv").write_text("\n".join(lines))
+    rows = read_csv(spark, str(tmp_path / "large.csv"))
+    assert (rows.rdd.getNumPartitions() > 1) == splits
+    assert dict(rows.collect()) == {str(number): "plain" for number in range(300)} | {"300": cell}
+
+
 def test_a_quote_inside_an_uploaded_cell_is_plain_text(spark):
     files = spark.createDataFrame(
         [(1, "test", 'ID,Smiles\n5" plate,C\nb\rc,CC\n"open,CCC')],

@@ -6,17 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from assayfold import runtime
 from assayfold.operators import train_logs
 from assayfold.operators.custom_metrics import evaluate_arrays
 from assayfold.operators.evaluation import EPOCH, usable_pairs
 from assayfold.operators.joins import attach
-from assayfold.operators.ordering import number_rows
-from assayfold.operators.quantiles import _STAND_IN, _thin_out, with_quantiles
+from assayfold.operators.ordering import number_rows, value_ranks
+from assayfold.operators.quantiles import with_quantiles
 from assayfold.plans import evaluation, evaluation_sql, runs_sql
-from assayfold.runtime import MAX_GROUP_ROWS, collect_bounded, small_frame
+from assayfold.runtime import MAX_GROUP_ROWS, BoundedBroadcast, collect_bounded, small_frame
 from assayfold.sources.configs import runnable_train_configs
 from assayfold.sources.tables import read_table
-from assayfold.training.reduce import reduce_partitions
+from assayfold.training.reduce import MAX_FAN_IN, fan_in_for, reduce_partitions
 from tests.support import assert_same, sql_records
 
 LEVELS = {"least": 0.0, "q1": 0.25, "median": 0.5, "d9": 0.9, "greatest": 1.0}
@@ -42,24 +43,32 @@ def as_rows(spark, groups):
 @pytest.mark.parametrize("limit", [100, 10**6])
 def test_quantiles_are_exact(spark, configure, groups, limit):
     configure({MAX_GROUP_ROWS: limit})
-    found = (
-        with_quantiles(as_rows(spark, groups), ["key"], "value", LEVELS, F.sum("value")).collect()
-    )
+    rows = as_rows(spark, groups)
+    found = with_quantiles(rows, ["key"], "value", LEVELS, F.sum("value")).collect()
     assert len(found) == len(groups)
     for key, *quantiles, total in found:
-        assert quantiles == pytest.approx(
-            np.quantile(groups[key], list(LEVELS.values())), abs=1e-14, rel=0
-        )
+        expected = np.quantile(groups[key], list(LEVELS.values()))
+        assert quantiles == pytest.approx(expected, abs=1e-14, rel=0)
         assert total == pytest.approx(groups[key].sum())
 
 
-def test_thinning_brings_a_group_under_the_limit(spark, configure):
-    configure({MAX_GROUP_ROWS: 20_000})
-    rows = spark.range(100_000).select((6 + 4 * F.rand(1)).alias(_STAND_IN))
-    assert _thin_out(rows, [], [0.5], F.lit(1)).select(_STAND_IN).distinct().count() <= 20_000
+def test_weighted_quantiles_of_a_whole_table(spark, configure, groups):
+    configure({MAX_GROUP_ROWS: 100})
+    weight = F.when(F.col("key") == "spread", 3).otherwise(1)
+    found = with_quantiles(as_rows(spark, groups), [], "value", LEVELS, weight=weight)
+    values = np.concatenate([*groups.values(), groups["spread"], groups["spread"]])
+    expected = np.quantile(values, list(LEVELS.values()))
+    assert list(found.first()) == pytest.approx(expected, abs=1e-14, rel=0)
+
+
+@pytest.mark.parametrize("width", [4, 1e-9])
+def test_ranking_cuts_a_group_evenly_however_close_its_values_lie(spark, width):
+    rows = spark.range(100_000).select((6 + width * F.rand(1)).alias("value"))
+    stored = spark.read.parquet(*value_ranks(rows, [], "value").inputFiles())
+    assert max(size for _, size in stored.groupBy("_range").count().collect()) <= 20_000
 
 
-def test_ranks_in_slices(spark, configure, data_dir):
+def test_ranks_across_tasks(spark, configure, data_dir):
     configure({MAX_GROUP_ROWS: 3})
     expected = sql_records(data_dir, evaluation_sql.CUSTOM_METRIC_CALLBACK)
     assert_same(evaluation.custom_metric_callback(spark, data_dir), expected)
@@ -72,9 +81,8 @@ def test_array_metrics_are_refused_a_group_over_the_limit(spark, configure, smal
         return {"top": labels.max()}
 
     expected = pairs.groupBy(*EPOCH).agg(F.count("*"), F.max("label"))
-    assert sorted(evaluate_arrays(pairs, EPOCH, metric, ["top"]).collect()) == sorted(
-        expected.collect()
-    )
+    found = evaluate_arrays(pairs, EPOCH, metric, ["top"])
+    assert sorted(found.collect()) == sorted(expected.collect())
     configure({MAX_GROUP_ROWS: 3})
     with pytest.raises(ValueError, match="too large"):
         evaluate_arrays(pairs, EPOCH, metric, ["top"])
@@ -118,12 +126,22 @@ def test_partition_summaries_merge_in_order(spark, fan_in):
     def ids(batches):
         return [value for batch in batches for value in batch["id"].to_pylist()]
 
-    assert reduce_partitions(spark.range(0, 30, 1, 7), ids, lambda a, b: a + b, fan_in) == list(
-        range(30)
-    )
+    merged = reduce_partitions(spark.range(0, 30, 1, 7), ids, lambda a, b: a + b, fan_in)
+    assert merged == list(range(30))
 
 
 def test_collecting_is_bounded(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
         collect_bounded(spark.range(4), 3, "rows")
+
+
+def test_broadcasting_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
+    assert BoundedBroadcast([1, 2], "numbers").value == [1, 2]
+    with pytest.raises(ValueError, match="weights take"):
+        BoundedBroadcast(np.zeros(200), "weights")
+
+
+def test_fewer_summaries_are_merged_at_once_the_larger_they_are():
+    assert [fan_in_for(size) for size in (100, 2**22, 2**40)] == [MAX_FAN_IN, 8, 2]

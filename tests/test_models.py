@@ -104,10 +104,10 @@ def test_schedules_warm_up_then_decay_or_restart():
         "linear": [0, 1, 2, 1.5, 1, 0.5, 0],
         "constant_with_warmup": [0, 1, 2, 2, 2, 2, 2],
         "constant": [2] * 7,
+        "inverse_sqrt": [0, 1, 2, 1.414, 1.155, 1, 0.894],
     }
     for kind, rates in expected.items():
-        assert list(map(Schedule(kind, 2.0, 0.2, cycles=2).rate, points)) == pytest.approx(
-            rates, abs=1e-3
-        )
+        schedule = Schedule(kind, 2.0, 0.2, cycles=2)
+        assert list(map(schedule.rate, points)) == pytest.approx(rates, abs=1e-3)
     with pytest.raises(ValueError, match="unknown schedule"):
         Schedule("zigzag", 1.0, 0.1)

@@ -17,7 +17,13 @@ OTHERS = [name for name in QUERIES if name not in TRAINING]
 
 # One task sees a summary per input task, per month or per slice of the scores, but never rows.
 ENDS_IN_ONE_TASK = {"approx_quantile_edges", "approx_distinct_structures", "run_leaderboard"}
-APPLIES_PYTHON = {"fold_leak_audit", "fold_model_scores", "top_candidates", "release_comparison"}
+APPLIES_PYTHON = {
+    "fold_leak_audit",
+    "fold_model_scores",
+    "release_comparison",
+    "top_candidates",
+    "valence_audit",
+}
 
 
 def plan_of(rows) -> str:

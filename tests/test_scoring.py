@@ -16,6 +16,7 @@ from assayfold.jobs.score import run_scoring
 from assayfold.jobs.screening import Screen
 from assayfold.operators.scoring import with_scores
 from assayfold.plans import runs, scoring, uploads
+from assayfold.sources import manifests
 from assayfold.sources.configs import ScoreConfig
 from assayfold.sources.manifests import ManifestError, load_release
 from assayfold.sources.tables import read_table
@@ -48,6 +49,13 @@ def test_loading_one_manifest_agrees_with_validating_all(spark, data_dir):
             )
 
 
+def test_checkpoints_too_large_to_ship_are_passed_by_path(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(manifests, "MAX_SHIPPED_BYTES", 1000)
+    ensemble = scoring.released_ensemble(spark, small_dir)
+    paths = [{"ckpt_path": entry.checkpoint} for entry in ensemble.manifest.entries]
+    assert list(ensemble.checkpoints) == paths
+
+
 def test_a_submission_keeps_order_and_ids_and_scores_the_least_spelling(
     spark, awkward_dir, tmp_path
 ):
