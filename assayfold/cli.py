@@ -74,7 +74,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.once:
         job.catch_up(options.inbox)
     else:
-        job.start(options.inbox).awaitTermination()
+        job.start(options.inbox, processingTime=options.every).awaitTermination()
 
 
 def _config(spark: SparkSession, path: str, kind: type[Config]) -> Config:
@@ -109,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--out", required=True, help="folder for the results and the progress")
     stream.add_argument("--manifest", help="the ensemble of the score stream")
+    stream.add_argument("--every", default="1 minute", help="the time between two batches")
     stream.add_argument("--once", action="store_true", help="stop when no files are left")
     stream.set_defaults(run=_stream)
     return parser

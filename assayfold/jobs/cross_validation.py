@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ _FOLD_REPORT = (
 # Settings that may change between two starts of one run, because no model depends on them.
 _FREE_SETTINGS = {"output_root", "save_total_limit", "eval_batch_size"}
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Release:
@@ -67,6 +70,8 @@ class CrossValidation:
             # Until the end, the newest checkpoint is needed besides the best, to resume from.
             self.folders[state.fold].retain(state, limit if state.epoch == final else max(limit, 2))
             self.states[state.fold] = state
+            score = state.history[-1]["score"]
+            log.info("fold %d, epoch %d of %d: score %.6f", state.fold, state.epoch, final, score)
 
     def finish(self) -> Release:
         """Train the remaining epochs, write the reports and, last of all, the manifest."""

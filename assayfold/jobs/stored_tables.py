@@ -11,7 +11,7 @@ from assayfold.operators.ensembles import average_folds
 from assayfold.operators.folds import place_additions
 from assayfold.operators.quantiles import with_quantiles
 from assayfold.operators.structures import keep_valid
-from assayfold.runtime import materialize
+from assayfold.runtime import materialize, short_lived_tables
 from assayfold.sources.store import BatchFolder, KeyedTable, SummaryTable
 
 
@@ -44,15 +44,21 @@ class MedianTable(SummaryTable):
         self.add(measurements.join(known, "assay_id", "left_anti"))
 
     def summarize(self, facts: DataFrame) -> DataFrame:
+        tallies = facts.groupBy("structure", "label").agg(
+            F.count("*").alias("n_rows"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+            F.max("measured_at").alias("last_measured_at"),
+        )
         medians = with_quantiles(
-            facts,
+            tallies,
             ["structure"],
             "label",
             {"pic50": 0.5},
-            F.count("*").alias("n_assays"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-            F.max("measured_at").alias("last_measured_at"),
+            F.sum("n_rows").alias("n_assays"),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
+            F.max("last_measured_at").alias("last_measured_at"),
             superset=self.ledger.read(),
         )
         return keep_valid(medians)
@@ -93,6 +99,7 @@ class FoldTable:
         self.folder = BatchFolder(spark, path, self.SCHEMA)
         self.n_folds, self.seed = n_folds, seed
 
+    @short_lived_tables()
     def merge(self, molecules: DataFrame) -> None:
         """Add the molecules that the table lacks.
 

@@ -9,14 +9,18 @@ import numpy as np
 from assayfold.models.inputs import InputBatch
 
 
-class Model(Protocol):
-    """A trained regressor."""
-
-    architecture: str
+class Predictor(Protocol):
+    """A trained regressor, as far as scoring needs it."""
 
     def predict(self, batch: InputBatch) -> np.ndarray:
         """Return one pIC50 per row. A row's value doesn't depend on the rest of its batch."""
 
+
+class Model(Predictor, Protocol):
+    """A regressor that training can save."""
+
+    architecture: str
+
     def to_checkpoint(self) -> dict[str, Any]:
         """Return the model as plain JSON values, with its ``architecture``."""
 

@@ -1,0 +1,53 @@
+"""A network that was fine-tuned elsewhere and exported to ONNX together with its tokenizer."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from assayfold.models.inputs import InputBatch
+
+# The files of an exported checkpoint folder.
+NETWORK_FILE, TOKENIZER_FILE = "model.onnx", "tokenizer.json"
+
+_PREFERRED_DEVICES = ("CUDAExecutionProvider", "CPUExecutionProvider")
+
+
+class ExportedNetwork:
+    """Takes ``input_ids`` and, if it has them, ``attention_mask`` and ``token_type_ids``.
+
+    Its first output has one pIC50 per row. It runs on a GPU if there is one, and else on one
+    thread, since Spark already runs a task per core.
+    """
+
+    def __init__(self, network: bytes, tokenizer: str, max_len: int) -> None:
+        try:
+            import onnxruntime
+            import tokenizers
+        except ImportError as error:
+            raise ImportError("exported checkpoints need onnxruntime and tokenizers") from error
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        available = onnxruntime.get_available_providers()
+        devices = [device for device in _PREFERRED_DEVICES if device in available]
+        self._session = onnxruntime.InferenceSession(network, options, devices)
+        self._tokenizer = tokenizers.Tokenizer.from_str(tokenizer)
+        self._tokenizer.enable_truncation(max_len)
+        self._tokenizer.no_padding()
+
+    def predict(self, batch: InputBatch) -> np.ndarray:
+        """Run the rows of each length together, so that no time is spent on padding."""
+        sequences = [self._tokenizer.encode(text).ids for text in batch.texts]
+        lengths, predictions = np.array(list(map(len, sequences))), np.empty(len(batch))
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            predictions[rows] = self._run(np.array([sequences[row] for row in rows], np.int64))
+        return predictions
+
+    def _run(self, ids: np.ndarray) -> np.ndarray:
+        offered = {
+            "input_ids": ids,
+            "attention_mask": np.ones_like(ids),
+            "token_type_ids": np.zeros_like(ids),
+        }
+        inputs = {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
+        return self._session.run(None, inputs)[0].reshape(len(ids))

@@ -18,6 +18,9 @@ from assayfold.models.inputs import InputBatch, Tokenizer
 # wide, and one polymer doesn't slow down the small molecules beside it.
 _LENGTH_CLASS = 48
 
+# Prediction takes about this many tokens at a time, which bounds the memory of attention.
+_TOKENS_AT_ONCE = 1024
+
 _Backward = Callable[[np.ndarray], np.ndarray]
 _Step = Callable[[np.ndarray], tuple[np.ndarray, _Backward]]
 
@@ -60,8 +63,11 @@ class Transformer:
         ids = self.encode(batch)
         lengths, predictions = (ids >= 0).sum(axis=1), np.empty(len(ids))
         for length in np.unique(lengths):
-            outputs, _ = self._forward(ids[lengths == length], self.weights)
-            predictions[lengths == length] = outputs[:, 0]
+            alike = np.flatnonzero(lengths == length)
+            step = max(_TOKENS_AT_ONCE // length, 1)
+            for rows in (alike[start : start + step] for start in range(0, len(alike), step)):
+                outputs, _ = self._forward(ids[rows, :length], self.weights)
+                predictions[rows] = outputs[:, 0]
         return predictions
 
     def gradient(

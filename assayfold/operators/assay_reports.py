@@ -14,8 +14,12 @@ from assayfold.runtime import small_frame
 # The two activity columns of a row conflict if they are further apart than this, in pIC50.
 CONFLICT_GAP = 0.1
 
-# Sketches of 2^14 registers have a standard error of 0.8%.
-_SKETCH_BITS = 14
+# These sizes give distinct counts a standard error of 0.8%, and quantiles about 0.02% in rank.
+_DISTINCT_SKETCH_BITS = 14
+_QUANTILE_SKETCH_SIZE = 16_384
+
+# A large table has so many splits that one task should not merge a sketch from each.
+_MERGING_TASKS = 512
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -94,12 +98,23 @@ def cleaning_funnel(assays: DataFrame) -> DataFrame:
     )
 
 
-def approximate_deciles(assays: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approximate_deciles(assays: DataFrame) -> DataFrame:
     """Estimate the deciles of the plausible labels in one pass; the two ends are exact."""
-    inner = F.percentile_approx("label", [decile / 10 for decile in range(1, 10)], accuracy)
-    summary = in_range(with_label(assays)).agg(
-        F.count("*").alias("n_values"),
-        F.concat(F.array(F.min("label")), inner, F.array(F.max("label"))).alias("edges"),
+    parts = (
+        in_range(with_label(assays))
+        .groupBy(_merging_task())
+        .agg(
+            F.count("*").alias("n_values"),
+            F.min("label").alias("least"),
+            F.max("label").alias("greatest"),
+            F.kll_sketch_agg_double("label", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+    )
+    levels = F.lit([decile / 10 for decile in range(1, 10)])
+    inner = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), levels)
+    edges = F.concat(F.array(F.min("least")), inner, F.array(F.max("greatest")))
+    summary = parts.agg(
+        F.sum("n_values").alias("n_values"), F.when(F.count("*") > 0, edges).alias("edges")
     )
     deciles = summary.select(F.posexplode("edges").alias("decile", "edge"), "n_values")
     return deciles.select("decile", "n_values", "edge")
@@ -108,16 +123,19 @@ def approximate_deciles(assays: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def structure_growth(assays: DataFrame) -> DataFrame:
     """Estimate the distinct accepted structures per month of loading, and up to that month.
 
-    One sketch per month is shuffled; the running total is the union of the sketches so far.
+    Only sketches are shuffled. The running total is their union, over one row per month.
     """
-    months = (
+    parts = (
         accepted(with_label(assays))
-        .groupBy(F.trunc(utc_date("loaded_at"), "month").alias("load_month"))
+        .groupBy(F.trunc(utc_date("loaded_at"), "month").alias("load_month"), _merging_task())
         .agg(
             F.count("*").alias("n_rows"),
-            F.hll_sketch_agg("structure", _SKETCH_BITS).alias("sketch"),
+            F.hll_sketch_agg("structure", _DISTINCT_SKETCH_BITS).alias("sketch"),
         )
     )
+    months = parts.groupBy("load_month").agg(
+        F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch")
+    )
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("load_month"))
     return months.select(
         "load_month",
@@ -125,3 +143,8 @@ def structure_growth(assays: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("sketch").alias("n_structures"),
         F.hll_sketch_estimate(to_date).alias("n_structures_to_date"),
     )
+
+
+def _merging_task() -> Column:
+    """Return a key under which the sketches of the input splits are merged in a first step."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS))

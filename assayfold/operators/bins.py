@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayfold.functions.cells import comparable, is_finite
-from assayfold.operators.quantiles import with_quantiles
+from assayfold.operators.quantiles import tally, with_quantiles
 from assayfold.sources.tables import require_columns
 
 MAX_BINS = 10
@@ -35,8 +35,10 @@ class LabelBins:
     def fit(cls, molecules: DataFrame, max_bins: int = MAX_BINS) -> LabelBins:
         """Find the exact quantiles of the finite labels; at most one bin is made per label."""
         levels = {f"edge_{step}": step / max_bins for step in range(max_bins + 1)}
-        labels = labelled(molecules).select("pic50")
-        summary = with_quantiles(labels, [], "pic50", levels, F.count("*").alias("n_labels"))
+        labels, total = labelled(molecules), F.coalesce(F.sum("n_rows"), F.lit(0))
+        summary = with_quantiles(
+            tally(labels, "pic50"), [], "pic50", levels, total.alias("n_labels"), superset=labels
+        )
         n_labels, *edges = summary.select("n_labels", *map(comparable, levels)).first()
         if n_labels == 0:
             return cls({}, 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assayfold.functions.cells import is_missing, null_if_missing, parse_number
 from assayfold.functions.smiles import is_valid, structure_of
 from assayfold.functions.units import to_pic50
-from assayfold.operators.quantiles import with_quantiles
+from assayfold.operators.quantiles import tally, with_quantiles
 from assayfold.operators.structures import compound_key, keep_valid, map_distinct
 from assayfold.runtime import late_filter, materialize, parallelism
 from assayfold.sources.tables import require_columns
@@ -68,7 +68,7 @@ def compound_medians(labelled: DataFrame, **count_distinct: str) -> DataFrame:
 
     Each keyword adds a column of that name, which counts the distinct values of the given column.
     """
-    tallies = _tally(in_range(labelled), "structure", "label", *count_distinct.values())
+    tallies = _stored_tallies(in_range(labelled), "structure", "label", *count_distinct.values())
     keyed = keep_valid(_equal_together(tallies)).withColumn("compound", compound_key("structure"))
     compounds = with_quantiles(
         keyed,
@@ -78,7 +78,6 @@ def compound_medians(labelled: DataFrame, **count_distinct: str) -> DataFrame:
         F.min("structure").alias("smiles"),
         F.sum("n_rows").alias("n_rows"),
         *(F.count_distinct(column).alias(name) for name, column in count_distinct.items()),
-        weight=F.col("n_rows"),
         superset=tallies,
     )
     return compounds.select("smiles", "pic50", "n_rows", *count_distinct)
@@ -86,21 +85,25 @@ def compound_medians(labelled: DataFrame, **count_distinct: str) -> DataFrame:
 
 def structure_medians(labelled: DataFrame) -> DataFrame:
     """Return the median ``label`` of each valid structure as written, validating it only once."""
-    labels = in_range(labelled).select("structure", "label")
-    return keep_valid(with_quantiles(labels, ["structure"], "label", {"label": 0.5}))
+    plausible = in_range(labelled)
+    tallies = tally(plausible, "structure", "label")
+    medians = with_quantiles(tallies, ["structure"], "label", {"label": 0.5}, superset=plausible)
+    return keep_valid(medians)
 
 
 def replicate_spread(labelled: DataFrame) -> DataFrame:
     """Return the extremes and quartiles of each valid structure's labels, and its labs' number."""
+    plausible = in_range(labelled)
     summary = with_quantiles(
-        in_range(labelled).select("structure", "label", "lab"),
+        tally(plausible, "structure", "label", "lab"),
         ["structure"],
         "label",
         {"q1": 0.25, "median_pic50": 0.5, "q3": 0.75},
-        F.count("*").alias("n_rows"),
+        F.sum("n_rows").alias("n_rows"),
         F.count_distinct("lab").alias("n_labs"),
         F.min("label").alias("min_pic50"),
         F.max("label").alias("max_pic50"),
+        superset=plausible,
     )
     return keep_valid(summary).select(
         "structure", "n_rows", "n_labs", "min_pic50", "q1", "median_pic50", "q3", "max_pic50"
@@ -119,7 +122,7 @@ def medians_by_key(labelled: DataFrame, key_rule: KeyRule) -> DataFrame:
 
     Wrap a plain Python function with :func:`python_key_rule`.
     """
-    tallies = _tally(in_range(labelled), "smiles", "label")
+    tallies = _stored_tallies(in_range(labelled), "smiles", "label")
     keyed = _equal_together(tallies).withColumn("parent", key_rule(F.col("smiles")))
     return with_quantiles(
         late_filter(keyed, F.isnotnull("parent")),
@@ -128,7 +131,6 @@ def medians_by_key(labelled: DataFrame, key_rule: KeyRule) -> DataFrame:
         {"pic50": 0.5},
         F.sum("n_rows").alias("n_rows"),
         F.count_distinct(structure_of("smiles")).alias("n_structures"),
-        weight=F.col("n_rows"),
         superset=tallies,
     )
 
@@ -174,9 +176,9 @@ def canonicalizer_rule(name: str) -> KeyRule:
     return lambda cell: rewrite(structure_of(null_if_missing(cell)))
 
 
-def _tally(rows: DataFrame, *columns: str) -> DataFrame:
+def _stored_tallies(rows: DataFrame, *columns: str) -> DataFrame:
     """Count equal replicates into a stored table, so that the source is read and parsed once."""
-    return materialize(rows.groupBy(*columns).agg(F.count("*").alias("n_rows")), "tallies")
+    return materialize(tally(rows, *columns), "tallies")
 
 
 def _equal_together(tallies: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayfold.functions.cells import comparable, finite_or_null, group_name, is_finite
 from assayfold.operators.joins import attach
-from assayfold.operators.metrics import evaluate, metrics, pool_moments
+from assayfold.operators.metrics import METRICS, evaluate, metrics, pool_moments
 from assayfold.operators.ordering import sum_before
 from assayfold.runtime import materialize
 
@@ -56,10 +56,12 @@ def out_of_fold(val_predictions: DataFrame) -> DataFrame:
     """Return per run and molecule the prediction at its fold's best epoch.
 
     The highest fold wins where a run validated a molecule in several. A molecule without such a
-    prediction is not ``covered`` and gets 0.
+    prediction is not ``covered`` and gets 0. The best epochs are stored first: Spark then knows
+    their size, and if it is small joins them to the raw rows without shuffling those.
     """
     best = best_epochs(evaluate_epochs(val_predictions).select(*EPOCH, "score"))
-    rows = attach(outputs(val_predictions), best.select(*FOLD, "best_epoch"), FOLD)
+    stored = materialize(best.select(*FOLD, "best_epoch"), "best-epochs")
+    rows = attach(outputs(val_predictions), stored, FOLD)
     fold = F.when(_is_usable() & (F.col("epoch") == F.col("best_epoch")), F.col("fold"))
     return rows.groupBy("run_id", "mol_id").agg(
         F.max(fold).alias("fold"),
@@ -132,7 +134,8 @@ def leaderboard(val_predictions: DataFrame) -> DataFrame:
 
     The folds' moments are pooled, so the validation rows are read only once.
     """
-    folds = best_epochs(evaluate_epochs(val_predictions)).where(~F.isnan("score"))
+    epochs = evaluate_epochs(val_predictions).drop(*set(METRICS) - {"score"})
+    folds = best_epochs(epochs).where(~F.isnan("score"))
     pooled = metrics()
     runs = pool_moments(
         folds,

@@ -39,7 +39,8 @@ def group_folds(groups: DataFrame, key: str, n_folds: int, seeds: Sequence[int])
     seeded = groups.withColumn("seed", F.explode(constant(list(seeds), "array<int>")))
     bundle = F.pmod(F.xxhash64("seed", key), F.lit(BUNDLES)).cast("int")
 
-    by_size = groups.orderBy(F.desc("n_molecules"), key).limit(SINGLE_GROUPS)
+    # Without the coalesce, every task's own largest groups would be collected to be merged here.
+    by_size = groups.orderBy(F.desc("n_molecules"), key).limit(SINGLE_GROUPS).coalesce(1)
     singles = dict(by_size.select(key, "bin_counts").collect())
     if not singles:
         return seeded.withColumn("fold", F.lit(None).cast("int"))

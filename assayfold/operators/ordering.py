@@ -34,7 +34,7 @@ def even_cuts(rows: DataFrame, order: str, n_parts: int) -> list[Any]:
     if n_parts < 2:
         return []
     shares = [step / n_parts for step in range(1, n_parts)]
-    return rows.agg(F.percentile_approx(order, shares)).first()[0] or []
+    return rows.agg(F.percentile_approx(order, shares, 10 * n_parts)).first()[0] or []
 
 
 def cut_at(rows: DataFrame, order: str, cuts: list[Any]) -> list[DataFrame]:

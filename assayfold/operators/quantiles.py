@@ -1,9 +1,10 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` pre-aggregates, but ends with one counter per distinct value of a group in a
-single task. Measurements with a few decimals have few distinct values, however often a control
-compound is replicated, so that is the usual way. Where there are too many, the values of the large
-groups are ranked across tasks instead, and the quantiles are read off the ranks.
+The input is a table of *tallies*, in which equal values of a group have been counted into
+``n_rows``. Spark's ``percentile`` then needs one counter per distinct value of a group in a single
+task. Measurements with a few decimals have few distinct values, however often a control compound
+is replicated, so that is the usual way. Where there are too many, the values of the large groups
+are ranked across tasks instead, and the quantiles are read off the ranks.
 """
 
 from __future__ import annotations
@@ -16,34 +17,38 @@ from assayfold.operators.ordering import large_groups, value_ranks
 from assayfold.runtime import materialize, max_group_rows
 
 
+def tally(rows: DataFrame, *columns: str) -> DataFrame:
+    """Count as ``n_rows`` the rows that are equal in ``columns``, which spreads a large group."""
+    return rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))
+
+
 def with_quantiles(
-    rows: DataFrame,
+    tallies: DataFrame,
     keys: list[str],
     value: str,
     quantiles: dict[str, float],
     *others: Column,
-    weight: Column | None = None,
     superset: DataFrame | None = None,
 ) -> DataFrame:
     """Aggregate each group to the named, linearly interpolated ``quantiles`` and to ``others``.
 
-    ``value`` must be finite. ``weight`` tells how many times each row counts. The number of
-    distinct values is checked up front, on ``superset`` if a cheaper table holds all of them.
+    ``value`` must be finite. The number of distinct values is checked up front, on ``superset``
+    if a cheaper table holds all of them.
     """
-    weight = F.lit(1) if weight is None else weight
+    weight = F.col("n_rows")
 
     def aggregate(table: DataFrame, groups: list[str], counted: Column) -> DataFrame:
         found = F.percentile(counted, list(quantiles.values()), weight)
         named = [found[index].alias(name) for index, name in enumerate(quantiles)]
         return table.groupBy(*groups).agg(*named, *others)
 
-    probed = rows if superset is None else superset
-    if probed.agg(F.approx_count_distinct(value)).first()[0] <= max_group_rows(rows.sparkSession):
-        return aggregate(rows, keys, F.col(value))
+    probed = tallies if superset is None else superset
+    if probed.agg(F.approx_count_distinct(value)).first()[0] <= max_group_rows(probed.sparkSession):
+        return aggregate(tallies, keys, F.col(value))
 
     # The constant key gives the joins below something to match where the table is one group.
     groups = ["_all", *keys]
-    stored = materialize(rows.withColumn("_all", F.lit(0)), "quantile-input")
+    stored = materialize(tallies.withColumn("_all", F.lit(0)), "quantile-input")
     large = large_groups(stored, groups, weight)
     if large is None:
         return aggregate(stored, keys, F.col(value))

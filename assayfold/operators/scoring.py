@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assayfold.functions.cells import group_name
 from assayfold.functions.smiles import structure_of
 from assayfold.functions.units import to_ic50_nm
-from assayfold.models.base import Model
+from assayfold.models.base import Predictor
 from assayfold.models.inputs import InputBatch, list_array
 from assayfold.models.loading import load_model
 from assayfold.operators.joins import attach
@@ -27,7 +27,7 @@ from assayfold.operators.structures import (
 from assayfold.runtime import BoundedBroadcast, materialize, parallelism
 from assayfold.sources.manifests import Checkpoint, Manifest, Registry, load_release
 
-ModelLoader = Callable[[Checkpoint, int], Model]
+ModelLoader = Callable[[Checkpoint, int], Predictor]
 
 DEFAULT_BATCH_SIZE = 64
 
@@ -76,7 +76,7 @@ class Ensemble:
     ) -> Callable[..., Column]:
         checkpoints = BoundedBroadcast(self.checkpoints, "the ensemble's checkpoints")
         loader, size, max_len = self.loader, self.batch_size, self.manifest.max_len
-        models: list[Model] = []
+        models: list[Predictor] = []
 
         def predict(structures: pa.Array) -> pa.Array:
             if not models:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from assayfold.functions.smiles import is_valid, structure_of
 from assayfold.operators.joins import attach
 from assayfold.runtime import late_filter, materialize, parallelism
 
+# Graphs take some hundred bytes per character, so a batch of long texts is handled in pieces.
+_BYTES_AT_ONCE = 2**20
+
 
 def with_structure(rows: DataFrame) -> DataFrame:
     """Add ``structure``: the first word of ``smiles`` if it is valid, else null."""
@@ -47,7 +51,11 @@ def count_valid_structures(rows: DataFrame, *others: str) -> DataFrame:
 def map_distinct(cells: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Apply an array function to the distinct texts of a batch only; nulls stay null."""
     encoded = cells.dictionary_encode()
-    return function(encoded.dictionary).take(encoded.indices)
+    texts = encoded.dictionary
+    n_pieces = 1 + texts.nbytes // _BYTES_AT_ONCE
+    bounds = [len(texts) * piece // n_pieces for piece in range(n_pieces + 1)]
+    results = [function(texts[start:end]) for start, end in pairwise(bounds)]
+    return pa.concat_arrays(results).take(encoded.indices)
 
 
 def compound_key(structure: Column | str) -> Column:

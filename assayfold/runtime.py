@@ -6,7 +6,9 @@ import json
 import pickle
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any, Generic, TypeVar
 
@@ -30,6 +32,8 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 
 Value = TypeVar("Value")
 
+_short_lived: ContextVar[list[SharedPath] | None] = ContextVar("short_lived", default=None)
+
 
 class BoundedBroadcast(Generic[Value]):
     """A value that every task needs, sent once per executor after a check of its size."""
@@ -80,10 +84,29 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, name)
     rows.write.parquet(path)
-    SharedPath(spark, path).delete_on_exit()
+    if (tables := _short_lived.get()) is None:
+        SharedPath(spark, path).delete_on_exit()
+    else:
+        tables.append(SharedPath(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes inside the block as soon as it ends.
+
+    This is for steps that an application repeats indefinitely, such as the batches of a stream.
+    """
+    tables: list[SharedPath] = []
+    outer = _short_lived.set(tables)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for table in tables:
+            table.delete()
+
+
 def parallelism(spark: SparkSession) -> int:
     """Return how many tasks to cut CPU-bound work into: one per core, or more if configured."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

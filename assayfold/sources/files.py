@@ -25,6 +25,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, posixpath.join(self._text, name))
 
+    def uri(self) -> str:
+        """Return the absolute address, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Tell whether there is a file or a folder here."""
         return self._system.exists(self._path)

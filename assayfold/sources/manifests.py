@@ -90,7 +90,10 @@ class Registry(Protocol):
 
 @dataclass(frozen=True)
 class FileRegistry:
-    """Manifests and checkpoints as files, the way a training run leaves them."""
+    """Manifests and checkpoints as files, the way a training run leaves them.
+
+    A checkpoint that is a folder, or too large to ship, is handed on as its ``uri``.
+    """
 
     spark: SparkSession
 
@@ -100,12 +103,12 @@ class FileRegistry:
 
     def checkpoints(self, paths: Collection[str]) -> dict[str, Checkpoint]:
         files = {path: SharedPath(self.spark, path) for path in paths}
-        found = {path: {"ckpt_path": path} for path, file in files.items() if file.exists()}
+        found = {path: {"uri": file.uri()} for path, file in files.items() if file.exists()}
         readable = [path for path in found if path.endswith(".json") and files[path].is_file()]
         if sum(files[path].size() for path in readable) <= MAX_SHIPPED_BYTES:
             for path in readable:
-                found[path] |= json.loads(files[path].read_text()).get("model", {})
-        return found
+                found[path] = json.loads(files[path].read_text()).get("model", found[path])
+        return {path: {"ckpt_path": path, **content} for path, content in found.items()}
 
     def beside(self, path: str, name: str) -> str:
         return posixpath.join(posixpath.dirname(path), name)

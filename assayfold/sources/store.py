@@ -7,6 +7,7 @@ the file system must rename folders atomically, and there must be one writer at
 
 from __future__ import annotations
 
+import posixpath
 import re
 from abc import ABC, abstractmethod
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assayfold.runtime import max_group_rows, small_frame
+from assayfold.runtime import max_group_rows, short_lived_tables, small_frame
 from assayfold.sources.files import SharedPath
 
 _PREFIX = "batch="
@@ -36,25 +37,26 @@ class BatchFolder:
         return [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
 
     def __contains__(self, batch_id: object) -> bool:
-        return self._folder(batch_id).exists()
+        return SharedPath(self.spark, self._folder(batch_id)).exists()
 
     def append(self, batch_id: int | str, rows: DataFrame) -> None:
         """Add the table's columns of ``rows`` as a batch, unless that batch is already there."""
         if batch_id not in self:
             writer = rows.select(self.columns).write
-            self._folder(batch_id).publish(lambda draft: writer.parquet(str(draft)))
+            folder = SharedPath(self.spark, self._folder(batch_id))
+            folder.publish(lambda draft: writer.parquet(str(draft)))
 
     def read(self, *batch_ids: int | str) -> DataFrame:
         """Return the rows of the given batches, or of all that are finished now."""
-        folders = [str(self._folder(batch_id)) for batch_id in batch_ids or self.batches()]
+        folders = [self._folder(batch_id) for batch_id in batch_ids or self.batches()]
         if not folders:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _folder(self, batch_id: object) -> SharedPath:
+    def _folder(self, batch_id: object) -> str:
         if not re.fullmatch(r"[\w.-]+", str(batch_id), re.ASCII):
             raise ValueError(f"a batch id has only letters, digits, '_', '.' and '-': {batch_id!r}")
-        return self.root / f"{_PREFIX}{batch_id}"
+        return posixpath.join(str(self.root), f"{_PREFIX}{batch_id}")
 
 
 class KeyedTable:
@@ -125,13 +127,22 @@ class SummaryTable(ABC):
         """Return one row per key, given all facts of those keys."""
 
     def add(self, facts: DataFrame) -> None:
-        """Record ``facts`` and update their keys, and those of any batch that a stop cut short.
+        """Record ``facts`` and update their keys, and those of any batch that a stop cut short."""
+        batch_id = len(self.ledger.batches())
+        self.ledger.append(batch_id, facts)
+        with short_lived_tables():
+            self._catch_up(batch_id)
+
+    def read(self) -> DataFrame:
+        """Return the summaries as of the last finished batch."""
+        return self.summaries.read()
+
+    def _catch_up(self, batch_id: int) -> None:
+        """Bring the summaries up to that batch of the ledger.
 
         The ledger is never shuffled for a join, where a dominant key would fill one task. Few new
         facts filter it as it is scanned. Many touch much of it anyway, so all keys are recomputed.
         """
-        batch_id = len(self.ledger.batches())
-        self.ledger.append(batch_id, facts)
         pending = range(self.summaries.last_batch() + 1, batch_id + 1)
         ledger, new_facts = self.ledger.read(), self.ledger.read(*pending)
         if pending.start == 0 or new_facts.count() > max_group_rows(self.ledger.spark):
@@ -142,10 +153,6 @@ class SummaryTable(ABC):
         affected = ledger.select("*", digest).join(touched, "_digest", "left_semi")
         self.summaries.upsert(batch_id, self.summarize(affected))
 
-    def read(self) -> DataFrame:
-        """Return the summaries as of the last finished batch."""
-        return self.summaries.read()
-
 
 def _version(batch_name: str) -> int:
     return int(batch_name.removeprefix(_SNAPSHOT))

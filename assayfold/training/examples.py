@@ -24,8 +24,14 @@ EMBEDDING_WIDTH = 16
 
 
 def is_complete(embedding: Column | str, width: int = EMBEDDING_WIDTH) -> Column:
-    """Tell whether an embedding has exactly ``width`` finite values."""
-    return (F.array_size(embedding) == width) & F.forall(embedding, is_finite)
+    """Tell whether an embedding has exactly ``width`` finite values.
+
+    The extremes skip nulls, but a search that finds nothing gives null if it passed one. Unlike a
+    test of each element by ``forall``, all of this is compiled.
+    """
+    no_nulls = F.array_contains(embedding, F.lit(math.inf).cast("float")).isNotNull()
+    finite = is_finite(F.array_min(embedding)) & is_finite(F.array_max(embedding))
+    return (F.array_size(embedding) == width) & finite & no_nulls
 
 
 class FoldLabels(NamedTuple):

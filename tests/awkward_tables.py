@@ -31,35 +31,13 @@ INVALID_CELLS = [
 SMILES_CELLS = VALID_CELLS * 2 + INVALID_CELLS
 PIC50_CELLS = [
     "6", "10", "7.", "+7.5", " 8.25\t", ".7e1", "1E+1", "6.5", "9", "8", "7.1", "5.999", "10.001",
-    "inf",
-    "-Infinity",
-    "-400",
-    "NaN",
-    "8d",
-    "1_0",
-    "7,5",
-    "0x1p3",
-    ">7",
-    "",
-    " ",
-    "NA",
-    None,
+    "inf", "-Infinity", "-400", "NaN", "8d", "1_0", "7,5", "0x1p3", ">7", "", " ", "NA", None,
     "7\n",
 ]
 IC50_CELLS = ["1000", "0.1", "1", "100", "10", "79.43", "0", "-5", "1e4", "INF", "x", "n/a", None]
 GROUPS = ["a", "A", "a ", "b", "NONE", "ALL", "", None]
 IDS = [
-    "007",
-    "Q1",
-    "Q1",
-    "a,b",
-    'say "hi"',
-    "two\nlines",
-    "dos\r\nlines",
-    " pad ",
-    "NA",
-    "",
-    None,
+    "007", "Q1", "Q1", "a,b", 'say "hi"', "two\nlines", "dos\r\nlines", " pad ", "NA", "", None,
     "é\\",
 ]
 
@@ -148,11 +126,8 @@ def _csv_files(random: Random) -> list[tuple]:
         rows = [
             [random.choice(columns[name]) for name in header] for _ in range(random.randint(0, 25))
         ]
-        texts.append(
-            random.choice(["\n", "\r\n"]).join(
-                ",".join(map(quoted, row)) for row in [header, *rows]
-            )
-        )
+        line_end = random.choice(["\n", "\r\n"])
+        texts.append(line_end.join(",".join(map(quoted, row)) for row in [header, *rows]))
     uploads = [
         (kind, "upload.csv", text, _time(random)) for text in texts for kind in ("train", "test")
     ]
@@ -175,16 +150,8 @@ def _molecules(random: Random) -> list[tuple]:
         )
         series = random.choice(GROUPS + [f"s{random.randint(0, 60)}"] * 4)
         fold = random.choice([1, 2, 2, 7, 0, None, None])
-        rows.append(
-            (
-                mol_id,
-                random.choice(SMILES_CELLS),
-                label,
-                series,
-                fold,
-                random.choice([vector] * 30 + flawed),
-            )
-        )
+        smiles, embedding = random.choice(SMILES_CELLS), random.choice([vector] * 30 + flawed)
+        rows.append((mol_id, smiles, label, series, fold, embedding))
     return rows
 
 

@@ -1,0 +1,75 @@
+"""A tiny exported checkpoint, made up for the tests: the sum of one value per sub-word."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import numpy as np
+from tokenizers import Tokenizer, models, processors
+
+SUBWORDS = ["<s>", "</s>", "<unk>", "C", "O", "CC"]
+
+# ONNX's codes for the element types of a tensor.
+_FLOAT, _INT64 = 1, 7
+
+
+def write_exported_checkpoint(folder: Path, values: list[float]) -> str:
+    """Write a tokenizer and a network that adds up ``values``, one for each of ``SUBWORDS``."""
+    vocabulary = {subword: index for index, subword in enumerate(SUBWORDS)}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [("C", "C")], unk_token="<unk>"))
+    tokenizer.post_processor = processors.TemplateProcessing(
+        single="<s> $A </s>", special_tokens=[("<s>", 0), ("</s>", 1)]
+    )
+    tokenizer.enable_padding(length=64)
+    folder.mkdir()
+    tokenizer.save(str(folder / "tokenizer.json"))
+    (folder / "model.onnx").write_bytes(_network(np.array(values, "<f4")))
+    return str(folder)
+
+
+def _network(values: np.ndarray) -> bytes:
+    nodes = [
+        _node("Gather", ["values", "input_ids"], "looked_up"),
+        _node("CastLike", ["attention_mask", "values"], "mask"),
+        _node("Mul", ["looked_up", "mask"], "masked"),
+        _node("ReduceSum", ["masked", "axes"], "logits"),
+    ]
+    graph = _message(
+        *((1, node) for node in nodes),
+        (2, "sum"),
+        (5, _constant("values", _FLOAT, values)),
+        (5, _constant("axes", _INT64, np.array([1], "<i8"))),
+        (11, _tensor("input_ids", _INT64)),
+        (11, _tensor("attention_mask", _INT64)),
+        (12, _tensor("logits", _FLOAT)),
+    )
+    format_version, operator_set = 8, _message((2, 15))
+    return _message((1, format_version), (7, graph), (8, operator_set))
+
+
+def _node(operator: str, inputs: list[str], output: str) -> bytes:
+    return _message(*((1, name) for name in inputs), (2, output), (4, operator))
+
+
+def _constant(name: str, element_type: int, vector: np.ndarray) -> bytes:
+    return _message((1, len(vector)), (2, element_type), (8, name), (9, vector.tobytes()))
+
+
+def _tensor(name: str, element_type: int) -> bytes:
+    return _message((1, name), (2, _message((1, _message((1, element_type))))))
+
+
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    """Encode numbered fields as a protocol buffer."""
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += _varint(number << 3) + _varint(value)
+        else:
+            content = value.encode() if isinstance(value, str) else value
+            encoded += _varint(number << 3 | 2) + _varint(len(content)) + content
+    return encoded
+
+
+def _varint(value: int) -> bytes:
+    return bytes([value]) if value < 128 else bytes([value % 128 + 128]) + _varint(value // 128)

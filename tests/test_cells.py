@@ -39,12 +39,8 @@ def test_finite_is_never_null(spark):
 def test_conversions_at_the_extremes(spark):
     concentrations = [1.0, 1000.0, 0.1, 0.0, -5.0, math.inf, None]
     assert apply(spark, to_pic50, concentrations, "double") == [9, 6, 10, 19, 19, -math.inf, None]
-    assert apply(spark, to_ic50_nm, [7.0, -400.0, math.inf, None], "double") == [
-        100,
-        math.inf,
-        0,
-        None,
-    ]
+    potencies = [7.0, -400.0, math.inf, None]
+    assert apply(spark, to_ic50_nm, potencies, "double") == [100, math.inf, 0, None]
 
 
 def test_conversions_undo_each_other(spark):

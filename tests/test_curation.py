@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from assayfold.operators.assay_reports import approximate_deciles
 from assayfold.operators.curation import (
     compound_medians,
     medians_by_key,
@@ -71,6 +72,11 @@ def test_the_range_applies_before_the_median_and_pic50_is_never_filled_in(spark)
     assert_same(compound_medians(with_label(raw)), [{"smiles": "C(C)O", "pic50": 7.5, "n_rows": 2}])
 
 
+def test_concentrations_are_converted_before_the_median(spark):
+    raw = spark.createDataFrame([("C", "1"), ("C", "100"), ("C", "0")], ["smiles", "ic50_nm"])
+    assert_same(compound_medians(with_label(raw)), [{"smiles": "C", "pic50": 8.0, "n_rows": 2}])
+
+
 @pytest.mark.parametrize(
     ("schema", "message"),
     [("pic50 string", "missing column smiles"), ("smiles string", "no activity")],
@@ -119,8 +125,18 @@ def test_approximate_deciles_are_within_a_thousandth_in_rank(spark, data_dir):
         assert (labels <= edge).sum() >= (decile / 10 - 0.001) * len(labels) - 1
 
 
+def test_approximate_deciles_of_more_labels_than_a_sketch_holds(spark):
+    n_labels = 600_000
+    rows = spark.range(0, n_labels, 1, 6)
+    assays = rows.selectExpr("'C' AS smiles", f"string(6 + 4 * id / {n_labels}) AS pic50")
+    edges = [row.edge for row in sorted(approximate_deciles(assays).collect())]
+    assert edges == pytest.approx(np.linspace(6, 10, 11), abs=4 * 0.001)
+
+
 def test_approximate_medians_are_within_half_a_percent_in_rank(spark, data_dir):
-    sql = f"SELECT structure, list(label) AS labels FROM {curation_sql.PARSED_ASSAYS} WHERE kept GROUP BY ALL"
+    sql = f"""
+        SELECT structure, list(label) AS labels
+        FROM {curation_sql.PARSED_ASSAYS} WHERE kept GROUP BY ALL"""
     groups = {row["structure"]: np.array(row["labels"]) for row in sql_records(data_dir, sql)}
     for structure, n_rows, estimate in curation.approx_replicate_medians(spark, data_dir).collect():
         labels = groups.pop(structure)
@@ -131,8 +147,10 @@ def test_approximate_medians_are_within_half_a_percent_in_rank(spark, data_dir):
 
 def test_monthly_growth_is_within_five_percent_in_any_time_zone(spark, data_dir, configure):
     configure({"spark.sql.session.timeZone": "Asia/Seoul"})
-    sql = f"""SELECT date_trunc('month', make_timestamp(epoch_us(loaded_at)))::DATE AS month,
-        list(structure) AS structures FROM {curation_sql.PARSED_ASSAYS} WHERE kept GROUP BY ALL ORDER BY 1"""
+    sql = f"""
+        SELECT date_trunc('month', make_timestamp(epoch_us(loaded_at)))::DATE AS month,
+            list(structure) AS structures
+        FROM {curation_sql.PARSED_ASSAYS} WHERE kept GROUP BY ALL ORDER BY 1"""
     found, so_far = sorted(curation.approx_distinct_structures(spark, data_dir).collect()), set()
     for row, month in zip(found, sql_records(data_dir, sql), strict=True):
         so_far |= set(month["structures"])

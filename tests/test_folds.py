@@ -72,9 +72,8 @@ def test_scaffold_folds_are_whole_balanced_and_repeatable(spark, data_dir):
     scaffolds = splits.scaffold_groups(spark, data_dir).select(
         "mol_id", F.col("group_id").alias("scaffold")
     )
-    groups = split.join(scaffolds, "mol_id").groupBy("scaffold").agg(
-        F.collect_set("group_id"), F.min("mol_id")
-    )
+    alike = split.join(scaffolds, "mol_id").groupBy("scaffold")
+    groups = alike.agg(F.collect_set("group_id"), F.min("mol_id"))
     assert all(ids == [least] for _, ids, least in groups.collect())
     assert_balanced(split.select("group_id", "bin", "fold").collect())
     shuffled = read_table(spark, data_dir, "molecules").drop("fold").repartition(11, "pic50")
@@ -168,10 +167,8 @@ def test_extending_keeps_inherits_or_places_and_a_second_run_changes_nothing(
         if row["fold"] is not None:
             assert (origin, known_fold, fold) == ("kept", row["fold"], row["fold"])
         elif counts:
-            assert (origin, known_fold, fold) == (
-                "inherited",
-                *[max(sorted(counts), key=counts.get)] * 2,
-            )
+            most_frequent = max(sorted(counts), key=counts.get)
+            assert (origin, known_fold, fold) == ("inherited", most_frequent, most_frequent)
         else:
             assert (origin, known_fold) == ("new", None) and 1 <= fold <= 5
     files = set(tmp_path.rglob("*"))

@@ -12,7 +12,7 @@ from assayfold.operators.custom_metrics import evaluate_arrays
 from assayfold.operators.evaluation import EPOCH, usable_pairs
 from assayfold.operators.joins import attach
 from assayfold.operators.ordering import number_rows, value_ranks
-from assayfold.operators.quantiles import with_quantiles
+from assayfold.operators.quantiles import tally, with_quantiles
 from assayfold.plans import evaluation, evaluation_sql, runs_sql
 from assayfold.runtime import MAX_GROUP_ROWS, BoundedBroadcast, collect_bounded, small_frame
 from assayfold.sources.configs import runnable_train_configs
@@ -35,16 +35,16 @@ def groups() -> dict[str | None, np.ndarray]:
     }
 
 
-def as_rows(spark, groups):
+def as_tallies(spark, groups):
     rows = [{"key": key, "value": value} for key, values in groups.items() for value in values]
-    return small_frame(spark, rows, "key string, value double")
+    return tally(small_frame(spark, rows, "key string, value double"), "key", "value")
 
 
 @pytest.mark.parametrize("limit", [100, 10**6])
 def test_quantiles_are_exact(spark, configure, groups, limit):
     configure({MAX_GROUP_ROWS: limit})
-    rows = as_rows(spark, groups)
-    found = with_quantiles(rows, ["key"], "value", LEVELS, F.sum("value")).collect()
+    summed = F.sum(F.col("value") * F.col("n_rows"))
+    found = with_quantiles(as_tallies(spark, groups), ["key"], "value", LEVELS, summed).collect()
     assert len(found) == len(groups)
     for key, *quantiles, total in found:
         expected = np.quantile(groups[key], list(LEVELS.values()))
@@ -54,8 +54,9 @@ def test_quantiles_are_exact(spark, configure, groups, limit):
 
 def test_weighted_quantiles_of_a_whole_table(spark, configure, groups):
     configure({MAX_GROUP_ROWS: 100})
-    weight = F.when(F.col("key") == "spread", 3).otherwise(1)
-    found = with_quantiles(as_rows(spark, groups), [], "value", LEVELS, weight=weight)
+    tripled = F.col("n_rows") * F.when(F.col("key") == "spread", 3).otherwise(1)
+    tallies = as_tallies(spark, groups).withColumn("n_rows", tripled)
+    found = with_quantiles(tallies, [], "value", LEVELS)
     values = np.concatenate([*groups.values(), groups["spread"], groups["spread"]])
     expected = np.quantile(values, list(LEVELS.values()))
     assert list(found.first()) == pytest.approx(expected, abs=1e-14, rel=0)

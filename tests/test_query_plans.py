@@ -15,7 +15,7 @@ QUERIES = ready_made_queries()
 TRAINING = [name for name in QUERIES if hasattr(heads, name) or hasattr(sequence_models, name)]
 OTHERS = [name for name in QUERIES if name not in TRAINING]
 
-# One task sees a summary per input task, per month or per slice of the scores, but never rows.
+# One task sees a fixed number of sketches, or a row per month or per slice of the scores.
 ENDS_IN_ONE_TASK = {"approx_quantile_edges", "approx_distinct_structures", "run_leaderboard"}
 APPLIES_PYTHON = {
     "fold_leak_audit",

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from assayfold.jobs.score import run_scoring
 from assayfold.jobs.screening import Screen
-from assayfold.operators.scoring import with_scores
+from assayfold.operators.scoring import Ensemble, with_scores
 from assayfold.plans import runs, scoring, uploads
 from assayfold.sources import manifests
 from assayfold.sources.configs import ScoreConfig
-from assayfold.sources.manifests import ManifestError, load_release
+from assayfold.sources.manifests import FileRegistry, ManifestError, load_release
 from assayfold.sources.tables import read_table
 from tests import brute_force
+from tests.exported_models import write_exported_checkpoint
 from tests.support import csv_records, records
 
 
@@ -42,11 +43,8 @@ def test_loading_one_manifest_agrees_with_validating_all(spark, data_dir):
         except ManifestError as error:
             assert error.status == row.status
         else:
-            assert ("ok", manifest.max_len, len(checkpoints)) == (
-                row.status,
-                row.max_len,
-                row.n_entries,
-            )
+            assert row.status == "ok"
+            assert (manifest.max_len, len(checkpoints)) == (row.max_len, row.n_entries)
 
 
 def test_checkpoints_too_large_to_ship_are_passed_by_path(spark, small_dir, monkeypatch):
@@ -64,13 +62,10 @@ def test_a_submission_keeps_order_and_ids_and_scores_the_least_spelling(
     )
     submission = score_file(spark, awkward_dir, tmp_path, text)
     entries, max_len = brute_force.current_release(awkward_dir)
-    ic50 = 10 ** (
-        9 - np.mean([brute_force.pooled_prediction(entry, "C(C)O", max_len) for entry in entries])
-    )
-    assert (submission.path, submission.n_unscored) == (
-        f"{tmp_path}/models/current/submission.csv",
-        1,
-    )
+    predictions = [brute_force.pooled_prediction(entry, "C(C)O", max_len) for entry in entries]
+    ic50 = 10 ** (9 - np.mean(predictions))
+    assert submission.path == f"{tmp_path}/models/current/submission.csv"
+    assert submission.n_unscored == 1
     written = [(row["ID"], float(row["ASK1_IC50_nM"] or 0)) for row in csv_records(submission.path)]
     assert written == [("007", pytest.approx(ic50)), ('a,"b"', 0), ("007", pytest.approx(ic50))]
 
@@ -139,15 +134,42 @@ def test_a_loader_of_the_callers_can_read_any_checkpoint_folder(spark, tmp_path)
         test_csv_path=f"{tmp_path}/test.csv",
         eval_batch_size=2,
     )
-    assert [row.ic50_nm for row in run_scoring(spark, config, loader=loader).rows.collect()] == [
-        100
-    ] * 3
+    scored = run_scoring(spark, config, loader=loader).rows
+    assert [row.ic50_nm for row in scored.collect()] == [100] * 3
+
+
+def scores_by_files(spark, folder, checkpoints: list[str], max_len: int, cells: list[str]) -> dict:
+    folds = [{"checkpoint": path} for path in checkpoints]
+    manifest = folder / "manifest.json"
+    manifest.write_text(json.dumps({"model_name": "m", "max_len": max_len, "folds": folds}))
+    ensemble = Ensemble.load(FileRegistry(spark), str(manifest))
+    assert all(checkpoint.keys() == {"ckpt_path", "uri"} for checkpoint in ensemble.checkpoints)
+    rows = spark.createDataFrame([(cell,) for cell in cells], "smiles string").coalesce(1)
+    return dict(with_scores(rows, ensemble).select("smiles", "pic50").collect())
+
+
+def test_exported_networks_score_with_their_own_tokenizer(spark, tmp_path):
+    checkpoints = [
+        write_exported_checkpoint(tmp_path / "fold 1", [4, 2, -1, 0.25, 0.5, 1]),
+        write_exported_checkpoint(tmp_path / "földer 2", [5, 3, -1, 0.25, 0.5, 1]),
+    ]
+    expected = {"C": 7.25, "CC": 8, "CCO": 8.5, "CCC": 8.25, "N": 6, "O" * 99: 8.5, "C(": None}
+    assert scores_by_files(spark, tmp_path, checkpoints, 5, list(expected)) == expected
+
+
+def test_tasks_read_checkpoint_files_that_are_too_large_to_ship(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(manifests, "MAX_SHIPPED_BYTES", 1000)
+    (entry, *_), max_len = brute_force.current_release(small_dir)
+    (tmp_path / "large.json").write_text(json.dumps({"model": entry}))
+    found = scores_by_files(spark, tmp_path, [str(tmp_path / "large.json")], max_len, ["CCO"])
+    assert found["CCO"] == pytest.approx(brute_force.pooled_prediction(entry, "CCO", max_len))
 
 
 def test_neither_batch_size_nor_entry_order_changes_a_single_bit(spark, small_dir):
-    ensemble, candidates = scoring.released_ensemble(spark, small_dir), read_table(
-        spark, small_dir, "candidates"
-    )
+    ensemble = scoring.released_ensemble(spark, small_dir)
+    candidates = read_table(spark, small_dir, "candidates")
     variants = [
         ensemble,
         replace(ensemble, batch_size=1),
@@ -163,34 +185,25 @@ def test_neither_batch_size_nor_entry_order_changes_a_single_bit(spark, small_di
 def test_each_upload_gets_a_submission_in_record_order_or_is_quarantined(
     spark, awkward_dir, tmp_path
 ):
-    by_file = defaultdict(list)
-    for row in sorted(
-        uploads.score_csv_files(spark, awkward_dir, str(tmp_path)).collect(),
-        key=lambda row: row[:2],
-    ):
+    scored, by_file = uploads.score_csv_files(spark, awkward_dir, str(tmp_path)), defaultdict(list)
+    for row in scored.orderBy("file_id", "row_no").collect():
         by_file[row.file_id].append((row.ext_id or "", row.ic50_nm or 0))
     for file_id, expected in by_file.items():
         written = csv_records(tmp_path / f"submissions/file_id={file_id}")
         assert [(row["ID"], float(row["ASK1_IC50_nM"] or 0)) for row in written] == expected
-    checked = uploads.csv_header_check(spark, awkward_dir).join(
-        read_table(spark, awkward_dir, "csv_files"), "file_id"
-    )
-    unusable = (
-        checked.where("kind = 'test' AND status <> 'ok'").select("file_id", "status").collect()
-    )
-    assert {
-        row["file_id"]: row["reason"] for row in pq.read_table(tmp_path / "quarantine").to_pylist()
-    } == dict(unusable)
+    files = read_table(spark, awkward_dir, "csv_files")
+    checked = uploads.csv_header_check(spark, awkward_dir).join(files, "file_id")
+    unusable = checked.where("kind = 'test' AND status <> 'ok'").select("file_id", "status")
+    quarantined = pq.read_table(tmp_path / "quarantine").to_pylist()
+    assert {row["file_id"]: row["reason"] for row in quarantined} == dict(unusable.collect())
 
 
 def test_a_screen_survives_a_crash_in_the_middle_of_a_batch(spark, small_dir, tmp_path):
-    ensemble, candidates = scoring.released_ensemble(spark, small_dir), read_table(
-        spark, small_dir, "candidates"
-    )
+    ensemble = scoring.released_ensemble(spark, small_dir)
+    candidates = read_table(spark, small_dir, "candidates")
     ids = sorted(row["cand_id"] for row in records(candidates))
-    crash = F.when(F.col("cand_id") == ids[len(ids) // 2], F.raise_error("lost")).otherwise(
-        F.col("deck")
-    )
+    in_the_middle = F.col("cand_id") == ids[len(ids) // 2]
+    crash = F.when(in_the_middle, F.raise_error("lost")).otherwise(F.col("deck"))
     with pytest.raises(Exception, match="lost"):
         Screen(candidates.withColumn("deck", crash), ensemble, str(tmp_path), n_batches=3).run()
 
@@ -201,10 +214,6 @@ def test_a_screen_survives_a_crash_in_the_middle_of_a_batch(spark, small_dir, tm
     files = set(tmp_path.rglob("*"))
     Screen(candidates, ensemble, str(tmp_path), n_batches=3).run()
     assert set(tmp_path.rglob("*")) == files
+    previous = scoring.released_ensemble(spark, small_dir, scoring.PREVIOUS_MANIFEST)
     with pytest.raises(ValueError, match="another ensemble"):
-        Screen(
-            candidates,
-            scoring.released_ensemble(spark, small_dir, scoring.PREVIOUS_MANIFEST),
-            str(tmp_path),
-            3,
-        )
+        Screen(candidates, previous, str(tmp_path), n_batches=3)

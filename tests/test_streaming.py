@@ -61,9 +61,7 @@ def test_intake(spark, small_dir, tmp_path):
     assays = read_table(spark, small_dir, "assays").distinct()
     assert_agree(job.accepted.read(), accepted(with_label(assays)))
     assert_agree(job.quarantine.read(), curation.assay_quarantine(spark, small_dir))
-    assert job.read().agg(
-        F.sum(F.col("n_accepted") + F.col("n_rejected"))
-    ).first()[0] == assays.count()
+    assert sum(day.n_accepted + day.n_rejected for day in job.read().collect()) == assays.count()
 
 
 def test_uploads(spark, awkward_dir, tmp_path):

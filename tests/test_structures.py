@@ -7,6 +7,7 @@ from itertools import combinations, product
 from random import Random
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from assayfold.functions.graphs import Graphs
 from assayfold.functions.smiles import atom_count, token_count, tokens_of
 from assayfold.models.inputs import SPECIAL_TOKENS, Tokenizer
-from assayfold.operators.structures import with_structure
+from assayfold.operators.structures import map_distinct, with_structure
 from assayfold.plans.curation import canonical_compounds
 from assayfold.plans.splits import scaffold_groups
 from assayfold.runtime import small_frame
@@ -40,6 +41,10 @@ def random_cells(count: int) -> list[str]:
     return ["C" + "".join(random.choices(PIECES, k=random.randint(0, 8))) for _ in range(count)]
 
 
+def valid_among(cells: list[str | None]) -> list[str]:
+    return list(filter(None, map(brute_force.valid_structure, cells)))
+
+
 def plain_graph(edges) -> brute_force.Graph:
     bonds = defaultdict(dict)
     for a, b in edges:
@@ -73,17 +78,13 @@ def test_validity_and_token_counts(spark):
 
 
 def test_array_tokenizer_matches_the_pattern():
-    structures = list(
-        filter(None, map(brute_force.valid_structure, SMILES_CELLS + random_cells(5000)))
-    )
+    structures = valid_among(SMILES_CELLS + random_cells(5000))
     tokenizer = Tokenizer((*SPECIAL_TOKENS, "C", "Cl", "%10", "1", "(", "[nH]"), max_len=7)
-    for structure, ids in zip(
-        structures[3:], tokenizer.sequences(pa.array(structures)[3:]), strict=True
-    ):
+    sequences = tokenizer.sequences(pa.array(structures)[3:])
+    for structure, ids in zip(structures[3:], sequences, strict=True):
         known = [t if t in tokenizer.tokens else "[UNK]" for t in brute_force.tokens(structure)[:5]]
-        assert (
-            [tokenizer.tokens[index] for index in ids if index >= 0] == ["[CLS]", *known, "[SEP]"]
-        )
+        spelled = [tokenizer.tokens[index] for index in ids if index >= 0]
+        assert spelled == ["[CLS]", *known, "[SEP]"]
 
 
 @pytest.mark.parametrize(
@@ -122,9 +123,7 @@ def test_keys_are_equal_exactly_for_matching_graphs(left, right, seed):
 
 
 def test_a_key_does_not_depend_on_the_rest_of_its_batch():
-    structures = list(
-        filter(None, map(brute_force.valid_structure, SMILES_CELLS + random_cells(3000)))
-    )
+    structures = valid_among(SMILES_CELLS + random_cells(3000))
     together = Graphs.read(pa.array(structures))
     assert together.keys().to_pylist() == list(map(compound, structures))
     assert together.scaffolds().keys().to_pylist() == [
@@ -133,6 +132,17 @@ def test_a_key_does_not_depend_on_the_rest_of_its_batch():
     assert len(Graphs.read(pa.array([], pa.string())).scaffolds().keys()) == 0
 
 
+def test_long_texts_are_mapped_in_pieces_and_each_only_once():
+    cells, sizes = [None, *("C" * length for length in range(2500))] * 2, []
+
+    def lengths(texts: pa.Array) -> pa.Array:
+        sizes.append(len(texts))
+        return pc.utf8_length(texts)
+
+    assert map_distinct(pa.array(cells), lengths) == pc.utf8_length(pa.array(cells))
+    assert len(sizes) > 1 and sum(sizes) == 2500
+
+
 def test_cages_that_look_alike_from_every_atom_are_told_apart():
     cells = list(product(range(4), repeat=2))
     steps = {(0, 1), (0, 3), (1, 0), (3, 0), (1, 1), (3, 3)}
@@ -178,9 +188,8 @@ def test_canonical_compounds(spark, data_dir):
 def test_scaffold_groups(spark, data_dir):
     molecules = table_records(data_dir, "molecules")
     structures = {row["mol_id"]: brute_force.valid_structure(row["smiles"]) for row in molecules}
-    alike, groups = (
-        brute_force.least_alike(structures.values(), brute_force.scaffold), defaultdict(list)
-    )
+    alike = brute_force.least_alike(structures.values(), brute_force.scaffold)
+    groups = defaultdict(list)
     for mol_id, structure in structures.items():
         groups[alike[structure]].append(mol_id)
     expected = []

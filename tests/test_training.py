@@ -55,9 +55,8 @@ def test_training_on_given_folds(spark, medium_dir, tmp_path):
         (float(row["pIC50_oof"]) - float(row["pIC50_true"])) ** 2 for row in written
     )
     assert sum(row["n_val"] * row["rmse"] ** 2 for row in report) == pytest.approx(squared_error)
-    assert [float(row["score"]) for row in csv_records(tmp_path / "fold_metrics.csv")] == [
-        row["score"] for row in report
-    ]
+    fold_metrics = csv_records(tmp_path / "fold_metrics.csv")
+    assert [float(row["score"]) for row in fold_metrics] == [row["score"] for row in report]
     assert (manifest["n_folds"], manifest["max_len"]) == (5, 256)
 
     for row, entry in zip(report, manifest["folds"], strict=True):
@@ -68,11 +67,8 @@ def test_training_on_given_folds(spark, medium_dir, tmp_path):
         assert row["rmse"] <= 0.9 * row["baseline_rmse"]
         scores = row["epoch_scores"]
         assert len(scores) == 10 and scores[row["best_epoch"] - 1] == max(scores) == row["score"]
-        assert (entry["fold"], entry["best_epoch"], entry["best_score"]) == (
-            row["fold"],
-            row["best_epoch"],
-            row["score"],
-        )
+        assert (entry["fold"], entry["best_epoch"]) == (row["fold"], row["best_epoch"])
+        assert entry["best_score"] == row["score"]
         assert saved_epochs(Path(entry["checkpoint"]).parent) == [min(row["best_epoch"], 9), 10]
 
 
@@ -87,9 +83,8 @@ def test_trained_models_reach_scoring_through_the_manifest(spark, medium_dir, tm
         for row in sql_records(medium_dir, curation_sql.REPLICATE_SUMMARY)
     }
     assert len(scored) == len(structures) == len(csv_records(tmp_path / "submission.csv"))
-    assert len({(structures[row["cand_id"]], row["pic50"]) for row in scored}) == len(
-        set(structures.values())
-    )
+    distinct_scores = {(structures[row["cand_id"]], row["pic50"]) for row in scored}
+    assert len(distinct_scores) == len(set(structures.values()))
     pairs = []
     for cand_id, n_models, fold_preds, pic50, ic50_nm in map(dict.values, scored):
         if structures[cand_id] is None:
@@ -122,13 +117,8 @@ def test_a_stopped_run_resumes_past_a_half_written_checkpoint(data, tmp_path, ki
     newest.write_text(newest.read_text()[:700])
 
     restarted = CrossValidation(data, learner, settings)
-    assert {fold: state.epoch for fold, state in restarted.states.items()} == {
-        1: 3,
-        2: 2,
-        3: 3,
-        4: 3,
-        5: 3,
-    }
+    epochs = {fold: state.epoch for fold, state in restarted.states.items()}
+    assert epochs == {1: 3, 2: 2, 3: 3, 4: 3, 5: 3}
     resumed = restarted.finish()
     assert_same(resumed.fold_report, records(unbroken.fold_report))
     assert_same(resumed.out_of_fold, records(unbroken.out_of_fold))
@@ -173,9 +163,8 @@ def test_warm_start(spark, data_dir, tmp_path):
     released = json.loads((tmp_path / "manifest.json").read_text())["folds"]
     expected = []
     for (number, before), entry in zip(continued, released, strict=True):
-        after, own = (
-            json.loads(Path(entry["checkpoint"]).read_text())["model"], folds == entry["fold"]
-        )
+        after = json.loads(Path(entry["checkpoint"]).read_text())["model"]
+        own = folds == entry["fold"]
         row = {
             "entry_no": number,
             "fold": before["fold"],
