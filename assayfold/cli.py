@@ -37,7 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("assayfold").setLevel(logging.INFO)
-    options.run(build_session(), options)
+    try:
+        options.run(build_session(), options)
+    except (ValueError, FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"assayfold: {error}") from error
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -70,7 +73,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.manifest:
         job = kind(spark, options.out, Ensemble.load(FileRegistry(spark), options.manifest))
     else:
-        raise SystemExit("the score stream needs --manifest")
+        raise ValueError("the score stream needs --manifest")
     if options.once:
         job.catch_up(options.inbox)
     else:

@@ -110,8 +110,9 @@ def approximate_deciles(assays: DataFrame) -> DataFrame:
             F.kll_sketch_agg_double("label", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
-    levels = F.lit([decile / 10 for decile in range(1, 10)])
-    inner = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), levels)
+    # Without the size, a task that gets no sketch would lower the merged one to the default.
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    inner = F.kll_sketch_get_quantile_double(merged, F.lit([step / 10 for step in range(1, 10)]))
     edges = F.concat(F.array(F.min("least")), inner, F.array(F.max("greatest")))
     summary = parts.agg(
         F.sum("n_values").alias("n_values"), F.when(F.count("*") > 0, edges).alias("edges")

@@ -50,7 +50,7 @@ class SharedPath:
     def read_text(self) -> str:
         """Return the content; a ``ValueError`` means that it is damaged."""
         if not self.exists():
-            raise FileNotFoundError(self._text)
+            raise FileNotFoundError(f"{self} doesn't exist")
         stream = self._system.open(self._path)
         try:
             text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -73,7 +73,7 @@ class SharedPath:
     def move_to(self, target: SharedPath) -> None:
         """Rename this path to ``target``, which must not exist yet."""
         if target.exists():
-            raise FileExistsError(str(target))
+            raise FileExistsError(f"{target} already exists")
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
@@ -84,7 +84,7 @@ class SharedPath:
         Readers see the whole output or none of it. An existing output is never replaced.
         """
         if self.exists():
-            raise FileExistsError(self._text)
+            raise FileExistsError(f"{self} already exists")
         folder = posixpath.dirname(self._text.rstrip("/"))
         draft = SharedPath(self.spark, posixpath.join(folder, f"_draft-{uuid.uuid4().hex}"))
         try:

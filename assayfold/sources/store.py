@@ -145,13 +145,13 @@ class SummaryTable(ABC):
         """
         pending = range(self.summaries.last_batch() + 1, batch_id + 1)
         ledger, new_facts = self.ledger.read(), self.ledger.read(*pending)
-        if pending.start == 0 or new_facts.count() > max_group_rows(self.ledger.spark):
+        if pending.start == 0 or (n_new := new_facts.count()) > max_group_rows(self.ledger.spark):
             self.summaries.replace(batch_id, self.summarize(ledger))
-            return
-        digest = F.xxhash64(*self.summaries.keys).alias("_digest")
-        touched = F.broadcast(new_facts.select(digest))
-        affected = ledger.select("*", digest).join(touched, "_digest", "left_semi")
-        self.summaries.upsert(batch_id, self.summarize(affected))
+        elif n_new > 0:
+            digest = F.xxhash64(*self.summaries.keys).alias("_digest")
+            touched = F.broadcast(new_facts.select(digest))
+            affected = ledger.select("*", digest).join(touched, "_digest", "left_semi")
+            self.summaries.upsert(batch_id, self.summarize(affected))
 
 
 def _version(batch_name: str) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import io
 import json
 import re
 import uuid
@@ -40,7 +42,7 @@ class CheckpointFolder:
             "epoch": state.epoch,
             "history": state.history,
             "model": state.model.to_checkpoint(),
-            "optimizer": {name: value.tolist() for name, value in state.optimizer.items()},
+            "optimizer": {name: _pack(value) for name, value in state.optimizer.items()},
         }
         file.write_text(json.dumps(document))
         self._written[state.epoch] = file
@@ -77,6 +79,17 @@ class CheckpointFolder:
             document["fold"],
             load_model(document["model"], self.max_len),
             document["epoch"],
-            {name: np.array(value) for name, value in document["optimizer"].items()},
+            {name: _unpack(value) for name, value in document["optimizer"].items()},
             history=tuple(document["history"]),
         )
+
+
+def _pack(array: np.ndarray) -> str:
+    """Encode an array that no person reads, exactly and much faster than as decimal text."""
+    buffer = io.BytesIO()
+    np.save(buffer, array, allow_pickle=False)
+    return base64.b64encode(buffer.getvalue()).decode()
+
+
+def _unpack(text: str) -> np.ndarray:
+    return np.load(io.BytesIO(base64.b64decode(text)), allow_pickle=False)

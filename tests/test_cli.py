@@ -64,6 +64,13 @@ def test_a_canonicalizer_decides_what_one_compound_is(run, tmp_path):
     assert scores[0] == scores[1] != scores[2] and scores[4:] == ["", ""]
 
 
+def test_a_faulty_config_ends_with_a_plain_message(run):
+    with pytest.raises(SystemExit, match="must set dataset_path"):
+        run("train", n_folds=5)
+    with pytest.raises(SystemExit, match="n_folds must be of type int"):
+        run("train", dataset_path="train.csv", n_folds="five")
+
+
 def test_query_and_stream(spark, small_dir, tmp_path):
     best, inbox, live = (tmp_path / name for name in ("best", "inbox", "live"))
     main(["query", "best_checkpoint", "--data", small_dir, "--out", str(best)])

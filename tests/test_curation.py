@@ -125,7 +125,9 @@ def test_approximate_deciles_are_within_a_thousandth_in_rank(spark, data_dir):
         assert (labels <= edge).sum() >= (decile / 10 - 0.001) * len(labels) - 1
 
 
-def test_approximate_deciles_of_more_labels_than_a_sketch_holds(spark):
+@pytest.mark.parametrize("empty_tasks", [False, True])
+def test_approximate_deciles_of_more_labels_than_a_sketch_holds(spark, configure, empty_tasks):
+    configure({"spark.sql.adaptive.enabled": not empty_tasks, "spark.sql.shuffle.partitions": 64})
     n_labels = 600_000
     rows = spark.range(0, n_labels, 1, 6)
     assays = rows.selectExpr("'C' AS smiles", f"string(6 + 4 * id / {n_labels}) AS pic50")
