@@ -87,7 +87,13 @@ class CrossValidation:
                 write_csv(rows, str(self.root / name))
         manifest_path = self.root / MANIFEST_NAME
         if not manifest_path.exists():
-            Manifest(self.learner.name, self.settings.max_len, entries).publish(manifest_path)
+            manifest = Manifest(
+                self.learner.name,
+                self.settings.max_len,
+                entries,
+                canonicalizer=self.settings.canonicalizer,
+            )
+            manifest.publish(manifest_path)
         return Release(str(manifest_path), report, out_of_fold)
 
     def _best_checkpoints(self) -> tuple[tuple[Entry, ...], dict[int, Model]]:

@@ -16,7 +16,7 @@ from assayfold.runtime import materialize
 from assayfold.sources.configs import TrainConfig, TrainSettings
 from assayfold.sources.csv_files import SMILES_HEADER, read_csv
 from assayfold.sources.files import SharedPath
-from assayfold.sources.tables import require_columns
+from assayfold.sources.tables import is_table, require_columns
 from assayfold.training.epochs import FoldState
 from assayfold.training.minibatch import MinibatchTrainer
 from assayfold.training.subwords import learn_subwords
@@ -37,10 +37,13 @@ DESCRIPTORS = {
 
 
 def run_pretraining(spark: SparkSession, config: TrainConfig) -> str:
-    """Pretrain on the distinct valid structures of the config's CSV, which needs no labels."""
-    cells = read_csv(spark, config.dataset_path, config.multiline_csv)
-    require_columns(cells, SMILES_HEADER)
-    distinct = cells.select(structure_of(SMILES_HEADER).alias("structure")).distinct()
+    """Pretrain on the distinct valid structures of the config's data, which needs no labels."""
+    if is_table(config.dataset_path):
+        cells, column = spark.read.parquet(config.dataset_path), "smiles"
+    else:
+        cells, column = read_csv(spark, config.dataset_path, config.multiline_csv), SMILES_HEADER
+    require_columns(cells, column)
+    distinct = cells.select(structure_of(column).alias("structure")).distinct()
     return pretrain(materialize(keep_valid(distinct), "structures"), config)
 
 

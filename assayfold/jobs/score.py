@@ -23,7 +23,7 @@ from assayfold.sources.csv_files import (
 )
 from assayfold.sources.files import SharedPath
 from assayfold.sources.manifests import DEFAULT_SUBMISSION_NAME, FileRegistry, Registry
-from assayfold.sources.tables import require_columns
+from assayfold.sources.tables import is_table, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -43,13 +43,16 @@ def run_scoring(
     registry: Registry | None = None,
     loader: ModelLoader = load_model,
 ) -> Submission:
-    """Score every row of the config's CSV, and write the submission beside the manifest.
+    """Score every row of the config's input, and write the submission beside the manifest.
 
     The manifest and its checkpoints are checked before any data is read. No row is dropped: one
     without a valid structure has no score.
     """
     registry = registry or FileRegistry(spark)
     ensemble = Ensemble.load(registry, config.manifest_path, loader, config.eval_batch_size)
+    trained_with = ensemble.manifest.canonicalizer
+    if trained_with not in (None, config.canonicalizer):
+        raise ValueError(f"the config must set the canonicalizer of the training, {trained_with}")
     name = config.submission_name or ensemble.manifest.submission_name or DEFAULT_SUBMISSION_NAME
     path = registry.beside(config.manifest_path, name)
     spelling = canonicalizer_rule(config.canonicalizer) if config.canonicalizer else None
@@ -85,7 +88,16 @@ def write_submission(scored: DataFrame, order: str, path: str) -> Submission:
 
 
 def _read_candidates(spark: SparkSession, config: ScoreConfig) -> DataFrame:
-    """Return ``position``, ``ext_id`` and ``smiles``. Without an ID column, IDs count from 0."""
+    """Return each candidate's ``position``, ``smiles`` and ``ext_id``."""
+    if not is_table(config.test_csv_path):
+        return _read_candidate_csv(spark, config)
+    table, order = spark.read.parquet(config.test_csv_path), config.order_column or "cand_id"
+    require_columns(table, order, "smiles", "ext_id")
+    return table.select(table[order].alias("position"), "smiles", "ext_id")
+
+
+def _read_candidate_csv(spark: SparkSession, config: ScoreConfig) -> DataFrame:
+    """Read the candidates from CSV. Without an ID column, IDs count from 0 in input order."""
     cells = read_csv(spark, config.test_csv_path, config.multiline_csv)
     require_columns(cells, SMILES_HEADER)
     if config.order_column:

@@ -11,7 +11,6 @@ from assayfold.models.inputs import Tokenizer
 from assayfold.models.pooled import PooledNetwork
 from assayfold.models.transformer import Transformer
 from assayfold.operators.curation import (
-    KeyRule,
     canonicalizer_rule,
     compound_medians,
     medians_by_key,
@@ -19,11 +18,12 @@ from assayfold.operators.curation import (
 )
 from assayfold.operators.encoding import learn_vocabulary, read_vocabulary
 from assayfold.operators.folds import scaffold_folds
-from assayfold.operators.structures import keep_valid
+from assayfold.operators.structures import valid_structures
 from assayfold.runtime import materialize, parallelism
 from assayfold.sources.configs import TrainConfig, TrainSettings
 from assayfold.sources.csv_files import read_assay_csv
 from assayfold.sources.manifests import FileRegistry
+from assayfold.sources.tables import is_table
 from assayfold.training.epochs import Learner
 from assayfold.training.examples import TrainingSet
 from assayfold.training.least_squares import ConjugateGradient, training_errors
@@ -35,24 +35,24 @@ _NETWORKS = {kind.architecture: kind for kind in (PooledNetwork, Transformer)}
 def run_training(
     spark: SparkSession, config: TrainConfig, vocab: DataFrame | None = None
 ) -> Release:
-    """Curate the config's CSV, split it by scaffold, and train and release a model per fold."""
-    raw = read_assay_csv(spark, config.dataset_path, config.multiline_csv)
-    spelling = canonicalizer_rule(config.canonicalizer) if config.canonicalizer else None
-    return train_on_structures(split_compounds(raw, config, spelling), config, vocab)
+    """Curate the config's data, split it by scaffold, and train and release a model per fold."""
+    if is_table(config.dataset_path):
+        raw = spark.read.parquet(config.dataset_path)
+    else:
+        raw = read_assay_csv(spark, config.dataset_path, config.multiline_csv)
+    return train_on_structures(split_compounds(raw, config), config, vocab)
 
 
-def split_compounds(
-    raw: DataFrame, settings: TrainSettings, spelling: KeyRule | None = None
-) -> TrainingSet:
+def split_compounds(raw: DataFrame, settings: TrainSettings) -> TrainingSet:
     """Consolidate raw measurements per compound and deal whole scaffolds into folds.
 
-    Compounds are matched as graphs, unless a rule gives the canonical ``spelling`` of each cell.
+    Compounds are matched as graphs, unless the settings name a canonicalizer.
     """
-    if spelling is None:
+    if settings.canonicalizer is None:
         compounds = compound_medians(with_label(raw))
     else:
-        spelled = medians_by_key(with_label(raw), spelling).withColumnRenamed("parent", "structure")
-        compounds = keep_valid(spelled).withColumnRenamed("structure", "smiles")
+        spelled = medians_by_key(with_label(raw), canonicalizer_rule(settings.canonicalizer))
+        compounds = valid_structures(spelled.withColumnRenamed("parent", "smiles"))
     compounds = compounds.repartition(parallelism(raw.sparkSession), "smiles")
     folded = scaffold_folds(compounds, "smiles", settings.n_folds, settings.seed)
     examples = folded.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from assayfold.operators.scoring import Ensemble
 from assayfold.runtime import constant
 from assayfold.sources.configs import TrainSettings
 from assayfold.sources.files import SharedPath
-from assayfold.sources.manifests import MANIFEST_NAME, Entry, FileRegistry, Manifest
+from assayfold.sources.manifests import MANIFEST_NAME, Entry, FileRegistry
 from assayfold.training.checkpoints import CheckpointFolder
 from assayfold.training.epochs import FoldState
 from assayfold.training.examples import TrainingSet
@@ -40,7 +42,7 @@ def warm_start(data: TrainingSet, released: Ensemble, settings: TrainSettings) -
     for place, state in zip(places, states):
         path = CheckpointFolder(root / f"entry{place + 1}", manifest.max_len).save(state)
         entries.append(Entry(state.fold, state.epoch, metrics[state.fold].pop(0)["score"], path))
-    Manifest(manifest.model_name, manifest.max_len, tuple(entries)).publish(root / MANIFEST_NAME)
+    replace(manifest, entries=tuple(entries)).publish(root / MANIFEST_NAME)
 
     written = Ensemble.load(
         FileRegistry(spark), str(root / MANIFEST_NAME), batch_size=released.batch_size

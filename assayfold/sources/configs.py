@@ -29,7 +29,9 @@ class TrainSettings:
     """How fold models are trained, and where their checkpoints and reports go.
 
     ``model_name`` is an architecture, or the path of a checkpoint to fine-tune. ``lr_cycles`` is
-    the number of cosine waves of a schedule with restarts.
+    the number of cosine waves of a schedule with restarts. ``canonicalizer`` names a chemistry
+    toolkit's function, as ``module:function``, that gives each compound its one spelling in place
+    of the built-in graph matching.
     """
 
     model_name: str | None = None
@@ -46,27 +48,26 @@ class TrainSettings:
     weight_decay: float = 0.01
     warmup_ratio: float = 0.1
     lr_cycles: int = field(default=1, metadata={"tabulated": False})
+    canonicalizer: str | None = field(default=None, metadata={"tabulated": False})
 
 
 @dataclass(frozen=True, kw_only=True)
 class TrainConfig(TrainSettings):
-    """A training job.
+    """A training job on CSV files, or on a Parquet table like ``assays``.
 
     ``multiline_csv`` says whether quoted cells hold line breaks; it is found out if unset.
-    ``canonicalizer`` names a chemistry toolkit's function, as ``module:function``, that gives each
-    compound its one spelling in place of the built-in graph matching.
     """
 
     dataset_path: str
     multiline_csv: bool | None = None
-    canonicalizer: str | None = None
 
 
 @dataclass(frozen=True, kw_only=True)
 class ScoreConfig:
-    """A scoring job. Rows keep their file order unless an integer ``order_column`` is named.
+    """A scoring job on CSV files, or on a Parquet table like ``candidates``.
 
-    ``multiline_csv`` is as for training, and ``canonicalizer`` should be the one used there.
+    Rows keep their input order unless an integer ``order_column`` is named. ``multiline_csv`` is as
+    for training, and ``canonicalizer`` must be the one that the manifest records, if it has one.
     """
 
     manifest_path: str

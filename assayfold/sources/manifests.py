@@ -46,12 +46,13 @@ class Entry:
 
 @dataclass(frozen=True)
 class Manifest:
-    """A released ensemble."""
+    """A released ensemble, and the ``canonicalizer`` whose spellings it was trained on, if any."""
 
     model_name: str
     max_len: int
     entries: tuple[Entry, ...]
     submission_name: str | None = None
+    canonicalizer: str | None = None
 
     def to_json(self) -> str:
         """Return the document as standard JSON, in which a score that is not finite is null."""
@@ -66,8 +67,8 @@ class Manifest:
             "n_folds": len(folds),
             "folds": folds,
         }
-        if self.submission_name is not None:
-            document["submission_name"] = self.submission_name
+        optional = {"submission_name": self.submission_name, "canonicalizer": self.canonicalizer}
+        document |= {key: value for key, value in optional.items() if value is not None}
         return json.dumps(document, indent=2, allow_nan=False)
 
     def publish(self, path: SharedPath) -> None:
@@ -169,5 +170,10 @@ def _parse(path: str, text: str | None) -> Manifest:
         Entry(*((entry or {}).get(field.name) for field in fields(Entry)))
         for entry in document["folds"]
     )
-    max_len = document.get("max_len", DEFAULT_MAX_LEN)
-    return Manifest(document["model_name"], max_len, entries, document.get("submission_name"))
+    return Manifest(
+        document["model_name"],
+        document.get("max_len", DEFAULT_MAX_LEN),
+        entries,
+        document.get("submission_name"),
+        document.get("canonicalizer"),
+    )

@@ -44,6 +44,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_table(path: str) -> bool:
+    """Tell by its name whether a job's input is a Parquet file or folder rather than CSV."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return the table as read back."""
     rows.write.partitionBy(*partition_by).parquet(path)

@@ -47,6 +47,16 @@ def test_pretrain_train_and_score(run, small_dir, tmp_path):
     assert first == second and float(first) > 0 and third == ""
 
 
+def test_the_jobs_also_read_the_standard_tables(run, small_dir, tmp_path):
+    assays, candidates = f"{small_dir}/assays.parquet", f"{small_dir}/candidates.parquet"
+    config = {"output_root": tmp_path, "num_epochs": 1}
+    pretrained = run("pretrain", dataset_path=candidates, **config)
+    manifest = run("train", dataset_path=assays, model_name=pretrained, **config)
+    written = csv_records(run("score", manifest_path=manifest, test_csv_path=candidates))
+    ids = pq.read_table(candidates).sort_by("cand_id")["ext_id"].fill_null("")
+    assert [row["ID"] for row in written] == ids.to_pylist()
+
+
 def test_a_canonicalizer_decides_what_one_compound_is(run, tmp_path):
     # Upper-casing stands in for a toolkit: it makes an aromatic ring equal to a saturated one.
     toolkit = {"canonicalizer": "builtins:str.upper"}
@@ -59,6 +69,8 @@ def test_a_canonicalizer_decides_what_one_compound_is(run, tmp_path):
     labels = {row["Smiles"]: float(row["pIC50_true"]) for row in trained}
     assert labels == {"C1CCCCC1": 8, "C1CC1": 6, "CCO": 7}
 
+    with pytest.raises(SystemExit, match="canonicalizer of the training"):
+        run("score", manifest_path=manifest, test_csv_path=tmp_path / "rows.csv")
     path = run("score", manifest_path=manifest, test_csv_path=tmp_path / "rows.csv", **toolkit)
     scores = [row["ASK1_IC50_nM"] for row in csv_records(path)]
     assert scores[0] == scores[1] != scores[2] and scores[4:] == ["", ""]

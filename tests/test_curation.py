@@ -72,6 +72,11 @@ def test_the_range_applies_before_the_median_and_pic50_is_never_filled_in(spark)
     assert_same(compound_medians(with_label(raw)), [{"smiles": "C(C)O", "pic50": 7.5, "n_rows": 2}])
 
 
+def test_labels_may_already_be_numbers(spark):
+    raw = spark.createDataFrame([("C", 7.0), ("C", 8.0), ("C", np.nan)], ["smiles", "pic50"])
+    assert_same(compound_medians(with_label(raw)), [{"smiles": "C", "pic50": 7.5, "n_rows": 2}])
+
+
 def test_concentrations_are_converted_before_the_median(spark):
     raw = spark.createDataFrame([("C", "1"), ("C", "100"), ("C", "0")], ["smiles", "ic50_nm"])
     assert_same(compound_medians(with_label(raw)), [{"smiles": "C", "pic50": 8.0, "n_rows": 2}])
