@@ -10,7 +10,7 @@ from assayfold.functions.smiles import structure_of
 from assayfold.functions.units import to_ic50_nm
 from assayfold.operators.joins import attach
 from assayfold.operators.metrics import METRICS, correlation, evaluate
-from assayfold.runtime import MAX_FOLDS
+from assayfold.runtime import MAX_FOLDS, materialize
 
 CANDIDATE = ["run_id", "cand_id"]
 
@@ -49,26 +49,29 @@ def average_folds(fold_predictions: DataFrame) -> DataFrame:
 
 
 def missing_answers(fold_predictions: DataFrame) -> DataFrame:
-    """List the combinations of a run's candidates and folds that have no finite prediction."""
-    attempts = fold_predictions.groupBy(*CANDIDATE, "fold").agg(
-        F.struct(
-            F.bool_or(is_finite("pred")).alias("answered"),
-            F.count_distinct(F.when(~is_finite("pred"), F.col("scored_at"))).alias("n_attempts"),
-            F.max("scored_at").alias("last_attempt_at"),
-        ).alias("attempts")
+    """List the combinations of a run's candidates and folds that have no finite prediction.
+
+    Only a set of folds per candidate is shuffled for all rows; attempts are counted for failures.
+    """
+    finite = is_finite("pred")
+    runs = fold_predictions.groupBy("run_id").agg(_few(F.collect_set("fold")).alias("expected"))
+    candidates = fold_predictions.groupBy(*CANDIDATE).agg(
+        F.collect_set(F.when(finite, F.col("fold"))).alias("answered")
+    )
+    gaps = attach(candidates, materialize(runs, "run-folds"), ["run_id"]).select(
+        *CANDIDATE, F.explode(F.array_except("expected", "answered")).alias("fold")
     )
-    run_folds = fold_predictions.groupBy("run_id").agg(_few(F.collect_set("fold")).alias("folds"))
-    candidates = attempts.groupBy(*CANDIDATE).agg(
-        F.map_from_entries(F.collect_list(F.struct("fold", "attempts"))).alias("by_fold")
+    failed = fold_predictions.where(~finite).groupBy(*CANDIDATE, "fold")
+    attempts = failed.agg(
+        F.count_distinct("scored_at").alias("n_attempts"),
+        F.max("scored_at").alias("last_attempt_at"),
     )
-    expected = attach(candidates, run_folds, ["run_id"]).withColumn("fold", F.explode("folds"))
-    found = F.try_element_at("by_fold", F.col("fold"))
-    return expected.where(found.isNull() | ~found["answered"]).select(
+    return gaps.join(attempts, [*CANDIDATE, "fold"], "left").select(
         *CANDIDATE,
         "fold",
-        F.when(found.isNull(), "absent").otherwise("not_finite").alias("reason"),
-        F.coalesce(found["n_attempts"], F.lit(0)).alias("n_attempts"),
-        found["last_attempt_at"].alias("last_attempt_at"),
+        F.when(F.isnull("n_attempts"), "absent").otherwise("not_finite").alias("reason"),
+        F.coalesce("n_attempts", F.lit(0)).alias("n_attempts"),
+        "last_attempt_at",
     )
 
 

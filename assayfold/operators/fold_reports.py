@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayfold.functions.cells import group_name
-from assayfold.operators.bins import LabelBins, labelled
+from assayfold.operators.bins import LabelBins
+from assayfold.operators.folds import assigned
 from assayfold.operators.structures import compound_key, scaffold_of, with_structure
 from assayfold.runtime import MAX_FOLDS, collect_bounded, constant
 
 
-def assigned(molecules: DataFrame) -> DataFrame:
-    """Keep the molecules with a finite label and a fold."""
-    return labelled(molecules).where(F.isnotnull("fold"))
-
-
 def train_val_sets(molecules: DataFrame) -> DataFrame:
     """Repeat each molecule per ``fold``, with the ``split`` 'val' in its own and else 'train'."""
     used = assigned(molecules)

@@ -8,7 +8,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayfold.operators.joins import attach
 from assayfold.runtime import constant, materialize, max_group_rows, parallelism
 
 # Spark keeps the partition in the upper bits of monotonically_increasing_id, the row in these.
@@ -65,19 +64,20 @@ def sum_before(
     """Add the column ``name``: the total ``weight`` of the group's rows with a lower ``order``.
 
     ``order`` is unique within a group, and ``slices`` never falls as it rises. Each slice of a
-    group is summed on its own, and then offset by the totals of the earlier slices.
+    group is summed on its own, and then offset by the totals of the earlier slices. The join and
+    the sum share one shuffle of the rows.
     """
-    sliced = rows.withColumn("_slice", slices)
+    sliced, part = rows.withColumn("_slice", slices), F.struct(*keys, "_slice").alias("_part")
     offsets = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.sum(weight).alias("_weight"))
-        .select(*keys, "_slice", _earlier(F.col("_weight"), keys, F.col("_slice")).alias("_offset"))
+        .select(part, _earlier(F.col("_weight"), keys, F.col("_slice")).alias("_offset"))
     )
-    within = sliced.withColumn(name, _earlier(weight, [*keys, "_slice"], order))
     return (
-        attach(within, offsets, [*keys, "_slice"])
-        .withColumn(name, F.col(name) + F.col("_offset"))
-        .drop("_slice", "_offset")
+        sliced.select("*", part)
+        .join(offsets, "_part", "left")
+        .withColumn(name, F.col("_offset") + _earlier(weight, ["_part"], order))
+        .drop("_part", "_slice", "_offset")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assayfold.functions.cells import comparable, finite_or_null, is_finite
 from assayfold.operators.evaluation import FOLD
 from assayfold.operators.joins import attach
-from assayfold.operators.ordering import sum_before
+from assayfold.runtime import materialize
 from assayfold.sources.configs import TrainSettings
 
 # An epoch this close above its integer part is that integer.
@@ -27,8 +27,12 @@ def can_win() -> Column:
 
 def winning_entry() -> Column:
     """Aggregate to the evaluation with the highest score, the lowest ``seq`` on ties."""
-    entry = F.struct("eval_score", F.bitwise_not("seq").alias("age"), "seq", "epoch", "ckpt_path")
-    return F.max(F.when(can_win(), entry))
+    return F.max(_merit("seq", "epoch", "ckpt_path"))
+
+
+def _merit(*carried: str) -> Column:
+    """Return a value that is greatest for the winning entry, and null for one that cannot win."""
+    return F.when(can_win(), F.struct("eval_score", F.bitwise_not("seq").alias("age"), *carried))
 
 
 def summarize_folds(log: DataFrame) -> DataFrame:
@@ -61,28 +65,39 @@ def planned_folds(log: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def retention(log: DataFrame, configs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Mark the checkpoints to keep: each fold's best, then the newest up to the run's limit."""
-    saved = log.groupBy(*FOLD, "ckpt_path").agg(
-        F.max("seq").alias("last_seq"), winning_entry().alias("entry")
-    )
-    best = saved.groupBy(*FOLD).agg(
-        F.max_by(F.when(F.isnotnull("ckpt_path"), F.col("last_seq")), "entry").alias("best_seq")
-    )
-    limits = attach(best, configs.select("run_id", "save_total_limit"), ["run_id"])
-    newest_first = F.bitwise_not("last_seq")
-    aged = sum_before(
-        saved.where(F.isnotnull("ckpt_path")).drop("entry"),
-        FOLD,
-        order=newest_first,
-        slices=F.floor(newest_first / block_size),
-        weight=F.lit(1),
-        name="n_newer",
-    )
+    """Mark the checkpoints to keep: each fold's best, then the newest up to the run's limit.
+
+    Checkpoints are ranked within their block of the log, behind those of the fold's later blocks.
+    """
+    block, is_saved = [*FOLD, "block"], F.isnotnull("ckpt_path")
+    saved = materialize(
+        log.where(is_saved | F.isnotnull("eval_score"))
+        .groupBy(*FOLD, "ckpt_path")
+        .agg(F.max("seq").alias("last_seq"), F.max(_merit()).alias("merit"))
+        .withColumn("block", F.floor(F.col("last_seq") / block_size)),
+        "saved-checkpoints",
+    )
+    blocks = saved.groupBy(*block).agg(
+        F.count_if(is_saved).alias("n_saved"),
+        F.max("merit").alias("merit"),
+        F.max_by(F.when(is_saved, F.col("last_seq")), "merit").alias("best_seq"),
+    )
+    fold = Window.partitionBy(*FOLD)
+    placed = blocks.select(
+        *block,
+        (F.sum("n_saved").over(fold.orderBy(F.desc("block"))) - F.col("n_saved")).alias("n_later"),
+        F.max_by("best_seq", "merit").over(fold).alias("best_seq"),
+    )
+    limits = attach(placed, configs.select("run_id", "save_total_limit"), ["run_id"])
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy(F.desc("last_seq"))) - 1
+    checkpoints = saved.where(is_saved).join(limits, block)
+    aged = checkpoints.withColumn("n_newer", F.col("n_later") + in_block)
+
     last_seq, best_seq = F.col("last_seq"), F.col("best_seq")
     is_best = last_seq.eqNullSafe(best_seq)
     limit = F.coalesce("save_total_limit", F.lit(TrainSettings.save_total_limit))
     places_taken = F.col("n_newer") + F.when(best_seq < last_seq, 1).otherwise(0)
-    return attach(aged, limits, FOLD).select(
+    return aged.select(
         *FOLD,
         "ckpt_path",
         (F.col("n_newer") + 1).cast("int").alias("age_rank"),
@@ -96,12 +111,34 @@ def curves(log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Return each evaluation with the mean loss since the previous one and the best score so far.
 
     Each block of a fold's log is scanned on its own. It hands its best score, and the losses
-    after its last evaluation, on to the later blocks.
+    after its last evaluation, on to the later blocks. Most logs are a single block, so little is
+    handed on; it is stored, which lets Spark see that and join it without a shuffle.
     """
+    stretches = materialize(_stretches(log, block_size), "stretches")
+    carried = materialize(_carry_over(stretches), "carried")
+
+    def with_carry(name: str) -> Column:
+        from_before = F.when(F.col("stretch") == 0, F.col(f"carried_{name}"))
+        return F.col(name) + F.coalesce(from_before, F.lit(0))
+
+    best_before = F.greatest("best_before", "carried_best")
+    improved = can_win() & (best_before.isNull() | (F.col("eval_score") > best_before))
+    return attach(stretches.where(F.isnotnull("eval_score")), carried, [*FOLD, "block"]).select(
+        *FOLD,
+        "seq",
+        "epoch",
+        "eval_score",
+        F.try_divide(with_carry("loss_sum"), with_carry("n_losses")).alias("train_loss"),
+        improved.alias("improved"),
+        F.when(improved, F.col("eval_score")).otherwise(best_before).alias("best_so_far"),
+    )
+
+
+def _stretches(log: DataFrame, block_size: int) -> DataFrame:
+    """Sum up each stretch of entries that ends with an evaluation, or with its block."""
     block = [*FOLD, "block"]
-    is_evaluation = F.isnotnull("eval_score")
     entries = (
-        log.where(is_evaluation | is_finite("loss"))
+        log.where(F.isnotnull("eval_score") | is_finite("loss"))
         .groupBy(*FOLD, "seq")
         .agg(
             F.max("epoch").alias("epoch"),
@@ -111,39 +148,19 @@ def curves(log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         .withColumn("block", F.floor(F.col("seq") / block_size))
     )
     earlier = Window.partitionBy(*block).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    contender = F.when(can_win(), F.col("eval_score"))
-    stretches = (
-        entries.withColumns(
-            {
-                "stretch": F.count("eval_score").over(earlier),
-                "best_before": F.max(contender).over(earlier),
-            }
-        )
-        .groupBy(*block, "stretch")
-        .agg(
-            F.max("seq").alias("seq"),
-            F.max_by("epoch", "seq").alias("epoch"),
-            F.max("eval_score").alias("eval_score"),
-            F.max("best_before").alias("best_before"),
-            F.coalesce(F.sum("loss"), F.lit(0.0)).alias("loss_sum"),
-            F.count("loss").alias("n_losses"),
-        )
+    numbered = entries.withColumns(
+        {
+            "stretch": F.count("eval_score").over(earlier),
+            "best_before": F.max(F.when(can_win(), F.col("eval_score"))).over(earlier),
+        }
     )
-
-    def with_carry(name: str) -> Column:
-        carried = F.when(F.col("stretch") == 0, F.col(f"carried_{name}"))
-        return F.col(name) + F.coalesce(carried, F.lit(0))
-
-    best_before = F.greatest("best_before", "carried_best")
-    improved = can_win() & (best_before.isNull() | (F.col("eval_score") > best_before))
-    return attach(stretches.where(is_evaluation), _carry_over(stretches), block).select(
-        *FOLD,
-        "seq",
-        "epoch",
-        "eval_score",
-        F.try_divide(with_carry("loss_sum"), with_carry("n_losses")).alias("train_loss"),
-        improved.alias("improved"),
-        F.greatest(best_before, contender).alias("best_so_far"),
+    return numbered.groupBy(*block, "stretch").agg(
+        F.max("seq").alias("seq"),
+        F.max_by("epoch", "seq").alias("epoch"),
+        F.max("eval_score").alias("eval_score"),
+        F.max("best_before").alias("best_before"),
+        F.coalesce(F.sum("loss"), F.lit(0.0)).alias("loss_sum"),
+        F.count("loss").alias("n_losses"),
     )
 
 
@@ -164,13 +181,13 @@ def _carry_over(stretches: DataFrame) -> DataFrame:
     pending = numbered.withColumns(
         {name: F.sum(name).over(since_evaluation) for name in ("loss_sum", "n_losses")}
     )
-    return pending.select(
-        *FOLD,
-        "block",
-        F.max("best").over(earlier).alias("carried_best"),
-        F.last("loss_sum").over(earlier).alias("carried_loss_sum"),
-        F.last("n_losses").over(earlier).alias("carried_n_losses"),
-    )
+    carried = {
+        "carried_best": F.max("best").over(earlier),
+        "carried_loss_sum": F.last("loss_sum").over(earlier),
+        "carried_n_losses": F.last("n_losses").over(earlier),
+    }
+    receiving = pending.withColumns(carried).dropna("all", subset=list(carried))
+    return receiving.select(*FOLD, "block", *carried)
 
 
 def resume_points(log: DataFrame, configs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from assayfold.functions.cells import COMPARED_DECIMALS
 from assayfold.functions.smiles import atom_count
 from assayfold.jobs.cross_validation import OOF_NAME, CrossValidation
 from assayfold.jobs.estimators import cross_validate_estimator
-from assayfold.operators.fold_reports import assigned
+from assayfold.operators.folds import assigned
 from assayfold.operators.structures import valid_structures
 from assayfold.runtime import fresh_folder, materialize, small_frame, spread
 from assayfold.sources.configs import DEFAULT_MAX_LEN, TrainSettings

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from assayfold.functions.cells import is_finite
 from assayfold.models.base import Model
 from assayfold.models.inputs import InputBatch
-from assayfold.operators.fold_reports import assigned
+from assayfold.operators.folds import assigned
 from assayfold.operators.metrics import METRICS, evaluate
 from assayfold.operators.structures import valid_structures
 from assayfold.runtime import MAX_FOLDS, BoundedBroadcast, collect_bounded, materialize

@@ -23,6 +23,10 @@ def records(rows: DataFrame) -> list[dict[str, Any]]:
     return rows.toArrow().to_pylist()
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def table_records(data_dir: str, name: str) -> list[dict[str, Any]]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

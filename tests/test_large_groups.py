@@ -18,7 +18,7 @@ from assayfold.runtime import MAX_GROUP_ROWS, BoundedBroadcast, collect_bounded,
 from assayfold.sources.configs import runnable_train_configs
 from assayfold.sources.tables import read_table
 from assayfold.training.reduce import MAX_FAN_IN, fan_in_for, reduce_partitions
-from tests.support import assert_same, sql_records
+from tests.support import assert_same, plan_of, sql_records
 
 LEVELS = {"least": 0.0, "q1": 0.25, "median": 0.5, "d9": 0.9, "greatest": 1.0}
 
@@ -112,7 +112,7 @@ def test_attach_lets_spark_split_a_dominant_key(spark, configure):
     )
     joined = attach(rows, rows.groupBy("key").count(), ["key"])
     assert sum(row["count"] == 30_000 for row in joined.collect()) == 30_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)
 
 
 @pytest.mark.parametrize("size", [0, 1, 5000])

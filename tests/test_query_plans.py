@@ -10,6 +10,7 @@ import pytest
 from assayfold.plans import heads, sequence_models
 from assayfold.plans.catalog import ready_made_queries
 from assayfold.sources.tables import SCHEMAS
+from tests.support import plan_of
 
 QUERIES = ready_made_queries()
 TRAINING = [name for name in QUERIES if hasattr(heads, name) or hasattr(sequence_models, name)]
@@ -26,10 +27,6 @@ APPLIES_PYTHON = {
 }
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory, small_dir) -> str:
     folder = tmp_path_factory.mktemp("empty")

@@ -10,11 +10,12 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from assayfold.jobs.score import run_scoring
 from assayfold.jobs.screening import Screen
-from assayfold.operators.scoring import Ensemble, with_scores
+from assayfold.operators.scoring import Ensemble, with_compound_scores, with_scores
 from assayfold.plans import runs, scoring, uploads
 from assayfold.sources import manifests
 from assayfold.sources.configs import ScoreConfig
@@ -167,6 +168,16 @@ def test_tasks_read_checkpoint_files_that_are_too_large_to_ship(
     assert found["CCO"] == pytest.approx(brute_force.pooled_prediction(entry, "CCO", max_len))
 
 
+def test_even_a_small_library_is_scored_on_all_tasks(spark, small_dir):
+    def loader(checkpoint, max_len):
+        task = TaskContext.get().partitionId()
+        return SimpleNamespace(predict=lambda batch: [task] * len(batch))
+
+    ensemble = scoring.released_ensemble(spark, small_dir, loader=loader)
+    scored = with_compound_scores(read_table(spark, small_dir, "candidates"), ensemble)
+    assert scored.select("pic50").dropna().distinct().count() >= 8
+
+
 def test_neither_batch_size_nor_entry_order_changes_a_single_bit(spark, small_dir):
     ensemble = scoring.released_ensemble(spark, small_dir)
     candidates = read_table(spark, small_dir, "candidates")
