@@ -148,7 +148,8 @@ def strip_salts(cell: Column) -> Column:
 def python_key_rule(function: Callable[[str], str | None]) -> KeyRule:
     """Make a key rule of any function of a SMILES cell, such as a chemistry toolkit's.
 
-    A cell on which the function raises gets no key and doesn't stop the job.
+    A cell on which the function raises gets no key and doesn't stop the job. A missing import
+    does, since it would otherwise drop every row in silence.
     """
 
     def key_or_none(cell: str) -> str | None:

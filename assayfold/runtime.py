@@ -65,7 +65,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="assayfold-"))
     return context.getCheckpointDir()
@@ -108,9 +108,13 @@ def short_lived_tables() -> Iterator[None]:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Return how many tasks to cut CPU-bound work into: one per core, or more if configured."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    """Return how many tasks to cut CPU-bound work into: one per core, or more if configured.
+
+    A cluster may not have started its executors yet, so there Spark's default is a floor as well.
+    """
+    key = "spark.sql.shuffle.partitions"
+    floor = spark.conf.get(key, "1") if _is_local(spark) else spark.conf.get(key)
+    return max(spark.sparkContext.defaultParallelism, int(floor))
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -154,3 +158,7 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 def constant(value: Any, data_type: str) -> Column:
     """Return a list or dict as one literal, rather than as one expression per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
