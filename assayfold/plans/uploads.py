@@ -46,7 +46,10 @@ def curate_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def score_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score each test file with the current ensemble, and write a submission per file."""
+    """Score each test file with the current ensemble, and write a submission per file.
+
+    A file without any record gets none.
+    """
     ensemble = released_ensemble(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "uploads")
     records = uploads.unlabelled_records(_screened_files(spark, data_dir, "test", out_dir))

@@ -9,6 +9,7 @@ from assayfold.functions.cells import group_name
 from assayfold.jobs.stored_tables import MedianTable
 from assayfold.operators.assay_reports import utc_date
 from assayfold.operators.curation import accepted, with_reject_reason
+from assayfold.runtime import spread
 from assayfold.sources import uploads
 from assayfold.sources.store import BatchFolder
 from assayfold.sources.tables import SCHEMAS
@@ -107,12 +108,13 @@ class UploadInbox(StreamJob):
         return stream.where(F.col("kind") == "train")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        files = spread(batch)
         outputs = {
-            self.records: accepted(uploads.spread_records(uploads.labelled_records(batch))),
-            self.quarantine: uploads.rejected_files(batch, "train"),
-            self.receipts: uploads.describe_files(batch),
+            self.records: accepted(uploads.spread_records(uploads.labelled_records(files))),
+            self.quarantine: uploads.rejected_files(files, "train"),
+            self.receipts: uploads.describe_files(files),
         }
-        append_all(batch, batch_id, outputs)
+        append_all(files, batch_id, outputs)
 
     def read(self) -> DataFrame:
         receipts = self.receipts.read()

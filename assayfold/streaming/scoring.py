@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayfold.functions.units import to_ic50_nm
 from assayfold.operators.ensembles import CANDIDATE, latest_answer
 from assayfold.operators.scoring import Ensemble, with_scores
+from assayfold.runtime import parallelism
 from assayfold.sources.store import BatchFolder
 from assayfold.streaming.base import AggregateStream, StreamJob
 
@@ -27,8 +28,10 @@ class CandidateScorer(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        # Models cost far more than a shuffle, and a batch may be a single file.
+        dealt = stream.repartition(parallelism(self.spark), "cand_id")
         status = F.when(F.isnull("pic50"), "invalid").otherwise("scored")
-        scored = with_scores(stream, self.ensemble).withColumn("status", status)
+        scored = with_scores(dealt, self.ensemble).withColumn("status", status)
         return scored.select(self.scores.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
