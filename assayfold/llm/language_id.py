@@ -14,12 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from assayfold.llm.documents import type_of, unused_name
 from assayfold.llm.fitting import Adam, SampleBound, column_sums, training_sample
-from assayfold.llm.words import Windows, Words, chunks, lower_case_words, offsets_of, ranges
-from assayfold.runtime import BoundedBroadcast
+from assayfold.llm.words import Windows, Words, chunks, lower_case_words, offsets_of, ranges, slices
+from assayfold.runtime import BoundedBroadcast, late_filter
 
 UNDETERMINED = "und"
 
@@ -80,20 +79,18 @@ def with_language(docs: DataFrame, model: LanguageModel, name: str = "language")
     """
     shared = BoundedBroadcast(model, "the language model's weights")
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<lang: string, score: double>")
+    def identify(texts: pa.Array) -> pa.Array:
         names = pa.array([UNDETERMINED, *shared.value.languages])
-        for chunk in chunks(batches):
-            words, bounds = lower_case_words(chunk["text"], np.strings.isalpha)
-            totals = np.zeros((len(chunk), len(names)))
+        totals = np.zeros((len(texts), len(names)))
+        for rows in slices(texts):
+            words, bounds = lower_case_words(texts[rows], np.strings.isalpha)
             for chains, probabilities in shared.value.marginals(words, bounds):
-                np.add.at(totals[:, 1:], chains.text, probabilities.sum(axis=0, dtype=float).T)
-            score = totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1e-9)
-            found = [names.take(totals.argmax(axis=1)), score]
-            yield chunk.append_column(name, pa.StructArray.from_arrays(found, ["lang", "score"]))
+                np.add.at(totals[rows, 1:], chains.text, probabilities.sum(axis=0, dtype=float).T)
+        best, score = totals.argmax(axis=1), totals.max(axis=1) / totals.sum(axis=1).clip(1e-9)
+        return pa.StructArray.from_arrays([names.take(best), score], ["lang", "score"])
 
-    docs = docs.drop(name)
-    added = StructType.fromDDL("lang string, score double")
-    return docs.mapInArrow(identify, StructType(list(docs.schema)).add(name, added))
+    return docs.withColumn(name, identify("text"))
 
 
 def keep_languages(
@@ -106,7 +103,7 @@ def keep_languages(
     name = unused_name(docs, "language")
     found = F.col(name)
     accepted = found["lang"].isin(model.languages if wanted is None else wanted)
-    kept = with_language(docs, model, name).where(accepted & (found["score"] >= min_score))
+    kept = late_filter(with_language(docs, model, name), accepted & (found["score"] >= min_score))
     return kept.withColumn("lang", F.coalesce("lang", found["lang"])).drop(name)
 
 

@@ -7,17 +7,16 @@ of words, and a text is as toxic as its worst window: a long clean text cannot d
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from assayfold.llm import recurrent
 from assayfold.llm.fitting import Adam, SampleBound, column_sums, sigmoid, training_sample
-from assayfold.llm.words import Windows, Words, chunks, lower_case_words
+from assayfold.llm.words import Windows, Words, lower_case_words, slices
 from assayfold.runtime import BoundedBroadcast
 
 WINDOW_WORDS = 32
@@ -109,12 +108,14 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
     """
     shared = BoundedBroadcast(model, "the toxicity model's weights")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield chunk.append_column(name, pa.array(shared.value.scores(chunk["text"])))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = np.zeros(len(texts))
+        for rows in slices(texts):
+            scores[rows] = shared.value.scores(texts[rows])
+        return pa.array(scores)
 
-    docs = docs.drop(name)
-    return docs.mapInArrow(score, StructType(list(docs.schema)).add(name, "double"))
+    return docs.withColumn(name, score("text"))
 
 
 def fit_network(

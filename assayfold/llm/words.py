@@ -16,15 +16,17 @@ SPACE = 32
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of at most ``size`` bytes of ``text``; a longer text comes alone."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 1
-        ends, start = np.cumsum(sizes), 0
-        while start < len(sizes):
-            limit = ends[start] - sizes[start] + size
-            stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+    """Cut batches into the :func:`slices` of their ``text``."""
+    return (batch[rows] for batch in batches for rows in slices(batch["text"], size))
+
+
+def slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a column into slices of at most ``size`` bytes; a longer text comes alone."""
+    offsets, start = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1), 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
 
 
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
