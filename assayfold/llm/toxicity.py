@@ -1,8 +1,9 @@
 """Toxicity scoring with a small recurrent network, fitted and applied in NumPy.
 
-Each word enters as a vector of its own and the sum of vectors for its character n-grams, so unseen
-spellings still carry meaning. A bidirectional GRU with attention pooling scores overlapping windows
-of words, and a text is as toxic as its worst window: a long clean text cannot dilute an insult.
+Each word enters as a vector of its own, the sum of vectors for its character n-grams, and its entry
+in a learned lexicon of suspect words and stems. A bidirectional GRU with attention pooling scores
+overlapping windows of words, and a text is as toxic as its worst window, so that a long clean text
+cannot dilute an insult.
 """
 
 from __future__ import annotations
@@ -16,25 +17,65 @@ from pyspark.sql import functions as F
 
 from assayfold.llm import recurrent
 from assayfold.llm.fitting import Adam, SampleBound, column_sums, sigmoid, training_sample
-from assayfold.llm.words import Windows, Words, lower_case_words, slices
+from assayfold.llm.words import Windows, Words, lower_case_words, slices, sorted_set
 from assayfold.runtime import BoundedBroadcast
 
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
 
-_VECTOR_SIZE = 6
-_HIDDEN_SIZE = 12
+_VECTOR_SIZE = 4
+_HIDDEN_SIZE = 8
 _GRAM_CHARS = 4
-_GRAM_BITS = 14
+_TABLE_BITS = 15
 _WINDOWS_AT_ONCE = 512
-_WINDOWS_PER_STEP = 64
+_WINDOWS_PER_KIND = 24
+
+# The chance that a text is toxic for no reason that a lexicon could list.
+_BASE_RISK = 0.01
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Sorted hashes of words and word beginnings, and the chance that each makes a text toxic."""
+
+    hashes: np.ndarray
+    chances: np.ndarray
+
+    @classmethod
+    def fit(cls, sets: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray) -> Lexicon:
+        """Estimate by expectation-maximisation the chances of stems in two or more toxic ``sets``.
+
+        Each toxic text shares its blame among its stems by their current chances, so those that
+        merely accompany insults end up with none.
+        """
+        text = np.repeat(np.arange(len(sets)), np.array([len(own) for own in sets], int))
+        hashes, stem = np.unique(np.hstack([np.empty(0, np.uint64), *sets]), return_inverse=True)
+        unit = weight[toxic].mean() if toxic.any() else 1.0
+        exposure = np.bincount(stem, weight[text] / unit, len(hashes)) + 2
+        text, stem = text[toxic[text]], stem[toxic[text]]
+        chances = 0.01 * (np.bincount(stem, minlength=len(hashes)) > 1)
+        text, stem = text[chances[stem] > 0], stem[chances[stem] > 0]
+        for _ in range(30):
+            risk = -np.expm1(np.bincount(text, np.log1p(-chances)[stem]) - _BASE_RISK)
+            chances = chances * np.bincount(stem, 1 / risk[text], len(hashes)) / exposure
+        return cls(hashes[chances > 0.05], chances[chances > 0.05].astype(np.float32))
+
+    def suspicion(self, words: Words, stems: np.ndarray) -> np.ndarray:
+        """Add up the chances of each word's ``stems``, which are its prefix hashes."""
+        marked = np.zeros(2**16, bool)
+        marked[self.hashes >> 48] = True
+        likely = np.flatnonzero(marked.take((stems >> 48).view(np.int64)))
+        entry = np.searchsorted(self.hashes, stems[likely], "right") - 1
+        word = np.searchsorted(words.offsets, likely, "right") - 1
+        chances = self.chances[entry] * (self.hashes[entry] == stems[likely])
+        return np.bincount(word, chances, len(words)).astype(np.float32)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network's weights, and the sorted hashes of the words that have a vector of their own."""
+    """The lexicon, and the network's weights with its tables of word and n-gram vectors."""
 
-    vocabulary: np.ndarray
+    lexicon: Lexicon
     weights: recurrent.Weights
 
     def window_logits(self, words: Words, windows: Windows) -> np.ndarray:
@@ -42,7 +83,7 @@ class ToxicityModel:
         logits = [np.empty(0)]
         for covered, batch in windows.batches(words, _WINDOWS_AT_ONCE):
             index, real = batch.grid()
-            inputs = self._vectors(covered, *self._lookups(covered)).take(index, axis=1)
+            inputs = self._inputs(covered)[0].take(index, axis=1)
             logits.append(recurrent.forward(self.weights, inputs.swapaxes(0, 1), real).logits)
         return np.concatenate(logits)
 
@@ -58,39 +99,33 @@ class ToxicityModel:
         """Differentiate the mean log loss of the windows."""
         index, real = windows.grid()
         shown = words.take(index.ravel())
-        word_ids, gram_ids = self._lookups(shown)
-        inputs = self._vectors(shown, word_ids, gram_ids).reshape(-1, *index.shape).swapaxes(0, 1)
+        vectors, word_ids, gram_ids = self._inputs(shown)
+        inputs = vectors.reshape(-1, *index.shape).swapaxes(0, 1)
         seen = recurrent.forward(self.weights, inputs, real, training=True)
         excess = (sigmoid(seen.logits) - toxic) / len(toxic)
         gradients, by_input = recurrent.backward(self.weights, seen, excess)
-        by_word, by_spelling = by_input.swapaxes(0, 1).reshape(2, _VECTOR_SIZE, -1)
+        by_word, by_spelling = by_input[:, 1:].swapaxes(0, 1).reshape(2, _VECTOR_SIZE, -1)
         by_gram = np.repeat(by_spelling, np.diff(shown.offsets), axis=1)
         return gradients | {
-            "words": column_sums(by_word, word_ids, len(self.vocabulary)),
-            "grams": column_sums(by_gram, gram_ids, 2**_GRAM_BITS),
+            "words": column_sums(by_word, word_ids, 2**_TABLE_BITS),
+            "grams": column_sums(by_gram, gram_ids, 2**_TABLE_BITS),
         }
 
-    def word_ids(self, words: Words) -> np.ndarray:
-        """Return each word's place in the vocabulary, whose first entry stands for all others."""
-        hashes, repeats = np.unique(words.hashes(), return_inverse=True)
-        places = np.searchsorted(self.vocabulary, hashes, "right") - 1
-        return np.where(self.vocabulary[places] == hashes, places, 0)[repeats]
-
-    def _lookups(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        grams = words.ngrams(_GRAM_CHARS)[-1] >> (32 - _GRAM_BITS)
-        return self.word_ids(words), grams.astype(np.intp)
-
-    def _vectors(self, words: Words, word_ids: np.ndarray, gram_ids: np.ndarray) -> np.ndarray:
-        spelling = [words.sums(row.take(gram_ids)) for row in self.weights["grams"]]
-        return np.vstack([self.weights["words"].take(word_ids, axis=1), *spelling])
+    def _inputs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the inputs by feature and word, and the table columns that they were made of."""
+        stems = words.prefix_hashes()
+        word_ids = (stems[words.offsets[1:] - 1] >> (64 - _TABLE_BITS)).astype(np.intp)
+        gram_ids = (words.ngrams(_GRAM_CHARS)[-1] >> (32 - _TABLE_BITS)).astype(np.intp)
+        vectors = [
+            8 * self.lexicon.suspicion(words, stems),
+            self.weights["words"].take(word_ids, axis=1),
+            *(words.sums(row.take(gram_ids)) for row in self.weights["grams"]),
+        ]
+        return np.vstack(vectors), word_ids, gram_ids
 
 
 def fit_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    bound: SampleBound = SampleBound(),
-    passes: int = 2,
-    steps: int = 120,
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), steps: int = 200
 ) -> ToxicityModel:
     """Fit on a bounded sample of ``labels(doc_id, label)``, in which 1 is toxic and 0 is clean.
 
@@ -98,7 +133,7 @@ def fit_toxicity_model(
     words scores one half.
     """
     sample = training_sample(docs, labels, bound).toArrow().sort_by("doc_id")
-    return fit_network(sample, np.random.default_rng(bound.seed), passes, steps)
+    return fit_network(sample, np.random.default_rng(bound.seed), steps)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
@@ -118,77 +153,47 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
     return docs.withColumn(name, score("text"))
 
 
-def fit_network(
-    sample: pa.Table, rng: np.random.Generator, passes: int, steps: int
-) -> ToxicityModel:
-    """Train on a table of ``text``, ``label`` and ``weight``, for ``steps`` batches per pass.
+def fit_network(sample: pa.Table, rng: np.random.Generator, steps: int) -> ToxicityModel:
+    """Train on a table of ``text``, ``label`` and ``weight``, for that many batches of windows.
 
-    A label doesn't say where a text is toxic. So each pass takes the currently worst window of each
-    toxic text as toxic, against the worst and against random windows of the clean texts.
+    A label doesn't say where a text is toxic, so its windows are drawn by how suspect they are. The
+    network sees each half of the texts through a lexicon of the other half, and so learns how far
+    a lexicon can be trusted on new texts.
     """
     distinct = sample.group_by(["text", "label", "weight"], use_threads=False).aggregate([])
+    labels, weight = distinct["label"].to_numpy() > 0, distinct["weight"].to_numpy()
     words, bounds = lower_case_words(distinct["text"], np.strings.isalnum)
-    toxic = distinct["label"].to_numpy() > 0
-    model, suspicion = _initial_model(words, bounds, toxic, distinct["weight"].to_numpy(), rng)
+    stems = words.prefix_hashes()
+    sets = [sorted_set(own) for own in np.split(stems, words.offsets[bounds[1:]])[:-1]]
+    halves = [Lexicon.fit(sets[at::2], labels[at::2], weight[at::2]) for at in (1, 0)]
+
     windows = Windows.covering(bounds, WINDOW_WORDS, WINDOW_STRIDE)
-    clean = np.flatnonzero(~toxic[windows.text])
-    rates = dict.fromkeys(model.weights, 0.02) | {"words": 0.002, "grams": 0.001}
-    optimizer = Adam(model.weights, rates)
-    for number in range(passes if len(windows) else 0):
-        if number:
-            ranking = model.window_logits(words, windows)
-        else:
-            ranking = suspicion[windows.grid()[0]].max(axis=0)
-        order = np.lexsort((-ranking, windows.text))
-        worst = order[np.unique(windows.text, return_index=True)[1]]
-        kinds = [worst[toxic[windows.text[worst]]], worst[~toxic[windows.text[worst]]], clean]
-        for _ in range(steps):
-            drawn = [rng.choice(kind, _WINDOWS_PER_STEP // 3) for kind in kinds if len(kind)]
-            batch = windows[np.concatenate(drawn)]
-            optimizer.descend(model.gradients(words, batch, toxic[batch.text]))
-    return model
-
-
-def _initial_model(
-    words: Words,
-    bounds: np.ndarray,
-    toxic: np.ndarray,
-    weight: np.ndarray,
-    rng: np.random.Generator,
-) -> tuple[ToxicityModel, np.ndarray]:
-    """Give a vector to each word of two or more texts, and start it from how suspect the word is.
-
-    Without that start, the network learns a small sample's rare words by heart before it finds the
-    few that matter. Also return the suspicion of every word of the texts.
-    """
-    hashes, ids = np.unique(words.hashes(), return_inverse=True)
-    texts = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    pairs = np.unique(texts * len(hashes) + ids, return_counts=True)[0]
-    text, word = np.divmod(pairs, max(len(hashes), 1))
-    known = np.bincount(word, minlength=len(hashes)) > 1
-    suspicion = _blame(text, word, toxic, weight, known)
-    vectors = np.zeros((_VECTOR_SIZE, known.sum() + 1), np.float32)
-    vectors[0, 1:] = 8 * suspicion[known]
-    weights = recurrent.initial_weights(2 * _VECTOR_SIZE, _HIDDEN_SIZE, rng) | {
-        "words": vectors,
-        "grams": np.zeros((_VECTOR_SIZE, 2**_GRAM_BITS), np.float32),
-    }
-    return ToxicityModel(np.insert(hashes[known], 0, 0), weights), suspicion[ids]
-
-
-def _blame(
-    text: np.ndarray, word: np.ndarray, toxic: np.ndarray, weight: np.ndarray, known: np.ndarray
+    batches = []
+    for half, lexicon in enumerate(halves):
+        if len(own := windows[windows.text % 2 == half]):
+            belief = lexicon.suspicion(words, stems)[own.grid()[0]].max(axis=0).astype(float)
+            drawn = _draw_windows(own, labels[own.text], belief, steps // 2, rng)
+            batches += [(lexicon, own[chosen]) for chosen in drawn]
+
+    weights = recurrent.initial_weights(1 + 2 * _VECTOR_SIZE, _HIDDEN_SIZE, rng)
+    rates = dict.fromkeys(weights, 0.02)
+    for table in ("words", "grams"):
+        weights[table] = np.zeros((_VECTOR_SIZE, 2**_TABLE_BITS), np.float32)
+        # Any faster, and the tables learn a small sample's rare words by heart.
+        rates[table] = 1e-4
+    optimizer = Adam(weights, rates)
+    for lexicon, batch in (batches[at] for at in rng.permutation(len(batches))):
+        model = ToxicityModel(lexicon, weights)
+        optimizer.descend(model.gradients(words, batch, labels[batch.text]))
+    return ToxicityModel(Lexicon.fit(sets, labels, weight), weights)
+
+
+def _draw_windows(
+    windows: Windows, toxic: np.ndarray, belief: np.ndarray, steps: int, rng: np.random.Generator
 ) -> np.ndarray:
-    """Estimate by expectation-maximisation how likely each word alone makes a text toxic.
-
-    Each toxic text shares its blame among its words by their current estimates, so a word that
-    merely accompanies toxic ones ends up with none.
-    """
-    unit = weight[toxic].mean() if toxic.any() else 1.0
-    exposure = np.bincount(word, weight[text] / unit, len(known)) + 2
-    text, word = text[toxic[text]], word[toxic[text]]
-    chance = known * 0.01
-    for _ in range(30):
-        shares = chance[word] / (np.bincount(text, chance[word])[text] + 0.05)
-        chance = np.bincount(word, shares, len(known)) / exposure
-    return chance
+    """Return for each step as many toxic windows as worst clean ones and as random clean ones."""
+    worst = np.zeros(len(windows), bool)
+    worst[np.lexsort((-belief, windows.text))[np.unique(windows.text, return_index=True)[1]]] = True
+    kinds = [toxic * (belief + 1e-6) ** 2, ~toxic & worst, ~toxic]
+    shape = steps, _WINDOWS_PER_KIND
+    return np.hstack([rng.choice(len(windows), shape, p=p / p.sum()) for p in kinds if p.any()])

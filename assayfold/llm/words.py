@@ -44,6 +44,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sorted_set(hashes: np.ndarray) -> np.ndarray:
+    """Return the distinct hashes in order, several times faster than ``numpy.unique``."""
+    hashes = np.sort(hashes)
+    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Return where consecutive pieces of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -78,10 +84,13 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """Return a 64-bit hash of each word."""
-        placed = ranges(1, np.diff(self.offsets)).view(np.uint64)
-        placed <<= 32
-        placed |= self.codes
-        return self.sums(scramble(placed))
+        return self.sums(self._placed_hashes())
+
+    def prefix_hashes(self) -> np.ndarray:
+        """Hash each word up to each of its code points; at its space, that is the word's hash."""
+        placed = self._placed_hashes()
+        placed[self.offsets[1:-1]] -= self.sums(placed)[:-1]
+        return np.cumsum(placed, out=placed)
 
     def ngrams(self, longest: int) -> list[np.ndarray]:
         """For each n up to ``longest``, hash the n characters that end at each code point.
@@ -99,6 +108,12 @@ class Words:
         """Add up per word the values that the last axis has per code point."""
         return np.add.reduceat(values, self.offsets[:-1], axis=-1)
 
+    def _placed_hashes(self) -> np.ndarray:
+        placed = ranges(1, np.diff(self.offsets)).view(np.uint64)
+        placed <<= 32
+        placed |= self.codes
+        return scramble(placed)
+
 
 def split_words(
     texts: Sequence[str], in_word: Callable[[np.ndarray], np.ndarray]

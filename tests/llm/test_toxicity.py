@@ -33,16 +33,16 @@ def test_windows_overlap_and_cover_every_word():
 
 def test_gradients_equal_finite_differences():
     rng, texts = np.random.default_rng(12), ["ba ko ba mi tu ren ko", "ko zorgle ba"]
-    start = fit_network(pa.table({"text": texts, "label": [0, 1], "weight": [1, 1]}), rng, 0, 0)
+    start = fit_network(pa.table({"text": texts, "label": [0, 1], "weight": [1, 1]}), rng, 0)
     weights = {name: rng.normal(0, 0.4, array.shape) for name, array in start.weights.items()}
     words, bounds = split_words(texts, np.strings.isalnum)
     windows, toxic = Windows.covering(bounds, 5, 3), np.array([0, 0, 1])
 
     def loss(changed: dict) -> float:
-        logits = ToxicityModel(start.vocabulary, weights | changed).window_logits(words, windows)
+        logits = ToxicityModel(start.lexicon, weights | changed).window_logits(words, windows)
         return np.mean(np.logaddexp(0, logits) - toxic * logits)
 
-    gradients = ToxicityModel(start.vocabulary, weights).gradients(words, windows, toxic)
+    gradients = ToxicityModel(start.lexicon, weights).gradients(words, windows, toxic)
     for name, array in weights.items():
         nudge = rng.normal(0, 1e-6, array.shape)
         change = loss({name: array + nudge}) - loss({name: array - nudge})
