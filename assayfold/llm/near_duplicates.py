@@ -13,7 +13,7 @@ from assayfold.llm.documents import hash_side, type_of, without_ids
 from assayfold.llm.prefix_join import connecting_links
 from assayfold.llm.scratch import Scratch
 from assayfold.llm.union_find import component_roots, to_roots
-from assayfold.llm.words import chunks, offsets_of, ranges, scramble, split_words, utf8
+from assayfold.llm.words import chunks, offsets_of, ranges, scramble, sorted_set, split_words, utf8
 from assayfold.runtime import materialize
 
 _WHITE_SPACE = list(" \t\n\v\f\r")
@@ -73,7 +73,8 @@ def _possibly_linked(witnesses: DataFrame, percent: int, scratch: Scratch) -> Da
         .where(F.col("n") == 1)
         .select("doc_id", F.lit(100).alias("excess"))
     )
-    allowed = witnesses.select("doc_id", (F.col("n_shingles") * (percent - 100)).alias("excess"))
+    size = F.col("n_shingles")
+    allowed = witnesses.where(size > 0).select("doc_id", (size * (percent - 100)).alias("excess"))
     balance = own.unionByName(allowed).groupBy("doc_id").agg(F.sum("excess").alias("excess"))
     return scratch.table(balance.where(F.col("excess") <= 0).select("doc_id"))
 
@@ -108,9 +109,4 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     shingles = np.zeros(len(starts), np.uint64)
     for step in range(width):
         shingles = scramble(shingles + hashes.take(starts + step, mode="clip") * (step < lengths))
-    return [_distinct(part) for part in np.split(shingles, np.cumsum(counts)[:-1])]
-
-
-def _distinct(hashes: np.ndarray) -> np.ndarray:
-    hashes = np.sort(hashes)
-    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+    return [sorted_set(part) for part in np.split(shingles, np.cumsum(counts)[:-1])]
