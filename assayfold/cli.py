@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from assayfold.jobs.pretrain import run_pretraining
 from assayfold.jobs.score import run_scoring
 from assayfold.jobs.train import run_training
 from assayfold.operators.scoring import Ensemble
@@ -50,10 +49,6 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     print(release.manifest_path)
 
 
-def _pretrain(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(run_pretraining(spark, _config(spark, options.config, TrainConfig)))
-
-
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     print(run_scoring(spark, _config(spark, options.config, ScoreConfig)).path)
 
@@ -93,10 +88,6 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--vocab", help="Parquet table of token and token_id; learnt if omitted")
     train.set_defaults(run=_train)
 
-    pretrain = commands.add_parser("pretrain", help="pretrain a transformer on a CSV of structures")
-    pretrain.add_argument("--config", required=True)
-    pretrain.set_defaults(run=_pretrain)
-
     score = commands.add_parser("score", help="write a submission for a candidate CSV")
     score.add_argument("--config", required=True)
     score.set_defaults(run=_score)

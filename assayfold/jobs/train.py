@@ -9,7 +9,6 @@ from assayfold.jobs.cross_validation import CrossValidation, Release
 from assayfold.models.base import Network
 from assayfold.models.inputs import Tokenizer
 from assayfold.models.pooled import PooledNetwork
-from assayfold.models.transformer import Transformer
 from assayfold.operators.curation import (
     canonicalizer_rule,
     compound_medians,
@@ -29,7 +28,7 @@ from assayfold.training.examples import TrainingSet
 from assayfold.training.least_squares import ConjugateGradient, training_errors
 from assayfold.training.minibatch import NetworkLearner
 
-_NETWORKS = {kind.architecture: kind for kind in (PooledNetwork, Transformer)}
+_FRESH_MODELS = (ConjugateGradient.name, PooledNetwork.architecture)
 
 
 def run_training(
@@ -73,19 +72,19 @@ def train_on_structures(
 
 def _learner(data: TrainingSet, settings: TrainSettings, vocab: DataFrame | None) -> Learner:
     name = settings.model_name or ConjugateGradient.name
-    if name != ConjugateGradient.name and name not in _NETWORKS:
+    if name not in _FRESH_MODELS:
         pretrained = _pretrained(data.rows.sparkSession, name, settings.max_len)
         return NetworkLearner(pretrained, data, settings)
     vocabulary = learn_vocabulary(data.structures) if vocab is None else read_vocabulary(vocab)
     tokenizer = Tokenizer(tuple(vocabulary), settings.max_len)
-    if name in _NETWORKS:
-        return NetworkLearner(_NETWORKS[name].fresh(tokenizer, settings.seed), data, settings)
+    if name == PooledNetwork.architecture:
+        return NetworkLearner(PooledNetwork.fresh(tokenizer, settings.seed), data, settings)
     return ConjugateGradient(training_errors(data, tokenizer), settings.weight_decay)
 
 
 def _pretrained(spark: SparkSession, path: str, max_len: int) -> Network:
     checkpoint = FileRegistry(spark).checkpoints([path]).get(path, {})
-    if checkpoint.get("architecture") not in _NETWORKS:
-        names = ", ".join([ConjugateGradient.name, *_NETWORKS])
+    if checkpoint.get("architecture") != PooledNetwork.architecture:
+        names = ", ".join(_FRESH_MODELS)
         raise ValueError(f"model_name must be {names} or a network's checkpoint, not {path!r}")
-    return _NETWORKS[checkpoint["architecture"]].from_checkpoint(checkpoint, max_len)
+    return PooledNetwork.from_checkpoint(checkpoint, max_len)

@@ -21,13 +21,11 @@ PAD, UNK, CLS, SEP = SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 class Tokenizer:
     """Turns valid structures into sequences: ``[CLS]``, at most ``max_len - 2`` tokens, ``[SEP]``.
 
-    A token's id is its place in ``tokens``. Each of the ``merges``, in order, replaces two adjacent
-    tokens by the sub-word that they spell together.
+    A token's id is its place in ``tokens``.
     """
 
     tokens: tuple[str, ...]
     max_len: int
-    merges: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
         if self.max_len < 2:
@@ -37,20 +35,18 @@ class Tokenizer:
 
     def to_checkpoint(self) -> dict[str, Any]:
         """Return the tokenizer as JSON values. ``max_len`` belongs to the manifest instead."""
-        return {"tokens": self.tokens, "merges": self.merges}
+        return {"tokens": self.tokens}
 
     @classmethod
     def from_checkpoint(cls, saved: Mapping[str, Any], max_len: int) -> Tokenizer:
         """Undo :meth:`to_checkpoint`."""
-        return cls(tuple(saved["tokens"]), max_len, tuple(map(tuple, saved.get("merges", ()))))
+        return cls(tuple(saved["tokens"]), max_len)
 
     def split(self, structures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all tokens of the whole structures, and the row of each."""
         tokens, rows, _ = split_tokens(structures)
         known = pc.index_in(tokens, pa.array(self.tokens, pa.large_string()))
         ids = known.fill_null(self.tokens.index(UNK)).to_numpy().astype(np.int64)
-        for left, right in self.merges:
-            ids, rows = _merge(ids, rows, *map(self.tokens.index, (left, right, left + right)))
         return ids, rows
 
     def counts(self, structures: pa.Array) -> np.ndarray:
@@ -115,18 +111,3 @@ def list_array(matrix: np.ndarray) -> pa.Array:
     """Return the rows of a matrix as an Arrow array of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _merge(
-    ids: np.ndarray, rows: np.ndarray, left: int, right: int, joined: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Replace adjacent pairs from the left, so that of overlapping ones every other counts."""
-    hits = np.flatnonzero((ids[:-1] == left) & (ids[1:] == right))
-    hits = hits[rows[hits] == rows[hits + 1]]
-    if left == right:
-        run_starts = np.maximum.accumulate(np.where(np.diff(hits, prepend=-2) > 1, hits, 0))
-        hits = hits[(hits - run_starts) % 2 == 0]
-    ids[hits] = joined
-    stays = np.ones(len(ids), bool)
-    stays[hits + 1] = False
-    return ids[stays], rows[stays]

@@ -2,46 +2,20 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Mapping
 from typing import Any
 
-from pyarrow.fs import FileSystem
-
-from assayfold.models.base import Predictor
-from assayfold.models.exported import NETWORK_FILE, TOKENIZER_FILE, ExportedNetwork
+from assayfold.models.base import Model
 from assayfold.models.linear import LinearModel
 from assayfold.models.pooled import PooledNetwork
-from assayfold.models.transformer import Transformer
-
-ARCHITECTURES = {kind.architecture: kind for kind in (LinearModel, PooledNetwork, Transformer)}
 
+ARCHITECTURES = {kind.architecture: kind for kind in (LinearModel, PooledNetwork)}
 
-def load_model(checkpoint: Mapping[str, Any], max_len: int) -> Predictor:
-    """Build the model that a checkpoint holds. One that names no architecture is a pooled one.
 
-    A checkpoint that comes as a ``uri`` is read from there, by the process that calls this: either
-    a JSON file of a built-in model, or the folder of an exported network.
-    """
-    if "uri" in checkpoint:
-        return _fetch(checkpoint["uri"].rstrip("/"), max_len)
+def load_model(checkpoint: Mapping[str, Any], max_len: int) -> Model:
+    """Build the model that a checkpoint holds. One that names no architecture is a pooled one."""
     kind = ARCHITECTURES.get(checkpoint.get("architecture", PooledNetwork.architecture))
-    if kind is None or checkpoint.keys() == {"ckpt_path"}:
+    if kind is None or "bias" not in checkpoint:
         path = checkpoint.get("ckpt_path")
-        raise ValueError(f"checkpoint {path} is too large or foreign; give it a model loader")
+        raise ValueError(f"checkpoint {path} holds no built-in model; give it a model loader")
     return kind.from_checkpoint(checkpoint, max_len)
-
-
-def _fetch(uri: str, max_len: int) -> Predictor:
-    if uri.endswith(".json"):
-        return load_model(json.loads(_read(uri))["model"], max_len)
-    tokenizer = _read(f"{uri}/{TOKENIZER_FILE}").decode()
-    return ExportedNetwork(_read(f"{uri}/{NETWORK_FILE}"), tokenizer, max_len)
-
-
-def _read(uri: str) -> bytes:
-    """Read a file in a task. Arrow's name for Hadoop's scheme ``s3a`` is ``s3``."""
-    system, path = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
-    with system.open_input_file(path) as file:
-        return file.read()

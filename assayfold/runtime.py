@@ -35,13 +35,18 @@ Value = TypeVar("Value")
 _short_lived: ContextVar[list[SharedPath] | None] = ContextVar("short_lived", default=None)
 
 
+def check_shipped_size(n_bytes: int, what: str) -> None:
+    """Fail if something is too large to be sent to every task."""
+    if n_bytes > MAX_BROADCAST_BYTES:
+        raise ValueError(f"{what} take {n_bytes} bytes, over {MAX_BROADCAST_BYTES}")
+
+
 class BoundedBroadcast(Generic[Value]):
     """A value that every task needs, sent once per executor after a check of its size."""
 
     def __init__(self, value: Value, what: str) -> None:
         payload = cloudpickle.dumps(value)
-        if len(payload) > MAX_BROADCAST_BYTES:
-            raise ValueError(f"{what} take {len(payload)} bytes, over {MAX_BROADCAST_BYTES}")
+        check_shipped_size(len(payload), what)
         self._payload = SparkSession.active().sparkContext.broadcast(payload)
 
     @cached_property

@@ -13,16 +13,13 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayfold.runtime import MAX_FOLDS, collect_bounded
+from assayfold.runtime import MAX_FOLDS, check_shipped_size, collect_bounded
 from assayfold.sources.configs import DEFAULT_MAX_LEN
 from assayfold.sources.files import SharedPath
 
 MANIFEST_NAME = "manifest.json"
 DEFAULT_SUBMISSION_NAME = "submission.csv"
 
-# Checkpoints that are larger together are not read here; the model loader gets only their paths.
-MAX_SHIPPED_BYTES = 64 * 2**20
-
 Checkpoint = Mapping[str, Any]
 
 
@@ -93,26 +90,31 @@ class Registry(Protocol):
 class FileRegistry:
     """Manifests and checkpoints as files, the way a training run leaves them.
 
-    A checkpoint that is a folder, or too large to ship, is handed on as its ``uri``.
+    A manifest is a file, or a folder with one part as Spark writes it. Every checkpoint is handed on
+    with its ``uri``, from which a loader can read it, and a JSON file also with its ``model``.
     """
 
     spark: SparkSession
 
     def manifest_text(self, path: str) -> str | None:
-        file = SharedPath(self.spark, path)
-        return file.read_text() if file.is_file() else None
+        found = SharedPath(self.spark, path)
+        if found.is_file():
+            return found.read_text()
+        parts = [name for name in found.names() if name.startswith("part-")]
+        return (found / parts[0]).read_text() if len(parts) == 1 else None
 
     def checkpoints(self, paths: Collection[str]) -> dict[str, Checkpoint]:
         files = {path: SharedPath(self.spark, path) for path in paths}
         found = {path: {"uri": file.uri()} for path, file in files.items() if file.exists()}
         readable = [path for path in found if path.endswith(".json") and files[path].is_file()]
-        if sum(files[path].size() for path in readable) <= MAX_SHIPPED_BYTES:
-            for path in readable:
-                found[path] = json.loads(files[path].read_text()).get("model", found[path])
-        return {path: {"ckpt_path": path, **content} for path, content in found.items()}
+        check_shipped_size(sum(files[path].size() for path in readable), "the JSON checkpoints")
+        for path in readable:
+            found[path] |= json.loads(files[path].read_text()).get("model", {})
+        return {path: content | {"ckpt_path": path} for path, content in found.items()}
 
     def beside(self, path: str, name: str) -> str:
-        return posixpath.join(posixpath.dirname(path), name)
+        is_file = SharedPath(self.spark, path).is_file()
+        return posixpath.join(posixpath.dirname(path) if is_file else path, name)
 
 
 @dataclass(frozen=True)
@@ -129,13 +131,10 @@ class TableRegistry:
 
     def checkpoints(self, paths: Collection[str]) -> dict[str, Checkpoint]:
         named = self.checkpoint_table.where(F.col("ckpt_path").isin(*paths))
-        content = F.struct(*named.columns)
-        fits = F.octet_length(F.to_json(content)) <= MAX_SHIPPED_BYTES // max(len(paths), 1)
-        sized = named.select("ckpt_path", F.when(fits, content))
-        return {
-            path: row.asDict(recursive=True) if row else {"ckpt_path": path}
-            for path, row in collect_bounded(sized, len(paths), "checkpoints, one per path")
-        }
+        n_bytes = named.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        check_shipped_size(n_bytes or 0, "the checkpoints")
+        rows = collect_bounded(named, len(paths), "checkpoints, one per path")
+        return {row.ckpt_path: row.asDict(recursive=True) for row in rows}
 
     def beside(self, path: str, name: str) -> str:
         return posixpath.join(self.root, posixpath.dirname(path), name)

@@ -30,17 +30,14 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
-def test_pretrain_train_and_score(run, small_dir, tmp_path):
+def test_train_fine_tune_and_score(run, small_dir, tmp_path):
     assays = pd.read_parquet(f"{small_dir}/assays.parquet", columns=["smiles", "ic50_nm", "note"])
     assays.to_csv(tmp_path / "train.csv", header=["Smiles", "ic50_nM", "Note"], index=False)
     (tmp_path / "test.csv").write_text("ID,Smiles\nT1,Cc1ccccc1\nT2,c1ccccc1C\nT3,\n")
-    config = {
-        "dataset_path": tmp_path / "train.csv",
-        "output_root": tmp_path / "run",
-        "num_epochs": 2,
-        "n_folds": 3,
-    }
-    manifest = run("train", **config, model_name=run("pretrain", **config))
+    config = {"dataset_path": tmp_path / "train.csv", "num_epochs": 1, "n_folds": 3}
+    first = Path(run("train", **config, output_root=tmp_path / "first", model_name="pooled"))
+    pretrained = json.loads(first.read_text())["folds"][0]["checkpoint"]
+    manifest = run("train", **config, output_root=tmp_path / "run", model_name=pretrained)
     assert json.loads((tmp_path / "run/manifest.json").read_text())["n_folds"] == 3
     submission = run("score", manifest_path=manifest, test_csv_path=tmp_path / "test.csv")
     first, second, third = (row["ASK1_IC50_nM"] for row in csv_records(submission))
@@ -49,9 +46,7 @@ def test_pretrain_train_and_score(run, small_dir, tmp_path):
 
 def test_the_jobs_also_read_the_standard_tables(run, small_dir, tmp_path):
     assays, candidates = f"{small_dir}/assays.parquet", f"{small_dir}/candidates.parquet"
-    config = {"output_root": tmp_path, "num_epochs": 1}
-    pretrained = run("pretrain", dataset_path=candidates, **config)
-    manifest = run("train", dataset_path=assays, model_name=pretrained, **config)
+    manifest = run("train", dataset_path=assays, output_root=tmp_path, num_epochs=1)
     written = csv_records(run("score", manifest_path=manifest, test_csv_path=candidates))
     ids = pq.read_table(candidates).sort_by("cand_id")["ext_id"].fill_null("")
     assert [row["ID"] for row in written] == ids.to_pylist()
@@ -93,10 +88,6 @@ def test_query_and_stream(spark, small_dir, tmp_path):
 
 
 def test_the_example_configs_fit_together():
-    pretrain, train, fine_tune = (
-        parse_config((EXAMPLES / f"{name}.yaml").read_text(), TrainConfig)
-        for name in ("pretrain", "train", "fine_tune")
-    )
+    train = parse_config((EXAMPLES / "train.yaml").read_text(), TrainConfig)
     score = parse_config((EXAMPLES / "score.yaml").read_text(), ScoreConfig)
-    assert fine_tune.model_name == f"{pretrain.output_root}/pretrained.json"
     assert score.manifest_path == f"{train.output_root}/manifest.json"

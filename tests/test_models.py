@@ -1,11 +1,9 @@
-"""Networks, tokenizers and schedules."""
+"""Models and schedules."""
 
 from __future__ import annotations
 
 import json
-from collections import Counter
 from dataclasses import replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +13,10 @@ from assayfold.models.inputs import SPECIAL_TOKENS, InputBatch, Tokenizer
 from assayfold.models.linear import LinearModel
 from assayfold.models.loading import load_model
 from assayfold.models.pooled import PooledNetwork
-from assayfold.models.transformer import Transformer
 from assayfold.training.schedules import Schedule
-from assayfold.training.subwords import frequent_pairs, learn_subwords
-from tests import brute_force
 
 STRUCTURES = ["CCO", "C", "CCCCCO", "c1ccccc1Cl", "OCC[Se]CCC", "CC(C)" * 9]
-TOKENIZER = Tokenizer((*SPECIAL_TOKENS, "C", "O", "c", "CC", "CCO"), 12, (("C", "C"), ("CC", "O")))
+TOKENIZER = Tokenizer((*SPECIAL_TOKENS, "C", "O", "c", "Cl", "Br"), 12)
 
 
 def shaken(network):
@@ -32,10 +27,7 @@ def shaken(network):
     )
 
 
-NETWORKS = [
-    shaken(PooledNetwork.fresh(TOKENIZER, 0)),
-    shaken(Transformer.fresh(TOKENIZER, 0, width=8, n_layers=2)),
-]
+NETWORKS = [shaken(PooledNetwork.fresh(TOKENIZER, 0))]
 MODELS = [*NETWORKS, LinearModel(np.linspace(-1, 1, 9), 7.0, TOKENIZER, (6.0, 10.0))]
 
 
@@ -71,31 +63,6 @@ def test_a_prediction_does_not_depend_on_its_batch(model):
     assert predict(model, STRUCTURES * 7) == pytest.approx(alone * 7, abs=1e-12)
 
 
-def test_merges_apply_from_the_left_within_each_structure():
-    sequences = TOKENIZER.sequences(pa.array(["CCC", "CCCCO", "C", "CO"]))
-    spelled = [[TOKENIZER.tokens[index] for index in ids if index >= 0][1:-1] for ids in sequences]
-    assert spelled == [["CC", "C"], ["CC", "CCO"], ["C"], ["C", "O"]]
-
-
-def test_subwords_are_frequent_pairs_and_lose_nothing(spark):
-    rows = spark.createDataFrame([(structure,) for structure in STRUCTURES], "structure string")
-    split = list(map(brute_force.tokens, STRUCTURES))
-    atomwise = Tokenizer(
-        (*SPECIAL_TOKENS, *sorted({token for tokens in split for token in tokens})), 4
-    )
-    counts = Counter(pair for tokens in split for pair in pairwise(tokens))
-    assert [counts[pair] for pair in frequent_pairs(rows, atomwise, 99)] == sorted(
-        counts.values(), reverse=True
-    )
-
-    learnt = learn_subwords(rows, atomwise, n_passes=2)
-    ids, owners = learnt.split(pa.array(STRUCTURES))
-    assert len(ids) < 0.7 * sum(map(len, split))
-    assert [
-        "".join(learnt.tokens[index] for index in ids[owners == row]) for row in range(len(split))
-    ] == STRUCTURES
-
-
 def test_schedules_warm_up_then_decay_or_restart():
     points = [0, 0.1, 0.2, 0.4, 0.6001, 0.8, 1]
     expected = {

@@ -8,21 +8,21 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from assayfold import runtime
 from assayfold.jobs.score import run_scoring
 from assayfold.jobs.screening import Screen
 from assayfold.operators.scoring import Ensemble, with_compound_scores, with_scores
 from assayfold.plans import runs, scoring, uploads
-from assayfold.sources import manifests
 from assayfold.sources.configs import ScoreConfig
 from assayfold.sources.manifests import FileRegistry, ManifestError, load_release
 from assayfold.sources.tables import read_table
 from tests import brute_force
-from tests.exported_models import write_exported_checkpoint
 from tests.support import csv_records, records
 
 
@@ -48,11 +48,10 @@ def test_loading_one_manifest_agrees_with_validating_all(spark, data_dir):
             assert (manifest.max_len, len(checkpoints)) == (row.max_len, row.n_entries)
 
 
-def test_checkpoints_too_large_to_ship_are_passed_by_path(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(manifests, "MAX_SHIPPED_BYTES", 1000)
-    ensemble = scoring.released_ensemble(spark, small_dir)
-    paths = [{"ckpt_path": entry.checkpoint} for entry in ensemble.manifest.entries]
-    assert list(ensemble.checkpoints) == paths
+def test_checkpoints_too_large_to_ship_fail_when_they_are_loaded(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
+    with pytest.raises(ValueError, match="checkpoints take"):
+        scoring.released_ensemble(spark, small_dir)
 
 
 def test_a_submission_keeps_order_and_ids_and_scores_the_least_spelling(
@@ -139,33 +138,23 @@ def test_a_loader_of_the_callers_can_read_any_checkpoint_folder(spark, tmp_path)
     assert [row.ic50_nm for row in scored.collect()] == [100] * 3
 
 
-def scores_by_files(spark, folder, checkpoints: list[str], max_len: int, cells: list[str]) -> dict:
-    folds = [{"checkpoint": path} for path in checkpoints]
-    manifest = folder / "manifest.json"
-    manifest.write_text(json.dumps({"model_name": "m", "max_len": max_len, "folds": folds}))
-    ensemble = Ensemble.load(FileRegistry(spark), str(manifest))
-    assert all(checkpoint.keys() == {"ckpt_path", "uri"} for checkpoint in ensemble.checkpoints)
-    rows = spark.createDataFrame([(cell,) for cell in cells], "smiles string").coalesce(1)
-    return dict(with_scores(rows, ensemble).select("smiles", "pic50").collect())
-
-
-def test_exported_networks_score_with_their_own_tokenizer(spark, tmp_path):
-    checkpoints = [
-        write_exported_checkpoint(tmp_path / "fold 1", [4, 2, -1, 0.25, 0.5, 1]),
-        write_exported_checkpoint(tmp_path / "földer 2", [5, 3, -1, 0.25, 0.5, 1]),
-    ]
-    expected = {"C": 7.25, "CC": 8, "CCO": 8.5, "CCC": 8.25, "N": 6, "O" * 99: 8.5, "C(": None}
-    assert scores_by_files(spark, tmp_path, checkpoints, 5, list(expected)) == expected
-
-
-def test_tasks_read_checkpoint_files_that_are_too_large_to_ship(
-    spark, small_dir, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(manifests, "MAX_SHIPPED_BYTES", 1000)
+def test_a_large_checkpoint_scores_from_a_table_and_from_a_file(spark, small_dir, tmp_path):
     (entry, *_), max_len = brute_force.current_release(small_dir)
-    (tmp_path / "large.json").write_text(json.dumps({"model": entry}))
-    found = scores_by_files(spark, tmp_path, [str(tmp_path / "large.json")], max_len, ["CCO"])
-    assert found["CCO"] == pytest.approx(brute_force.pooled_prediction(entry, "CCO", max_len))
+    # A made-up token that no structure has brings the checkpoint to 70 MB.
+    ballast = {"token": "x" * 70 * 2**20, "vec": [0.0] * 8}
+    file, manifest = tmp_path / "large.json", tmp_path / "manifest.json"
+    large = entry | {"ckpt_path": str(file), "token_vectors": [*entry["token_vectors"], ballast]}
+    document = {"model_name": "m", "max_len": max_len, "folds": [{"checkpoint": str(file)}]}
+    file.write_text(json.dumps({"model": large}))
+    manifest.write_text(json.dumps(document))
+    listed = {"manifest_path": str(manifest), "json_text": manifest.read_text()}
+    for name, row in {"checkpoints": large, "manifests": listed}.items():
+        pq.write_table(pa.Table.from_pylist([row]), tmp_path / f"{name}.parquet")
+
+    rows = spark.range(1, numPartitions=1).select(F.lit("CCO").alias("smiles"))
+    for registry in (scoring.table_registry(spark, str(tmp_path)), FileRegistry(spark)):
+        found = with_scores(rows, Ensemble.load(registry, str(manifest))).first().pic50
+        assert found == pytest.approx(brute_force.pooled_prediction(entry, "CCO", max_len))
 
 
 def test_even_a_small_library_is_scored_on_all_tasks(spark, small_dir):

@@ -184,11 +184,3 @@ def test_warm_start(spark, data_dir, tmp_path):
         assert row["val_rmse_after"] <= 1.2 * row["val_rmse_before"]
         expected.append(row)
     assert_same(found, expected)
-
-
-def test_a_fine_tuned_transformer_beats_the_mean_on_unseen_scaffolds(spark, medium_dir, tmp_path):
-    report = records(sequence_models.transformer_fine_tune(spark, medium_dir, str(tmp_path)))
-    assert [row["fold"] for row in report] == [1, 2, 3, 4, 5]
-    for row in report:
-        assert row["rmse"] <= 0.9 * row["baseline_rmse"]
-        assert len(saved_epochs(tmp_path / f"fold{row['fold']}")) == 2
