@@ -7,6 +7,7 @@ joins the confirmed pairs into components, and only the first line of each compo
 
 from __future__ import annotations
 
+import itertools
 import random
 from dataclasses import dataclass
 
@@ -27,14 +28,15 @@ _CHAR_BYTES = 4
 class LineMatching:
     """When lines count as the same, and how candidates are found.
 
-    A pair with similarity s is a candidate with probability ``1 - (1 - s**band_rows)**bands``: by
-    default 99.8% at the threshold, and over 99.999% from 0.9 on.
+    The signature has ``groups`` of ``band_rows + 1`` minima, and a band is a group less any one of
+    them, which needs far fewer minima than disjoint bands. A pair is missed only if two minima
+    differ in every group: by default 0.11% of pairs at the threshold, and under 0.001% from 0.9 on.
     """
 
     shingle_chars: int = 9
     percent: int = 80
-    bands: int = 12
-    band_rows: int = 4
+    groups: int = 4
+    band_rows: int = 3
     seed: int = 0
 
 
@@ -80,13 +82,29 @@ def _shingle_hash(wide: Column, start: Column, chars: int) -> Column:
     return F.xxhash64(F.substring(wide, start, _CHAR_BYTES * chars))
 
 
+def _shingles(line: Column, chars: int) -> Column:
+    """Return the distinct 64-bit hashes of a line's shingles.
+
+    As a lambda's argument the line is encoded once; as a column it would be copied per shingle.
+    """
+
+    def hashes(wide: Column) -> Column:
+        return F.transform(_shingle_starts(wide, chars), lambda at: _shingle_hash(wide, at, chars))
+
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
+
+
+def _id() -> Column:
+    return F.struct("doc_id", "number").alias("id")
+
+
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Return each line once, under a 96-bit hash, with the first place where it stands."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     line = F.col("line")
     lines = lines.where(_trimmed(line) != "").withColumn("line", _comparable(line))
     return lines.groupBy(F.xxhash64("line").alias("high"), F.hash("line").alias("low")).agg(
-        F.min(F.struct("doc_id", "number")).alias("id"), F.first("line").alias("line")
+        F.min(_id()).alias("id"), F.first("line").alias("line")
     )
 
 
@@ -103,17 +121,18 @@ def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     # An odd factor permutes the 32-bit hashes, and one below 2**31 cannot overflow.
     draw = random.Random(matching.seed)
-    factors = [draw.randrange(2**30 + 1, 2**31, 2) for _ in range(matching.bands * rows)]
+    factors = [draw.randrange(2**30 + 1, 2**31, 2) for _ in range(matching.groups * (rows + 1))]
     minima = [f"min((shingle * {factor}L) & {2**32 - 1}L)" for factor in factors]
     bands = [
-        F.expr(f"xxhash64({at}, {', '.join(minima[at : at + rows])})")
-        for at in range(0, len(minima), rows)
+        F.expr(f"xxhash64({', '.join(band)})")
+        for group in itertools.batched(minima, rows + 1)
+        for band in itertools.combinations(group, rows)
     ]
     return (
         starts.select(*keys, hashed.alias("shingle"))
         .groupBy(*keys)
         .agg(F.array(*bands).alias("bands"))
-        .select(F.struct("doc_id", "number").alias("id"), "bands")
+        .select(_id(), "bands")
     )
 
 
@@ -125,42 +144,46 @@ def _similar_lines(
     Every line of a bucket is compared with the bucket's first. Where that leaves any out, the
     others may still resemble each other, and an exact join settles them without listing all pairs.
     """
-    postings = signed.select("id", F.explode("bands").alias("band"))
+    postings = signed.select("id.*", F.explode_outer("bands").alias("band"))
     shared = scratch.table(postings.groupBy("band").count().where(F.col("count") > 1))
-    postings = scratch.table(postings.join(hash_side(shared), "band"))
+    postings = postings.join(hash_side(shared), "band")
+    postings = scratch.table(postings.select("band", "count", _id()))
     firsts = scratch.table(postings.groupBy("band").agg(F.min("id").alias("b")))
-    candidates = postings.join(firsts, "band").withColumnRenamed("id", "a").where("a != b")
-    sets = scratch.table(_shingle_sets(texts, postings, matching.shingle_chars))
+    buckets = F.collect_list(F.when(F.col("count") > 2, F.col("band"))).alias("buckets")
+    pairs = postings.join(firsts, "band").where("id != b").groupBy("id", "b").agg(buckets)
+
+    lines = scratch.table(_fetched(texts, postings))
+    pairs = pairs.join(lines, "id").join(lines.toDF("b", "first_line"), "b")
+    sets = [_shingles(F.col(line), matching.shingle_chars) for line in ("line", "first_line")]
 
-    pairs = candidates.select("a", "b").distinct()
-    for end in "ab":
-        pairs = pairs.join(sets.toDF(end, f"tokens_{end}").hint("merge"), end)
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    similar = is_similar(common, F.size("tokens_a"), F.size("tokens_b"), matching.percent)
-    links = scratch.table(pairs.where(similar).select("a", "b"))
+    def similar(both: Column) -> Column:
+        common = F.size(F.array_intersect(both[0], both[1]))
+        return is_similar(common, F.size(both[0]), F.size(both[1]), matching.percent)
 
-    rejected = candidates.where(F.col("count") > 2).join(links, ["a", "b"], "left_anti")
-    unsettled = postings.join(scratch.table(rejected.select("band").distinct()), "band", "semi")
-    rest = scratch.table(sets.join(hash_side(unsettled), "id", "semi"))
-    return links.unionByName(connecting_links(rest, matching.percent, scratch))
+    verdict = F.exists(F.array(F.array(*sets)), similar).alias("similar")
+    verified = scratch.table(pairs.select(F.col("id").alias("a"), "b", "buckets", verdict))
 
+    unsettled = verified.where("not similar").select(F.explode("buckets").alias("band")).distinct()
+    rest = scratch.table(lines.join(postings.join(scratch.table(unsettled), "band"), "id", "semi"))
+    tokens = rest.select("id", _shingles(F.col("line"), matching.shingle_chars).alias("tokens"))
+    links = verified.where("similar").select("a", "b")
+    return links.unionByName(connecting_links(tokens, matching.percent, scratch))
 
-def _shingle_sets(texts: DataFrame, wanted: DataFrame, chars: int) -> DataFrame:
-    """Fetch the lines with the ids in ``wanted``, as sets of 64-bit shingle hashes."""
+
+def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Return the ``line`` for each ``id`` in ``wanted``, in the form in which it is compared."""
     numbers = wanted.groupBy(F.col("id.doc_id").alias("doc_id")).agg(
         F.collect_set("id.number").alias("numbers")
     )
-    lines = (
+    # The second explode picks the line before the aggregation, which would sort whole documents.
+    return (
         texts.join(hash_side(numbers), "doc_id")
         .select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
         .withColumn("number", F.explode("numbers"))
-        .groupBy(F.struct("doc_id", "number").alias("id"))
-        .agg(F.max(_comparable(F.get("lines", "number"))).alias("line"))
-    )
-    wide = F.col("wide")
-    hashes = F.transform(_shingle_starts(wide, chars), lambda at: _shingle_hash(wide, at, chars))
-    return lines.select("id", F.explode(F.array(F.encode("line", "UTF-32"))).alias("wide")).select(
-        "id", F.array_distinct(hashes).alias("tokens")
+        .select("doc_id", "number", F.explode(F.array(F.get("lines", "number"))).alias("line"))
+        .groupBy("doc_id", "number")
+        .agg(_comparable(F.max("line")).alias("line"))
+        .select(_id(), "line")
     )
 
 

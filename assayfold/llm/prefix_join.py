@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from assayfold.llm.scratch import Scratch
 from assayfold.llm.union_find import component_roots, to_roots
 
+# A token of n sets adds this much over n to the rarity of each. The least rare set is most typical.
+_UNIQUE = 2**20
+
 
 def is_similar(common: Column, size_a: Column, size_b: Column, percent: int) -> Column:
     """Tell in integers whether sets with ``common`` shared tokens reach a Jaccard similarity."""
@@ -49,16 +52,22 @@ def _prefixed(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     prefix, but is not listed, and a set whose prefix has no other tokens is left out.
     """
     tokens = sets.select("id", F.size("tokens").alias("size"), "tokens")
-    tokens = tokens.select("id", "size", F.explode("tokens").alias("token"))
+    tokens = tokens.select("id", "size", F.explode_outer("tokens").alias("token"))
     counts = scratch.table(tokens.groupBy("token").count().where(F.col("count") > 1))
+    # Tokens are renamed so that they sort by frequency: its logarithm, then 54 bits of a hash.
+    frequency = F.shiftleft(F.floor(F.log2("count") * 8), 54)
+    rank = frequency + F.shiftrightunsigned(F.xxhash64("token"), 10)
     ordered = (
         tokens.join(counts.hint("shuffle_hash"), "token")
+        .select("id", "size", "count", rank.alias("token"))
+        .repartition("id")
         .groupBy("id", "size")
         .agg(
-            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("shared"),
+            F.sort_array(F.collect_list("token")).alias("shared"),
             F.count("*").alias("n_shared"),
-            F.sum(F.floor(2**20 / F.col("count"))).alias("rarity"),
+            F.sum(F.floor(_UNIQUE / F.col("count"))).alias("rarity"),
         )
+        .withColumn("rarity", F.col("rarity") + (F.col("size") - F.col("n_shared")) * _UNIQUE)
     )
     length = F.col("n_shared") - F.ceil(F.col("size").cast("long") * percent / 100) + 1
     return (

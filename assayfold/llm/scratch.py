@@ -35,5 +35,6 @@ class Scratch:
         """Compute ``rows`` once, and return them without their lineage."""
         self._n_tables += 1
         path = str(self._folder / f"step-{self._n_tables}")
-        rows.write.parquet(path)
+        # The columns are mostly hashes and ids, on which a dictionary is wasted effort.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
