@@ -25,6 +25,8 @@ from assayfold.sources.files import SharedPath
 from assayfold.sources.manifests import DEFAULT_SUBMISSION_NAME, FileRegistry, Registry
 from assayfold.sources.tables import is_table, require_columns
 
+_FILE_ORDER = "_file_order"
+
 log = logging.getLogger(__name__)
 
 
@@ -88,30 +90,24 @@ def write_submission(scored: DataFrame, order: str, path: str) -> Submission:
 
 
 def _read_candidates(spark: SparkSession, config: ScoreConfig) -> DataFrame:
-    """Return each candidate's ``position``, ``smiles`` and ``ext_id``."""
-    if not is_table(config.test_csv_path):
-        return _read_candidate_csv(spark, config)
-    table, order = spark.read.parquet(config.test_csv_path), config.order_column or "cand_id"
-    require_columns(table, order, "smiles", "ext_id")
-    return table.select(table[order].alias("position"), "smiles", "ext_id")
-
-
-def _read_candidate_csv(spark: SparkSession, config: ScoreConfig) -> DataFrame:
-    """Read the candidates from CSV. Without an ID column, IDs count from 0 in input order."""
-    cells = read_csv(spark, config.test_csv_path, config.multiline_csv)
-    require_columns(cells, SMILES_HEADER)
-    if config.order_column:
-        require_columns(cells, config.order_column)
-        position = cells[config.order_column].cast("bigint")
+    """Return each candidate's ``position``, ``smiles`` and ``ext_id``.
+
+    Without a column of IDs, they count from 0 in input order.
+    """
+    path, order = config.test_csv_path, config.order_column
+    if is_table(path):
+        in_files = F.struct("_metadata.file_path", "_metadata.row_index")
+        rows = spark.read.parquet(path).withColumn(_FILE_ORDER, in_files)
+        smiles, ext_id = "smiles", "ext_id"
+        order = order or ("cand_id" if "cand_id" in rows.columns else None)
     else:
-        position = F.struct(
-            "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
-        )
-    columns = [position.alias("position"), F.col(SMILES_HEADER).alias("smiles")]
-    if ID_HEADER in cells.columns:
-        return cells.select(*columns, F.col(ID_HEADER).alias("ext_id"))
-    numbered = number_rows(cells.select(columns), "position", "row_no")
-    row_no = F.col("row_no")
+        rows, smiles, ext_id = read_csv(spark, path, _FILE_ORDER), SMILES_HEADER, ID_HEADER
+    require_columns(rows, smiles, order or _FILE_ORDER)
+    position = rows[order].cast("bigint") if order else rows[_FILE_ORDER]
+    columns = [position.alias("position"), rows[smiles].alias("smiles")]
+    if ext_id in rows.columns:
+        return rows.select(*columns, rows[ext_id].alias("ext_id"))
+    numbered, row_no = number_rows(rows.select(columns), "position", "row_no"), F.col("row_no")
     return numbered.select(
         row_no.alias("position"), "smiles", row_no.cast("string").alias("ext_id")
     )

@@ -38,7 +38,7 @@ def run_training(
     if is_table(config.dataset_path):
         raw = spark.read.parquet(config.dataset_path)
     else:
-        raw = read_assay_csv(spark, config.dataset_path, config.multiline_csv)
+        raw = read_assay_csv(spark, config.dataset_path)
     return train_on_structures(split_compounds(raw, config), config, vocab)
 
 
@@ -65,7 +65,7 @@ def train_on_structures(
 ) -> Release:
     """Cross-validate the sequence model that ``settings.model_name`` names.
 
-    Without a ``vocab`` table, the vocabulary is the most frequent tokens of the data.
+    Without a ``vocab`` table, the vocabulary is all tokens of the data.
     """
     return CrossValidation(data, _learner(data, settings, vocab), settings).finish()
 

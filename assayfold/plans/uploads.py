@@ -9,7 +9,7 @@ from assayfold.operators.scoring import with_scores
 from assayfold.plans.scoring import released_ensemble
 from assayfold.runtime import fresh_folder, materialize, parallelism, spread
 from assayfold.sources import uploads
-from assayfold.sources.csv_files import submission_columns, write_csv
+from assayfold.sources.csv_files import submission_columns, write_csv_per_key
 from assayfold.sources.tables import read_table, write_table
 
 
@@ -48,17 +48,18 @@ def curate_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def score_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score each test file with the current ensemble, and write a submission per file.
 
-    A file without any record gets none.
+    A file without any record gets one that is only a header.
     """
     ensemble = released_ensemble(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "uploads")
-    records = uploads.unlabelled_records(_screened_files(spark, data_dir, "test", out_dir))
-    scored = with_scores(uploads.spread_records(records), ensemble)
+    files = _screened_files(spark, data_dir, "test", out_dir)
+    scored = with_scores(uploads.spread_records(uploads.unlabelled_records(files)), ensemble)
     scores = materialize(scored.select("file_id", "row_no", "ext_id", "ic50_nm"), "scores")
     submissions = (
         scores.repartitionByRange(parallelism(spark), "file_id", "row_no")
         .sortWithinPartitions("file_id", "row_no")
         .select("file_id", *submission_columns())
     )
-    write_csv(submissions, f"{out_dir}/submissions", "file_id")
+    accepted = uploads.accepted_files(files, "test").select("file_id")
+    write_csv_per_key(submissions, accepted, f"{out_dir}/submissions")
     return scores

@@ -31,7 +31,8 @@ class TrainSettings:
     ``model_name`` is an architecture, or the path of a checkpoint to fine-tune. ``lr_cycles`` is
     the number of cosine waves of a schedule with restarts. ``canonicalizer`` names a chemistry
     toolkit's function, as ``module:function``, that gives each compound its one spelling in place
-    of the built-in graph matching.
+    of the built-in graph matching. A network's step is a Spark job, so its batches grow beyond
+    ``train_batch_size`` where an epoch would otherwise exceed ``max_steps_per_epoch``.
     """
 
     model_name: str | None = None
@@ -48,26 +49,23 @@ class TrainSettings:
     weight_decay: float = 0.01
     warmup_ratio: float = 0.1
     lr_cycles: int = field(default=1, metadata={"tabulated": False})
+    max_steps_per_epoch: int = field(default=8, metadata={"tabulated": False})
     canonicalizer: str | None = field(default=None, metadata={"tabulated": False})
 
 
 @dataclass(frozen=True, kw_only=True)
 class TrainConfig(TrainSettings):
-    """A training job on CSV files, or on a Parquet table like ``assays``.
-
-    ``multiline_csv`` says whether quoted cells hold line breaks; it is found out if unset.
-    """
+    """A training job on CSV files, or on a Parquet table like ``assays``."""
 
     dataset_path: str
-    multiline_csv: bool | None = None
 
 
 @dataclass(frozen=True, kw_only=True)
 class ScoreConfig:
     """A scoring job on CSV files, or on a Parquet table like ``candidates``.
 
-    Rows keep their input order unless an integer ``order_column`` is named. ``multiline_csv`` is as
-    for training, and ``canonicalizer`` must be the one that the manifest records, if it has one.
+    Rows keep their input order unless an integer ``order_column`` is named. ``canonicalizer`` must
+    be the one that the manifest records, if it has one.
     """
 
     manifest_path: str
@@ -75,7 +73,6 @@ class ScoreConfig:
     submission_name: str | None = None
     eval_batch_size: int = 64
     order_column: str | None = None
-    multiline_csv: bool | None = None
     canonicalizer: str | None = None
 
 

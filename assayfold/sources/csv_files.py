@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import csv
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from assayfold.sources.csv_records import read_records, split_cells, unquote
 from assayfold.sources.files import SharedPath
 from assayfold.sources.tables import require_columns
 
@@ -24,45 +21,25 @@ OOF_HEADER = "pIC50_oof"
 # Quotes are doubled and blanks belong to the cell, as in RFC 4180.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A quote is special only at the start of a cell.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A\ufeff?+(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
-
-# A file up to this size is one task's share anyway.
-LARGE_FILE_BYTES = 128 * 2**20
-
-log = logging.getLogger(__name__)
 
-
-def read_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
     """Read a file, or a folder of files with one header, with every column declared as text.
 
-    An empty cell is null, but a quoted one is the empty text. Of a repeated name the first counts.
-    Spark can split a file between tasks only without ``multiline``, which allows line breaks in
-    quoted cells. If it is None and a file is large, an extra pass looks for such cells.
+    An empty or absent cell is null, but a quoted empty one is the empty text. Of a repeated name
+    the first counts. ``position`` names an added column that sorts the rows by file path and line.
     """
-    lines = spark.read.text(path)
-    first_line = lines.where(F.col("value") != "").first()
-    if first_line is None:
-        raise ValueError(f"{path} has no header")
-    header = next(csv.reader([first_line.value]))
-    names = _distinct_names(header)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    check_headers = names == header and not SharedPath(spark, path).is_file()
-    return spark.read.csv(
-        path,
-        schema,
-        header=True,
-        multiLine=_read_files_whole(lines) if multiline is None else multiline,
-        nullValue="\0",
-        enforceSchema=not check_headers,
-        **_DIALECT,
-    )
-
-
-def read_assay_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+    header, records = read_records(spark, path)
+    cells = records.select("position", split_cells(F.col("record")).alias("cells"))
+    written = (F.get("cells", index) for index in range(len(header)))
+    columns = [F.when(cell != "", unquote(cell)) for cell in written]
+    if position:
+        header, columns = [position, *header], [F.col("position"), *columns]
+    return cells.select(columns).toDF(*_distinct_names(header))
+
+
+def read_assay_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read raw measurements into the columns ``smiles`` and either ``pic50`` or ``ic50_nm``."""
-    cells = read_csv(spark, path, multiline)
+    cells = read_csv(spark, path)
     require_columns(cells, SMILES_HEADER)
     for header, column in ((PIC50_HEADER, "pic50"), (IC50_HEADER, "ic50_nm")):
         if header in cells.columns:
@@ -70,12 +47,25 @@ def read_assay_csv(spark: SparkSession, path: str, multiline: bool | None = None
     raise ValueError(f"{path} has no activity column, neither {PIC50_HEADER} nor {IC50_HEADER}")
 
 
-def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV parts with a header each. Sorted rows follow the parts' names."""
-    writer = rows.write.partitionBy(*partition_by).options(header=True, **_DIALECT)
+    writer = rows.write.options(header=True, **_DIALECT)
     SharedPath(rows.sparkSession, path).publish(lambda draft: writer.csv(str(draft)))
 
 
+def write_csv_per_key(rows: DataFrame, keys: DataFrame, path: str) -> None:
+    """Write a subfolder like that of :func:`write_csv` for each of ``keys``, even without rows."""
+    (key,) = keys.columns
+    names = [F.lit(name).alias(name) for name in rows.drop(key).columns]
+    bare_headers = keys.join(rows.select(key).distinct(), key, "left_anti").select(key, *names)
+
+    def write(draft: SharedPath) -> None:
+        for part, header in ((rows, True), (bare_headers, False)):
+            part.write.partitionBy(key).options(header=header, **_DIALECT).csv(str(draft), "append")
+
+    SharedPath(rows.sparkSession, path).publish(write)
+
+
 def submission_columns() -> list[Column]:
     """Return ``ext_id`` and ``ic50_nm`` under the names that a submission gives them."""
     return [F.col("ext_id").alias(ID_HEADER), F.col("ic50_nm").alias(SUBMISSION_HEADER)]
@@ -90,17 +80,6 @@ def out_of_fold_columns() -> list[Column]:
     ]
 
 
-def _read_files_whole(lines: DataFrame) -> bool:
-    """Tell whether splitting the files is either needless, or would cut a quoted cell in two."""
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return True
-    line = F.col("value")
-    if lines.where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)).isEmpty():
-        return False
-    log.warning("cells hold line breaks, so each large CSV file is read by a single task")
-    return True
-
-
 def _distinct_names(header: list[str]) -> list[str]:
     """Number the names that Spark, which ignores case, would confuse with another."""
     wanted = {SMILES_HEADER, PIC50_HEADER, IC50_HEADER, ID_HEADER}

@@ -11,17 +11,11 @@ from pyspark.sql import functions as F
 from assayfold.functions.cells import null_if_missing, parse_number
 from assayfold.functions.units import to_pic50
 from assayfold.runtime import late_filter, parallelism
-from assayfold.sources.csv_files import (
-    IC50_HEADER,
-    ID_HEADER,
-    PIC50_HEADER,
-    QUOTED_TEXT,
-    SMILES_HEADER,
-)
+from assayfold.sources.csv_files import IC50_HEADER, ID_HEADER, PIC50_HEADER, SMILES_HEADER
+from assayfold.sources.csv_records import CELL, split_cells, unquote
 
 # A record is a non-empty list of cells.
-_CELL = rf'(?:"{QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
+_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({CELL}(?:,{CELL})*+)"
 
 _RECORDS_PER_RUN = 1024
 
@@ -29,9 +23,9 @@ _RECORDS_PER_RUN = 1024
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``header``, the ``activity_column`` it offers and its ``status``."""
     first = F.col("header")
-    headers = files.withColumn("header", F.regexp_extract("csv_text", _RECORD, 1)).withColumn(
-        "header", F.when(first == "", F.array()).otherwise(F.transform(_cells(first), _unquote))
-    )
+    names = F.when(first == "", F.array()).otherwise(F.transform(split_cells(first), unquote))
+    written = files.withColumn("header", F.regexp_extract("csv_text", _RECORD, 1))
+    headers = written.withColumn("header", names)
     activity = F.when(_has(PIC50_HEADER), PIC50_HEADER).when(_has(IC50_HEADER), IC50_HEADER)
     status = (
         F.when(F.size("header") == 0, "empty")
@@ -61,6 +55,11 @@ def rejected_files(files: DataFrame, kind: str) -> DataFrame:
     return rejected.select(*files.columns, F.col("status").alias("reason"))
 
 
+def accepted_files(files: DataFrame, kind: str) -> DataFrame:
+    """Return the files of a kind that have the required columns, with their ``header``."""
+    return late_filter(with_header(files.where(F.col("kind") == kind)), F.col("status") == "ok")
+
+
 def labelled_records(files: DataFrame) -> DataFrame:
     """Return the records of the usable training files with their pIC50 as ``label``.
 
@@ -100,7 +99,7 @@ def spread_records(records: DataFrame) -> DataFrame:
 
 def _data_records(files: DataFrame, kind: str, **headers: Column) -> DataFrame:
     """Return one row per data record, with the cell under each header and its place, or -1."""
-    usable = late_filter(with_header(files.where(F.col("kind") == kind)), F.col("status") == "ok")
+    usable = accepted_files(files, kind)
     places = {
         f"{name}_at": (F.array_position("header", header) - 1).cast("int")
         for name, header in headers.items()
@@ -111,8 +110,8 @@ def _data_records(files: DataFrame, kind: str, **headers: Column) -> DataFrame:
     return (
         records.where(F.col("index") > 0)
         .withColumn("row_no", F.col("index").cast("bigint") - 1)
-        .withColumn("cells", _cells(F.col("record")))
-        .withColumns({name: _unquote(F.get("cells", f"{name}_at")) for name in headers})
+        .withColumn("cells", split_cells(F.col("record")))
+        .withColumns({name: unquote(F.get("cells", f"{name}_at")) for name in headers})
     )
 
 
@@ -122,13 +121,3 @@ def _has(name: str) -> Column:
 
 def _records() -> Column:
     return F.regexp_extract_all("csv_text", F.lit(_RECORD), 1)
-
-
-def _cells(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _unquote(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, rf'\A"({QUOTED_TEXT})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -73,13 +73,20 @@ def test_a_submission_keeps_order_and_ids_and_scores_the_least_spelling(
 def test_ids_count_from_zero_also_where_a_file_is_split(spark, configure, small_dir, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 2000})
     structures = ["C" * (1 + number % 50) if number % 7 else "bad" for number in range(500)]
-    submission = score_file(
-        spark, small_dir, tmp_path, "\n".join(["Smiles", *structures]), multiline_csv=False
-    )
+    submission = score_file(spark, small_dir, tmp_path, "\n".join(["Smiles", *structures]))
     written = [(row["ID"], bool(row["ASK1_IC50_nM"])) for row in csv_records(submission.path)]
     assert written == [(str(number), number % 7 > 0) for number in range(500)]
 
 
+def test_files_are_numbered_in_the_order_of_their_whole_paths(spark, small_dir, tmp_path):
+    for name, text in {"a": "Smiles\nC\n", "b": "Smiles\r\nbad\nbad\r\n"}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "t.csv").write_bytes(text.encode())
+    submission = score_file(spark, small_dir, tmp_path, "", test_csv_path=f"{tmp_path}/*/t.csv")
+    written = [(row["ID"], bool(row["ASK1_IC50_nM"])) for row in csv_records(submission.path)]
+    assert written == [("0", True), ("1", False), ("2", False)]
+
+
 def test_the_submission_is_named_by_config_then_manifest_and_never_replaced(
     spark, awkward_dir, tmp_path
 ):
@@ -193,6 +200,9 @@ def test_each_upload_gets_a_submission_in_record_order_or_is_quarantined(
         assert [(row["ID"], float(row["ASK1_IC50_nM"] or 0)) for row in written] == expected
     files = read_table(spark, awkward_dir, "csv_files")
     checked = uploads.csv_header_check(spark, awkward_dir).join(files, "file_id")
+    for (file_id,) in checked.where("kind = 'test' AND status = 'ok'").select("file_id").collect():
+        first, *_ = (tmp_path / f"submissions/file_id={file_id}").glob("part-*")
+        assert first.read_text().startswith("ID,ASK1_IC50_nM\n")
     unusable = checked.where("kind = 'test' AND status <> 'ok'").select("file_id", "status")
     quarantined = pq.read_table(tmp_path / "quarantine").to_pylist()
     assert {row["file_id"]: row["reason"] for row in quarantined} == dict(unusable.collect())
