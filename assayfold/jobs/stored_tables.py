@@ -11,81 +11,76 @@ from assayfold.operators.ensembles import average_folds
 from assayfold.operators.folds import place_additions
 from assayfold.operators.quantiles import with_quantiles
 from assayfold.operators.structures import keep_valid
-from assayfold.runtime import materialize, short_lived_tables
+from assayfold.runtime import materialize, parallelism, short_lived_tables
 from assayfold.sources.store import BatchFolder, KeyedTable, SummaryTable
 
 
 class MedianTable(SummaryTable):
-    """The exact median label of each structure, over all loads of assays so far."""
+    """The exact median label of each structure, over all loads of assays so far.
+
+    Beside the medians it keeps how often each structure had each label, and adds a load to that.
+    """
+
+    key = "structure"
 
     LEDGER = (
         "assay_id bigint, structure string, label double, measured_at timestamp, "
         "loaded_at timestamp"
     )
-    SCHEMA = (
-        "structure string, pic50 double, n_assays bigint, first_loaded_at timestamp, "
-        "last_loaded_at timestamp, last_measured_at timestamp"
-    )
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(
-            BatchFolder(spark, f"{path}/measurements", self.LEDGER),
-            KeyedTable(spark, f"{path}/medians", self.SCHEMA, ["structure"]),
+    _TIMES = "first_loaded_at timestamp, last_loaded_at timestamp, last_measured_at timestamp"
+    TALLIES = f"structure string, label double, n_rows bigint, {_TIMES}"
+    SCHEMA = f"structure string, pic50 double, n_assays bigint, {_TIMES}"
+
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None) -> None:
+        super().__init__(spark, path, self.LEDGER, self.SCHEMA, n_buckets or parallelism(spark))
+        self.tallies = KeyedTable(
+            spark, f"{path}/tallies", self.TALLIES, ["structure", "label"], bucket=self.bucket
         )
 
     def merge(self, assays: DataFrame) -> None:
         """Merge a load of raw rows. An ``assay_id`` counts once, however often it is delivered."""
-        known = self.ledger.read().select("assay_id")
-        if self.ledger.batches():
-            # Ids mostly grow with time, so their range lets Parquet skip most of the ledger.
-            least, greatest = assays.agg(F.min("assay_id"), F.max("assay_id")).first()
-            known = known.where(F.col("assay_id").between(least, greatest))
-        measurements = in_range(with_label(assays)).select(self.ledger.columns).distinct()
-        self.add(measurements.join(known, "assay_id", "left_anti"))
-
-    def summarize(self, facts: DataFrame) -> DataFrame:
-        tallies = facts.groupBy("structure", "label").agg(
-            F.count("*").alias("n_rows"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-            F.max("measured_at").alias("last_measured_at"),
-        )
-        medians = with_quantiles(
-            tallies,
-            ["structure"],
-            "label",
-            {"pic50": 0.5},
-            F.sum("n_rows").alias("n_assays"),
+        new = in_range(with_label(self.unmerged(assays, "assay_id")))
+        self.add(new.select(self.ledger.columns).distinct())
+
+    def updated(self, batch_id: int, facts: DataFrame) -> DataFrame:
+        times = [
             F.min("first_loaded_at").alias("first_loaded_at"),
             F.max("last_loaded_at").alias("last_loaded_at"),
             F.max("last_measured_at").alias("last_measured_at"),
-            superset=self.ledger.read(),
-        )
+        ]
+        new = facts.select("structure", "label", F.lit(1), "loaded_at", "loaded_at", "measured_at")
+        alike = self.touched(self.tallies, facts).union(new).groupBy("structure", "label")
+        self.tallies.upsert(batch_id, alike.agg(F.sum("n_rows").alias("n_rows"), *times))
+
+        tallies, n_assays = self.tallies.changes.read(batch_id), F.sum("n_rows").alias("n_assays")
+        medians = with_quantiles(tallies, ["structure"], "label", {"pic50": 0.5}, n_assays, *times)
         return keep_valid(medians)
 
 
 class ScoreTable(SummaryTable):
     """The latest ensemble score of each candidate, over all scoring runs so far."""
 
+    key = "cand_id"
+
     LEDGER = (
         "cand_id bigint, run_id bigint, n_folds int, pic50 double, ic50_nm double, "
         "scored_at timestamp"
     )
+    SCHEMA = f"{LEDGER}, n_runs bigint"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(
-            BatchFolder(spark, f"{path}/results", self.LEDGER),
-            KeyedTable(spark, f"{path}/current", f"{self.LEDGER}, n_runs bigint", ["cand_id"]),
-        )
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None) -> None:
+        super().__init__(spark, path, self.LEDGER, self.SCHEMA, n_buckets or parallelism(spark))
 
     def merge(self, fold_predictions: DataFrame) -> None:
         """Merge whole runs, in any order and any number of times; the latest result stays."""
-        self.add(average_folds(fold_predictions).where(F.col("n_folds") > 0))
+        results = average_folds(self.unmerged(fold_predictions, "run_id"))
+        self.add(results.where(F.col("n_folds") > 0))
 
-    def summarize(self, facts: DataFrame) -> DataFrame:
+    def updated(self, batch_id: int, facts: DataFrame) -> DataFrame:
+        both = self.touched(self.summaries, facts).unionByName(facts.withColumn("n_runs", F.lit(1)))
         result = F.struct("scored_at", "run_id", "n_folds", "pic50", "ic50_nm")
-        candidates = facts.groupBy("cand_id").agg(
-            F.max(result).alias("latest"), F.count_distinct("run_id").alias("n_runs")
+        candidates = both.groupBy("cand_id").agg(
+            F.max(result).alias("latest"), F.sum("n_runs").alias("n_runs")
         )
         return candidates.select("cand_id", "latest.*", "n_runs")
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 import posixpath
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assayfold.runtime import max_group_rows, short_lived_tables, small_frame
+from assayfold.operators.joins import attach
+from assayfold.runtime import materialize, short_lived_tables, small_frame
 from assayfold.sources.files import SharedPath
 
 _PREFIX = "batch="
@@ -39,19 +41,32 @@ class BatchFolder:
     def __contains__(self, batch_id: object) -> bool:
         return SharedPath(self.spark, self._folder(batch_id)).exists()
 
-    def append(self, batch_id: int | str, rows: DataFrame) -> None:
-        """Add the table's columns of ``rows`` as a batch, unless that batch is already there."""
+    def append(self, batch_id: int | str, rows: DataFrame, bucket: Column | None = None) -> None:
+        """Add the table's columns of ``rows`` as a batch, unless that batch is already there.
+
+        With a ``bucket`` for each row, the batch has a subfolder per bucket.
+        """
         if batch_id not in self:
             writer = rows.select(self.columns).write
+            if bucket is not None:
+                filed = rows.select(*self.columns, bucket.alias("bucket"))
+                writer = filed.hint("rebalance", "bucket").write.partitionBy("bucket")
             folder = SharedPath(self.spark, self._folder(batch_id))
             folder.publish(lambda draft: writer.parquet(str(draft)))
 
-    def read(self, *batch_ids: int | str) -> DataFrame:
-        """Return the rows of the given batches, or of all that are finished now."""
+    def read(self, *batch_ids: int | str, buckets: Collection[int] | None = None) -> DataFrame:
+        """Return the rows of the given batches, or of all that are finished now, in ``buckets``."""
         folders = [self._folder(batch_id) for batch_id in batch_ids or self.batches()]
+        if buckets is not None:
+            wanted = {f"bucket={bucket}" for bucket in buckets}
+            folders = [
+                posixpath.join(folder, name)
+                for folder in folders
+                for name in wanted.intersection(SharedPath(self.spark, folder).names())
+            ]
         if not folders:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _folder(self, batch_id: object) -> str:
         if not re.fullmatch(r"[\w.-]+", str(batch_id), re.ASCII):
@@ -64,13 +79,20 @@ class KeyedTable:
 
     An upsert writes only the rows that it changes. Every ``snapshot_every`` batches all current
     rows are written together, and readers open nothing older. Older batches are left in place for
-    the storage's own retention rules.
+    the storage's own retention rules. With a ``bucket`` of the key, parts can be read on their own.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: list[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: list[str],
+        snapshot_every: int = 32,
+        bucket: Column | None = None,
     ) -> None:
         self.keys = keys
+        self.bucket = bucket
         self.snapshot_every = snapshot_every
         self.changes = BatchFolder(spark, path, f"{schema}, version bigint")
 
@@ -85,22 +107,18 @@ class KeyedTable:
             if len(self._live_batches()) > self.snapshot_every:
                 self._write(f"{_SNAPSHOT}{batch_id}", self.read())
 
-    def replace(self, batch_id: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, unless that batch has been applied."""
-        if batch_id > self.last_batch():
-            self._write(f"{_SNAPSHOT}{batch_id}", rows)
-
-    def read(self) -> DataFrame:
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """Return the current row of each key, which has at most one row per live batch."""
         live = self._live_batches()
-        rows = self.changes.read(*live)
+        rows = self.changes.read(*live, buckets=buckets)
         if len(live) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.drop("version", "_age")
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        self.changes.append(name, rows.withColumn("version", F.lit(_version(name)).cast("bigint")))
+        version = F.lit(_version(name)).cast("bigint")
+        self.changes.append(name, rows.withColumn("version", version), self.bucket)
 
     def _live_batches(self) -> list[str]:
         """Return the latest snapshot, if any, and the batches after it."""
@@ -113,45 +131,60 @@ class KeyedTable:
 
 
 class SummaryTable(ABC):
-    """Per-key summaries, such as medians, that can only be updated from the facts behind them.
+    """A summary per ``key``, such as a median, into which loads of facts are merged.
 
-    The facts are kept in a ledger. A batch recomputes the summaries of the keys that it touches.
+    A ledger records each load, which tells repeated facts and lets a stopped merge be finished. The
+    summaries are filed in ``n_buckets``, a number that is fixed when the table is created. A load
+    reads only the buckets of its keys, and writes only those keys.
     """
 
-    def __init__(self, ledger: BatchFolder, summaries: KeyedTable) -> None:
-        self.ledger = ledger
-        self.summaries = summaries
+    key: str
 
-    @abstractmethod
-    def summarize(self, facts: DataFrame) -> DataFrame:
-        """Return one row per key, given all facts of those keys."""
+    def __init__(
+        self, spark: SparkSession, path: str, facts: str, summaries: str, n_buckets: int
+    ) -> None:
+        layout = SharedPath(spark, f"{path}/_buckets")
+        if not layout.exists():
+            layout.publish(lambda draft: draft.write_text(str(n_buckets)))
+        self.bucket = F.pmod(F.xxhash64(self.key), int(layout.read_text()))
+        self.ledger = BatchFolder(spark, f"{path}/ledger", facts)
+        self.summaries = KeyedTable(
+            spark, f"{path}/current", summaries, [self.key], bucket=self.bucket
+        )
 
-    def add(self, facts: DataFrame) -> None:
-        """Record ``facts`` and update their keys, and those of any batch that a stop cut short."""
-        batch_id = len(self.ledger.batches())
-        self.ledger.append(batch_id, facts)
-        with short_lived_tables():
-            self._catch_up(batch_id)
+    @abstractmethod
+    def updated(self, batch_id: int, facts: DataFrame) -> DataFrame:
+        """Return the new summaries of the keys that a batch of the ledger touches."""
 
     def read(self) -> DataFrame:
-        """Return the summaries as of the last finished batch."""
+        """Return the summaries as of the last finished load."""
         return self.summaries.read()
 
-    def _catch_up(self, batch_id: int) -> None:
-        """Bring the summaries up to that batch of the ledger.
-
-        The ledger is never shuffled for a join, where a dominant key would fill one task. Few new
-        facts filter it as it is scanned. Many touch much of it anyway, so all keys are recomputed.
-        """
-        pending = range(self.summaries.last_batch() + 1, batch_id + 1)
-        ledger, new_facts = self.ledger.read(), self.ledger.read(*pending)
-        if pending.start == 0 or (n_new := new_facts.count()) > max_group_rows(self.ledger.spark):
-            self.summaries.replace(batch_id, self.summarize(ledger))
-        elif n_new > 0:
-            digest = F.xxhash64(*self.summaries.keys).alias("_digest")
-            touched = F.broadcast(new_facts.select(digest))
-            affected = ledger.select("*", digest).join(touched, "_digest", "left_semi")
-            self.summaries.upsert(batch_id, self.summarize(affected))
+    def unmerged(self, rows: DataFrame, identity: str) -> DataFrame:
+        """Drop the rows whose value of the column ``identity`` is in the ledger."""
+        if not self.ledger.batches():
+            return rows
+        # Ids mostly grow with time, so their range lets Parquet skip most of the ledger.
+        least, greatest = rows.agg(F.min(identity), F.max(identity)).first()
+        known = self.ledger.read().select(identity).where(F.col(identity).between(least, greatest))
+        return attach(rows, known.distinct(), [identity], "left_anti")
+
+    def touched(self, table: KeyedTable, facts: DataFrame) -> DataFrame:
+        """Return the rows of a table with this one's buckets whose key occurs in ``facts``."""
+        if table.last_batch() < 0:
+            return table.read()
+        buckets = [bucket for (bucket,) in facts.select(self.bucket).distinct().collect()]
+        keys = facts.select(self.key).distinct()
+        return attach(table.read(buckets), keys, [self.key], "left_semi")
+
+    @short_lived_tables()
+    def add(self, facts: DataFrame) -> None:
+        """Record ``facts`` and update their keys, and those of any load that a stop cut short."""
+        facts = materialize(facts.select(self.ledger.columns), "new-facts")
+        if not facts.isEmpty():
+            self.ledger.append(len(self.ledger.batches()), facts)
+        for batch_id in range(self.summaries.last_batch() + 1, len(self.ledger.batches())):
+            self.summaries.upsert(batch_id, self.updated(batch_id, self.ledger.read(batch_id)))
 
 
 def _version(batch_name: str) -> int:
