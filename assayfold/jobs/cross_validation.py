@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, fields
+import time
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 
 from assayfold.models.base import Model
 from assayfold.operators.metrics import METRICS
-from assayfold.runtime import small_frame
+from assayfold.operators.train_logs import summarize_folds
+from assayfold.runtime import materialize, small_frame
 from assayfold.sources.configs import TrainSettings
 from assayfold.sources.csv_files import out_of_fold_columns, write_csv
 from assayfold.sources.files import SharedPath
@@ -17,6 +19,7 @@ from assayfold.sources.manifests import MANIFEST_NAME, Entry, Manifest
 from assayfold.training.checkpoints import CheckpointFolder
 from assayfold.training.epochs import FoldState, Learner, run_epochs
 from assayfold.training.examples import TrainingSet
+from assayfold.training.run_log import RunLog
 
 OOF_NAME = "oof_predictions.csv"
 FOLD_METRICS_NAME = "fold_metrics.csv"
@@ -39,6 +42,7 @@ class Release:
     manifest_path: str
     fold_report: DataFrame
     out_of_fold: DataFrame
+    train_log: DataFrame
 
 
 class CrossValidation:
@@ -48,9 +52,10 @@ class CrossValidation:
     """
 
     def __init__(self, data: TrainingSet, learner: Learner, settings: TrainSettings) -> None:
-        if settings.num_epochs < 1:
-            raise ValueError("num_epochs must be at least 1")
-        self.data, self.learner, self.settings = data, learner, settings
+        if min(settings.num_epochs, settings.eval_batch_size) < 1:
+            raise ValueError("num_epochs and eval_batch_size must be at least 1")
+        self.data = replace(data, batch_size=settings.eval_batch_size)
+        self.learner, self.settings = learner, settings
         self.root = SharedPath(data.rows.sparkSession, settings.output_root)
         self.folders = {
             fold: CheckpointFolder(self.root / f"fold{fold}", settings.max_len, self._signature())
@@ -60,26 +65,33 @@ class CrossValidation:
         for fold, folder in self.folders.items():
             saved = folder.find()
             self.states[fold] = saved[1] if saved else learner.start(fold)
+        self.run_log = RunLog(self.root, settings)
 
     def train(self, until_epoch: int) -> None:
-        """Bring every fold to that epoch, with a checkpoint after each."""
+        """Bring every fold to that epoch, with a checkpoint and log entries after each."""
         final, limit = self.settings.num_epochs, self.settings.save_total_limit
-        states = list(self.states.values())
+        states, clocks = list(self.states.values()), dict.fromkeys(self.states, time.monotonic())
+        self.run_log.extend(states)
         for state in run_epochs(self.data, self.learner, states, min(until_epoch, final)):
-            self.folders[state.fold].save(state)
+            fold, epoch, now = state.fold, state.epoch, time.monotonic()
+            folder, seconds, clocks[fold] = self.folders[fold], now - clocks[fold], now
+            state = state.noting(ckpt_path=str(folder.file_for(epoch)), seconds=seconds)
+            state = self.states[fold] = state.following(self.states[fold])
+            folder.save(state)
             # Until the end, the newest checkpoint is needed besides the best, to resume from.
-            self.folders[state.fold].retain(state, limit if state.epoch == final else max(limit, 2))
-            self.states[state.fold] = state
-            score = state.history[-1]["score"]
-            log.info("fold %d, epoch %d of %d: score %.6f", state.fold, state.epoch, final, score)
+            folder.retain(state, limit if epoch == final else max(limit, 2))
+            log.info("fold %d, epoch %d: score %.6f", fold, epoch, state.history[-1]["score"])
+            if all(other.epoch >= epoch for other in self.states.values()):
+                self.run_log.extend(self.states.values())
 
     def finish(self) -> Release:
         """Train the remaining epochs, write the reports and, last of all, the manifest."""
         self.train(self.settings.num_epochs)
         entries, models = self._best_checkpoints()
-        out_of_fold, report = self.data.out_of_fold(models), self._fold_report()
+        out_of_fold = materialize(self.data.out_of_fold(models), "out-of-fold")
+        report = self._fold_report()
         reports = {
-            OOF_NAME: out_of_fold.select(out_of_fold_columns()),
+            OOF_NAME: out_of_fold.orderBy("smiles").select(out_of_fold_columns()),
             FOLD_METRICS_NAME: report.drop("epoch_scores").coalesce(1),
         }
         for name, rows in reports.items():
@@ -94,16 +106,18 @@ class CrossValidation:
                 canonicalizer=self.settings.canonicalizer,
             )
             manifest.publish(manifest_path)
-        return Release(str(manifest_path), report, out_of_fold)
+        return Release(str(manifest_path), report, out_of_fold, self.run_log.read())
 
     def _best_checkpoints(self) -> tuple[tuple[Entry, ...], dict[int, Model]]:
+        """Fetch the checkpoint of each fold's best evaluation in the log."""
         entries, models = [], {}
-        for fold, state in self.states.items():
-            saved = self.folders[fold].find(state.best_epoch)
+        picks = summarize_folds(self.run_log.read()).select("fold", "best_epoch", "best_score")
+        for fold, epoch, score in sorted(picks.collect()):
+            saved = self.folders[fold].find(int(epoch))
             if saved is None:
                 raise FileNotFoundError(f"the best checkpoint in {self.folders[fold].path} is lost")
             path, best = saved
-            entries.append(Entry(fold, best.epoch, state.best_metrics["score"], path))
+            entries.append(Entry(fold, best.epoch, score, path))
             models[fold] = best.model
         return tuple(entries), models
 

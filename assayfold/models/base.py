@@ -30,10 +30,7 @@ class Network(Model, Protocol):
 
     weights: dict[str, np.ndarray]
 
-    def encode(self, batch: InputBatch) -> np.ndarray:
-        """Return the inputs of :meth:`gradient`, one row per example."""
-
     def gradient(
-        self, inputs: np.ndarray, labels: np.ndarray
+        self, batch: InputBatch, labels: np.ndarray, counted: np.ndarray
     ) -> tuple[float, dict[str, np.ndarray]]:
-        """Return the mean squared error and its gradient for each of the ``weights``."""
+        """Return the summed squared error of the ``counted`` rows, and its gradient by weight."""

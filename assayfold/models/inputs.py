@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,27 @@ from assayfold.functions.token_arrays import split_tokens
 # The special tokens that every vocabulary holds.
 PAD, UNK, CLS, SEP = SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 
+Encoding = TypeVar("Encoding")
+
+
+class Sparse(NamedTuple):
+    """A matrix by its entries, row after row, so that a vocabulary's unused tokens are free."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """Multiply by a vector; a row is added up in the same order wherever it stands."""
+        return np.bincount(self.rows, self.values * vector[self.columns])
+
+    def compact(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the columns that have entries, and the dense matrix of just those."""
+        columns, places = np.unique(self.columns, return_inverse=True)
+        matrix = np.zeros((self.rows[-1] + 1, len(columns)))
+        matrix[self.rows, places] = self.values
+        return columns, matrix
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -42,25 +63,18 @@ class Tokenizer:
         """Undo :meth:`to_checkpoint`."""
         return cls(tuple(saved["tokens"]), max_len)
 
-    def split(self, structures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids of all tokens of the whole structures, and the row of each."""
-        tokens, rows, _ = split_tokens(structures)
-        known = pc.index_in(tokens, pa.array(self.tokens, pa.large_string()))
-        ids = known.fill_null(self.tokens.index(UNK)).to_numpy().astype(np.int64)
-        return ids, rows
-
-    def counts(self, structures: pa.Array) -> np.ndarray:
+    def counts(self, structures: pa.Array) -> Sparse:
         """Return how often each token occurs in each structure's sequence."""
         ids, rows, _ = self._truncated(structures)
-        shape = len(structures), len(self.tokens)
-        counts = np.bincount(rows * shape[1] + ids, minlength=shape[0] * shape[1]).reshape(shape)
-        counts[:, [self.tokens.index(CLS), self.tokens.index(SEP)]] += 1
-        return counts.astype(float)
+        width, ends = len(self.tokens), [self.tokens.index(CLS), self.tokens.index(SEP)]
+        framing = np.arange(len(structures))[:, None] * width + ends
+        cells, counts = np.unique(np.append(rows * width + ids, framing), return_counts=True)
+        return Sparse(*np.divmod(cells, width), counts.astype(float))
 
-    def shares(self, structures: pa.Array) -> np.ndarray:
+    def shares(self, structures: pa.Array) -> Sparse:
         """Return what part of each structure's sequence each token makes up."""
-        counts = self.counts(structures)
-        return counts / counts.sum(axis=1, keepdims=True)
+        rows, columns, counts = self.counts(structures)
+        return Sparse(rows, columns, counts / np.bincount(rows, counts)[rows])
 
     def sequences(self, structures: pa.Array) -> np.ndarray:
         """Return each structure's sequence of ids, filled up with -1 to the longest."""
@@ -72,8 +86,14 @@ class Tokenizer:
         padded[np.arange(len(structures)), lengths + 1] = self.tokens.index(SEP)
         return padded
 
+    @cached_property
+    def _token_array(self) -> pa.Array:
+        return pa.array(self.tokens, pa.large_string())
+
     def _truncated(self, structures: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, rows = self.split(structures)
+        tokens, rows, _ = split_tokens(structures)
+        known = pc.index_in(tokens, self._token_array)
+        ids = known.fill_null(self.tokens.index(UNK)).to_numpy().astype(np.int64)
         places = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(structures)))[rows]
         fits = places < self.max_len - 2
         return ids[fits], rows[fits], places[fits]
@@ -84,7 +104,7 @@ class InputBatch:
 
     def __init__(self, values: pa.Array) -> None:
         self.values = values
-        self._encodings: dict[tuple, np.ndarray] = {}
+        self._encodings: dict[tuple, Any] = {}
 
     def __len__(self) -> int:
         return len(self.values)
@@ -94,7 +114,7 @@ class InputBatch:
         """The structures, for a model that brings its own tokenizer."""
         return self.values.to_pylist()
 
-    def encoded(self, encode: Callable[..., np.ndarray], tokenizer: Tokenizer | None) -> np.ndarray:
+    def encoded(self, encode: Callable[..., Encoding], tokenizer: Tokenizer | None) -> Encoding:
         """Return ``encode(tokenizer, values)``, computing it only once."""
         key = encode, tokenizer
         if key not in self._encodings:
@@ -102,9 +122,10 @@ class InputBatch:
         return self._encodings[key]
 
 
-def as_matrix(lists: pa.Array) -> np.ndarray:
+def as_matrix(lists: pa.Array) -> Sparse:
     """Return equally long lists of numbers as the rows of a matrix."""
-    return lists.flatten().to_numpy().astype(float).reshape(len(lists), -1)
+    values = lists.flatten().to_numpy().astype(float)
+    return Sparse(*np.divmod(np.arange(len(values)), len(values) // len(lists)), values)
 
 
 def list_array(matrix: np.ndarray) -> pa.Array:

@@ -9,17 +9,18 @@ from typing import Any, ClassVar
 import numpy as np
 import pyarrow as pa
 
-from assayfold.models.inputs import InputBatch, Tokenizer, as_matrix
+from assayfold.models.inputs import InputBatch, Sparse, Tokenizer, as_matrix
 
 # A token's effect levels off around this count, so that a polymer doesn't run off the scale.
 SATURATION_COUNT = 12.0
 
 
-def linear_features(tokenizer: Tokenizer | None, inputs: pa.Array) -> np.ndarray:
+def linear_features(tokenizer: Tokenizer | None, inputs: pa.Array) -> Sparse:
     """Return the input vectors or, given a tokenizer, the structures' saturating token counts."""
     if tokenizer is None:
         return as_matrix(inputs)
-    return SATURATION_COUNT * np.tanh(tokenizer.counts(inputs) / SATURATION_COUNT)
+    rows, columns, counts = tokenizer.counts(inputs)
+    return Sparse(rows, columns, SATURATION_COUNT * np.tanh(counts / SATURATION_COUNT))
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,7 @@ class LinearModel:
     bounds: tuple[float, float] | None = None
 
     def predict(self, batch: InputBatch) -> np.ndarray:
-        features = batch.encoded(linear_features, self.tokenizer)
-        predictions = np.einsum("rf,f->r", features, self.weights) + self.bias
+        predictions = batch.encoded(linear_features, self.tokenizer).times(self.weights) + self.bias
         return predictions.clip(*self.bounds) if self.bounds else predictions
 
     def to_checkpoint(self) -> dict[str, Any]:

@@ -28,27 +28,27 @@ class PooledNetwork:
         weights = {"vectors": vectors, "head": rng.normal(0, 1, width), "bias": np.zeros(1)}
         return cls(tokenizer, weights)
 
-    def encode(self, batch: InputBatch) -> np.ndarray:
-        return batch.encoded(Tokenizer.shares, self.tokenizer)
-
     def predict(self, batch: InputBatch) -> np.ndarray:
-        # Unlike a BLAS product, einsum adds up each row in the same order wherever it stands.
-        hidden = np.tanh(np.einsum("rt,tw->rw", self.encode(batch), self.weights["vectors"]))
-        return (hidden * self.weights["head"]).sum(axis=1) + self.weights["bias"]
+        return (self._hidden(batch) * self.weights["head"]).sum(axis=1) + self.weights["bias"]
 
     def gradient(
-        self, inputs: np.ndarray, labels: np.ndarray
+        self, batch: InputBatch, labels: np.ndarray, counted: np.ndarray
     ) -> tuple[float, dict[str, np.ndarray]]:
-        head = self.weights["head"]
-        hidden = np.tanh(inputs @ self.weights["vectors"])
-        errors = hidden @ head + self.weights["bias"] - labels
-        slopes = errors * (2 / len(labels))
-        return errors @ errors / len(labels), {
-            "vectors": inputs.T @ (slopes[:, None] * head * (1 - hidden * hidden)),
-            "head": slopes @ hidden,
-            "bias": slopes.sum(keepdims=True),
+        head, hidden = self.weights["head"], self._hidden(batch)
+        errors = (hidden @ head + self.weights["bias"] - labels) * counted
+        rows, tokens, shares = batch.encoded(Tokenizer.shares, self.tokenizer)
+        by_mean, n_tokens = 2 * errors[:, None] * head * (1 - hidden**2), len(self.tokenizer.tokens)
+        by_vector = [np.bincount(tokens, shares * slopes[rows], n_tokens) for slopes in by_mean.T]
+        return errors @ errors, {
+            "vectors": np.column_stack(by_vector),
+            "head": 2 * errors @ hidden,
+            "bias": 2 * errors.sum(keepdims=True),
         }
 
+    def _hidden(self, batch: InputBatch) -> np.ndarray:
+        shares = batch.encoded(Tokenizer.shares, self.tokenizer)
+        return np.tanh(np.column_stack([shares.times(part) for part in self.weights["vectors"].T]))
+
     def to_checkpoint(self) -> dict[str, Any]:
         vectors = zip(self.tokenizer.tokens, self.weights["vectors"].tolist())
         return {

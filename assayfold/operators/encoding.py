@@ -6,33 +6,41 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from assayfold.functions.cells import group_name
 from assayfold.functions.smiles import is_valid, structure_of, token_count, tokens_except, tokens_of
 from assayfold.models.inputs import PAD, SPECIAL_TOKENS, Tokenizer
 from assayfold.operators.structures import valid_structures
-from assayfold.runtime import collect_bounded, constant, late_filter
+from assayfold.runtime import check_shipped_size, constant, late_filter, materialize
 
-# A vocabulary is part of every model and travels to every task, so its size is checked.
-MAX_VOCABULARY = 2048
+# What a token costs in a task besides its text.
+_BYTES_PER_TOKEN = 128
 
 
 def read_vocabulary(vocab: DataFrame) -> dict[str, int]:
     """Return the ``token_id`` of each ``token``, in the order of the ids."""
-    rows = collect_bounded(vocab.select("token_id", "token"), MAX_VOCABULARY, "tokens")
-    return {token: token_id for token_id, token in sorted(rows)}
+    rows = _sorted_tokens(vocab.select("token_id", "token"))
+    return {token: token_id for token_id, token in rows}
 
 
-def learn_vocabulary(structures: DataFrame, size: int = 256) -> dict[str, int]:
-    """Number the special tokens and then the most frequent tokens of a valid ``structure``."""
+def learn_vocabulary(structures: DataFrame) -> dict[str, int]:
+    """Number the special tokens and then all tokens of a valid ``structure``, by frequency."""
     tokens = structures.select(F.explode(tokens_of("structure")).alias("token"))
-    frequent = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(size)
-    ordered = dict.fromkeys([*SPECIAL_TOKENS, *(row.token for row in frequent.collect())])
+    counts = materialize(tokens.groupBy("token").count(), "token-counts")
+    by_frequency = _sorted_tokens(counts.select(-F.col("count"), "token"))
+    ordered = dict.fromkeys([*SPECIAL_TOKENS, *(row.token for row in by_frequency)])
     return {token: token_id for token_id, token in enumerate(ordered)}
 
 
+def _sorted_tokens(tokens: DataFrame) -> list[Row]:
+    """Fetch a vocabulary, which is part of every model, after checking that it can be shipped."""
+    n_bytes = tokens.agg(F.sum(F.octet_length("token") + _BYTES_PER_TOKEN)).first()[0]
+    check_shipped_size(n_bytes or 0, "the vocabulary's tokens")
+    return sorted(tokens.collect())
+
+
 def with_token_ids(rows: DataFrame, vocabulary: dict[str, int], max_len: int) -> DataFrame:
     """Add ``input_ids`` and ``attention_mask`` of a valid ``structure``, both ``max_len`` long.
 

@@ -77,8 +77,8 @@ def ridge_cv_oof(
     root = SharedPath(spark, out_dir or fresh_folder(spark, "ridge"))
     for fold, model in models.items():
         CheckpointFolder(root / f"fold{fold}", DEFAULT_MAX_LEN).save(FoldState(fold, model))
-    predictions = data.out_of_fold(models)
-    write_csv(predictions.select(out_of_fold_columns()), str(root / OOF_NAME))
+    predictions = materialize(data.out_of_fold(models), "out-of-fold")
+    write_csv(predictions.orderBy("smiles").select(out_of_fold_columns()), str(root / OOF_NAME))
     return predictions.select("mol_id", "fold", "pic50_true", "pic50_oof")
 
 

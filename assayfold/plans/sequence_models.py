@@ -12,10 +12,11 @@ from assayfold.jobs.train import train_on_structures
 from assayfold.jobs.warm_start import warm_start
 from assayfold.operators.scoring import Ensemble
 from assayfold.operators.structures import with_structure
+from assayfold.operators.train_logs import curves
 from assayfold.plans.scoring import BULK_BATCH_SIZE, released_ensemble
 from assayfold.runtime import fresh_folder, spread
-from assayfold.sources.configs import TrainSettings
-from assayfold.sources.manifests import DEFAULT_SUBMISSION_NAME, FileRegistry
+from assayfold.sources.configs import TrainConfig, TrainSettings
+from assayfold.sources.manifests import DEFAULT_SUBMISSION_NAME, FileRegistry, load_release
 from assayfold.sources.tables import read_table
 from assayfold.training.examples import TrainingSet
 
@@ -25,7 +26,10 @@ def _given_folds(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 
 def _train(spark: SparkSession, data_dir: str, out_dir: str | None) -> Release:
-    settings = TrainSettings(output_root=out_dir or fresh_folder(spark, "run"))
+    settings = TrainConfig(
+        dataset_path=f"{data_dir}/molecules.parquet",
+        output_root=out_dir or fresh_folder(spark, "run"),
+    )
     vocab = read_table(spark, data_dir, "vocab")
     return train_on_structures(_given_folds(spark, data_dir), settings, vocab)
 
@@ -35,6 +39,26 @@ def train_given_folds(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _train(spark, data_dir, out_dir).fold_report
 
 
+def train_logged_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on the given folds, and list each epoch from the log that the run has left."""
+    run = _train(spark, data_dir, out_dir)
+    manifest, _ = load_release(FileRegistry(spark), run.manifest_path)
+    saved = run.train_log.select("fold", "seq", "global_step", "ckpt_path")
+    epochs = curves(run.train_log).join(saved, ["fold", "seq"])
+    return epochs.join(F.broadcast(run.fold_report), "fold").select(
+        "fold",
+        F.col("epoch").cast("int"),
+        "n_train",
+        "n_val",
+        "global_step",
+        "ckpt_path",
+        "train_loss",
+        "eval_score",
+        "best_so_far",
+        F.col("ckpt_path").isin([entry.checkpoint for entry in manifest.entries]).alias("released"),
+    )
+
+
 def train_then_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on the given folds, then score all candidates from the written manifest alone."""
     manifest_path, registry = _train(spark, data_dir, out_dir).manifest_path, FileRegistry(spark)
@@ -60,6 +84,6 @@ def warm_start_training(
     """Train the current ensemble further on the molecules, and release it under a new manifest."""
     released = released_ensemble(spark, data_dir)
     settings = TrainSettings(
-        output_root=out_dir or fresh_folder(spark, "run"), learning_rate=0.01, train_batch_size=128
+        output_root=out_dir or fresh_folder(spark, "run"), learning_rate=0.02, max_steps_per_epoch=2
     )
     return warm_start(_given_folds(spark, data_dir), released, settings)

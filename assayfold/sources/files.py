@@ -63,10 +63,14 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create this file, which must not exist yet."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file, which must not exist yet."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

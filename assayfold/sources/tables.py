@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
+import io
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from assayfold.sources.files import SharedPath
 
 SCHEMAS = {
     "assays": (
@@ -55,6 +63,13 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def write_records(file: SharedPath, records: list[dict], table: str) -> None:
+    """Write a few rows of a standard table as one new Parquet file, without a Spark job."""
+    schema, content = to_arrow_schema(StructType.fromDDL(SCHEMAS[table])), io.BytesIO()
+    pq.write_table(pa.Table.from_pylist(records, schema), content)
+    file.publish(lambda draft: draft.write_bytes(content.getvalue()))
+
+
 def require_columns(rows: DataFrame, *names: str) -> None:
     """Fail unless each name is a column, in exactly that case."""
     absent = [name for name in names if name not in rows.columns]

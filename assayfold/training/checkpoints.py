@@ -33,9 +33,13 @@ class CheckpointFolder:
         self._start = uuid.uuid4().hex[:8]
         self._written: dict[int, SharedPath] = {}
 
+    def file_for(self, epoch: int) -> SharedPath:
+        """Return where this start saves an epoch."""
+        return self.path / f"checkpoint-{epoch}-{self._start}.json"
+
     def save(self, state: FoldState) -> str:
         """Write a checkpoint and return its path."""
-        file = self.path / f"checkpoint-{state.epoch}-{self._start}.json"
+        file = self.file_for(state.epoch)
         document = {
             "signature": self.signature,
             "fold": state.fold,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Protocol
+from typing import Any, Protocol
 
 import numpy as np
 
@@ -18,15 +18,14 @@ from assayfold.training.examples import TrainingSet
 class FoldState:
     """All that is needed to go on training the model that holds out ``fold``.
 
-    ``history`` has the training loss and the validation metrics of each epoch so far.
+    ``history`` has the loss, step, learning rate and validation metrics of each epoch so far.
     """
 
     fold: int
     model: Model
     epoch: int = 0
     optimizer: dict[str, np.ndarray] = field(default_factory=dict)
-    train_loss: float = math.nan
-    history: tuple[dict[str, float], ...] = ()
+    history: tuple[dict[str, Any], ...] = ()
 
     @property
     def best_epoch(self) -> int:
@@ -43,9 +42,21 @@ class FoldState:
         """The loss and the metrics of the best epoch."""
         return self.history[self.best_epoch - 1]
 
-    def after_epoch(self, model: Model, train_loss: float, **optimizer: np.ndarray) -> FoldState:
-        """Return the next state; it gets its history once it has been validated."""
-        return FoldState(self.fold, model, self.epoch + 1, optimizer, float(train_loss))
+    def after_epoch(
+        self, model: Model, loss: float, rate: float, n_steps: int = 1, **optimizer: np.ndarray
+    ) -> FoldState:
+        """Return the next state, whose history lacks the metrics until it has been validated."""
+        epoch = self.epoch + 1
+        trained = {"train_loss": loss, "learning_rate": rate, "global_step": epoch * n_steps}
+        return FoldState(self.fold, model, epoch, optimizer, (*self.history, trained))
+
+    def noting(self, **facts: Any) -> FoldState:
+        """Return the state with more facts about its last epoch."""
+        return replace(self, history=(*self.history[:-1], self.history[-1] | facts))
+
+    def following(self, earlier: FoldState) -> FoldState:
+        """Return the state with all that has been noted on its predecessor in the meantime."""
+        return replace(self, history=(*earlier.history, self.history[-1]))
 
 
 class Learner(Protocol):
@@ -65,8 +76,8 @@ class Learner(Protocol):
 def run_epochs(
     data: TrainingSet, learner: Learner, states: Sequence[FoldState], last_epoch: int
 ) -> Iterator[FoldState]:
-    """Train the states up to ``last_epoch``, and yield each fold's state after every epoch."""
-    histories = {state.fold: state.history for state in states}
+    """Train the states up to ``last_epoch``, and yield the folds' states epoch by epoch."""
+    latest = {state.fold: state for state in states}
     behind = [state for state in states if state.epoch < last_epoch]
     while behind:
         trained: dict[int, list[FoldState]] = {state.fold: [] for state in behind}
@@ -78,7 +89,11 @@ def run_epochs(
             if not behind:
                 break
         models = {fold: [state.model for state in epochs] for fold, epochs in trained.items()}
-        for fold, results in data.validate(models).items():
-            for state, metrics in zip(trained[fold], results, strict=True):
-                histories[fold] += ({"train_loss": state.train_loss, **metrics},)
-                yield replace(state, history=histories[fold])
+        validated = [
+            state.noting(**metrics)
+            for fold, results in data.validate(models).items()
+            for state, metrics in zip(trained[fold], results, strict=True)
+        ]
+        for state in sorted(validated, key=lambda state: state.epoch):
+            latest[state.fold] = state.following(latest[state.fold])
+            yield latest[state.fold]

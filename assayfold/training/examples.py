@@ -42,12 +42,14 @@ class FoldLabels(NamedTuple):
 class TrainingSet:
     """Rows with a ``fold``, a model ``input`` and a ``label``, and each fold's label statistics.
 
-    An input is a structure, or a vector of ``width`` numbers.
+    An input is a structure, or a vector of ``width`` numbers. Models predict ``batch_size`` rows at
+    a time, which has no bearing on their results.
     """
 
     rows: DataFrame
     folds: dict[int, FoldLabels]
     width: int = 1
+    batch_size: int = 1024
 
     @classmethod
     def of(cls, rows: DataFrame, width: int = 1) -> TrainingSet:
@@ -101,14 +103,15 @@ class TrainingSet:
     def out_of_fold(self, models: Mapping[int, Model]) -> DataFrame:
         """Return the rows with ``pic50_true``, their label, and their model's ``pic50_oof``."""
         listed = {fold: [model] for fold, model in models.items()}
-        predictions = _own_fold_predictions(BoundedBroadcast(listed, "the fold models"))
-        predicted = self.rows.withColumn("pic50_oof", predictions[0])
+        sent = BoundedBroadcast(listed, "the fold models")
+        predicted = self.rows.withColumn("pic50_oof", _predictions(sent, self.batch_size)[0])
         return predicted.drop("input").withColumnRenamed("label", "pic50_true")
 
     def validate(self, models: Mapping[int, Sequence[Model]]) -> dict[int, list[dict[str, float]]]:
         """Return the metrics of each model on the fold that it is listed under, in one pass."""
         with BoundedBroadcast(models, "the fold models") as sent:
-            predictions = F.posexplode(_own_fold_predictions(sent)).alias("place", "prediction")
+            by_model = _predictions(sent, self.batch_size)
+            predictions = F.posexplode(by_model).alias("place", "prediction")
             measured = evaluate(self.rows.select("fold", "label", predictions), ["fold", "place"])
             per_model = measured.select("fold", "place", *METRICS).collect()
         results: dict[int, list[dict[str, float]]] = {fold: [] for fold in models}
@@ -130,7 +133,7 @@ def _examples(molecules: DataFrame, input_column: str) -> DataFrame:
     )
 
 
-def _own_fold_predictions(sent: BoundedBroadcast[Mapping[int, Sequence[Model]]]) -> Column:
+def _predictions(sent: BoundedBroadcast[Mapping[int, Sequence[Model]]], batch_size: int) -> Column:
     """Return each row's predictions by the models that are listed under its fold."""
 
     @F.arrow_udf("array<double>")
@@ -143,9 +146,11 @@ def _own_fold_predictions(sent: BoundedBroadcast[Mapping[int, Sequence[Model]]])
         offsets = ends.cumsum(dtype=np.int32)
         values = np.empty(offsets[-1])
         for fold, rows in members.items():
-            batch = InputBatch(inputs.take(rows))
-            for place, model in enumerate(models[fold] if len(rows) else ()):
-                values[offsets[rows] + place] = model.predict(batch)
+            for start in range(0, len(rows), batch_size):
+                chosen = rows[start : start + batch_size]
+                batch = InputBatch(inputs.take(chosen))
+                for place, model in enumerate(models[fold]):
+                    values[offsets[chosen] + place] = model.predict(batch)
         return pa.ListArray.from_arrays(offsets, values)
 
     return own_fold_predictions("fold", "input")

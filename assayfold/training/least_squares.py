@@ -21,14 +21,19 @@ from assayfold.training.epochs import FoldState
 from assayfold.training.examples import TrainingSet
 from assayfold.training.reduce import fan_in_for, reduce_partitions
 
-# The count, the mean and the centred sums of products of some vectors.
-_Scatter = tuple[int, np.ndarray, np.ndarray]
+# The count of some vectors, the features that they use, and the means and the centred sums of
+# products of those features and the label.
+_Scatter = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class SquaredError:
-    """The mean squared error on a training set, as a function of a linear model."""
+    """The mean squared error on a training set, as a function of a linear model.
 
+    The moments cover the features that are ``used`` in the set. All others keep the weight 0.
+    """
+
+    used: np.ndarray
     feature_mean: np.ndarray
     label_mean: float
     feature_covariance: np.ndarray
@@ -38,21 +43,24 @@ class SquaredError:
     bounds: tuple[float, float] | None
 
     def centred(self, weights: np.ndarray) -> LinearModel:
-        """Return the model with these weights and the bias that makes its mean error 0."""
+        """Return the model with these weights of the used features, and a mean error of 0."""
+        all_weights = np.zeros(len(self.tokenizer.tokens if self.tokenizer else self.used))
+        all_weights[self.used] = weights
         bias = self.label_mean - self.feature_mean @ weights
-        return LinearModel(weights, bias, self.tokenizer, self.bounds)
+        return LinearModel(all_weights, bias, self.tokenizer, self.bounds)
 
     def mean_error(self, model: LinearModel) -> float:
         """Return the signed mean of the model's errors."""
-        return self.feature_mean @ model.weights + model.bias - self.label_mean
+        return self.feature_mean @ model.weights[self.used] + model.bias - self.label_mean
 
     def error_covariance(self, model: LinearModel) -> np.ndarray:
-        """Return the covariance of each feature with the model's error."""
-        return self.feature_covariance @ model.weights - self.label_covariance
+        """Return the covariance of each used feature with the model's error."""
+        return self.feature_covariance @ model.weights[self.used] - self.label_covariance
 
     def of(self, model: LinearModel) -> float:
         """Return the model's mean squared error."""
-        explained = model.weights @ (self.label_covariance - self.error_covariance(model))
+        weights = model.weights[self.used]
+        explained = weights @ (self.label_covariance - self.error_covariance(model))
         return max(self.label_variance - explained, 0.0) + self.mean_error(model) ** 2
 
     def minimiser(self, penalty: float) -> LinearModel:
@@ -76,10 +84,10 @@ def training_errors(
     def scatter_by_fold(batches: Iterator[pa.RecordBatch]) -> dict[int, _Scatter]:
         found: dict[int, _Scatter] = {}
         for batch in batches:
-            features = linear_features(tokenizer, batch["input"])
+            used, features = linear_features(tokenizer, batch["input"]).compact()
             vectors = np.column_stack([features, batch["label"].to_numpy()])
             folds = batch["fold"].to_numpy()
-            own = {int(fold): _scatter(vectors[folds == fold]) for fold in np.unique(folds)}
+            own = {int(fold): _scatter(used, vectors[folds == fold]) for fold in np.unique(folds)}
             found = _merge_folds(found, own)
         return found
 
@@ -93,9 +101,10 @@ def training_errors(
     errors = {}
     for fold in data.folds:
         others = (by_fold[other] for other in data.folds if other != fold)
-        count, mean, products = functools.reduce(_pool, others)
+        count, used, mean, products = functools.reduce(_pool, others)
         spread = products / count
         errors[fold] = SquaredError(
+            used=used,
             feature_mean=mean[:-1],
             label_mean=mean[-1],
             feature_covariance=spread[:-1, :-1],
@@ -140,13 +149,13 @@ class GradientDescent(_FullBatchLearner):
         model = state.model
         mean_error = error.mean_error(model)
         gradient = 2 * (error.error_covariance(model) + mean_error * error.feature_mean)
-        gradient += self.weight_decay * model.weights
+        weights = model.weights[error.used]
+        gradient += self.weight_decay * weights
         moved = replace(
-            model,
-            weights=model.weights - self.learning_rate * gradient,
+            error.centred(weights - self.learning_rate * gradient),
             bias=model.bias - self.learning_rate * 2 * mean_error,
         )
-        return state.after_epoch(moved, error.of(moved))
+        return state.after_epoch(moved, error.of(moved), self.learning_rate)
 
 
 class ConjugateGradient(_FullBatchLearner):
@@ -155,32 +164,38 @@ class ConjugateGradient(_FullBatchLearner):
     name = "token-linear"
 
     def _step(self, state: FoldState, error: SquaredError) -> FoldState:
-        weights = state.model.weights
+        weights = state.model.weights[error.used]
         curvature = error.feature_covariance + self.weight_decay * np.eye(len(weights))
         downhill = -error.error_covariance(state.model) - self.weight_decay * weights
         previous = state.optimizer.get("direction", np.zeros_like(weights))
 
-        def along(direction: np.ndarray, pull: np.ndarray) -> np.ndarray:
+        def reach(direction: np.ndarray, pull: np.ndarray) -> float:
             stiffness = direction @ curvature @ direction
-            return direction * (direction @ pull / stiffness if stiffness > 1e-24 else 0.0)
+            return direction @ pull / stiffness if stiffness > 1e-24 else 0.0
 
-        direction = downhill - along(previous, curvature @ downhill)
-        moved = error.centred(weights + along(direction, downhill))
-        return state.after_epoch(moved, error.of(moved), direction=direction)
+        direction = downhill - previous * reach(previous, curvature @ downhill)
+        rate = reach(direction, downhill)
+        moved = error.centred(weights + rate * direction)
+        return state.after_epoch(moved, error.of(moved), rate, direction=direction)
 
 
-def _scatter(vectors: np.ndarray) -> _Scatter:
+def _scatter(used: np.ndarray, vectors: np.ndarray) -> _Scatter:
     mean = vectors.mean(axis=0)
     centred = vectors - mean
-    return len(vectors), mean, centred.T @ centred
+    return len(vectors), used, mean, centred.T @ centred
 
 
 def _pool(left: _Scatter, right: _Scatter) -> _Scatter:
     """Combine two sets of vectors without the cancellation that raw sums of squares suffer."""
-    (n_left, mean_left, products_left), (n_right, mean_right, products_right) = left, right
-    count, shift = n_left + n_right, mean_right - mean_left
-    between = np.outer(shift, shift) * (n_left * n_right / count)
-    return count, mean_left + shift * (n_right / count), products_left + products_right + between
+    used = np.union1d(left[1], right[1])
+    means, products = np.zeros((2, len(used) + 1)), np.zeros((len(used) + 1,) * 2)
+    for side, (_, own, mean, own_products) in enumerate((left, right)):
+        places = np.append(np.searchsorted(used, own), len(used))
+        means[side, places] = mean
+        products[np.ix_(places, places)] += own_products
+    count, shift = left[0] + right[0], means[1] - means[0]
+    between = np.outer(shift, shift) * (left[0] * right[0] / count)
+    return count, used, means[0] + shift * (right[0] / count), products + between
 
 
 def _merge_folds(left: dict[int, _Scatter], right: dict[int, _Scatter]) -> dict[int, _Scatter]:

@@ -1,15 +1,15 @@
 """Data-parallel mini-batch training of networks with AdamW.
 
-The rows are shuffled into shards once. In an epoch, each task runs through its shard for all fold
-models, each skipping the fold that it holds out. The tasks' weights and optimiser moments are then
-averaged. An epoch thus reads the data once, moves only weights, and loses one shard's work at most
-when an executor fails.
+A seeded hash of each row decides its batch. In a step, the tasks add up the gradients of one batch
+for all fold models, each skipping the fold that it holds out. The models thus don't depend on how
+the rows are partitioned, and only weights and gradients move.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayfold.models.base import Network
-from assayfold.models.inputs import InputBatch, as_matrix
-from assayfold.runtime import BoundedBroadcast, materialize, parallelism
+from assayfold.models.inputs import InputBatch
+from assayfold.runtime import BoundedBroadcast, materialize
 from assayfold.sources.configs import TrainSettings
 from assayfold.training.epochs import FoldState
 from assayfold.training.examples import TrainingSet
 from assayfold.training.reduce import fan_in_for, reduce_partitions
 from assayfold.training.schedules import Schedule
 
-# A shard gets at least this many steps per epoch, because averaging fewer learns too slowly.
-_MIN_STEPS_PER_SHARD = 16
-
 # AdamW's usual decay of its two moments, its guard against division by zero, and gradient clipping.
 _BETA1, _BETA2, _EPSILON, _MAX_GRADIENT_NORM = 0.9, 0.999, 1e-8, 1.0
 
@@ -36,38 +33,40 @@ class MinibatchTrainer:
     """Advances networks by epochs over ``rows`` with a ``fold``, an ``input`` and a ``label``."""
 
     def __init__(self, rows: DataFrame, n_rows: int, settings: TrainSettings) -> None:
-        if settings.train_batch_size < 1:
-            raise ValueError("train_batch_size must be at least 1")
-        affordable = n_rows // (_MIN_STEPS_PER_SHARD * settings.train_batch_size)
-        n_shards = max(1, min(parallelism(rows.sparkSession), affordable))
-        schedule = Schedule(
+        if min(settings.train_batch_size, settings.max_steps_per_epoch) < 1:
+            raise ValueError("train_batch_size and max_steps_per_epoch must be at least 1")
+        self._settings = settings
+        wanted = math.ceil(n_rows / settings.train_batch_size)
+        self._n_batches = min(wanted, settings.max_steps_per_epoch)
+        self._schedule = Schedule(
             settings.lr_scheduler_type,
             settings.learning_rate,
             settings.warmup_ratio,
             settings.lr_cycles,
         )
-        draw = F.xxhash64(F.lit(settings.seed), *rows.columns)
-        shuffled = rows.repartition(n_shards, draw).sortWithinPartitions(draw)
-        self._shards = materialize(shuffled.select("fold", "input", "label"), "shards")
-        self._task = _ShardEpoch(settings, schedule, n_rows / self._shards.rdd.getNumPartitions())
+        batch = F.pmod(F.xxhash64(F.lit(settings.seed), *rows.columns), self._n_batches)
+        drawn = rows.select("fold", "input", "label", batch.alias("batch"))
+        # Sorted files let a step skip the pages of the other batches.
+        self._rows = materialize(drawn.sortWithinPartitions("batch"), "batches")
 
     def train_epoch(self, states: Sequence[FoldState]) -> list[FoldState]:
-        """Advance each of the states by one epoch, all in the same pass."""
-        task = self._task
-        with BoundedBroadcast(states, "the networks and their optimisers") as sent:
-            totals = reduce_partitions(
-                self._shards,
-                lambda batches: task.run(sent.value, batches),
-                _add,
-                fan_in_for(sum(3 * _n_weights(state.model) for state in states)),
+        """Advance each of the states by one epoch, all in the same steps."""
+        optimizers = [_AdamW(state, self._settings.weight_decay) for state in states]
+        for batch in range(self._n_batches):
+            networks = [(optimizer.state.fold, optimizer.network) for optimizer in optimizers]
+            for optimizer, totals in zip(optimizers, self._gradients(batch, networks)):
+                epochs_done = optimizer.state.epoch + (batch + 0.5) / self._n_batches
+                optimizer.step(totals, self._schedule.rate(epochs_done / self._settings.num_epochs))
+        return [optimizer.finish_epoch(self._n_batches) for optimizer in optimizers]
+
+    def _gradients(self, batch: int, networks: list[tuple[int, Network]]) -> list[np.ndarray]:
+        with BoundedBroadcast(networks, "the networks") as sent:
+            return reduce_partitions(
+                self._rows.where(F.col("batch") == batch),
+                lambda parts: _totals(sent.value, parts),
+                lambda left, right: list(map(np.add, left, right)),
+                fan_in_for(sum(_n_weights(network) for _, network in networks)),
             )
-        advanced = []
-        for state, total in zip(states, totals):
-            n_rows = total.pop("n_rows")
-            mean = {name: value / n_rows for name, value in total.items()}
-            model = _with_weights(state.model, mean.pop("weights"))
-            advanced.append(state.after_epoch(model, mean.pop("loss"), **mean))
-        return advanced
 
 
 class NetworkLearner(MinibatchTrainer):
@@ -87,50 +86,39 @@ class NetworkLearner(MinibatchTrainer):
         return FoldState(fold, replace(self._network, weights={**weights, "bias": bias}))
 
 
-@dataclass(frozen=True)
-class _ShardEpoch:
-    """One task's share of an epoch."""
-
-    settings: TrainSettings
-    schedule: Schedule
-    shard_rows: float
-
-    def run(self, states: Sequence[FoldState], batches: Iterator[pa.RecordBatch]) -> list[dict]:
-        settings, done = self.settings, 0
-        optimizers = [_AdamW(state, settings.weight_decay) for state in states]
-        for batch in batches:
-            shared = InputBatch(batch["input"])
-            folds, labels = batch["fold"].to_numpy(), batch["label"]
-            labels = as_matrix(labels) if pa.types.is_nested(labels.type) else labels.to_numpy()
-            for state, optimizer in zip(states, optimizers):
-                inputs = state.model.encode(shared)
-                rng = np.random.default_rng([settings.seed, state.epoch, done])
-                rows = rng.permutation(np.flatnonzero(folds != state.fold))
-                for start in range(0, len(rows), settings.train_batch_size):
-                    chosen = rows[start : start + settings.train_batch_size]
-                    seen = done + len(batch) * (start + len(chosen) / 2) / len(rows)
-                    progress = (state.epoch + min(seen / self.shard_rows, 1)) / settings.num_epochs
-                    optimizer.step(inputs[chosen], labels[chosen], self.schedule.rate(progress))
-            done += len(batch)
-        return [optimizer.totals() for optimizer in optimizers]
+def _totals(
+    networks: list[tuple[int, Network]], parts: Iterator[pa.RecordBatch]
+) -> list[np.ndarray]:
+    """Add up per network its training rows, their squared error, and then its gradient."""
+    totals = [np.zeros(2 + _n_weights(network)) for _, network in networks]
+    for part in parts:
+        inputs, labels = InputBatch(part["input"]), part["label"].to_numpy()
+        for total, (held_out, network) in zip(totals, networks):
+            counted = part["fold"].to_numpy() != held_out
+            loss, slopes = network.gradient(inputs, labels, counted)
+            total += np.hstack([counted.sum(), loss, *(slopes[n].ravel() for n in network.weights)])
+    return totals
 
 
 class _AdamW:
     """Updates a private copy of a network's weights. Only matrices decay, not biases or gains."""
 
     def __init__(self, state: FoldState, weight_decay: float) -> None:
-        arrays = state.model.weights.values()
+        self.state, arrays = state, state.model.weights.values()
         self.weights = np.concatenate([array.ravel() for array in arrays])
         self.network = _with_weights(state.model, self.weights)
         self.decay = np.concatenate([np.full(a.size, weight_decay * (a.ndim > 1)) for a in arrays])
         self.first = state.optimizer.get("first", np.zeros(len(self.weights)))
         self.second = state.optimizer.get("second", np.zeros(len(self.weights)))
         self.steps = float(state.optimizer.get("steps", 0))
-        self.n_rows, self.loss_sum = 0, 0.0
-
-    def step(self, inputs: np.ndarray, labels: np.ndarray, rate: float) -> None:
-        loss, slopes = self.network.gradient(inputs, labels)
-        gradient = np.concatenate([slopes[name].ravel() for name in self.network.weights])
+        self.n_rows, self.loss_sum, self.rate = 0, 0.0, 0.0
+
+    def step(self, totals: np.ndarray, rate: float) -> None:
+        if not totals[0]:
+            return
+        self.n_rows += totals[0]
+        self.loss_sum += totals[1]
+        self.rate, gradient = rate, totals[2:] / totals[0]
         gradient /= max(np.sqrt(gradient @ gradient) / _MAX_GRADIENT_NORM, 1.0)
         self.steps += 1
         self.first = _BETA1 * self.first + (1 - _BETA1) * gradient
@@ -138,23 +126,11 @@ class _AdamW:
         scale = np.sqrt(self.second / (1 - _BETA2**self.steps)) + _EPSILON
         direction = self.first / (1 - _BETA1**self.steps) / scale
         self.weights -= rate * (direction + self.decay * self.weights)
-        self.n_rows += len(labels)
-        self.loss_sum += float(loss) * len(labels)
-
-    def totals(self) -> dict:
-        """Return the state times the rows that it has seen, so that tasks' totals add up."""
-        state = {
-            "weights": self.weights,
-            "first": self.first,
-            "second": self.second,
-            "steps": self.steps,
-        }
-        weighted = {name: np.multiply(value, self.n_rows) for name, value in state.items()}
-        return {"n_rows": self.n_rows, "loss": self.loss_sum, **weighted}
-
-
-def _add(left: list[dict], right: list[dict]) -> list[dict]:
-    return [{name: a[name] + b[name] for name in a} for a, b in zip(left, right)]
+
+    def finish_epoch(self, n_steps: int) -> FoldState:
+        moments = {"first": self.first, "second": self.second, "steps": np.array(self.steps)}
+        loss = self.loss_sum / self.n_rows
+        return self.state.after_epoch(self.network, loss, self.rate, n_steps, **moments)
 
 
 def _n_weights(network: Network) -> int:

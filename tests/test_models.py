@@ -41,9 +41,9 @@ def test_gradients_match_finite_differences(network):
 
     def loss_after(name: str, change: np.ndarray) -> float:
         moved = replace(network, weights={**network.weights, name: network.weights[name] + change})
-        return np.mean((predict(moved, STRUCTURES) - labels) ** 2)
+        return np.sum((predict(moved, STRUCTURES) - labels)[:-1] ** 2)
 
-    loss, slopes = network.gradient(network.encode(InputBatch(pa.array(STRUCTURES))), labels)
+    loss, slopes = network.gradient(InputBatch(pa.array(STRUCTURES)), labels, labels < 0.9)
     assert loss == pytest.approx(loss_after("bias", 0), rel=1e-5)
     for name, array in network.weights.items():
         nudge = rng.normal(0, 1e-6, array.shape)

@@ -12,10 +12,10 @@ import pytest
 
 from assayfold.jobs.cross_validation import CrossValidation
 from assayfold.jobs.train import train_on_structures
-from assayfold.models.inputs import Tokenizer
+from assayfold.models.inputs import SPECIAL_TOKENS, Tokenizer
 from assayfold.models.pooled import PooledNetwork
-from assayfold.operators.encoding import learn_vocabulary
-from assayfold.plans import curation_sql, sequence_models
+from assayfold.operators.encoding import learn_vocabulary, read_vocabulary, with_token_ids
+from assayfold.plans import curation_sql, runs, sequence_models
 from assayfold.sources.configs import TrainSettings
 from assayfold.sources.tables import read_table
 from assayfold.training.epochs import FoldState
@@ -51,6 +51,7 @@ def test_training_on_given_folds(spark, medium_dir, tmp_path):
     assert sorted((row["Smiles"], float(row["pIC50_true"])) for row in written) == sorted(
         (row["smiles"], row["pic50"]) for row in molecules
     )
+    assert [row["Smiles"] for row in written] == sorted(row["Smiles"] for row in written)
     squared_error = sum(
         (float(row["pIC50_oof"]) - float(row["pIC50_true"])) ** 2 for row in written
     )
@@ -72,6 +73,51 @@ def test_training_on_given_folds(spark, medium_dir, tmp_path):
         assert saved_epochs(Path(entry["checkpoint"]).parent) == [min(row["best_epoch"], 9), 10]
 
 
+def test_the_run_reports_work_on_a_runs_own_log(spark, small_dir, tmp_path):
+    epochs = records(sequence_models.train_logged_run(spark, small_dir, str(tmp_path)))
+    epochs.sort(key=lambda row: (row["fold"], row["global_step"]))
+    assert [row["epoch"] for row in epochs] == list(range(1, 11)) * 5
+    assert len({row["ckpt_path"] for row in epochs}) == 50
+    for first, last in zip(epochs[::10], epochs[9::10]):
+        assert first["train_loss"] > last["train_loss"] > 0
+
+    entries = json.loads((tmp_path / "manifest.json").read_text())["folds"]
+    best = runs.best_checkpoint(spark, str(tmp_path)).orderBy("fold")
+    picked = best.select("fold", "best_epoch", "best_score", "ckpt_path").collect()
+    assert picked == [tuple(entry.values()) for entry in entries]
+    assert [row["ckpt_path"] for row in epochs if row["released"]] == [row[3] for row in picked]
+    kept = runs.checkpoint_retention(spark, str(tmp_path)).where("keep").collect()
+    assert {row.ckpt_path for row in kept} == set(map(str, tmp_path.glob("fold*/checkpoint-*")))
+    assert runs.run_resume_points(spark, str(tmp_path)).count() == 0
+    assert runs.hyperparameter_comparison(spark, str(tmp_path)).first().n_runs == 1
+
+
+def test_a_network_does_not_depend_on_partitions_or_the_evaluation_batch(data, tmp_path):
+    found = []
+    for n_partitions, batch_size in ((4, 64), (64, 3)):
+        settings = TrainSettings(
+            model_name="pooled",
+            output_root=str(tmp_path / str(n_partitions)),
+            num_epochs=1,
+            max_steps_per_epoch=3,
+            learning_rate=0.05,
+            eval_batch_size=batch_size,
+        )
+        dealt = replace(data, rows=data.rows.repartition(n_partitions))
+        found.append(records(train_on_structures(dealt, settings).out_of_fold))
+    assert_same(*found)
+
+
+def test_vocabularies_are_kept_whole(spark):
+    tokens = [f"[{mass}C]" for mass in range(5000)]
+    structures = spark.createDataFrame([(token,) for token in tokens[-400:]], "structure string")
+    assert set(learn_vocabulary(structures)) == {*SPECIAL_TOKENS, *tokens[-400:]}
+    listed = list(enumerate([*tokens, *SPECIAL_TOKENS]))
+    vocabulary = read_vocabulary(spark.createDataFrame(listed, "token_id long, token string"))
+    encoded = with_token_ids(structures, vocabulary, 4).collect()
+    assert [row.input_ids for row in encoded] == [[5002, n, 5003, 5000] for n in range(4600, 5000)]
+
+
 def test_trained_models_reach_scoring_through_the_manifest(spark, medium_dir, tmp_path):
     scored = records(sequence_models.train_then_score(spark, medium_dir, str(tmp_path)))
     structures = {
@@ -100,7 +146,10 @@ def test_trained_models_reach_scoring_through_the_manifest(spark, medium_dir, tm
 @pytest.mark.parametrize("kind", ["linear", "network"])
 def test_a_stopped_run_resumes_past_a_half_written_checkpoint(data, tmp_path, kind):
     settings = TrainSettings(
-        output_root=str(tmp_path / "unbroken"), num_epochs=5, learning_rate=0.02
+        output_root=str(tmp_path / "unbroken"),
+        num_epochs=5,
+        learning_rate=0.02,
+        train_batch_size=128,
     )
     tokenizer = Tokenizer(tuple(learn_vocabulary(data.structures)), settings.max_len)
     if kind == "linear":
@@ -122,6 +171,8 @@ def test_a_stopped_run_resumes_past_a_half_written_checkpoint(data, tmp_path, ki
     resumed = restarted.finish()
     assert_same(resumed.fold_report, records(unbroken.fold_report))
     assert_same(resumed.out_of_fold, records(unbroken.out_of_fold))
+    logged = ["fold", "seq", "global_step", "epoch", "loss", "eval_score"]
+    assert_same(resumed.train_log.select(logged), records(unbroken.train_log.select(logged)))
     assert saved_epochs(tmp_path / "stopped/fold1") == [1, 2, 3, 4, 5]
 
     files = set(tmp_path.rglob("*"))
