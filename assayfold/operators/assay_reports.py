@@ -9,6 +9,7 @@ from assayfold.functions.cells import comparable, group_name, is_finite, is_miss
 from assayfold.functions.smiles import is_valid, structure_of
 from assayfold.functions.units import to_ic50_nm, to_pic50
 from assayfold.operators.curation import MAX_PIC50, MIN_PIC50, accepted, in_range, with_label
+from assayfold.operators.quantiles import merging_task
 from assayfold.runtime import small_frame
 
 # The two activity columns of a row conflict if they are further apart than this, in pIC50.
@@ -18,9 +19,6 @@ CONFLICT_GAP = 0.1
 _DISTINCT_SKETCH_BITS = 14
 _QUANTILE_SKETCH_SIZE = 16_384
 
-# A large table has so many splits that one task should not merge a sketch from each.
-_MERGING_TASKS = 512
-
 
 def utc_date(instant: Column | str) -> Column:
     """Return the UTC date of a timestamp, whatever the session's time zone."""
@@ -102,7 +100,7 @@ def approximate_deciles(assays: DataFrame) -> DataFrame:
     """Estimate the deciles of the plausible labels in one pass; the two ends are exact."""
     parts = (
         in_range(with_label(assays))
-        .groupBy(_merging_task())
+        .groupBy(merging_task())
         .agg(
             F.count("*").alias("n_values"),
             F.min("label").alias("least"),
@@ -128,7 +126,7 @@ def structure_growth(assays: DataFrame) -> DataFrame:
     """
     parts = (
         accepted(with_label(assays))
-        .groupBy(F.trunc(utc_date("loaded_at"), "month").alias("load_month"), _merging_task())
+        .groupBy(F.trunc(utc_date("loaded_at"), "month").alias("load_month"), merging_task())
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("structure", _DISTINCT_SKETCH_BITS).alias("sketch"),
@@ -144,8 +142,3 @@ def structure_growth(assays: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("sketch").alias("n_structures"),
         F.hll_sketch_estimate(to_date).alias("n_structures_to_date"),
     )
-
-
-def _merging_task() -> Column:
-    """Return a key under which the sketches of the input splits are merged in a first step."""
-    return F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assayfold.functions.cells import is_missing, null_if_missing, parse_number
 from assayfold.functions.smiles import is_valid, structure_of
 from assayfold.functions.units import to_pic50
-from assayfold.operators.quantiles import tally, with_quantiles
+from assayfold.operators.quantiles import merging_task, tally, with_quantiles
 from assayfold.operators.structures import compound_key, keep_valid, map_distinct
 from assayfold.runtime import late_filter, materialize, parallelism
 from assayfold.sources.tables import require_columns
@@ -85,17 +85,14 @@ def compound_medians(labelled: DataFrame, **count_distinct: str) -> DataFrame:
 
 def structure_medians(labelled: DataFrame) -> DataFrame:
     """Return the median ``label`` of each valid structure as written, validating it only once."""
-    plausible = in_range(labelled)
-    tallies = tally(plausible, "structure", "label")
-    medians = with_quantiles(tallies, ["structure"], "label", {"label": 0.5}, superset=plausible)
-    return keep_valid(medians)
+    tallies = _stored_tallies(in_range(labelled), "structure", "label")
+    return keep_valid(with_quantiles(tallies, ["structure"], "label", {"label": 0.5}))
 
 
 def replicate_spread(labelled: DataFrame) -> DataFrame:
     """Return the extremes and quartiles of each valid structure's labels, and its labs' number."""
-    plausible = in_range(labelled)
     summary = with_quantiles(
-        tally(plausible, "structure", "label", "lab"),
+        _stored_tallies(in_range(labelled), "structure", "label", "lab"),
         ["structure"],
         "label",
         {"q1": 0.25, "median_pic50": 0.5, "q3": 0.75},
@@ -103,18 +100,25 @@ def replicate_spread(labelled: DataFrame) -> DataFrame:
         F.count_distinct("lab").alias("n_labs"),
         F.min("label").alias("min_pic50"),
         F.max("label").alias("max_pic50"),
-        superset=plausible,
     )
     return keep_valid(summary).select(
         "structure", "n_rows", "n_labs", "min_pic50", "q1", "median_pic50", "q3", "max_pic50"
     )
 
 
-def approximate_medians(labelled: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Estimate each valid structure's median to ``1 / accuracy`` in rank, in fixed memory."""
-    median = F.percentile_approx("label", 0.5, accuracy)
-    structures = in_range(labelled).groupBy("structure")
-    return keep_valid(structures.agg(F.count("*").alias("n_rows"), median.alias("pic50")))
+def approximate_medians(labelled: DataFrame, sketch_size: int = 2048) -> DataFrame:
+    """Estimate each valid structure's median in fixed memory, by default to about 0.1% in rank.
+
+    The sketches of the input splits are merged in two steps, so that no task gets all those of a
+    control compound.
+    """
+    sketch = F.kll_sketch_agg_double("label", sketch_size).alias("sketch")
+    shares = in_range(labelled).groupBy("structure", merging_task())
+    parts = shares.agg(F.count("*").alias("n"), sketch)
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
+    median = F.kll_sketch_get_quantile_double(merged, F.lit(0.5))
+    structures = parts.groupBy("structure").agg(F.sum("n").alias("n_rows"), median.alias("pic50"))
+    return keep_valid(structures)
 
 
 def medians_by_key(labelled: DataFrame, key_rule: KeyRule) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -50,6 +51,18 @@ Metric = Callable[[Pairs], Mapping[str, Column]]
 ArrayMetric = Callable[[np.ndarray, np.ndarray], Mapping[str, float]]
 
 
+def evaluate_custom(pairs: DataFrame, keys: list[str], metric: Metric | ArrayMetric) -> DataFrame:
+    """Apply either kind of metric, told apart by the number of arguments that it requires.
+
+    A function of two arrays is first called on a few made-up values, to learn its results' names.
+    """
+    parameters = inspect.signature(metric).parameters.values()
+    if sum(parameter.default is parameter.empty for parameter in parameters) < 2:
+        return evaluate_with(pairs, keys, metric)
+    names = list(metric(np.array([6.5, 8.0, 7.5]), np.array([6.0, 7.0, 8.0])))
+    return evaluate_arrays(pairs, keys, metric, names)
+
+
 def evaluate_with(pairs: DataFrame, keys: list[str], metric: Metric) -> DataFrame:
     """Aggregate each group to ``n_rows`` and to the named aggregates that ``metric`` returns."""
     view = Pairs()

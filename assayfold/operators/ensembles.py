@@ -25,11 +25,19 @@ def latest_answer(counts: Column) -> Column:
 
 
 def fold_answers(fold_predictions: DataFrame) -> DataFrame:
-    """Return one row per run, candidate and fold; ``pred`` is null if no attempt was finite."""
-    answers = fold_predictions.groupBy(*CANDIDATE, "fold").agg(
-        latest_answer(F.lit(True)).alias("answer")
+    """Return :func:`latest_answer` per run, candidate and fold; null if no attempt was finite.
+
+    Two steps over plain columns let Spark aggregate by hashing, where a struct would make it sort.
+    The second step shares its shuffle with any aggregation per candidate that follows.
+    """
+    greatest = F.max(F.when(is_finite("pred"), F.col("pred").cast("double"))).alias("pred")
+    attempts = fold_predictions.groupBy(*CANDIDATE, "fold", "scored_at").agg(greatest)
+    answered_at = F.when(F.isnotnull("pred"), F.col("scored_at"))
+    return (
+        attempts.repartition(*CANDIDATE)
+        .groupBy(*CANDIDATE, "fold")
+        .agg(F.max(answered_at).alias("scored_at"), F.max_by("pred", answered_at).alias("pred"))
     )
-    return answers.select(*CANDIDATE, "fold", "answer.*")
 
 
 def average_folds(fold_predictions: DataFrame) -> DataFrame:

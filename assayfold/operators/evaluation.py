@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayfold.functions.cells import comparable, finite_or_null, group_name, is_finite
@@ -94,37 +94,31 @@ def coverage(val_predictions: DataFrame) -> DataFrame:
 
     A fold lacks (molecules x epochs - rows) outputs, so the expected rows are never generated.
     """
-    rows = outputs(val_predictions).select(
-        *EPOCH, "mol_id", (F.isnull("label") | ~is_finite("prediction")).alias("unusable")
-    )
-    members = (
-        rows.distinct()
-        .groupBy(*FOLD, "mol_id")
-        .agg(F.count("*").alias("n_rows"), F.count_if("unusable").alias("n_unusable"))
+    output = F.struct("fold", "epoch", (F.isnull("label") | ~is_finite("prediction")).alias("bad"))
+    molecules = outputs(val_predictions).groupBy("run_id", "mol_id")
+    listed = molecules.agg(F.sort_array(F.collect_set(output)).alias("outputs"))
+    # A molecule's outputs are sorted by fold, so each fold of it is counted at its first output.
+    rows = listed.select(
+        "run_id",
+        F.col("outputs.fold").alias("folds"),
+        F.posexplode("outputs").alias("at", "output"),
     )
-    nth_fold = F.row_number().over(Window.partitionBy("run_id", "mol_id").orderBy("fold"))
-    sizes = (
-        members.withColumn("nth_fold", nth_fold)
-        .groupBy(*FOLD)
-        .agg(
-            F.count("*").alias("n_members"),
-            F.count_if(F.col("nth_fold") == 1).alias("n_molecules"),
-            F.count_if(F.col("nth_fold") == 2).alias("n_multi_fold"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_unusable").alias("n_unusable"),
-        )
+    fold, first = F.col("output.fold"), F.col("at") == 0
+    epochs = rows.groupBy("run_id", fold, "output.epoch").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(~fold.eqNullSafe(F.get("folds", F.col("at") - 1))).alias("n_members"),
+        F.count_if(first).alias("n_molecules"),
+        F.count_if(first & (fold != F.element_at("folds", -1))).alias("n_multi_fold"),
+        F.count_if("output.bad").alias("n_unusable"),
     )
-    epochs = val_predictions.groupBy(*FOLD).agg(F.count_distinct("epoch").alias("n_epochs"))
-    runs = (
-        sizes.join(epochs, FOLD)
-        .groupBy("run_id")
-        .agg(
-            F.count("*").cast("int").alias("n_folds"),
-            F.sum("n_molecules").alias("n_molecules"),
-            F.sum("n_multi_fold").alias("n_multi_fold"),
-            F.sum(F.col("n_members") * F.col("n_epochs") - F.col("n_rows")).alias("n_absent"),
-            F.sum("n_unusable").alias("n_unusable"),
-        )
+    sums = {name: F.sum(name).alias(name) for name in epochs.drop(*EPOCH).columns}
+    folds = epochs.groupBy(*FOLD).agg(F.count("*").alias("n_epochs"), *sums.values())
+    runs = folds.groupBy("run_id").agg(
+        F.count("*").cast("int").alias("n_folds"),
+        sums["n_molecules"],
+        sums["n_multi_fold"],
+        F.sum(F.col("n_members") * F.col("n_epochs") - F.col("n_rows")).alias("n_absent"),
+        sums["n_unusable"],
     )
     return runs.withColumn("complete", F.greatest("n_multi_fold", "n_absent", "n_unusable") == 0)
 

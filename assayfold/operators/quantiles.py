@@ -16,6 +16,14 @@ from assayfold.operators.joins import attach
 from assayfold.operators.ordering import large_groups, value_ranks
 from assayfold.runtime import materialize, max_group_rows
 
+# A large table has so many splits that one task should not merge a sketch from each.
+_MERGING_TASKS = 512
+
+
+def merging_task() -> Column:
+    """Return a key under which the sketches of the input splits are merged in a first step."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS))
+
 
 def tally(rows: DataFrame, *columns: str) -> DataFrame:
     """Count as ``n_rows`` the rows that are equal in ``columns``, which spreads a large group."""

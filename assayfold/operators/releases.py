@@ -118,14 +118,14 @@ def build_manifests(log: DataFrame, configs: DataFrame) -> DataFrame:
         .where(F.size("folds") == F.col("n_folds"))
     )
     document = F.struct(
-        "run_id",
         F.unix_timestamp().alias("created_at"),
         "model_name",
         "max_len",
         "n_folds",
         F.transform("folds", _entry).alias("folds"),
     )
-    return runs.select(F.to_json(document, {"ignoreNullFields": "false"}).alias("document"))
+    text = F.to_json(document, {"ignoreNullFields": "false"})
+    return runs.select("run_id", text.alias("document"))
 
 
 def _entry(fold: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assayfold.functions.cells import comparable, finite_or_null, is_finite
 from assayfold.operators.evaluation import FOLD
 from assayfold.operators.joins import attach
-from assayfold.runtime import materialize
+from assayfold.runtime import materialize, parallelism
 from assayfold.sources.configs import TrainSettings
 
 # An epoch this close above its integer part is that integer.
@@ -190,12 +190,15 @@ def _carry_over(stretches: DataFrame) -> DataFrame:
     return receiving.select(*FOLD, "block", *carried)
 
 
-def resume_points(log: DataFrame, configs: DataFrame) -> DataFrame:
+def resume_points(log: DataFrame, configs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """List the unfinished folds of started runs, each with the checkpoint to resume from."""
     started = configs.join(log.select("run_id").distinct(), "run_id", "left_semi")
-    planned = started.where(F.col("n_folds") >= 1).select(
-        "run_id", F.explode(F.sequence(F.lit(1), "n_folds")).alias("fold")
-    )
+    # A config may ask for a billion folds, so they are listed in blocks that tasks share.
+    first, n_folds = F.col("first"), F.col("n_folds")
+    firsts = F.explode(F.sequence(F.lit(1), n_folds, F.lit(block_size))).alias("first")
+    blocks = started.where(n_folds >= 1).select("run_id", "n_folds", firsts)
+    in_block = F.explode(F.sequence(first, F.least(first + block_size - 1, n_folds))).alias("fold")
+    planned = blocks.repartition(parallelism(log.sparkSession)).select("run_id", in_block)
     folds = planned.join(summarize_folds(log), FOLD, "left")
     resume_step = F.coalesce("last_saved.global_step", F.lit(0))
     return folds.where(~F.col("finished").eqNullSafe(True)).select(

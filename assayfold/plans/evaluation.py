@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assayfold.functions.cells import is_finite
 from assayfold.jobs.cross_validation import FOLD_METRICS_NAME, OOF_NAME
 from assayfold.operators import evaluation
-from assayfold.operators.custom_metrics import Metric, Pairs, evaluate_with
+from assayfold.operators.custom_metrics import ArrayMetric, Metric, Pairs, evaluate_custom
 from assayfold.operators.evaluation import EPOCH, FOLD
 from assayfold.operators.metrics import METRICS, correlation
 from assayfold.runtime import fresh_folder, materialize
@@ -76,8 +76,8 @@ def rank_metrics(pairs: Pairs) -> dict[str, Column]:
 
 
 def custom_metric_callback(
-    spark: SparkSession, data_dir: str, metric: Metric = rank_metrics
+    spark: SparkSession, data_dir: str, metric: Metric | ArrayMetric = rank_metrics
 ) -> DataFrame:
     """Evaluate the finite outputs of every fold and epoch with the caller's metric function."""
     pairs = evaluation.usable_pairs(_outputs(spark, data_dir)).where(is_finite("prediction"))
-    return evaluate_with(pairs, EPOCH, metric)
+    return evaluate_custom(pairs, EPOCH, metric)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayfold.operators import releases, train_logs
 from assayfold.operators.evaluation import FOLD
-from assayfold.runtime import fresh_folder
+from assayfold.runtime import fresh_folder, parallelism
 from assayfold.sources.configs import resolve_train_configs, runnable_train_configs
 from assayfold.sources.tables import read_table
 
@@ -50,12 +50,13 @@ def scoring_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each finished run's manifest as a line of JSON, and list the entries as read back.
+    """Write each finished run's manifest, and list the entries as read back.
 
-    The documents share files, since a tiny file per run would be slow to write and to list.
+    Scoring can name ``<out_dir>/run_id=<id>`` as its manifest.
     """
     out_dir = out_dir or fresh_folder(spark, "manifests")
-    releases.build_manifests(*_log_and_configs(spark, data_dir)).write.text(out_dir)
+    built = releases.build_manifests(*_log_and_configs(spark, data_dir))
+    built.repartition(parallelism(spark), "run_id").write.partitionBy("run_id").text(out_dir)
     schema = f"run_id bigint, {releases.MANIFEST_SCHEMA}"
     documents = spark.read.json(out_dir, schema, mode="FAILFAST")
     return documents.select("*", F.inline("folds")).select(

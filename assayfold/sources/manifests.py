@@ -90,8 +90,8 @@ class Registry(Protocol):
 class FileRegistry:
     """Manifests and checkpoints as files, the way a training run leaves them.
 
-    A manifest is a file, or a folder with one part as Spark writes it. Every checkpoint is handed on
-    with its ``uri``, from which a loader can read it, and a JSON file also with its ``model``.
+    A manifest is a file, or a folder with one part as Spark writes it. Every checkpoint is handed
+    on with its ``uri``, from which a loader can read it, and a JSON file also with its ``model``.
     """
 
     spark: SparkSession

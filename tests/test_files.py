@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
+import random
 import time
 from dataclasses import asdict
 
 import pytest
 
 from assayfold.plans import ensembles, evaluation, runs, runs_sql
-from assayfold.sources import csv_files
 from assayfold.sources.configs import ScoreConfig, TrainConfig, parse_config
-from assayfold.sources.csv_files import read_assay_csv, read_csv, write_csv
+from assayfold.sources.csv_files import read_assay_csv, read_csv, write_csv, write_csv_per_key
+from assayfold.sources.manifests import FileRegistry, ManifestError, load_release
 from assayfold.sources.uploads import unlabelled_records
 from tests.awkward_tables import IDS, SMILES_CELLS
-from tests.support import assert_same, csv_records, records, sql_records, table_records
+from tests.support import assert_same, csv_records, plan_of, records, sql_records, table_records
 
 
 def test_reading_one_config_agrees_with_resolving_all(spark, data_dir):
@@ -29,10 +32,8 @@ def test_reading_one_config_agrees_with_resolving_all(spark, data_dir):
 
 
 def test_a_scoring_config_needs_both_paths():
-    config = parse_config(
-        "manifest_path: m\ntest_csv_path: 't'\nmultiline_csv: False\nfp16: 1", ScoreConfig
-    )
-    assert config == ScoreConfig(manifest_path="m", test_csv_path="t", multiline_csv=False)
+    config = parse_config("manifest_path: m\ntest_csv_path: 't'\nfp16: 1", ScoreConfig)
+    assert config == ScoreConfig(manifest_path="m", test_csv_path="t")
     with pytest.raises(ValueError, match="test_csv_path"):
         parse_config("manifest_path: m", ScoreConfig)
 
@@ -76,25 +77,37 @@ def test_files_of_one_folder_must_share_their_header(spark, tmp_path):
         read_assay_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize(
-    ("cell", "written", "splits"),
-    [
-        ('a,"b"', '"a,""b"""', True),
-        ('5" plate', '5" plate', True),
-        ("two\nlines", '"two\nlines"', False),
-        ('quote"\n,', '"quote""\n,"', False),
-    ],
-)
-def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(
-    spark, configure, monkeypatch, tmp_path, cell, written, splits
+@pytest.mark.parametrize("split_bytes", [200, 2**27])
+@pytest.mark.parametrize("with_breaks", [False, True])
+def test_any_line_endings_give_the_same_records_however_a_file_is_split(
+    spark, configure, tmp_path, split_bytes, with_breaks
 ):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
-    configure({"spark.sql.files.maxPartitionBytes": 1000})
-    lines = ["n,ID", *(f'"{number}",plain' for number in range(300)), f'"300",{written}']
-    (tmp_path / "large.csv").write_text("\n".join(lines))
-    rows = read_csv(spark, str(tmp_path / "large.csv"))
-    assert (rows.rdd.getNumPartitions() > 1) == splits
-    assert dict(rows.collect()) == {str(number): "plain" for number in range(300)} | {"300": cell}
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    rng, cells = random.Random(0), ["plain", '5" plate', '"a,""b"""', '"x"', "é"]
+    if with_breaks:
+        cells += ['"two\nlines"', '"quote""\r\n,"', '"\n\n5"" plate\n"', '"' + "1,2\n" * 120 + '"']
+    lines = ["a,b", *(",".join(rng.choices(cells, k=2)) for _ in range(30))]
+    for number, endings in enumerate([["\n"], ["\r\n"], ["\n", "\r\n", "\n\r\n"]]):
+        text = "".join(line + rng.choice(endings) for line in lines)
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    expected = list(csv.reader(io.StringIO("\n".join(lines), newline="")))[1:]
+    rows = read_csv(spark, str(tmp_path), "position")
+    found = sorted(rows.collect())
+    assert [[row.a, row.b] for row in found] == expected * 3
+    assert any(row.position["split"] > 0 for row in found) == (split_bytes == 200)
+    assert ("Exchange" in plan_of(rows)) == with_breaks
+
+
+def test_a_key_without_rows_gets_a_header(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "x")], "id long, name string")
+    write_csv_per_key(rows, spark.range(1, 3), str(tmp_path / "out"))
+    texts = {part.parent.name: part.read_text() for part in tmp_path.glob("out/*/part-*")}
+    assert texts == {"id=1": "name\nx\n", "id=2": "name\n"}
+
+
+def test_a_record_that_repeats_the_header_is_data(spark, tmp_path):
+    (tmp_path / "test.csv").write_text("Smiles\nC\nSmiles\n")
+    assert sorted(read_csv(spark, str(tmp_path)).collect()) == [("C",), ("Smiles",)]
 
 
 def test_a_quote_inside_an_uploaded_cell_is_plain_text(spark):
@@ -109,7 +122,13 @@ def test_a_quote_inside_an_uploaded_cell_is_plain_text(spark):
 def test_built_manifests_are_standard_json_with_whole_epochs(spark, data_dir, tmp_path):
     entries = runs.manifest_build(spark, data_dir, str(tmp_path / "out"))
     assert_same(entries.drop("created_at"), sql_records(data_dir, runs_sql.FINISHED_RUN_ENTRIES))
-    lines = [line for part in tmp_path.glob("out/part-*") for line in part.read_text().splitlines()]
+    paths = [str(path) for path in tmp_path.glob("out/run_id=*")]
+    lines = list(map(FileRegistry(spark).manifest_text, paths))
+    # The logged checkpoints don't exist here, and some configs name no model.
+    for path, line in zip(paths, lines):
+        fault = "checkpoint" if json.loads(line)["model_name"] else "no_model_name"
+        with pytest.raises(ManifestError, match=fault):
+            load_release(FileRegistry(spark), path)
     assert len(lines) == entries.select("run_id").distinct().count() > 0
     for document in (json.loads(line, parse_constant=pytest.fail) for line in lines):
         assert document["created_at"] == pytest.approx(time.time(), abs=600)

@@ -82,7 +82,7 @@ def test_array_metrics_are_refused_a_group_over_the_limit(spark, configure, smal
         return {"top": labels.max()}
 
     expected = pairs.groupBy(*EPOCH).agg(F.count("*"), F.max("label"))
-    found = evaluate_arrays(pairs, EPOCH, metric, ["top"])
+    found = evaluation.custom_metric_callback(spark, small_dir, metric)
     assert sorted(found.collect()) == sorted(expected.collect())
     configure({MAX_GROUP_ROWS: 3})
     with pytest.raises(ValueError, match="too large"):
@@ -146,3 +146,9 @@ def test_broadcasting_is_bounded(spark, monkeypatch):
 
 def test_fewer_summaries_are_merged_at_once_the_larger_they_are():
     assert [fan_in_for(size) for size in (100, 2**22, 2**40)] == [MAX_FAN_IN, 8, 2]
+
+
+def test_folds_listed_in_blocks_give_the_same_resume_points(spark, awkward_dir):
+    configs = runnable_train_configs(read_table(spark, awkward_dir, "run_configs"))
+    found = train_logs.resume_points(read_table(spark, awkward_dir, "train_log"), configs, 2)
+    assert_same(found, sql_records(awkward_dir, runs_sql.RUN_RESUME_POINTS))
