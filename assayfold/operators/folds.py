@@ -1,8 +1,8 @@
 """Stratified cross-validation folds that never split a group.
 
 Placing groups one by one where they even out the label bins is sequential, so it is done on a
-summary of fixed size: the largest groups singly, and all others hashed into bundles. A group that
-is bundled holds at most a thousandth of the rows, which bounds what bundling costs in balance.
+summary of bounded size. A group is placed singly if it holds a sizeable share of the rows or must
+open a fold. All others are hashed into bundles, which their small shares make harmless.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from assayfold.functions.cells import group_name
 from assayfold.operators.bins import LabelBins, labelled
 from assayfold.operators.joins import attach
-from assayfold.operators.structures import scaffold_key, with_structure
+from assayfold.operators.structures import scaffold_key, valid_structures, with_structure
 from assayfold.runtime import constant, materialize
 from assayfold.sources.tables import require_columns
 
+# A group is sizeable from one row in this many, so no more groups than that can be.
 SINGLE_GROUPS = 1024
 BUNDLES = 1024
 
@@ -45,13 +46,19 @@ def group_folds(groups: DataFrame, key: str, n_folds: int, seeds: Sequence[int])
     bundle = F.pmod(F.xxhash64("seed", key), F.lit(BUNDLES)).cast("int")
 
     # Without the coalesce, every task's own largest groups would be collected to be merged here.
-    by_size = groups.orderBy(F.desc("n_molecules"), key).limit(SINGLE_GROUPS).coalesce(1)
-    singles = dict(by_size.select(key, "bin_counts").collect())
+    by_size = groups.orderBy(F.desc("n_molecules"), key).limit(max(SINGLE_GROUPS, n_folds))
+    largest = by_size.coalesce(1).select(key, "bin_counts").collect()
+    n_rows = groups.agg(F.sum("n_molecules")).first()[0]
+    singles = {
+        name: counts
+        for rank, (name, counts) in enumerate(largest)
+        if rank < n_folds or sum(counts) * SINGLE_GROUPS >= n_rows
+    }
     if not singles:
         return seeded.withColumn("fold", F.lit(None).cast("int"))
     single_counts = np.array(list(singles.values()), dtype=float)
     bundle_counts = {seed: np.zeros((BUNDLES, single_counts.shape[1])) for seed in seeds}
-    if len(singles) == SINGLE_GROUPS:
+    if single_counts.sum() < n_rows:
         sums = [F.sum(F.col("bin_counts")[index]) for index in range(single_counts.shape[1])]
         bundled = seeded.where(~_is_single(key, singles)).groupBy("seed", bundle)
         for seed, index, counts in bundled.agg(F.array(*sums)).collect():
@@ -76,11 +83,36 @@ def scaffold_folds(molecules: DataFrame, id_column: str, n_folds: int, seed: int
     require_columns(molecules, "smiles", "pic50")
     keyed = with_structure(labelled(molecules)).withColumn("scaffold", scaffold_key("structure"))
     keyed = materialize(keyed.drop("structure"), "scaffolds")
+    folded = _with_folds(keyed, LabelBins.fit(keyed), "scaffold", id_column, n_folds, seed)
+    return folded.drop("scaffold")
+
+
+def alternative_splits(molecules: DataFrame, n_folds: int, seed: int) -> dict[str, DataFrame]:
+    """Split the labelled valid structures singly at ``random``, by ``series`` and by ``scaffold``.
+
+    Each split is a stored table like that of :func:`scaffold_folds`, with the ``structure``.
+    """
+    keys = {
+        "random": F.col("mol_id").cast("string"),
+        "series": group_name("series"),
+        "scaffold": scaffold_key("structure"),
+    }
+    usable = valid_structures(labelled(molecules.select("mol_id", "smiles", "pic50", "series")))
+    keyed = materialize(usable.withColumns(keys), "group-keys")
     bins = LabelBins.fit(keyed)
+    return {
+        key: materialize(_with_folds(keyed, bins, key, "mol_id", n_folds, seed).drop(*keys), key)
+        for key in keys
+    }
+
+
+def _with_folds(
+    keyed: DataFrame, bins: LabelBins, key: str, id_column: str, n_folds: int, seed: int
+) -> DataFrame:
     binned = bins.assign(keyed)
-    groups = bins.count_groups(binned, "scaffold", F.min(id_column).alias("group_id"))
-    folds = group_folds(groups, "scaffold", n_folds, [seed]).select("scaffold", "group_id", "fold")
-    return attach(binned.drop("fold"), folds, ["scaffold"]).drop("scaffold")
+    groups = bins.count_groups(binned, key, F.min(id_column).alias("group_id"))
+    folds = group_folds(groups, key, n_folds, [seed]).select(key, "group_id", "fold")
+    return attach(binned.drop("fold"), folds, [key])
 
 
 def series_folds(molecules: DataFrame, n_folds: int, seeds: Sequence[int]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayfold.functions.cells import group_name
@@ -14,32 +14,77 @@ from assayfold.operators.structures import (
     scaffold_key,
     valences_of,
 )
-from assayfold.runtime import constant, materialize
+from assayfold.runtime import constant, materialize, parallelism
 
-# The highest normal valence of each element that SMILES writes without brackets.
-MAX_VALENCE = {"B": 3, "C": 4, "N": 5, "O": 2, "P": 5, "S": 6, "F": 1, "Cl": 1, "Br": 1, "I": 1}
+# The highest valence of the elements that SMILES can write without brackets, at charge -1, 0 and 1.
+MAX_VALENCE = {
+    "B": (4, 3, 2),
+    "C": (3, 4, 3),
+    "N": (2, 5, 4),
+    "O": (1, 2, 3),
+    "F": (0, 1, 2),
+    "P": (6, 5, 4),
+    "S": (5, 6, 5),
+    "Cl": (0, 1, 2),
+    "Br": (0, 1, 2),
+    "I": (6, 5, 6),
+}
+
+# An atom token's element, hydrogens and charge.
+_ATOM_PARTS = r"\A\[?\d*([A-Za-z][a-z]?)@*(H\d?)?([-+]*\d?)\]?\z"
 
 
 def bonding_patterns(rows: DataFrame) -> DataFrame:
-    """Count the structures and rows in which each atom token occurs with each valence.
+    """Count the structures and rows in which each atom token has each valence and ``degree``.
 
-    Cleaning checks syntax only, so this shows what a chemistry toolkit would reject on top. An atom
-    is ``over_bonded`` if its valence is above its element's highest. Bracket atoms state their own
-    charge and hydrogens, and are listed but not judged. ``example`` is the least such structure.
+    Cleaning checks syntax only, so this shows much of what a chemistry toolkit would reject on top.
+    ``valence`` sums the written bonds' orders, an aromatic bond counting 1, and ``degree`` counts
+    them. ``example`` is the least such structure. See :func:`_is_over_bonded` for the flag.
     """
     structures = count_valid_structures(rows).withColumns(
-        {"atom": atoms_of("structure"), "valence": valences_of("structure")}
-    )
-    patterns = structures.select(
-        "structure", "n_rows", F.inline(F.array_distinct(F.arrays_zip("atom", "valence")))
+        {
+            "atom": atoms_of("structure"),
+            "valence": valences_of("structure"),
+            "degree": valences_of(F.translate("structure", "=#", "--")),
+        }
     )
-    counted = patterns.groupBy("atom", "valence").agg(
-        F.count("*").alias("n_structures"),
-        F.sum("n_rows").alias("n_rows"),
-        F.min("structure").alias("example"),
+    kind = ["atom", "valence", "degree"]
+    kinds = F.inline(F.array_distinct(F.arrays_zip(*kind)))
+    counted = (
+        structures.select("structure", "n_rows", kinds)
+        .groupBy(*kind)
+        .agg(
+            F.count("*").alias("n_structures"),
+            F.sum("n_rows").alias("n_rows"),
+            F.min("structure").alias("example"),
+        )
     )
-    highest = F.try_element_at(constant(MAX_VALENCE, "map<string, int>"), F.initcap("atom"))
-    return counted.withColumn("over_bonded", F.coalesce(F.col("valence") > highest, F.lit(False)))
+    return counted.withColumn("over_bonded", _is_over_bonded())
+
+
+def _is_over_bonded() -> Column:
+    """Tell whether bonds and stated hydrogens exceed the highest valence at the atom's charge.
+
+    An aromatic carbon also has room for only three neighbours. Other elements and charges than
+    those of ``MAX_VALENCE`` are not judged.
+    """
+    element, hydrogens, charge = (F.regexp_extract("atom", _ATOM_PARTS, at) for at in (1, 2, 3))
+    n_hydrogens = F.coalesce(F.substring(hydrogens, 2, 1).try_cast("int"), F.length(hydrogens))
+    column = F.when(charge.isin("-", "-1"), 0).when(charge == "", 1).when(charge.isin("+", "+1"), 2)
+    limits = F.try_element_at(constant(MAX_VALENCE, "map<string, array<int>>"), F.initcap(element))
+    excess = F.col("valence") + n_hydrogens > F.get(limits, column)
+    crowded = (element == "c") & (F.col("degree") + n_hydrogens > 3)
+    return F.coalesce(excess, F.lit(False)) | crowded
+
+
+def unseen_compounds(compounds: DataFrame, known: DataFrame) -> DataFrame:
+    """Keep the rows whose valid ``smiles`` is no compound of ``known``; add ``new_scaffold``."""
+    keys = {"compound": compound_key("smiles"), "scaffold": scaffold_key("smiles")}
+    seen = materialize(known.withColumns(keys).select(*keys), "known-keys")
+    scaffolds = seen.select("scaffold", F.lit(False).alias("new_scaffold")).distinct()
+    keyed = compounds.repartition(parallelism(compounds.sparkSession)).withColumns(keys)
+    unseen = materialize(keyed, "compound-keys").join(seen, "compound", "left_anti")
+    return attach(unseen, scaffolds, ["scaffold"]).fillna(True, "new_scaffold").drop(*keys)
 
 
 def novelty(candidates: DataFrame, training: DataFrame) -> DataFrame:

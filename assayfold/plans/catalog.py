@@ -17,9 +17,21 @@ from assayfold.plans import (
     sequence_models,
     splits,
     uploads,
+    validation,
 )
 
-_MODULES = (curation, uploads, splits, heads, sequence_models, evaluation, runs, scoring, ensembles)
+_MODULES = (
+    curation,
+    uploads,
+    splits,
+    heads,
+    sequence_models,
+    validation,
+    evaluation,
+    runs,
+    scoring,
+    ensembles,
+)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -185,3 +185,13 @@ def test_new_series_are_spread_evenly_and_later_members_follow_them(spark, tmp_p
     rows = table.read().collect()
     assert Counter(row.origin for row in rows) == {"new": 3000, "inherited": 1000}
     assert len({(row.series, row.fold) for row in rows}) == 1500
+
+
+@pytest.mark.parametrize("n_groups", [5, 50, 50_000])
+def test_one_rule_balances_few_groups_and_many(spark, n_groups):
+    rng = Random(n_groups)
+    series = [str(group) for group in range(n_groups) for _ in range(1 + 9000 // (group + 1) ** 5)]
+    labels = [rng.uniform(6, 10) for _ in series]
+    placed = series_folds(labelled_rows(spark, labels, series), 5, [42]).select("series", "fold")
+    folds, bins = dict(placed.collect()), pd.qcut(labels, 10, labels=False)
+    assert_balanced([(name, label_bin, folds[name]) for name, label_bin in zip(series, bins)])

@@ -6,6 +6,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from assayfold.plans import heads, sequence_models
 from assayfold.plans.catalog import ready_made_queries
@@ -14,6 +15,7 @@ from tests.support import plan_of
 
 QUERIES = ready_made_queries()
 TRAINING = [name for name in QUERIES if hasattr(heads, name) or hasattr(sequence_models, name)]
+TRAINING += ["split_comparison", "time_split_backtest"]
 OTHERS = [name for name in QUERIES if name not in TRAINING]
 
 # One task sees a fixed number of sketches, or a row per month or per slice of the scores.
@@ -39,13 +41,26 @@ def empty_dir(tmp_path_factory, small_dir) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that are written during a test, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.mark.parametrize("name", OTHERS)
-def test_plan_is_distributed_and_no_rows_give_no_rows(spark, empty_dir, name):
+def test_plan_is_distributed_and_no_rows_give_no_rows(spark, empty_dir, stored_plans, name):
     result = QUERIES[name](spark, empty_dir)
-    plan = plan_of(result)
+    plan = "".join([*stored_plans, plan_of(result)])
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
     assert "SinglePartition" not in plan or name in ENDS_IN_ONE_TASK
-    assert plan.count("ArrowEvalPython") <= (name in APPLIES_PYTHON)
+    assert plan_of(result).count("ArrowEvalPython") <= (name in APPLIES_PYTHON)
     expected = [("ALL", True, 0, 0, 0, 0, 0)] if name == "curation_funnel" else []
     if name == "manifest_validate":
         assert result.count() == pq.read_metadata(f"{empty_dir}/manifests.parquet").num_rows
@@ -59,9 +74,9 @@ def test_training_on_no_rows_says_why_it_fails(spark, empty_dir, name):
         QUERIES[name](spark, empty_dir)
 
 
-def test_unused_columns_are_not_read(spark, small_dir):
+def test_unused_columns_are_not_read(spark, small_dir, stored_plans):
     for name in ("replicate_summary", "curation_funnel", "submission_evaluate"):
-        assert "note" not in plan_of(QUERIES[name](spark, small_dir))
+        assert "note" not in plan_of(QUERIES[name](spark, small_dir)) + "".join(stored_plans)
 
 
 def test_filters_reach_the_scan(spark, small_dir):

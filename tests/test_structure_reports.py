@@ -24,28 +24,36 @@ def test_valence_audit(spark, data_dir):
         atoms, bonds = brute_force.graph(structure)
         for atom, token in atoms.items():
             valence = sum(BOND_ORDERS.get(bond, 1) for bond in bonds[atom].values())
-            holders[token, valence].add(structure)
+            holders[token, valence, len(bonds[atom])].add(structure)
     expected = [
         {
             "atom": token,
             "valence": valence,
+            "degree": degree,
             "n_structures": len(structures),
             "n_rows": sum(n_rows[structure] for structure in structures),
             "example": min(structures),
         }
-        for (token, valence), structures in holders.items()
+        for (token, valence, degree), structures in holders.items()
     ]
     assert_same(curation.valence_audit(spark, data_dir).drop("over_bonded"), expected)
 
 
-def test_only_plain_atoms_with_too_many_bonds_are_flagged(spark):
-    rows = cells(spark, "C=C(C)=C", "CClC", "c1cco(C)c1", "C[O+](C)C", "CS(=O)(=O)C", "C(", None)
-    flagged = bonding_patterns(rows).where("over_bonded").select("atom", "valence", "example")
-    assert set(map(tuple, flagged.collect())) == {
+def test_atoms_with_too_many_bonds_for_their_charge_are_flagged(spark):
+    impossible = {
         ("C", 5, "C=C(C)=C"),
         ("Cl", 2, "CClC"),
         ("o", 3, "c1cco(C)c1"),
+        ("c", 4, "Cc1(C)ccccc1"),
+        ("[C@@H]", 4, "C[C@@H](C)(C)C"),
+        ("[C]", 5, "C[C](C)(C)(C)C"),
+        ("[15NH3+]", 2, "C[15NH3+]C"),
+        ("[O-]", 2, "C[O-]C"),
     }
+    sound = ["C[O+](C)C", "CS(=O)(=O)C", "C[N+](C)(C)C", "O=c1cccc[nH]1", "C[C@H](N)O", "C[Hg]C"]
+    rows = cells(spark, *(example for *_, example in impossible), *sound, "C(", None)
+    flagged = bonding_patterns(rows).where("over_bonded").select("atom", "valence", "example")
+    assert set(map(tuple, flagged.collect())) == impossible
 
 
 def test_candidate_novelty(spark, data_dir):
