@@ -67,13 +67,17 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     def columns(found: Column) -> dict[str, Column]:
         cut = F.coalesce(found["spans"], F.array().cast(spans.schema["spans"].dataType))
-        gaps = F.zip_with(
-            F.array_prepend(cut["end"], 0),
-            F.array_append(cut["start"], F.octet_length(data)),
-            lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
-        )
+
+        def gaps(whole: Column) -> Column:
+            return F.zip_with(
+                F.array_prepend(cut["end"], 0),
+                F.array_append(cut["start"], F.octet_length(whole)),
+                lambda start, end: F.substring(whole, start + 1, end - start).cast("string"),
+            )
+
+        # As a lambda's argument the bytes are copied once, and not for each gap.
+        kept = F.array_join(F.transform(F.array(data), gaps)[0], "").cast("binary")
         removed = F.aggregate(cut, F.lit(0), lambda n, span: n + span["end"] - span["start"])
-        kept = F.array_join(gaps, "").cast("binary")
         return {"spans": cut, "n_removed": removed.cast("long"), "kept": kept}
 
     return with_findings(docs, spans, columns)

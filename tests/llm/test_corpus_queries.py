@@ -25,7 +25,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 )
 def test_held_out_accuracy(spark, medium_dir, query, table, truth, held_out, least_accuracy):
     known = queries.read_corpus_table(spark, medium_dir, table)
-    rows = query(spark, medium_dir).join(known, "doc_id").withColumn("right", F.expr(truth)).collect()
+    predicted = query(spark, medium_dir).join(known, "doc_id")
+    rows = predicted.withColumn("right", F.expr(truth)).collect()
     n_parts, part = held_out
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % n_parts == part)

@@ -76,7 +76,8 @@ def test_report_and_filter_on_odd_rows(spark):
     long = f"{prose(random.Random(5), 200_000)} {QUESTION.replace('seven', '7')}"
     rows = [(1, QUESTION), (1, QUESTION), (2, None), (3, "clean"), (4, long), (None, QUESTION)]
     docs = documents(spark, rows)
-    items = documents(spark, [(9, QUESTION), (8, QUESTION), (7, QUESTION.replace("seven", "9"))], ITEMS)
+    variant = QUESTION.replace("seven", "9")
+    items = documents(spark, [(9, QUESTION), (8, QUESTION), (7, variant)], ITEMS)
     report = contamination_report(docs, benchmark_matches(docs, items)).collect()
     assert sorted(report, key=lambda row: row.doc_id or 0) == [
         (None, True, 2, 8, 0),

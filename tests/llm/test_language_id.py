@@ -46,7 +46,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     for chain, length in enumerate(lengths):
         paths = np.array(list(itertools.product(range(3), repeat=length)))
         steps = np.arange(length)
-        scores = evidence[steps, paths, chain].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        scores = evidence[steps, paths, chain].sum(1)
+        scores += transitions[paths[:, :-1], paths[:, 1:]].sum(1)
         for path, chance in zip(paths, np.exp(scores) / np.exp(scores).sum()):
             marginals[steps, path, chain] += chance
             np.add.at(moves, (path[:-1], path[1:]), chance)

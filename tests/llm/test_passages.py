@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 from collections import Counter
@@ -11,7 +12,9 @@ import pytest
 
 from assayfold.llm import suffix_sort
 from assayfold.llm.passages import remove_spans, repeated_spans
+from assayfold.llm.queries import repeated_passages
 from tests.llm.corpora import documents, has_extras, prose, reworded
+from tests.support import table_records
 
 
 def removals(texts: list[str | None], width: int) -> list[tuple[list, bytes]]:
@@ -56,10 +59,12 @@ def test_removal_matches_brute_force(spark, width, max_segments):
     exact, short = (prose(rng, 200, "abc")[:n] for n in (width, width - 1))
     original, passage, long = prose(rng, 400), prose(rng, 90), prose(rng, 120 * width)
     texts = [None, "", "tiny", "tiny", f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8"]
-    texts += ["x" * width, "y" * (width + 1), "qé " * 500, "\0" * 900, f"é{passage}è", f"©{passage}é"]
+    texts += ["x" * width, "y" * (width + 1), "qé " * 500, "\0" * 900]
+    texts += [f"é{passage}è", f"©{passage}é"]
     texts += [f"{exact}{exact}", long + long[1000:1500], "{0}|{0}".format(prose(rng, 80))]
     texts += [original] * 3 + [reworded(rng, original, 5) for _ in range(8)]
-    texts += [f"{prose(rng, 70)} {passage[: rng.randint(250, 600)]} {prose(rng, 70)}" for _ in range(30)]
+    for _ in range(30):
+        texts.append(f"{prose(rng, 70)} {passage[: rng.randint(250, 600)]} {prose(rng, 70)}")
 
     docs = documents(spark, enumerate(texts))
     found = sorted(remove_spans(docs, repeated_spans(docs, width, max_segments)).collect())
@@ -69,6 +74,15 @@ def test_removal_matches_brute_force(spark, width, max_segments):
     assert has_extras(found)
 
 
+def test_the_standard_table_matches_brute_force(spark, small_dir):
+    docs = table_records(small_dir, "documents")
+    expected = []
+    for row, (spans, kept) in zip(docs, removals([row["text"] for row in docs], 400)):
+        size, digest = len((row["text"] or "").encode()), hashlib.sha256(kept).hexdigest()
+        expected.append((row["doc_id"], size, size - len(kept), len(spans), digest))
+    assert sorted(repeated_passages(spark, small_dir).collect()) == sorted(expected)
+
+
 def test_repeated_rows_are_copies_and_null_ids_take_no_part(spark):
     docs = documents(spark, [(1, "abcdef"), (1, "abcdef"), (2, "uvwxyz"), (None, "uvwxyz")])
     found = remove_spans(docs, repeated_spans(docs, 4)).select("doc_id", "kept").collect()
