@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayfold import runtime
+from assayfold.functions.cells import is_finite
 from assayfold.operators import train_logs
 from assayfold.operators.custom_metrics import evaluate_arrays
 from assayfold.operators.evaluation import EPOCH, usable_pairs
@@ -81,7 +82,8 @@ def test_array_metrics_are_refused_a_group_over_the_limit(spark, configure, smal
     def metric(predictions, labels):
         return {"top": labels.max()}
 
-    expected = pairs.groupBy(*EPOCH).agg(F.count("*"), F.max("label"))
+    finite = pairs.where(is_finite("prediction"))
+    expected = finite.groupBy(*EPOCH).agg(F.count("*"), F.max("label"))
     found = evaluation.custom_metric_callback(spark, small_dir, metric)
     assert sorted(found.collect()) == sorted(expected.collect())
     configure({MAX_GROUP_ROWS: 3})
