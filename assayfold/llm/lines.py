@@ -39,6 +39,54 @@ class LineMatching:
     band_rows: int = 3
     seed: int = 0
 
+    def factors(self) -> list[int]:
+        """Return an odd factor per minimum, which permutes 32-bit hashes and cannot overflow."""
+        draw, count = random.Random(self.seed), self.groups * (self.band_rows + 1)
+        return [draw.randrange(2**30 + 1, 2**31, 2) for _ in range(count)]
+
+    def bands(self, minima: list) -> list[tuple]:
+        """Return the minima that each band consists of."""
+        groups = itertools.batched(minima, self.band_rows + 1)
+        return [band for own in groups for band in itertools.combinations(own, self.band_rows)]
+
+    def signed(self, lines: DataFrame) -> DataFrame:
+        """Return the first ``id`` of each distinct line, and the hashes of its ``bands``.
+
+        Finding the distinct lines partitions them, so that their shingles need no shuffle.
+        """
+        wide, keys = F.col("wide"), ["high", "low", "doc_id", "number"]
+        shingle = _shingle_hash(wide, F.col("start"), self.shingle_chars)
+        minima = [f"min((shingle * {factor}L) & {2**32 - 1}L)" for factor in self.factors()]
+        bands = [F.expr(f"xxhash64({', '.join(band)})") for band in self.bands(minima)]
+        return (
+            lines.groupBy("high", "low")
+            .agg(F.min("id").alias("id"), F.encode(F.first("line"), "UTF-32").alias("wide"))
+            .select("high", "low", "id.*", "wide")
+            .withColumn("start", F.explode_outer(_shingle_starts(wide, self.shingle_chars)))
+            .select(*keys, F.shiftrightunsigned(shingle, 32).alias("shingle"))
+            .groupBy(*keys)
+            .agg(F.array(*bands).alias("bands"))
+            .select(_id(), "bands")
+        )
+
+    def verified(self, pairs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
+        """Compare ``pairs(id, b, buckets)``; list the ``links`` and ``unsettled`` buckets."""
+
+        def similar(both: Column) -> Column:
+            common = F.size(F.array_intersect(both[0], both[1]))
+            return is_similar(common, F.size(both[0]), F.size(both[1]), self.percent)
+
+        sets = [_shingles(F.col(line), self.shingle_chars) for line in ("line", "first_line")]
+        return (
+            pairs.join(lines, "id")
+            .join(lines.toDF("b", "first_line"), "b")
+            .withColumn("similar", F.exists(F.array(F.array(*sets)), similar))
+            .select(
+                F.when(F.col("similar"), F.array(F.struct("id", "b"))).alias("links"),
+                F.when(~F.col("similar"), F.col("buckets")).alias("unsettled"),
+            )
+        )
+
 
 def drop_repeated_lines(
     docs: DataFrame, matching: LineMatching = LineMatching(), counts: bool = False
@@ -54,10 +102,13 @@ def drop_repeated_lines(
     """
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     with Scratch(docs.sparkSession, "lines") as scratch:
-        signed = scratch.table(_banded(_distinct_lines(texts), matching))
-        later = component_roots(_similar_lines(texts, signed, matching, scratch), scratch)
+        with Scratch(docs.sparkSession, "signatures") as passing:
+            signed = passing.table(matching.signed(_hashed_lines(texts)).select("id", "bands"))
+            distinct = scratch.table(signed.select("id"))
+            postings = scratch.table(_in_shared_buckets(signed, passing))
+        later = component_roots(_similar_lines(texts, postings, matching, scratch), scratch)
         kept = materialize(
-            signed.join(hash_side(later), F.col("id") == F.col("child"), "left_anti")
+            distinct.join(hash_side(later), F.col("id") == F.col("child"), "left_anti")
             .groupBy(F.col("id.doc_id").alias("doc_id"))
             .agg(F.collect_list("id.number").alias("numbers")),
             "kept-lines",
@@ -98,76 +149,48 @@ def _id() -> Column:
     return F.struct("doc_id", "number").alias("id")
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Return each line once, under a 96-bit hash, with the first place where it stands."""
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Return the lines that are not blank, with the two parts of a 96-bit hash."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     line = F.col("line")
-    lines = lines.where(_trimmed(line) != "").withColumn("line", _comparable(line))
-    return lines.groupBy(F.xxhash64("line").alias("high"), F.hash("line").alias("low")).agg(
-        F.min(_id()).alias("id"), F.first("line").alias("line")
-    )
-
+    lines = lines.where(_trimmed(line) != "").select(_id(), _comparable(line).alias("line"))
+    return lines.withColumns({"high": F.xxhash64(line), "low": F.hash(line)})
 
-def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Return each line's ``id`` and the hashes of its signature's ``bands``.
 
-    The lines are already partitioned by their hash, so their shingles are never shuffled.
-    """
-    keys = ["high", "low", "doc_id", "number"]
-    chars, rows = matching.shingle_chars, matching.band_rows
-    wide = lines.select("high", "low", "id.*", F.encode("line", "UTF-32").alias("wide"))
-    starts = wide.withColumn("start", F.explode_outer(_shingle_starts(F.col("wide"), chars)))
-    hashed = F.shiftrightunsigned(_shingle_hash(F.col("wide"), F.col("start"), chars), 32)
-
-    # An odd factor permutes the 32-bit hashes, and one below 2**31 cannot overflow.
-    draw = random.Random(matching.seed)
-    factors = [draw.randrange(2**30 + 1, 2**31, 2) for _ in range(matching.groups * (rows + 1))]
-    minima = [f"min((shingle * {factor}L) & {2**32 - 1}L)" for factor in factors]
-    bands = [
-        F.expr(f"xxhash64({', '.join(band)})")
-        for group in itertools.batched(minima, rows + 1)
-        for band in itertools.combinations(group, rows)
-    ]
-    return (
-        starts.select(*keys, hashed.alias("shingle"))
-        .groupBy(*keys)
-        .agg(F.array(*bands).alias("bands"))
-        .select(_id(), "bands")
-    )
+def _in_shared_buckets(signed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Return each line's ``id`` under each ``band`` that it shares, with the bucket's ``count``."""
+    postings = signed.select("id.*", F.explode_outer("bands").alias("band"))
+    shared = scratch.table(postings.groupBy("band").count().where(F.col("count") > 1))
+    return postings.join(hash_side(shared), "band").select("band", "count", _id())
 
 
 def _similar_lines(
-    texts: DataFrame, signed: DataFrame, matching: LineMatching, scratch: Scratch
+    texts: DataFrame, postings: DataFrame, matching: LineMatching, scratch: Scratch
 ) -> DataFrame:
     """Return verified pairs that connect all similar lines that share a band.
 
     Every line of a bucket is compared with the bucket's first. Where that leaves any out, the
     others may still resemble each other, and an exact join settles them without listing all pairs.
     """
-    postings = signed.select("id.*", F.explode_outer("bands").alias("band"))
-    shared = scratch.table(postings.groupBy("band").count().where(F.col("count") > 1))
-    postings = postings.join(hash_side(shared), "band")
-    postings = scratch.table(postings.select("band", "count", _id()))
     firsts = scratch.table(postings.groupBy("band").agg(F.min("id").alias("b")))
     buckets = F.collect_list(F.when(F.col("count") > 2, F.col("band"))).alias("buckets")
     pairs = postings.join(firsts, "band").where("id != b").groupBy("id", "b").agg(buckets)
 
     lines = scratch.table(_fetched(texts, postings))
-    pairs = pairs.join(lines, "id").join(lines.toDF("b", "first_line"), "b")
-    sets = [_shingles(F.col(line), matching.shingle_chars) for line in ("line", "first_line")]
-
-    def similar(both: Column) -> Column:
-        common = F.size(F.array_intersect(both[0], both[1]))
-        return is_similar(common, F.size(both[0]), F.size(both[1]), matching.percent)
-
-    verdict = F.exists(F.array(F.array(*sets)), similar).alias("similar")
-    verified = scratch.table(pairs.select(F.col("id").alias("a"), "b", "buckets", verdict))
-
-    unsettled = verified.where("not similar").select(F.explode("buckets").alias("band")).distinct()
-    rest = scratch.table(lines.join(postings.join(scratch.table(unsettled), "band"), "id", "semi"))
-    tokens = rest.select("id", _shingles(F.col("line"), matching.shingle_chars).alias("tokens"))
-    links = verified.where("similar").select("a", "b")
-    return links.unionByName(connecting_links(tokens, matching.percent, scratch))
+    verified = scratch.table(matching.verified(pairs, lines, scratch))
+    unsettled = scratch.table(verified.select(F.explode("unsettled").alias("band")).distinct())
+    rest = lines.join(postings.join(unsettled, "band"), "id", "semi")
+    return _joined(rest, matching, scratch).union(verified.select(F.inline("links"))).toDF("a", "b")
+
+
+def _joined(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
+    """Connect all similar lines exactly, under short keys, as every shingle carries its line's."""
+    numbered = scratch.table(lines.withColumn("key", F.monotonically_increasing_id()))
+    sets = numbered.select("key", _shingles(F.col("line"), matching.shingle_chars))
+    links = connecting_links(sets.toDF("id", "tokens"), matching.percent, scratch)
+    for end in "ab":
+        links = links.join(numbered.select("key", "id").toDF(end, f"id_{end}"), end)
+    return links.select("id_a", "id_b")
 
 
 def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
