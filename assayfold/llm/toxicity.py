@@ -9,6 +9,7 @@ cannot dilute an insult.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,13 +49,19 @@ class Lexicon:
         Each toxic text shares its blame among its stems by their current chances, so those that
         merely accompany insults end up with none.
         """
-        text = np.repeat(np.arange(len(sets)), np.array([len(own) for own in sets], int))
-        hashes, stem = np.unique(np.hstack([np.empty(0, np.uint64), *sets]), return_inverse=True)
-        unit = weight[toxic].mean() if toxic.any() else 1.0
-        exposure = np.bincount(stem, weight[text] / unit, len(hashes)) + 2
-        text, stem = text[toxic[text]], stem[toxic[text]]
-        chances = 0.01 * (np.bincount(stem, minlength=len(hashes)) > 1)
-        text, stem = text[chances[stem] > 0], stem[chances[stem] > 0]
+        nothing = np.empty(0, np.uint64)
+        hashes, counts = np.unique(np.hstack([nothing, *compress(sets, toxic)]), return_counts=True)
+        if not len(hashes := hashes[counts > 1]):
+            return cls(nothing, np.empty(0, np.float32))
+        exposure, blamed = np.full(len(hashes), 2.0), []
+        for own, is_toxic, share in zip(sets, toxic, weight / weight[toxic].mean()):
+            places = np.searchsorted(hashes, own, "right") - 1
+            places = places[hashes[places] == own]
+            exposure[places] += share
+            if is_toxic:
+                blamed.append(places)
+        text = np.repeat(np.arange(len(blamed)), [len(places) for places in blamed])
+        stem, chances = np.hstack(blamed), np.full(len(hashes), 0.01)
         for _ in range(30):
             risk = -np.expm1(np.bincount(text, np.log1p(-chances)[stem]) - _BASE_RISK)
             chances = chances * np.bincount(stem, 1 / risk[text], len(hashes)) / exposure
@@ -163,15 +170,20 @@ def fit_network(sample: pa.Table, rng: np.random.Generator, steps: int) -> Toxic
     distinct = sample.group_by(["text", "label", "weight"], use_threads=False).aggregate([])
     labels, weight = distinct["label"].to_numpy() > 0, distinct["weight"].to_numpy()
     words, bounds = lower_case_words(distinct["text"], np.strings.isalnum)
-    stems = words.prefix_hashes()
-    sets = [sorted_set(own) for own in np.split(stems, words.offsets[bounds[1:]])[:-1]]
+    sets = [sorted_set(words.between(*ends).prefix_hashes()) for ends in pairwise(bounds)]
     halves = [Lexicon.fit(sets[at::2], labels[at::2], weight[at::2]) for at in (1, 0)]
 
     windows = Windows.covering(bounds, WINDOW_WORDS, WINDOW_STRIDE)
     batches = []
     for half, lexicon in enumerate(halves):
         if len(own := windows[windows.text % 2 == half]):
-            belief = lexicon.suspicion(words, stems)[own.grid()[0]].max(axis=0).astype(float)
+            belief = np.hstack(
+                [
+                    lexicon.suspicion(part, part.prefix_hashes())[batch.grid()[0]].max(axis=0)
+                    for part, batch in own.batches(words, _WINDOWS_AT_ONCE)
+                ],
+                dtype=float,
+            )
             drawn = _draw_windows(own, labels[own.text], belief, steps // 2, rng)
             batches += [(lexicon, own[chosen]) for chosen in drawn]
 

@@ -134,8 +134,15 @@ def split_words(
 def lower_case_words(
     texts: pa.Array | pa.ChunkedArray, in_word: Callable[[np.ndarray], np.ndarray]
 ) -> tuple[Words, np.ndarray]:
-    """Apply :func:`split_words` to a column in lower case."""
-    return split_words([text.decode(errors="replace").lower() for text in utf8(texts)], in_word)
+    """Apply :func:`split_words` to a column in lower case, a slice at a time to save memory."""
+    codes, lengths, counts = [np.empty(0, np.uint32)], [np.empty(0, int)], [np.empty(0, int)]
+    for rows in slices(texts):
+        lowered = [text.decode(errors="replace").lower() for text in utf8(texts[rows])]
+        words, bounds = split_words(lowered, in_word)
+        codes.append(words.codes)
+        lengths.append(np.diff(words.offsets))
+        counts.append(np.diff(bounds))
+    return Words(np.hstack(codes), offsets_of(np.hstack(lengths))), offsets_of(np.hstack(counts))
 
 
 @dataclass(frozen=True)
