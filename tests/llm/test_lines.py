@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from assayfold.llm.lines import drop_repeated_lines
+import pytest
+
+from assayfold.llm.arrow_lines import ArrowLineMatching
+from assayfold.llm.lines import LineMatching, drop_repeated_lines
 from assayfold.llm.scratch import Scratch
 from tests.llm.corpora import (
     documents,
@@ -15,6 +18,10 @@ from tests.llm.corpora import (
     smallest_reachable,
 )
 
+BOTH_FORMS = pytest.mark.parametrize(
+    "matching", [LineMatching(), ArrowLineMatching(block_lines=25)], ids=["built-in", "arrow"]
+)
+
 
 def deduplicated(texts: dict[int, str]) -> dict[int, list[str]]:
     lines = {
@@ -33,7 +40,8 @@ def deduplicated(texts: dict[int, str]) -> dict[int, list[str]]:
     }
 
 
-def test_kept_lines_match_brute_force_without_python_on_executors(spark, monkeypatch):
+@BOTH_FORMS
+def test_kept_lines_match_brute_force(spark, monkeypatch, matching):
     rng = random.Random(4)
     lines = ["", "", " \t", "Menu", "menu\r", " MENU ", "Menus", "😀" * 30, "😀" * 31, "😀" * 8]
     for n_words in (6, 20, 40, 80):
@@ -44,12 +52,13 @@ def test_kept_lines_match_brute_force_without_python_on_executors(spark, monkeyp
     long = prose(rng, 20_000)
     lines += [long, reworded(rng, long, 50), *(prose(rng, 30) for _ in range(40))]
     rng.shuffle(lines)
-    texts = {doc_id - 5: "\n".join(lines[doc_id::40]) for doc_id in range(40)} | {90: "", 91: "menu"}
+    texts = {doc_id - 5: "\n".join(lines[doc_id::40]) for doc_id in range(40)}
+    texts |= {90: "", 91: "menu"}
     rows = [*texts.items(), (3, texts[3]), (92, None), (None, "menu\nmenu")]
 
     plans, write = [], Scratch.table
     monkeypatch.setattr(Scratch, "table", lambda self, df: plans.append(df) or write(self, df))
-    result = drop_repeated_lines(documents(spark, rows), counts=True)
+    result = drop_repeated_lines(documents(spark, rows), matching, counts=True)
     found = result.collect()
 
     expected = {(92, None, 0, 0), (None, "menu\nmenu", 2, 0)}
@@ -58,12 +67,13 @@ def test_kept_lines_match_brute_force_without_python_on_executors(spark, monkeyp
         expected.add((doc_id, "\n".join(kept), n_lines, n_lines - len(kept)))
     assert {(row.doc_id, row.text, row.n_lines, row.n_removed) for row in found} == expected
     assert (91, "", 1, 1) in expected and len(found) == len(rows) and has_extras(found)
-    for step in [*plans, result]:
-        plan = step._jdf.queryExecution().analyzed().toString()
-        assert not any(node in plan for node in ("Python", "Pandas", "InArrow"))
+    described = "".join(df._jdf.queryExecution().analyzed().toString() for df in [*plans, result])
+    runs_python = any(node in described for node in ("Python", "Pandas", "InArrow"))
+    assert runs_python == isinstance(matching, ArrowLineMatching)
 
 
-def test_no_documents(spark):
+@BOTH_FORMS
+def test_no_documents(spark, matching):
     docs = documents(spark, [])
-    result = drop_repeated_lines(docs)
+    result = drop_repeated_lines(docs, matching)
     assert result.columns == docs.columns and result.collect() == []
