@@ -1,14 +1,13 @@
 """The two steps of line deduplication that work per character, on Arrow batches.
 
 Built-in expressions pay for a row, or for an interpreted call, on every shingle. Where executors
-may run Python, these steps do the same work several times cheaper.
+may run Python, these steps do the same work for less.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -97,7 +96,7 @@ class ArrowLineMatching(LineMatching):
     def _compared(self, texts: pa.Array) -> dict[str, list]:
         """Link lines to the first, and those that it rejects to one line of each similar group.
 
-        A line is held as its difference from the first, which is small and has the same distances.
+        For the latter, a line is held as its small difference from the first: distances stay equal.
         """
         width, percent = self.shingle_chars, self.percent
         sets = (
@@ -105,15 +104,11 @@ class ArrowLineMatching(LineMatching):
             for line in self._padded(texts)
         )
         first = next(sets)
-        sizes, changes = zip(*((len(own), own ^ first) for own in itertools.chain([first], sets)))
-        counts = Counter(itertools.chain(*changes))
-        recurring = [{shingle for shingle in own if counts[shingle] > 1} for own in changes]
+        sizes, changes = zip((len(first), set()), *((len(own), own ^ first) for own in sets))
 
         def similar(a: int, b: int) -> bool:
-            allowed = (sizes[a] + sizes[b]) * (100 - percent) // (100 + percent)
-            needed = (len(changes[a]) + len(changes[b]) - allowed) / 2
-            ours, theirs = recurring[a], recurring[b]
-            return min(len(ours), len(theirs)) >= needed and len(ours & theirs) >= needed
+            distance = len(changes[a]) + len(changes[b]) - 2 * len(changes[a] & changes[b])
+            return distance * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent)
 
         group = [0 if similar(0, at) else at for at in range(len(sizes))]
         links = [[0, at] for at in range(1, len(sizes)) if not group[at]]
