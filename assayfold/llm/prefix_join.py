@@ -7,7 +7,8 @@ tokens and filtered by size and position; only then are they expanded and their
 
 A family of n near copies has n² similar pairs, of which n connect it. So each group is first
 compared with the most typical set among its candidates, and the full join then covers only the
-pairs that this has left unconnected.
+pairs that this has left unconnected. Sets just outside a family pass the position filter against
+many of its members, so a parity bitmap (Sandes, Teodoro and Melo, 2020) rejects those in the join.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from assayfold.llm.scratch import Scratch
 from assayfold.llm.union_find import component_roots, to_roots
 
-# A token of n sets adds this much over n to the rarity of each. The least rare set is most typical.
-_UNIQUE = 2**20
+# A token of n sets adds this much over n to the rarity of each.
+_UNIQUE = 2**32
+
+_BITMAP_WORDS = 32
 
 
 def is_similar(common: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -42,7 +45,7 @@ def connecting_links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFra
     placed = members.drop("shared").withColumn("component", F.col("id"))
     placed = scratch.table(to_roots(placed, "component", component_roots(first, scratch)))
     group_pairs = scratch.table(_unconnected_group_pairs(placed, percent, scratch))
-    return first.unionByName(_verified(_expanded(group_pairs, placed), members, percent))
+    return first.unionByName(_verified(_expanded(group_pairs, placed, percent), members, percent))
 
 
 def _prefixed(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -57,17 +60,23 @@ def _prefixed(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     # Tokens are renamed so that they sort by frequency: its logarithm, then 54 bits of a hash.
     frequency = F.shiftleft(F.floor(F.log2("count") * 8), 54)
     rank = frequency + F.shiftrightunsigned(F.xxhash64("token"), 10)
+    place = {"word": F.expr(f"token div 64 % {_BITMAP_WORDS}"), "bit": F.expr("1L << token % 64")}
+    parities = [F.expr(f"bit_xor(if(word = {word}, bit, 0))") for word in range(_BITMAP_WORDS)]
+    # The most typical set is the least rare. The square makes a whole set beat its own parts.
+    rarity = (F.col("rarity") + (F.col("size") - F.col("n_shared")) * _UNIQUE) / F.col("size") ** 2
     ordered = (
         tokens.join(counts.hint("shuffle_hash"), "token")
         .select("id", "size", "count", rank.alias("token"))
         .repartition("id")
+        .withColumns(place)
         .groupBy("id", "size")
         .agg(
             F.sort_array(F.collect_list("token")).alias("shared"),
             F.count("*").alias("n_shared"),
             F.sum(F.floor(_UNIQUE / F.col("count"))).alias("rarity"),
+            F.array(*parities).alias("bitmap"),
         )
-        .withColumn("rarity", F.col("rarity") + (F.col("size") - F.col("n_shared")) * _UNIQUE)
+        .withColumn("rarity", rarity)
     )
     length = F.col("n_shared") - F.ceil(F.col("size").cast("long") * percent / 100) + 1
     return (
@@ -77,12 +86,15 @@ def _prefixed(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     )
 
 
-def _postings(members: DataFrame, *summary: Column) -> DataFrame:
+def _groups(members: DataFrame, *summary: Column) -> DataFrame:
+    return members.groupBy("group", "size", "n_shared", "prefix").agg(*summary)
+
+
+def _postings(groups: DataFrame) -> DataFrame:
     """List each group under its prefix tokens; ``rest`` counts its tokens from there on."""
-    groups = members.groupBy("group", "size", "n_shared", "prefix").agg(*summary)
     listed = groups.select("*", F.posexplode("prefix").alias("position", "token"))
     rest = F.col("n_shared") - F.col("position")
-    return listed.withColumn("rest", rest).drop("prefix", "n_shared", "position")
+    return listed.withColumn("rest", rest).drop("prefix", "position")
 
 
 def _may_be_similar(other: Column, percent: int) -> Column:
@@ -90,11 +102,18 @@ def _may_be_similar(other: Column, percent: int) -> Column:
     return is_similar(F.least("rest", other["rest"]), F.col("size"), other["size"], percent)
 
 
+def _bitmaps_allow(other: Column, percent: int) -> Column:
+    """Apply the bound that each differing bit takes a token which only one of the sets has."""
+    by_word = F.zip_with("bitmap", other["bitmap"], lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differing = F.aggregate(by_word, F.lit(0), lambda total, count: total + count)
+    common = (F.col("n_shared") + other["n_shared"] - differing) / 2
+    return F.coalesce(is_similar(common, F.col("size"), other["size"], percent), F.lit(True))
+
+
 def _pairs_with_leaders(members: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Pair each set with the most typical of its group's candidates, of any size and of its own."""
-    postings = _postings(members, F.min(F.struct("rarity", "id")).alias("typical"))
-    scopes = F.explode(F.array(F.lit(0), F.col("size")))
-    postings = scratch.table(postings).withColumn("scope", scopes)
+    groups = scratch.table(_groups(members, F.min(F.struct("rarity", "id")).alias("typical")))
+    postings = _postings(groups).withColumn("scope", F.explode(F.array(F.lit(0), F.col("size"))))
     leader = F.min(F.struct("typical", "size", "rest")).alias("leader")
     leaders = scratch.table(postings.groupBy("token", "scope").agg(leader))
     chosen = scratch.table(
@@ -112,8 +131,10 @@ def _unconnected_group_pairs(placed: DataFrame, percent: int, scratch: Scratch)
 
     Under each token, the groups of its largest component are never joined with each other.
     """
-    whole = F.when(F.min("component") == F.max("component"), F.min("component"))
-    postings = scratch.table(_postings(placed, whole.alias("component")))
+    # A group has a component, or a bitmap, only if all its members have the same.
+    common = [F.when(F.min(c) == F.max(c), F.min(c)).alias(c) for c in ("component", "bitmap")]
+    groups = scratch.table(_groups(placed, *common))
+    postings = _postings(groups)
     open_tokens = scratch.table(
         postings.groupBy("token", "component")
         .agg(F.count("component").alias("n"), F.min("size").alias("size"))
@@ -129,8 +150,8 @@ def _unconnected_group_pairs(placed: DataFrame, percent: int, scratch: Scratch)
     postings = scratch.table(
         postings.join(open_tokens, "token")
         .where(is_similar(F.col("rest"), F.col("size"), F.col("least_size"), percent))
-        .select(*postings.columns, outside.alias("outside"))
-    )
+        .select("token", "group", "rest", outside.alias("outside"))
+    ).join(groups.drop("prefix"), "group")
     others = postings.select("token", F.struct(*postings.drop("token").columns).alias("other"))
     once = ~F.col("other.outside") | (F.col("group") <= F.col("other.group"))
     apart = F.coalesce(F.col("component") != F.col("other.component"), F.lit(True))
@@ -138,22 +159,24 @@ def _unconnected_group_pairs(placed: DataFrame, percent: int, scratch: Scratch)
         postings.where("outside")
         .join(others, "token")
         .where(_may_be_similar(F.col("other"), percent) & once & apart)
+        .where(_bitmaps_allow(F.col("other"), percent))
         .select("group", F.col("other.group").alias("group_b"))
         .distinct()
     )
 
 
-def _expanded(group_pairs: DataFrame, placed: DataFrame) -> DataFrame:
+def _expanded(group_pairs: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     """Pair the members of paired groups, component by component so as to skip connected ones."""
-    left = placed.select("group", "component", F.col("id").alias("a"))
-    right = left.toDF("group_b", "component_b", "b")
+    described, part = ["id", "size", "n_shared", "bitmap"], ["group_b", "component_b"]
+    right = placed.select("group", "component", F.struct(*described)).toDF(*part, "other")
+    once = (F.col("group") != F.col("group_b")) | (F.col("id") < F.col("other.id"))
     return (
-        group_pairs.join(right.drop("b").distinct(), "group_b")
-        .join(left, "group")
+        group_pairs.join(right.select(part).distinct(), "group_b")
+        .join(placed, "group")
         .where(F.col("component") != F.col("component_b"))
-        .join(right, ["group_b", "component_b"])
-        .where((F.col("group") != F.col("group_b")) | (F.col("a") < F.col("b")))
-        .select("a", "b")
+        .join(right, part)
+        .where(once & _bitmaps_allow(F.col("other"), percent))
+        .select(F.col("id").alias("a"), F.col("other.id").alias("b"))
     )
 
 

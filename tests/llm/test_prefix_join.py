@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from assayfold.llm import prefix_join
 from assayfold.llm.prefix_join import connecting_links
 from assayfold.llm.scratch import Scratch
 from assayfold.llm.union_find import component_roots
@@ -60,3 +61,20 @@ def test_a_large_family_takes_few_links(spark):
         found = connecting_links(table, 80, scratch).collect()
     assert set(smallest_reachable(range(1500), found).values()) == {0}
     assert len(found) < 10 * len(rows)
+
+
+def test_sets_just_outside_a_family_are_not_paired_with_its_members(spark, monkeypatch):
+    rng = random.Random(3)
+    family = [rng.sample(range(200), 200 - n % 20) for n in range(300)]
+    outsiders = [[*rng.sample(range(200), 172), *range(n, n + 22)] for n in range(300, 6000, 100)]
+    rows = [{"id": n, "tokens": tokens} for n, tokens in enumerate(family + outsiders)]
+    compared, verify = [], prefix_join._verified
+    monkeypatch.setattr(
+        prefix_join, "_verified", lambda *given: compared.append(given[0].count()) or verify(*given)
+    )
+    with Scratch(spark, "join") as scratch:
+        table = small_frame(spark, rows, "id long, tokens array<long>")
+        found = connecting_links(table, 80, scratch).collect()
+    sets = {row["id"]: set(row["tokens"]) for row in rows}
+    assert smallest_reachable(sets, found) == smallest_reachable(sets, similar_pairs(sets))
+    assert sum(compared) < 3 * len(rows)
