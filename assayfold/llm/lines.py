@@ -1,8 +1,11 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in built-in DataFrame operations.
 
-Distinct lines get MinHash signatures of their character shingles. Lines that agree in a band of the
+Lines get MinHash signatures of their character shingles. Distinct lines that agree in a band of the
 signature are candidates, which their exact Jaccard similarity confirms or rejects. A union-find
 joins the confirmed pairs into components, and only the first line of each component stays.
+
+A family of n variants needs n links, not n². So each line is first compared with one leader, the
+most copied line in its buckets, and later steps look only at what that has left unconnected.
 """
 
 from __future__ import annotations
@@ -11,26 +14,36 @@ import itertools
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayfold.llm.documents import hash_side, unused_name, with_findings
 from assayfold.llm.prefix_join import connecting_links, is_similar
 from assayfold.llm.scratch import Scratch
-from assayfold.llm.union_find import component_roots
-from assayfold.runtime import materialize
+from assayfold.llm.union_find import component_roots, compressed, to_roots
+from assayfold.runtime import late_filter, materialize, parallelism
 
 # Shingles are cut from UTF-32, where a character is found without scanning those before it.
 _CHAR_BYTES = 4
 
+# Hashing a run of shingles in one row spares the aggregation a lookup for each of them.
+_SHINGLES_PER_ROW = 16
+
+_BITMAP_WORDS = 32
+_SPACES = " \t\v\f\r"
+
 
 @dataclass(frozen=True)
 class LineMatching:
     """When lines count as the same, and how candidates are found.
 
     The signature has ``groups`` of ``band_rows + 1`` minima, and a band is a group less any one of
-    them, which needs far fewer minima than disjoint bands. A pair is missed only if two minima
-    differ in every group: by default 0.11% of pairs at the threshold, and under 0.001% from 0.9 on.
+    them, which needs far fewer minima than disjoint bands. Candidates share a band and at least
+    ``agreement`` minima in all. By default that misses 0.11% of pairs at the threshold, and under
+    0.001% from 0.9 on.
+
+    ``block_lines`` bounds both sides of a block of signature or bitmap tests. It drops no
+    candidate: lines that don't fit such blocks go through an exact prefix join.
     """
 
     shingle_chars: int = 9
@@ -38,55 +51,23 @@ class LineMatching:
     groups: int = 4
     band_rows: int = 3
     seed: int = 0
+    agreement: int = 6
+    block_lines: int = 2048
+
+    def __post_init__(self) -> None:
+        if self.agreement > len(self.factors()):
+            raise ValueError(f"a signature has fewer than {self.agreement} minima to agree in")
 
     def factors(self) -> list[int]:
         """Return an odd factor per minimum, which permutes 32-bit hashes and cannot overflow."""
         draw, count = random.Random(self.seed), self.groups * (self.band_rows + 1)
         return [draw.randrange(2**30 + 1, 2**31, 2) for _ in range(count)]
 
-    def bands(self, minima: list) -> list[tuple]:
+    def bands(self, minima: list[Column]) -> list[tuple[Column, ...]]:
         """Return the minima that each band consists of."""
         groups = itertools.batched(minima, self.band_rows + 1)
         return [band for own in groups for band in itertools.combinations(own, self.band_rows)]
 
-    def signed(self, lines: DataFrame) -> DataFrame:
-        """Return the first ``id`` of each distinct line, and the hashes of its ``bands``.
-
-        Finding the distinct lines partitions them, so that their shingles need no shuffle.
-        """
-        wide, keys = F.col("wide"), ["high", "low", "doc_id", "number"]
-        shingle = _shingle_hash(wide, F.col("start"), self.shingle_chars)
-        minima = [f"min((shingle * {factor}L) & {2**32 - 1}L)" for factor in self.factors()]
-        bands = [F.expr(f"xxhash64({', '.join(band)})") for band in self.bands(minima)]
-        return (
-            lines.groupBy("high", "low")
-            .agg(F.min("id").alias("id"), F.encode(F.first("line"), "UTF-32").alias("wide"))
-            .select("high", "low", "id.*", "wide")
-            .withColumn("start", F.explode_outer(_shingle_starts(wide, self.shingle_chars)))
-            .select(*keys, F.shiftrightunsigned(shingle, 32).alias("shingle"))
-            .groupBy(*keys)
-            .agg(F.array(*bands).alias("bands"))
-            .select(_id(), "bands")
-        )
-
-    def verified(self, pairs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        """Compare ``pairs(id, b, buckets)``; list the ``links`` and ``unsettled`` buckets."""
-
-        def similar(both: Column) -> Column:
-            common = F.size(F.array_intersect(both[0], both[1]))
-            return is_similar(common, F.size(both[0]), F.size(both[1]), self.percent)
-
-        sets = [_shingles(F.col(line), self.shingle_chars) for line in ("line", "first_line")]
-        return (
-            pairs.join(lines, "id")
-            .join(lines.toDF("b", "first_line"), "b")
-            .withColumn("similar", F.exists(F.array(F.array(*sets)), similar))
-            .select(
-                F.when(F.col("similar"), F.array(F.struct("id", "b"))).alias("links"),
-                F.when(~F.col("similar"), F.col("buckets")).alias("unsettled"),
-            )
-        )
-
 
 def drop_repeated_lines(
     docs: DataFrame, matching: LineMatching = LineMatching(), counts: bool = False
@@ -102,31 +83,32 @@ def drop_repeated_lines(
     """
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     with Scratch(docs.sparkSession, "lines") as scratch:
-        with Scratch(docs.sparkSession, "signatures") as passing:
-            signed = passing.table(matching.signed(_hashed_lines(texts)).select("id", "bands"))
-            distinct = scratch.table(signed.select("id"))
-            postings = scratch.table(_in_shared_buckets(signed, passing))
-        later = component_roots(_similar_lines(texts, postings, matching, scratch), scratch)
+        signed = scratch.table(_distinct(_signatures(texts, matching)))
+        postings = scratch.table(_in_shared_buckets(signed, matching, scratch))
+        postings = scratch.table(_with_candidates(postings, signed, matching, scratch))
+        places = signed.select("key", "doc_id", "number")
+        wanted = places.join(hash_side(postings.select("key").distinct()), "key")
+        lines = scratch.table(_fetched(texts, wanted))
+        roots = component_roots(_similar_lines(lines, postings, matching, scratch), scratch)
         kept = materialize(
-            distinct.join(hash_side(later), F.col("id") == F.col("child"), "left_anti")
-            .groupBy(F.col("id.doc_id").alias("doc_id"))
-            .agg(F.collect_list("id.number").alias("numbers")),
+            places.join(hash_side(_all_but_first(lines, roots)), "key", "left_anti")
+            .groupBy("doc_id")
+            .agg(F.collect_list("number").alias("numbers")),
             "kept-lines",
         )
     return _rewritten(docs, kept, counts)
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\v\f\r"))
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_SPACES)) == ""
 
 
 def _comparable(line: Column) -> Column:
-    return F.lower(_trimmed(line))
+    return F.lower(F.btrim(line, F.lit(_SPACES)))
 
 
-def _shingle_starts(wide: Column, chars: int) -> Column:
-    last = F.greatest(F.octet_length(wide) - _CHAR_BYTES * chars + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+def _last_start(wide: Column, chars: int) -> Column:
+    return F.greatest(F.octet_length(wide) - (_CHAR_BYTES * chars - 1), F.lit(1))
 
 
 def _shingle_hash(wide: Column, start: Column, chars: int) -> Column:
@@ -140,76 +122,199 @@ def _shingles(line: Column, chars: int) -> Column:
     """
 
     def hashes(wide: Column) -> Column:
-        return F.transform(_shingle_starts(wide, chars), lambda at: _shingle_hash(wide, at, chars))
+        starts = F.sequence(F.lit(1), _last_start(wide, chars), F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda at: _shingle_hash(wide, at, chars))
 
     return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
 
-def _id() -> Column:
-    return F.struct("doc_id", "number").alias("id")
+def _signatures(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Return the ``minima`` and a 96-bit hash, ``high`` and ``low``, of each line but blank ones.
 
+    The minima are complete before the shuffle, which so carries neither text nor shingles.
+    """
+    line, wide, chars = F.col("line"), F.col("wide"), matching.shingle_chars
+    keys = ["doc_id", "number", "high", "low"]
+    # From a generator these come once per line; as columns they would move into the loop below.
+    per_line = F.array(F.struct(F.xxhash64(line), F.hash(line), F.encode(line, "UTF-32")))
+    last, step = _last_start(wide, chars), _CHAR_BYTES * _SHINGLES_PER_ROW
+    # A run that passes the end of its line repeats the last shingle, which changes no minimum.
+    starts = [F.least(F.col("start") + offset, last) for offset in range(0, step, _CHAR_BYTES)]
+    run = {
+        f"shingle_{at}": F.shiftrightunsigned(_shingle_hash(wide, start, chars), 32)
+        for at, start in enumerate(starts)
+    }
+    minima = [
+        F.min(F.least(*(F.expr(f"({shingle} * {factor}L) & {2**32 - 1}L") for shingle in run)))
+        for factor in matching.factors()
+    ]
+    return (
+        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .where(~_is_blank(line))
+        .withColumn("line", _comparable(line))
+        .select("doc_id", "number", F.inline(per_line).alias("high", "low", "wide"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(step))))
+        .withColumns(run)
+        .groupBy(*keys)
+        .agg(F.array(*minima).alias("minima"))
+    )
 
-def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Return the lines that are not blank, with the two parts of a 96-bit hash."""
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    line = F.col("line")
-    lines = lines.where(_trimmed(line) != "").select(_id(), _comparable(line).alias("line"))
-    return lines.withColumns({"high": F.xxhash64(line), "low": F.hash(line)})
 
+def _distinct(signatures: DataFrame) -> DataFrame:
+    """Keep the first of equal lines, under a unique ``key`` that is lower for more copied lines."""
+    first = F.min(F.struct("doc_id", "number", "minima")).alias("first")
+    key = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), 57)
+    return (
+        signatures.groupBy("high", "low")
+        .agg(first, F.count("*").alias("copies"))
+        .select(key.alias("key"), "first.*")
+    )
 
-def _in_shared_buckets(signed: DataFrame, scratch: Scratch) -> DataFrame:
-    """Return each line's ``id`` under each ``band`` that it shares, with the bucket's ``count``."""
-    postings = signed.select("id.*", F.explode_outer("bands").alias("band"))
-    shared = scratch.table(postings.groupBy("band").count().where(F.col("count") > 1))
-    return postings.join(hash_side(shared), "band").select("band", "count", _id())
 
+def _in_shared_buckets(signed: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
+    """Return each line's ``key`` with the ``leader``, or lowest key, of each bucket it shares."""
+    minima = [F.col("minima")[at] for at in range(len(matching.factors()))]
+    bands = F.array(*(F.xxhash64(*band) for band in matching.bands(minima)))
+    postings = signed.select("key", F.explode(bands).alias("band"))
+    shared = scratch.table(
+        postings.groupBy("band")
+        .agg(F.min("key").alias("leader"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+        .drop("n")
+    )
+    return postings.join(hash_side(shared), "band").select("key", "leader").distinct()
 
-def _similar_lines(
-    texts: DataFrame, postings: DataFrame, matching: LineMatching, scratch: Scratch
+
+def _with_candidates(
+    postings: DataFrame, signed: DataFrame, matching: LineMatching, scratch: Scratch
 ) -> DataFrame:
-    """Return verified pairs that connect all similar lines that share a band.
+    """Drop the lines that share too few minima with all others under a leader, and elect anew.
 
-    Every line of a bucket is compared with the bucket's first. Where that leaves any out, the
-    others may still resemble each other, and an exact join settles them without listing all pairs.
+    Common shingles make unrelated lines share a band, the more often the larger the corpus, and
+    this spares fetching them. A leader with more than a block of lines keeps them all.
     """
-    firsts = scratch.table(postings.groupBy("band").agg(F.min("id").alias("b")))
-    buckets = F.collect_list(F.when(F.col("count") > 2, F.col("band"))).alias("buckets")
-    pairs = postings.join(firsts, "band").where("id != b").groupBy("id", "b").agg(buckets)
+    members = scratch.table(
+        postings.join(scratch.table(postings.groupBy("leader").count()), "leader")
+        .hint("shuffle_hash")
+        .join(signed.select("key", "minima"), "key")
+    )
+    few = F.col("count") <= matching.block_lines
+    equal = (f"int(a.minima[{at}] = b.minima[{at}])" for at in range(len(matching.factors())))
+    agree = F.expr(" + ".join(equal)) >= matching.agreement
+    a, b = (members.where(few).alias(side) for side in "ab")
+    tested = a.join(b, F.expr("a.leader = b.leader and a.key != b.key") & agree, "semi")
+    elected = tested.select("key", F.min("key").over(Window.partitionBy("leader")).alias("leader"))
+    return elected.union(members.where(~few).select("key", "leader"))
 
-    lines = scratch.table(_fetched(texts, postings))
-    verified = scratch.table(matching.verified(pairs, lines, scratch))
-    unsettled = scratch.table(verified.select(F.explode("unsettled").alias("band")).distinct())
-    rest = lines.join(postings.join(unsettled, "band"), "id", "semi")
-    return _joined(rest, matching, scratch).union(verified.select(F.inline("links"))).toDF("a", "b")
 
+def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add to ``wanted(key, doc_id, number)`` each ``line``, in the form in which it is compared."""
+    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("key", "number")).alias("places"))
+    place = ["key", "doc_id", "number"]
+    # The last explode picks the line before the aggregation, which would sort whole documents.
+    return (
+        texts.join(hash_side(places), "doc_id")
+        .select("doc_id", "places", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+        .select("doc_id", "lines", F.inline("places"))
+        .select(*place, F.explode(F.array(F.get("lines", "number"))).alias("line"))
+        .groupBy(*place)
+        .agg(_comparable(F.max("line")).alias("line"))
+    )
 
-def _joined(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
-    """Connect all similar lines exactly, under short keys, as every shingle carries its line's."""
-    numbered = scratch.table(lines.withColumn("key", F.monotonically_increasing_id()))
-    sets = numbered.select("key", _shingles(F.col("line"), matching.shingle_chars))
-    links = connecting_links(sets.toDF("id", "tokens"), matching.percent, scratch)
-    for end in "ab":
-        links = links.join(numbered.select("key", "id").toDF(end, f"id_{end}"), end)
-    return links.select("id_a", "id_b")
 
+def _similar_lines(
+    lines: DataFrame, postings: DataFrame, matching: LineMatching, scratch: Scratch
+) -> DataFrame:
+    """Return verified pairs of keys ``(a, b)`` that connect all similar lines that share a band."""
+    lines = lines.select("key", "line")
+    led = postings.where("key != leader").groupBy("key").agg(F.min("leader")).toDF("a", "b")
+    hooks = scratch.table(_verified(led, lines, matching).toDF("child", "root"))
+    families = compressed(hooks, scratch)
+    links = families.toDF("a", "b")
+
+    unsettled = scratch.table(_unsettled(postings, families, scratch))
+    few = F.col("n_outside") <= matching.block_lines
+    if not (blocked := unsettled.where(few)).isEmpty():
+        pairs = scratch.table(_pairs_that_bitmaps_allow(blocked, lines, matching, scratch))
+        links = links.union(_verified(pairs, lines, matching))
+    if not (crowded := unsettled.where(~few)).isEmpty():
+        tokens = _shingles(F.col("line"), matching.shingle_chars)
+        sets = lines.join(crowded, "key", "semi").select("key", tokens).toDF("id", "tokens")
+        links = links.union(connecting_links(sets, matching.percent, scratch))
+    return links
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Keep the ``pairs(a, b)`` whose sets of shingles reach the similarity."""
+    for end in "ba":
+        pairs = pairs.join(lines.toDF(end, f"line_{end}"), end)
+    sets = {f"set_{end}": _shingles(F.col(f"line_{end}"), matching.shingle_chars) for end in "ab"}
+    common = F.size(F.array_intersect(*sets))
+    similar = is_similar(common, F.size("set_a"), F.size("set_b"), matching.percent)
+    dealt = pairs.repartition(parallelism(pairs.sparkSession), "a", "b")
+    return late_filter(dealt.withColumns(sets), similar).select("a", "b")
+
+
+def _unsettled(postings: DataFrame, families: DataFrame, scratch: Scratch) -> DataFrame:
+    """Merge the buckets that one family leads into a ``hub``; list those that hold other lines too.
+
+    Each line of such a hub comes with its ``family``, and the hub's ``n_lines`` and ``n_outside``.
+    """
+    members = postings.select("key", F.col("key").alias("family"), F.col("leader").alias("hub"))
+    members = to_roots(to_roots(members, "family", families), "hub", families)
+    members = scratch.table(members.distinct())
+    sizes = members.groupBy("hub").agg(
+        F.count("*").alias("n_lines"), F.count_if(F.expr("family != hub")).alias("n_outside")
+    )
+    return members.join(scratch.table(sizes.where("n_outside > 0")), "hub")
 
-def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Return the ``line`` for each ``id`` in ``wanted``, in the form in which it is compared."""
-    numbers = wanted.groupBy(F.col("id.doc_id").alias("doc_id")).agg(
-        F.collect_set("id.number").alias("numbers")
+
+def _pairs_that_bitmaps_allow(
+    members: DataFrame, lines: DataFrame, matching: LineMatching, scratch: Scratch
+) -> DataFrame:
+    """Test a hub's few outsiders against each block of its lines; return the pairs that may link.
+
+    Each bit in which two bitmaps differ takes a shingle that only one of the lines has, so the test
+    rejects no similar pair.
+    """
+    bitmaps = _bitmaps(lines.join(members, "key", "semi"), matching.shingle_chars)
+    members = scratch.table(members.join(bitmaps, "key"))
+    n_blocks = F.ceil(F.col("n_lines") / matching.block_lines)
+    blocks = members.withColumn("block", F.pmod(F.xxhash64("key"), n_blocks))
+    outsiders = members.where("family != hub").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), n_blocks - 1))
     )
-    # The second explode picks the line before the aggregation, which would sort whole documents.
+    by_word = (f"bit_count(a.word_{at} ^ b.word_{at})" for at in range(_BITMAP_WORDS))
+    common = F.expr(f"(a.size + b.size - ({' + '.join(by_word)})) div 2")
     return (
-        texts.join(hash_side(numbers), "doc_id")
-        .select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
-        .withColumn("number", F.explode("numbers"))
-        .select("doc_id", "number", F.explode(F.array(F.get("lines", "number"))).alias("line"))
-        .groupBy("doc_id", "number")
-        .agg(_comparable(F.max("line")).alias("line"))
-        .select(_id(), "line")
+        outsiders.alias("a")
+        .join(blocks.alias("b"), ["hub", "block"])
+        .where("a.family != b.family and (b.family = hub or a.key < b.key)")
+        .where(is_similar(common, F.col("a.size"), F.col("b.size"), matching.percent))
+        .select(F.greatest("a.key", "b.key").alias("a"), F.least("a.key", "b.key").alias("b"))
+        .distinct()
     )
 
 
+def _bitmaps(lines: DataFrame, chars: int) -> DataFrame:
+    """Return each line's ``size`` in shingles, and the words of a bitmap of their parities."""
+    shingles = lines.repartition(parallelism(lines.sparkSession), "key").select(
+        "key", F.explode(_shingles(F.col("line"), chars)).alias("shingle")
+    )
+    place = {"word": F.expr(f"(shingle >>> 6) % {_BITMAP_WORDS}")}
+    place["bit"] = F.expr("1L << int(shingle & 63)")
+    words = [F.expr(f"bit_xor(if(word = {at}, bit, 0)) word_{at}") for at in range(_BITMAP_WORDS)]
+    return shingles.withColumns(place).groupBy("key").agg(F.count("*").alias("size"), *words)
+
+
+def _all_but_first(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """Return the ``key`` of each line that has an earlier one in its component."""
+    place = F.struct("doc_id", "number").alias("place")
+    members = to_roots(lines.select("key", place, F.col("key").alias("root")), "root", roots)
+    firsts = members.groupBy("root").agg(F.min_by("key", "place").alias("key"))
+    return lines.select("key").join(firsts, "key", "left_anti")
+
+
 def _rewritten(docs: DataFrame, kept: DataFrame, counts: bool) -> DataFrame:
     names = unused_name(docs, "lines"), unused_name(docs, "numbers")
     lines, numbers = map(F.col, names)
@@ -217,7 +322,7 @@ def _rewritten(docs: DataFrame, kept: DataFrame, counts: bool) -> DataFrame:
         docs, kept, lambda found: dict(zip(names, [F.split("text", "\n"), found["numbers"]]))
     )
     exempt = F.transform(
-        lines, lambda line, at: F.when((_trimmed(line) == "") | F.col("doc_id").isNull(), at)
+        lines, lambda line, at: F.when(_is_blank(line) | F.col("doc_id").isNull(), at)
     )
     listed = F.filter(F.coalesce(numbers, F.array()), lambda at: at < F.array_size(lines))
     staying = F.sort_array(F.array_union(listed, F.array_compact(exempt)))

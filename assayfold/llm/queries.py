@@ -12,7 +12,6 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayfold.llm.arrow_lines import ArrowLineMatching
 from assayfold.llm.decontamination import benchmark_matches, contamination_report
 from assayfold.llm.embeddings import duplicate_vectors
 from assayfold.llm.language_id import fit_language_model, with_language
@@ -108,7 +107,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each document without the lines that repeat an earlier line, exactly or nearly."""
     docs = read_corpus_table(spark, data_dir)
-    cleaned = drop_repeated_lines(docs, ArrowLineMatching(), counts=True)
+    cleaned = drop_repeated_lines(docs, counts=True)
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 

@@ -19,7 +19,7 @@ def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     roots = edges.toDF("child", "root").limit(0)
     while not edges.isEmpty():
         hooks = edges.groupBy(F.col("a").alias("child")).agg(F.min("b").alias("root"))
-        forest = _compressed(scratch.table(hooks), scratch)
+        forest = compressed(scratch.table(hooks), scratch)
         edges = scratch.table(_downwards(to_roots(to_roots(edges, "a", forest), "b", forest)))
         roots = to_roots(roots, "root", forest).unionByName(forest)
     return roots
@@ -37,7 +37,7 @@ def _downwards(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends)
 
 
-def _compressed(forest: DataFrame, scratch: Scratch) -> DataFrame:
+def compressed(forest: DataFrame, scratch: Scratch) -> DataFrame:
     """Point every child straight at its root, halving the depth in each step."""
     while not forest.join(forest.select(F.col("child").alias("root")), "root", "semi").isEmpty():
         forest = scratch.table(to_roots(forest, "root", forest))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
 
-from assayfold.llm.arrow_lines import ArrowLineMatching
 from assayfold.llm.lines import LineMatching, drop_repeated_lines
 from assayfold.llm.scratch import Scratch
 from tests.llm.corpora import (
@@ -18,8 +18,9 @@ from tests.llm.corpora import (
     smallest_reachable,
 )
 
-BOTH_FORMS = pytest.mark.parametrize(
-    "matching", [LineMatching(), ArrowLineMatching(block_lines=25)], ids=["built-in", "arrow"]
+# With small blocks, some hubs take several blocks and others go through the prefix join.
+BOTH_PLANS = pytest.mark.parametrize(
+    "matching", [LineMatching(), LineMatching(block_lines=8)], ids=["default", "small-blocks"]
 )
 
 
@@ -40,7 +41,7 @@ def deduplicated(texts: dict[int, str]) -> dict[int, list[str]]:
     }
 
 
-@BOTH_FORMS
+@BOTH_PLANS
 def test_kept_lines_match_brute_force(spark, monkeypatch, matching):
     rng = random.Random(4)
     lines = ["", "", " \t", "Menu", "menu\r", " MENU ", "Menus", "😀" * 30, "😀" * 31, "😀" * 8]
@@ -68,12 +69,30 @@ def test_kept_lines_match_brute_force(spark, monkeypatch, matching):
     assert {(row.doc_id, row.text, row.n_lines, row.n_removed) for row in found} == expected
     assert (91, "", 1, 1) in expected and len(found) == len(rows) and has_extras(found)
     described = "".join(df._jdf.queryExecution().analyzed().toString() for df in [*plans, result])
-    runs_python = any(node in described for node in ("Python", "Pandas", "InArrow"))
-    assert runs_python == isinstance(matching, ArrowLineMatching)
+    assert not any(node in described for node in ("Python", "Pandas", "InArrow"))
 
 
-@BOTH_FORMS
-def test_no_documents(spark, matching):
+@pytest.mark.parametrize(("similarity", "most_missed"), [(0.8, 0.0011), (0.9, 0.00001)])
+def test_stated_recall_follows_from_all_patterns_of_agreement(similarity, most_missed):
+    matching, missed = LineMatching(), 0
+    for equal in itertools.product([0, 1], repeat=len(matching.factors())):
+        if sum(equal) < matching.agreement or not any(map(all, matching.bands(equal))):
+            missed += similarity ** sum(equal) * (1 - similarity) ** equal.count(0)
+    assert missed < most_missed
+
+
+def test_pairs_just_over_the_threshold_are_found(spark):
+    rng, rows = random.Random(5), []
+    for doc_id in range(2000):
+        # 80 of the line's 99 shingles are left when its end is cut off.
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzäß", k=107))
+        rows.append((doc_id, f"{line}\n{line[:88]}\n{line[40:]}"))
+    found = drop_repeated_lines(documents(spark, rows), counts=True).collect()
+    assert {row.n_removed for row in found} <= {0, 1}
+    assert sum(row.n_removed for row in found) >= 0.995 * len(rows)
+
+
+def test_no_documents(spark):
     docs = documents(spark, [])
-    result = drop_repeated_lines(docs, matching)
+    result = drop_repeated_lines(docs)
     assert result.columns == docs.columns and result.collect() == []
