@@ -29,7 +29,8 @@ _CHAR_BYTES = 4
 # Hashing a run of shingles in one row spares the aggregation a lookup for each of them.
 _SHINGLES_PER_ROW = 16
 
-_BITMAP_WORDS = 32
+BITMAP_WORDS = [f"word_{at}" for at in range(32)]
+
 _SPACES = " \t\v\f\r"
 
 
@@ -68,6 +69,29 @@ class LineMatching:
         groups = itertools.batched(minima, self.band_rows + 1)
         return [band for own in groups for band in itertools.combinations(own, self.band_rows)]
 
+    def signatures(self, lines: DataFrame) -> DataFrame:
+        """Replace each ``line`` by its ``minima`` and a 96-bit hash, ``high`` and ``low``."""
+        return _signatures(lines, self)
+
+    def shared_postings(self, signed: DataFrame, scratch: Scratch) -> DataFrame:
+        """Return each ``key`` with the ``leader``, or lowest key, of each bucket that it shares."""
+        return _shared_postings(signed, self, scratch)
+
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        """Keep the rows whose ``line_a`` and ``line_b`` reach the similarity."""
+        sets = {f"set_{end}": _shingles(F.col(f"line_{end}"), self.shingle_chars) for end in "ab"}
+        common = F.size(F.array_intersect(*sets))
+        reached = is_similar(common, F.size("set_a"), F.size("set_b"), self.percent)
+        return late_filter(pairs.withColumns(sets), reached)
+
+    def bitmaps(self, lines: DataFrame) -> DataFrame:
+        """Return each ``key``, its ``size`` in shingles, and the words of their parity bitmap."""
+        shingle = F.explode(_shingles(F.col("line"), self.shingle_chars)).alias("shingle")
+        place = f"(shingle >>> 6) % {len(BITMAP_WORDS)} word", "1L << int(shingle & 63) bit"
+        words = [f"bit_xor(if(word = {at}, bit, 0)) {name}" for at, name in enumerate(BITMAP_WORDS)]
+        placed = lines.select("key", shingle).selectExpr("key", *place)
+        return placed.groupBy("key").agg(F.count("*").alias("size"), *map(F.expr, words))
+
 
 def drop_repeated_lines(
     docs: DataFrame, matching: LineMatching = LineMatching(), counts: bool = False
@@ -83,8 +107,8 @@ def drop_repeated_lines(
     """
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     with Scratch(docs.sparkSession, "lines") as scratch:
-        signed = scratch.table(_distinct(_signatures(texts, matching)))
-        postings = scratch.table(_in_shared_buckets(signed, matching, scratch))
+        signed = scratch.table(_distinct(matching.signatures(_lines(texts))))
+        postings = scratch.table(matching.shared_postings(signed, scratch))
         postings = scratch.table(_with_candidates(postings, signed, matching, scratch))
         places = signed.select("key", "doc_id", "number")
         wanted = places.join(hash_side(postings.select("key").distinct()), "key")
@@ -128,11 +152,14 @@ def _shingles(line: Column, chars: int) -> Column:
     return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
 
-def _signatures(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Return the ``minima`` and a 96-bit hash, ``high`` and ``low``, of each line but blank ones.
+def _lines(texts: DataFrame) -> DataFrame:
+    """Return each ``line`` that isn't blank, in the form in which it is compared."""
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    return lines.where(~_is_blank(F.col("line"))).withColumn("line", _comparable(F.col("line")))
 
-    The minima are complete before the shuffle, which so carries neither text nor shingles.
-    """
+
+def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Complete the minima before the shuffle, which so carries neither text nor shingles."""
     line, wide, chars = F.col("line"), F.col("wide"), matching.shingle_chars
     keys = ["doc_id", "number", "high", "low"]
     # From a generator these come once per line; as columns they would move into the loop below.
@@ -149,10 +176,7 @@ def _signatures(texts: DataFrame, matching: LineMatching) -> DataFrame:
         for factor in matching.factors()
     ]
     return (
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(~_is_blank(line))
-        .withColumn("line", _comparable(line))
-        .select("doc_id", "number", F.inline(per_line).alias("high", "low", "wide"))
+        lines.select("doc_id", "number", F.inline(per_line).alias("high", "low", "wide"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(step))))
         .withColumns(run)
         .groupBy(*keys)
@@ -171,8 +195,7 @@ def _distinct(signatures: DataFrame) -> DataFrame:
     )
 
 
-def _in_shared_buckets(signed: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
-    """Return each line's ``key`` with the ``leader``, or lowest key, of each bucket it shares."""
+def _shared_postings(signed: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
     minima = [F.col("minima")[at] for at in range(len(matching.factors()))]
     bands = F.array(*(F.xxhash64(*band) for band in matching.bands(minima)))
     postings = signed.select("key", F.explode(bands).alias("band"))
@@ -248,11 +271,8 @@ def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> Dat
     """Keep the ``pairs(a, b)`` whose sets of shingles reach the similarity."""
     for end in "ba":
         pairs = pairs.join(lines.toDF(end, f"line_{end}"), end)
-    sets = {f"set_{end}": _shingles(F.col(f"line_{end}"), matching.shingle_chars) for end in "ab"}
-    common = F.size(F.array_intersect(*sets))
-    similar = is_similar(common, F.size("set_a"), F.size("set_b"), matching.percent)
     dealt = pairs.repartition(parallelism(pairs.sparkSession), "a", "b")
-    return late_filter(dealt.withColumns(sets), similar).select("a", "b")
+    return matching.similar(dealt).select("a", "b")
 
 
 def _unsettled(postings: DataFrame, families: DataFrame, scratch: Scratch) -> DataFrame:
@@ -277,14 +297,14 @@ def _pairs_that_bitmaps_allow(
     Each bit in which two bitmaps differ takes a shingle that only one of the lines has, so the test
     rejects no similar pair.
     """
-    bitmaps = _bitmaps(lines.join(members, "key", "semi"), matching.shingle_chars)
-    members = scratch.table(members.join(bitmaps, "key"))
+    dealt = lines.join(members, "key", "semi").repartition(parallelism(lines.sparkSession), "key")
+    members = scratch.table(members.join(matching.bitmaps(dealt), "key"))
     n_blocks = F.ceil(F.col("n_lines") / matching.block_lines)
     blocks = members.withColumn("block", F.pmod(F.xxhash64("key"), n_blocks))
     outsiders = members.where("family != hub").withColumn(
         "block", F.explode(F.sequence(F.lit(0), n_blocks - 1))
     )
-    by_word = (f"bit_count(a.word_{at} ^ b.word_{at})" for at in range(_BITMAP_WORDS))
+    by_word = (f"bit_count(a.{word} ^ b.{word})" for word in BITMAP_WORDS)
     common = F.expr(f"(a.size + b.size - ({' + '.join(by_word)})) div 2")
     return (
         outsiders.alias("a")
@@ -296,17 +316,6 @@ def _pairs_that_bitmaps_allow(
     )
 
 
-def _bitmaps(lines: DataFrame, chars: int) -> DataFrame:
-    """Return each line's ``size`` in shingles, and the words of a bitmap of their parities."""
-    shingles = lines.repartition(parallelism(lines.sparkSession), "key").select(
-        "key", F.explode(_shingles(F.col("line"), chars)).alias("shingle")
-    )
-    place = {"word": F.expr(f"(shingle >>> 6) % {_BITMAP_WORDS}")}
-    place["bit"] = F.expr("1L << int(shingle & 63)")
-    words = [F.expr(f"bit_xor(if(word = {at}, bit, 0)) word_{at}") for at in range(_BITMAP_WORDS)]
-    return shingles.withColumns(place).groupBy("key").agg(F.count("*").alias("size"), *words)
-
-
 def _all_but_first(lines: DataFrame, roots: DataFrame) -> DataFrame:
     """Return the ``key`` of each line that has an earlier one in its component."""
     place = F.struct("doc_id", "number").alias("place")

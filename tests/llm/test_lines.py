@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from assayfold.llm.arrow_lines import ArrowLineMatching
 from assayfold.llm.lines import LineMatching, drop_repeated_lines
 from assayfold.llm.scratch import Scratch
 from tests.llm.corpora import (
@@ -18,9 +19,15 @@ from tests.llm.corpora import (
     smallest_reachable,
 )
 
+BOTH_FORMS = pytest.mark.parametrize(
+    "matching", [LineMatching(), ArrowLineMatching()], ids=["built-in", "arrow"]
+)
+
 # With small blocks, some hubs take several blocks and others go through the prefix join.
-BOTH_PLANS = pytest.mark.parametrize(
-    "matching", [LineMatching(), LineMatching(block_lines=8)], ids=["default", "small-blocks"]
+ALL_PLANS = pytest.mark.parametrize(
+    "matching",
+    [LineMatching(), LineMatching(block_lines=8), ArrowLineMatching()],
+    ids=["default", "small-blocks", "arrow"],
 )
 
 
@@ -41,7 +48,7 @@ def deduplicated(texts: dict[int, str]) -> dict[int, list[str]]:
     }
 
 
-@BOTH_PLANS
+@ALL_PLANS
 def test_kept_lines_match_brute_force(spark, monkeypatch, matching):
     rng = random.Random(4)
     lines = ["", "", " \t", "Menu", "menu\r", " MENU ", "Menus", "😀" * 30, "😀" * 31, "😀" * 8]
@@ -69,7 +76,8 @@ def test_kept_lines_match_brute_force(spark, monkeypatch, matching):
     assert {(row.doc_id, row.text, row.n_lines, row.n_removed) for row in found} == expected
     assert (91, "", 1, 1) in expected and len(found) == len(rows) and has_extras(found)
     described = "".join(df._jdf.queryExecution().analyzed().toString() for df in [*plans, result])
-    assert not any(node in described for node in ("Python", "Pandas", "InArrow"))
+    runs_python = any(node in described for node in ("Python", "Pandas", "InArrow"))
+    assert runs_python == isinstance(matching, ArrowLineMatching)
 
 
 @pytest.mark.parametrize(("similarity", "most_missed"), [(0.8, 0.0011), (0.9, 0.00001)])
@@ -81,18 +89,21 @@ def test_stated_recall_follows_from_all_patterns_of_agreement(similarity, most_m
     assert missed < most_missed
 
 
-def test_pairs_just_over_the_threshold_are_found(spark):
+@BOTH_FORMS
+def test_pairs_just_over_the_threshold_are_found(spark, configure, matching):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1000})
     rng, rows = random.Random(5), []
     for doc_id in range(2000):
         # 80 of the line's 99 shingles are left when its end is cut off.
         line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzäß", k=107))
         rows.append((doc_id, f"{line}\n{line[:88]}\n{line[40:]}"))
-    found = drop_repeated_lines(documents(spark, rows), counts=True).collect()
+    found = drop_repeated_lines(documents(spark, rows), matching, counts=True).collect()
     assert {row.n_removed for row in found} <= {0, 1}
     assert sum(row.n_removed for row in found) >= 0.995 * len(rows)
 
 
-def test_no_documents(spark):
+@BOTH_FORMS
+def test_no_documents(spark, matching):
     docs = documents(spark, [])
-    result = drop_repeated_lines(docs)
+    result = drop_repeated_lines(docs, matching)
     assert result.columns == docs.columns and result.collect() == []
