@@ -299,6 +299,8 @@ def _pairs_that_bitmaps_allow(
     """
     dealt = lines.join(members, "key", "semi").repartition(parallelism(lines.sparkSession), "key")
     members = scratch.table(members.join(matching.bitmaps(dealt), "key"))
+    # No word is null. Saying so keeps null checks out of the join's innermost loop.
+    members = members.withColumns({word: F.coalesce(word, F.lit(0)) for word in BITMAP_WORDS})
     n_blocks = F.ceil(F.col("n_lines") / matching.block_lines)
     blocks = members.withColumn("block", F.pmod(F.xxhash64("key"), n_blocks))
     outsiders = members.where("family != hub").withColumn(
