@@ -9,6 +9,7 @@ import pytest
 
 from assayfold.llm.arrow_lines import ArrowLineMatching
 from assayfold.llm.lines import LineMatching, drop_repeated_lines
+from assayfold.llm.queries import deduplicated_lines
 from assayfold.llm.scratch import Scratch
 from tests.llm.corpora import (
     documents,
@@ -102,6 +103,21 @@ def test_pairs_just_over_the_threshold_are_found(spark, configure, matching):
     assert sum(row.n_removed for row in found) >= 0.995 * len(rows)
 
 
+def test_the_query_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    line = prose(random.Random(8), 40)
+    docs = documents(spark, [(1, f"{line}\nmenu"), (2, f"Menu\n{line}!\nthe end"), (3, None)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    plans, write = [], Scratch.table
+    monkeypatch.setattr(Scratch, "table", lambda self, df: plans.append(df) or write(self, df))
+    result = deduplicated_lines(spark, str(tmp_path))
+
+    expected = [(1, 2, 0, f"{line}\nmenu"), (2, 3, 2, "the end"), (3, 0, 0, None)]
+    assert sorted(result.collect()) == expected
+    described = "".join(df._jdf.queryExecution().analyzed().toString() for df in [*plans, result])
+    assert not any(node in described for node in ("Python", "Pandas", "InArrow"))
+
+
 @BOTH_FORMS
 def test_no_documents(spark, matching):
     docs = documents(spark, [])
