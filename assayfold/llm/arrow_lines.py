@@ -42,7 +42,9 @@ class ArrowLineMatching(LineMatching):
             return pa.ListArray.from_arrays(offsets, found.ravel().view(np.int32))
 
         columns = {"high": F.xxhash64("line"), "low": F.hash("line"), "minima": minima("line")}
-        return lines.withColumns(columns).drop("line")
+        each = (F.min(F.col("minima")[at]).alias(name) for at, name in enumerate(self.minima()))
+        by_line = lines.withColumns(columns).groupBy("doc_id", "high", "low")
+        return by_line.agg(F.min("number").alias("number"), *each)
 
     def shared_postings(self, signed: DataFrame, scratch: Scratch) -> DataFrame:
         """Shuffle each batch's postings packed into a row per slot, and keep repeated bands.
@@ -69,7 +71,7 @@ class ArrowLineMatching(LineMatching):
             return pa.table({"band": bands, "key": keys}).take(_one_each_and_shared(bands)[1])
 
         schema = "slot long, band array<long>, key array<long>"
-        slots = signed.select("key", "minima").mapInArrow(pack, schema).groupBy("slot")
+        slots = signed.select("key", *self.minima()).mapInArrow(pack, schema).groupBy("slot")
         postings = scratch.table(slots.applyInArrow(repeated, "band long, key long"))
         leaders = scratch.table(postings.groupBy("band").agg(F.min("key").alias("leader")))
         return postings.join(leaders, "band").select("key", "leader").distinct()
@@ -119,7 +121,7 @@ class ArrowLineMatching(LineMatching):
             yield from (sorted_set(shingles[start:end]) for start, end in spans)
 
     def _postings(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        minima = _flat(batch["minima"]).reshape(len(batch), -1).T.astype(np.uint64)
+        minima = [batch[name].to_numpy().astype(np.uint64) for name in self.minima()]
         bands = [functools.reduce(lambda a, b: scramble(a) + b, own) for own in self.bands(minima)]
         return np.concatenate(bands).view(np.int64), np.tile(batch["key"].to_numpy(), len(bands))
 

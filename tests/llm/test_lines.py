@@ -118,6 +118,47 @@ def test_the_query_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch)
     assert not any(node in described for node in ("Python", "Pandas", "InArrow"))
 
 
+def test_lines_far_from_their_leader_are_spared_the_exact_comparison(spark, monkeypatch):
+    rng, rows = random.Random(6), []
+    for doc_id in range(100):
+        # The first two lines share 60% of their shingles, and so usually a band.
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=208))
+        rows.append((doc_id, f"{line}\n{line[:128]}"))
+    rows.append((100, f"{line}!"))
+
+    compared, similar = [], LineMatching.similar
+    monkeypatch.setattr(
+        LineMatching, "similar", lambda self, df: compared.append(df.count()) or similar(self, df)
+    )
+    found = drop_repeated_lines(documents(spark, rows), counts=True).collect()
+    assert [row.doc_id for row in found if row.n_removed] == [100]
+    assert sum(compared) == 1
+
+
+def test_signatures_neither_depend_on_ansi_mode_nor_change_it(spark, configure):
+    line = prose(random.Random(7), 40)
+    rows = [(1, 4, line), (1, 2, line), (1, 3, "menu")]
+    lines = spark.createDataFrame(rows, "doc_id long, number int, line string")
+    found = []
+    for mode in ("false", "true"):
+        configure({"spark.sql.ansi.enabled": mode})
+        signatures = LineMatching().signatures(lines)
+        assert spark.conf.get("spark.sql.ansi.enabled") == mode
+        found.append(signatures.orderBy("number").collect())
+    assert found[0] == found[1] and [row.number for row in found[0]] == [2, 3]
+
+
+@BOTH_FORMS
+def test_crowded_and_small_buckets_are_led_by_their_lowest_key(spark, matching):
+    # A crowd of 3,000 lines, 500 pairs and 1,000 lines that stand alone.
+    bucket = "case when id < 3000 then 0 when id < 4000 then id - id % 2 else id end"
+    minima = (f"hash({bucket}, '{name}') {name}" for name in matching.minima())
+    with Scratch(spark, "postings") as scratch:
+        signed = scratch.table(spark.range(5000).selectExpr("id key", *minima))
+        found = matching.shared_postings(signed, scratch).collect()
+    assert sorted(found) == [(key, 0 if key < 3000 else key - key % 2) for key in range(4000)]
+
+
 @BOTH_FORMS
 def test_no_documents(spark, matching):
     docs = documents(spark, [])
