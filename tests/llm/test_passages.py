@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 from assayfold.llm import suffix_sort
 from assayfold.llm.passages import remove_spans, repeated_spans
 from assayfold.llm.queries import repeated_passages
+from assayfold.llm.words import CHUNK_BYTES
 from tests.llm.corpora import documents, has_extras, prose, reworded
 from tests.support import table_records
 
@@ -31,6 +33,28 @@ def removals(texts: list[str | None], width: int) -> list[tuple[list, bytes]]:
     return expected
 
 
+@pytest.fixture
+def scanned(spark, monkeypatch, tmp_path):
+    """Return a reader of each Arrow batch's rows, its bytes, and the memory that its scan took."""
+    frame, log = type(spark.range(0)), tmp_path / "batches.txt"
+    map_in_arrow = frame.mapInArrow
+
+    def watched(rows, scan, schema):
+        def measured(batches):
+            for batch in batches:
+                tracemalloc.start()
+                yield from scan(iter([batch]))
+                peak = tracemalloc.get_traced_memory()[1]
+                tracemalloc.stop()
+                with log.open("a") as lines:
+                    lines.write(f"{len(batch)} {batch.nbytes} {peak}\n")
+
+        return map_in_arrow(rows, measured, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    return lambda: np.loadtxt(log, int, ndmin=2).T
+
+
 # With base 1, a hash is a sum of bytes, and any two anagrams collide.
 @pytest.mark.parametrize(("base", "n_sorts"), [(0x9E3779B97F4A7C15, 1), (1, 2)])
 def test_buckets_are_sorted_even_if_hashes_collide(monkeypatch, base, n_sorts):
@@ -74,6 +98,38 @@ def test_removal_matches_brute_force(spark, width, max_segments):
     assert has_extras(found)
 
 
+def test_passages_are_found_across_the_cuts_in_long_texts(spark):
+    rng, width, texts = random.Random(20), 20, [None]
+    for shift in (-width, 1 - width, -1, 0, 1):
+        passage = rng.randbytes(width // 2).hex()
+        texts += [rng.randbytes(CHUNK_BYTES).hex()[: CHUNK_BYTES + shift] + passage, passage]
+    texts.append(rng.randbytes(CHUNK_BYTES).hex()[:-1] + "z" * (width + 1) + " and so on")
+    texts += ["x" + "é" * CHUNK_BYTES, None]
+
+    docs = documents(spark, enumerate(texts))
+    found = sorted(remove_spans(docs, repeated_spans(docs, width)).collect())
+    for row, (spans, kept) in zip(found, removals(texts, width), strict=True):
+        assert ([list(span) for span in row.spans], row.kept) == (spans, kept), row.doc_id
+
+
+def test_scanning_a_long_text_takes_memory_for_one_chunk(spark, scanned):
+    text = random.Random(21).randbytes(8 * CHUNK_BYTES).hex()
+    [found] = repeated_spans(documents(spark, [(1, f"{text}|{text[:400]}")])).collect()
+    assert found.spans == [(0, 400), (len(text) + 1, len(text) + 401)]
+    _, _, peaks = scanned()
+    assert peaks.max() < 128 * CHUNK_BYTES
+
+
+def test_texts_reach_python_in_small_batches(spark, configure, scanned):
+    rng, setting = random.Random(22), "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: "64m"})
+    docs = documents(spark, [(n, rng.randbytes(5000).hex()) for n in range(1500)])
+    assert repeated_spans(docs.coalesce(1)).collect() == []
+    n_rows, n_bytes, _ = scanned()
+    assert n_rows.sum() == 1500 and n_bytes.max() < 9 * 2**20
+    assert spark.conf.get(setting) == "64m"
+
+
 def test_the_standard_table_matches_brute_force(spark, small_dir):
     docs = table_records(small_dir, "documents")
     expected = []
