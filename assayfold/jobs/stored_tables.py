@@ -12,7 +12,7 @@ from assayfold.operators.folds import place_additions
 from assayfold.operators.quantiles import with_quantiles
 from assayfold.operators.structures import keep_valid
 from assayfold.runtime import materialize, parallelism, short_lived_tables
-from assayfold.sources.store import BatchFolder, KeyedTable, SummaryTable
+from assayfold.sources.store import BatchFolder, SummaryTable, TallyTable
 
 
 class MedianTable(SummaryTable):
@@ -33,8 +33,14 @@ class MedianTable(SummaryTable):
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None) -> None:
         super().__init__(spark, path, self.LEDGER, self.SCHEMA, n_buckets or parallelism(spark))
-        self.tallies = KeyedTable(
-            spark, f"{path}/tallies", self.TALLIES, ["structure", "label"], bucket=self.bucket
+        self.times = [
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
+            F.max("last_measured_at").alias("last_measured_at"),
+        ]
+        totals = [F.sum("n_rows").alias("n_rows"), *self.times]
+        self.tallies = TallyTable(
+            spark, f"{path}/load_tallies", self.TALLIES, ["structure", "label"], totals, self.bucket
         )
 
     def merge(self, assays: DataFrame) -> None:
@@ -43,17 +49,30 @@ class MedianTable(SummaryTable):
         self.add(new.select(self.ledger.columns).distinct())
 
     def updated(self, batch_id: int, facts: DataFrame) -> DataFrame:
-        times = [
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-            F.max("last_measured_at").alias("last_measured_at"),
-        ]
-        new = facts.select("structure", "label", F.lit(1), "loaded_at", "loaded_at", "measured_at")
-        alike = self.touched(self.tallies, facts).union(new).groupBy("structure", "label")
-        self.tallies.upsert(batch_id, alike.agg(F.sum("n_rows").alias("n_rows"), *times))
-
-        tallies, n_assays = self.tallies.changes.read(batch_id), F.sum("n_rows").alias("n_assays")
-        medians = with_quantiles(tallies, ["structure"], "label", {"pic50": 0.5}, n_assays, *times)
+        # A table from before tallies were kept per load has its earlier loads only in the ledger.
+        if untallied := range(self.tallies.last_batch() + 1, batch_id):
+            facts = facts.union(self.ledger.read(*untallied))
+        new = facts.withColumns(
+            {
+                "n_rows": F.lit(1),
+                "first_loaded_at": F.col("loaded_at"),
+                "last_loaded_at": F.col("loaded_at"),
+                "last_measured_at": F.col("measured_at"),
+            }
+        )
+        self.tallies.upsert(batch_id, new)
+
+        added = self.tallies.changes.read(batch_id).drop("version")
+        earlier = self.tallies.read(self.tallies.changes.buckets(batch_id), skip_last=True)
+        medians = with_quantiles(
+            self.touched(earlier, added).union(added),
+            ["structure"],
+            "label",
+            {"pic50": 0.5},
+            F.sum("n_rows").alias("n_assays"),
+            *self.times,
+            superset=earlier.union(added),
+        )
         return keep_valid(medians)
 
 
@@ -77,7 +96,8 @@ class ScoreTable(SummaryTable):
         self.add(results.where(F.col("n_folds") > 0))
 
     def updated(self, batch_id: int, facts: DataFrame) -> DataFrame:
-        both = self.touched(self.summaries, facts).unionByName(facts.withColumn("n_runs", F.lit(1)))
+        stored = self.touched(self.read_buckets_of(facts), facts)
+        both = stored.unionByName(facts.withColumn("n_runs", F.lit(1)))
         result = F.struct("scored_at", "run_id", "n_folds", "pic50", "ic50_nm")
         candidates = both.groupBy("cand_id").agg(
             F.max(result).alias("latest"), F.sum("n_runs").alias("n_runs")

@@ -21,6 +21,7 @@ from assayfold.runtime import materialize, short_lived_tables, small_frame
 from assayfold.sources.files import SharedPath
 
 _PREFIX = "batch="
+_BUCKET = "bucket="
 _SNAPSHOT = "snapshot-"
 
 
@@ -38,6 +39,11 @@ class BatchFolder:
         names = self.root.names()
         return [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
 
+    def buckets(self, batch_id: int | str) -> list[int]:
+        """Return the buckets in which a batch has rows, without reading those."""
+        names = SharedPath(self.spark, self._folder(batch_id)).names()
+        return [int(name.removeprefix(_BUCKET)) for name in names if name.startswith(_BUCKET)]
+
     def __contains__(self, batch_id: object) -> bool:
         return SharedPath(self.spark, self._folder(batch_id)).exists()
 
@@ -58,7 +64,7 @@ class BatchFolder:
         """Return the rows of the given batches, or of all that are finished now, in ``buckets``."""
         folders = [self._folder(batch_id) for batch_id in batch_ids or self.batches()]
         if buckets is not None:
-            wanted = {f"bucket={bucket}" for bucket in buckets}
+            wanted = {f"{_BUCKET}{bucket}" for bucket in buckets}
             folders = [
                 posixpath.join(folder, name)
                 for folder in folders
@@ -130,6 +136,44 @@ class KeyedTable:
         return [latest, *(name for name in names if _version(name) > _version(latest))]
 
 
+class TallyTable(KeyedTable):
+    """A table of ``totals`` per key, such as sums and extremes, to which each batch adds its share.
+
+    A batch stores only that share, so it neither reads nor rewrites the earlier ones. Snapshots add
+    the shares up, which bounds the number of rows that a key has.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: list[str],
+        totals: list[Column],
+        bucket: Column | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, keys, bucket=bucket)
+        self.totals = totals
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Add ``rows``, any number per key, to the totals, unless that batch has been applied."""
+        last = self.last_batch()
+        if batch_id > last:
+            # The snapshot comes first, so that the newest share can always be left out of a read.
+            if len(self._live_batches()) >= self.snapshot_every:
+                self._write(f"{_SNAPSHOT}{last}", self.read())
+            self._write(str(batch_id), rows)
+
+    def read(self, buckets: Collection[int] | None = None, skip_last: bool = False) -> DataFrame:
+        """Return each key's shares, at most one per live batch, for the caller to aggregate."""
+        live = sorted(self._live_batches(), key=_version)
+        wanted = live[:-1] if skip_last else live
+        return self.changes.read(*wanted, buckets=buckets if wanted else []).drop("version")
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        super()._write(name, rows.groupBy(*self.keys).agg(*self.totals))
+
+
 class SummaryTable(ABC):
     """A summary per ``key``, such as a median, into which loads of facts are merged.
 
@@ -169,13 +213,16 @@ class SummaryTable(ABC):
         known = self.ledger.read().select(identity).where(F.col(identity).between(least, greatest))
         return attach(rows, known.distinct(), [identity], "left_anti")
 
-    def touched(self, table: KeyedTable, facts: DataFrame) -> DataFrame:
-        """Return the rows of a table with this one's buckets whose key occurs in ``facts``."""
-        if table.last_batch() < 0:
-            return table.read()
+    def read_buckets_of(self, facts: DataFrame) -> DataFrame:
+        """Return the summaries in the buckets that the keys of ``facts`` fall into."""
+        if self.summaries.last_batch() < 0:
+            return self.summaries.read()
         buckets = [bucket for (bucket,) in facts.select(self.bucket).distinct().collect()]
-        keys = facts.select(self.key).distinct()
-        return attach(table.read(buckets), keys, [self.key], "left_semi")
+        return self.summaries.read(buckets)
+
+    def touched(self, stored: DataFrame, facts: DataFrame) -> DataFrame:
+        """Return the ``stored`` rows whose key occurs in ``facts``."""
+        return attach(stored, facts.select(self.key).distinct(), [self.key], "left_semi")
 
     @short_lived_tables()
     def add(self, facts: DataFrame) -> None:
