Read each load once on its way into the ledger

Symptom: curated_upsert scanned every load after the first twice, and shuffled it for an anti-join even when the ledger held no id in its range.
Evidence: On 1.63M assays it read 14.6M rows and shuffled 497 MB in 57 stages. Scans for the id range took 1.8M rows, anti-joins with nothing to match 73 MB, and each load was reopened to see whether it was empty.
Fix: The id range and the row count are observed while the cleaned load is written. A first load goes straight into the ledger, and the join runs only if known ids fall in the range. The median stream and the score table share this path. Repeated rows are now dropped after cleaning, not before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1376 -> 1134 s, shuffle 6.44 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.87 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 273 -> 189 MB; at 6 GB of input CPU 4583 -> 3651 s, shuffle 38.36 -> 28.50 GB, spill 0.00 -> 0.00 GB, read 25.11 -> 19.12 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1113 -> 903 s, shuffle 5.63 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.66 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 218 -> 155 MB.

@@ -45,8 +45,8 @@ class MedianTable(SummaryTable):
 
     def merge(self, assays: DataFrame) -> None:
         """Merge a load of raw rows. An ``assay_id`` counts once, however often it is delivered."""
-        new = in_range(with_label(self.unmerged(assays, "assay_id")))
-        self.add(new.select(self.ledger.columns).distinct())
+        kept = in_range(with_label(assays))
+        self.add(kept.select(self.ledger.columns).distinct(), "assay_id")
 
     def updated(self, batch_id: int, facts: DataFrame) -> DataFrame:
         # A table from before tallies were kept per load has its earlier loads only in the ledger.
@@ -92,8 +92,8 @@ class ScoreTable(SummaryTable):
 
     def merge(self, fold_predictions: DataFrame) -> None:
         """Merge whole runs, in any order and any number of times; the latest result stays."""
-        results = average_folds(self.unmerged(fold_predictions, "run_id"))
-        self.add(results.where(F.col("n_folds") > 0))
+        results = average_folds(fold_predictions)
+        self.add(results.where(F.col("n_folds") > 0), "run_id")
 
     def updated(self, batch_id: int, facts: DataFrame) -> DataFrame:
         stored = self.touched(self.read_buckets_of(facts), facts)

@@ -11,8 +11,9 @@ import posixpath
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,10 @@ _BUCKET = "bucket="
 _SNAPSHOT = "snapshot-"
 
 
+class _EmptyBatch(Exception):
+    """Keeps a draft that turned out to have no rows from being published."""
+
+
 class BatchFolder:
     """An append-only table. Any Parquet reader can read it, with the ids in a column ``batch``."""
 
@@ -60,6 +65,19 @@ class BatchFolder:
             folder = SharedPath(self.spark, self._folder(batch_id))
             folder.publish(lambda draft: writer.parquet(str(draft)))
 
+    def extend(self, rows: DataFrame) -> None:
+        """Add ``rows`` as the next batch unless there are none, computing them only once."""
+        written = Observation()
+        counted = rows.select(self.columns).observe(written, F.count("*").alias("n_rows"))
+
+        def write(draft: SharedPath) -> None:
+            counted.write.parquet(str(draft))
+            if written.get["n_rows"] == 0:
+                raise _EmptyBatch
+
+        with suppress(_EmptyBatch):
+            SharedPath(self.spark, self._folder(len(self.batches()))).publish(write)
+
     def read(self, *batch_ids: int | str, buckets: Collection[int] | None = None) -> DataFrame:
         """Return the rows of the given batches, or of all that are finished now, in ``buckets``."""
         folders = [self._folder(batch_id) for batch_id in batch_ids or self.batches()]
@@ -208,10 +226,14 @@ class SummaryTable(ABC):
         """Drop the rows whose value of the column ``identity`` is in the ledger."""
         if not self.ledger.batches():
             return rows
-        # Ids mostly grow with time, so their range lets Parquet skip most of the ledger.
-        least, greatest = rows.agg(F.min(identity), F.max(identity)).first()
-        known = self.ledger.read().select(identity).where(F.col(identity).between(least, greatest))
-        return attach(rows, known.distinct(), [identity], "left_anti")
+        # Ids mostly grow with time, so their range lets Parquet skip most or all of the ledger.
+        # It is taken while the rows are stored, so that their source is read only once.
+        ids = Observation()
+        observed = rows.observe(ids, F.min(identity).alias("min"), F.max(identity).alias("max"))
+        load = materialize(observed, "load")
+        within = F.col(identity).between(ids.get["min"], ids.get["max"])
+        known = self.ledger.read().select(identity).where(within)
+        return load if known.isEmpty() else attach(load, known.distinct(), [identity], "left_anti")
 
     def read_buckets_of(self, facts: DataFrame) -> DataFrame:
         """Return the summaries in the buckets that the keys of ``facts`` fall into."""
@@ -225,11 +247,12 @@ class SummaryTable(ABC):
         return attach(stored, facts.select(self.key).distinct(), [self.key], "left_semi")
 
     @short_lived_tables()
-    def add(self, facts: DataFrame) -> None:
-        """Record ``facts`` and update their keys, and those of any load that a stop cut short."""
-        facts = materialize(facts.select(self.ledger.columns), "new-facts")
-        if not facts.isEmpty():
-            self.ledger.append(len(self.ledger.batches()), facts)
+    def add(self, facts: DataFrame, identity: str) -> None:
+        """Record the ``facts`` whose ``identity`` is new, and update their keys.
+
+        Any load that a stop cut short is finished as well.
+        """
+        self.ledger.extend(self.unmerged(facts.select(self.ledger.columns), identity))
         for batch_id in range(self.summaries.last_batch() + 1, len(self.ledger.batches())):
             self.summaries.upsert(batch_id, self.updated(batch_id, self.ledger.read(batch_id)))
 
